@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.deliveries.reading import deliveries_of
+from tallystar.functions.text import text_at
 from tallystar.operators.cleaning import trim_text
 from tallystar.operators.joins import lookup
 from tallystar.plans.lines import line_faults, valid_lines
@@ -27,7 +28,7 @@ VERDICTS = (
 )
 
 
-def judge_files(entries: DataFrame) -> DataFrame:
+def file_verdicts(entries: DataFrame) -> DataFrame:
     """Per file, its ``records`` and its ``verdict``."""
     rank = {verdict: place for place, verdict in enumerate(VERDICTS)}
     own_fault = F.when(~F.col("readable"), rank["unreadable"]).when(
@@ -56,7 +57,7 @@ def judge_files(entries: DataFrame) -> DataFrame:
         groups.groupBy(*file)
         .agg(
             F.expr("IF(readable, sum(records), NULL) AS records"),
-            F.lit(list(VERDICTS))[F.min("fault")].alias("verdict"),
+            text_at(VERDICTS, "min(fault)").alias("verdict"),
         )
         .drop("readable")
     )
@@ -68,7 +69,7 @@ def gate_deliveries(deliveries: DataFrame, location: str) -> dict[str, DataFrame
     with scratch_scope(spark), Releases(spark, location).publish() as folder:
         files = deliveries.select("file_id", "file_name", "json_text")
         entries = stage(read_entries(files, SALES_FIELDS), "entries")
-        verdicts = write_table(judge_files(entries), f"{folder}/verdicts")
+        verdicts = write_table(file_verdicts(entries), f"{folder}/verdicts")
         refused = verdicts.where("verdict != 'accepted'").select("file_id", "verdict")
         outputs = {
             "accepted_lines": valid_lines(lookup(records_of(entries), refused, ["file_id"], "left_anti")),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,6 +24,11 @@ def literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def text_at(texts: Iterable[str], index: str) -> Column:
+    """The one of ``texts`` that a SQL expression picks, counting from 0."""
+    return F.expr(f"array({', '.join(map(literal, texts))})[{index}]")
+
+
 def trimmed(column: str) -> Column:
     """The text without outer white space of any kind; Spark's ``trim`` removes plain spaces only.
 

@@ -26,7 +26,7 @@ from tallystar.plans.star import build_star
 from tallystar.sources import extracts, json_exports
 from tallystar.sources.extracts import forecast_extract, sales_extract
 from tallystar.sources.releases import Releases, write_table, write_tables
-from tallystar.workspace import new_folder, scratch_scope, stage, standing_folder
+from tallystar.workspace import checkpoint, new_folder, scratch_scope, stage, standing_folder
 
 
 def load_star(
@@ -138,6 +138,11 @@ def star_full_refresh(spark: SparkSession, data_dir: str, location: str | None =
     return load_extracts(spark, data_dir, location or standing_folder(spark, name)).manifest()
 
 
+def star_constraint_audit(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Load the star, and return how its stored tables fare under every declared constraint."""
+    return load_extracts(spark, data_dir, location).report("constraints")
+
+
 def star_load_deduplicated(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
@@ -177,8 +182,15 @@ def _build_draft(lines: DataFrame, forecast: DataFrame, folder: str, deduplicate
         .agg(F.count("*").alias("customer_keys"), F.min("customer_key").alias("lowest_key"))
         .where("customer_keys > 1")
     )
-    write_draft(lines.sparkSession, folder, build.tables, reports)
-    return audit.control_totals(build.members)
+    spark = lines.sparkSession
+    _, expected = run_concurrently(
+        spark,
+        [
+            partial(write_draft, spark, folder, build.tables, reports),
+            lambda: checkpoint(audit.control_totals(build.members)),
+        ],
+    )
+    return expected
 
 
 def _repeat_reconciliation(lines: DataFrame, draft: PublishedStar) -> DataFrame:

@@ -12,9 +12,8 @@ from tallystar.loading.publication import PublishedStar, write_draft
 from tallystar.operators.constraints import require_passed
 from tallystar.operators.joins import lookup
 from tallystar.operators.numbering import with_blocks
-from tallystar.plans import dimensions
+from tallystar.plans import dimensions, facts
 from tallystar.plans.audit import foreign_key_report
-from tallystar.plans.facts import sales_fact
 from tallystar.plans.lines import valid_lines
 from tallystar.plans.model import PLACE, REPORT_YEAR, Star
 from tallystar.plans.star import shared_dimensions
@@ -87,13 +86,11 @@ def _additions(lines: DataFrame, members: Mapping[str, DataFrame], stored: Star)
     def unknown(rows: DataFrame, table: str, key: Sequence[str]) -> DataFrame:
         return lookup(rows, stored[table].select(*key), key, "left_anti")
 
-    def sales_side() -> Star:
-        last_place = stored["dim_geography"].agg(F.max("geography_key")).first()[0] or 0
-        last_sale = stored["fact_sales"].count()
+    def locate() -> tuple[DataFrame, DataFrame]:
         places = unknown(members["places"], "dim_geography", PLACE)
-        geography = stage(dimensions.geography_dimension(places, last_place), "geography")
+        geography = stage(dimensions.geography_dimension(places, stored["dim_geography"].count()), "geography")
         all_places = stored["dim_geography"].unionByName(geography)
-        return {"dim_geography": geography, "fact_sales": sales_fact(lines, members, all_places, last_sale)}
+        return geography, facts.locate_lines(lines, members["places"], all_places)
 
     def other_tables() -> Star:
         years = members["years"].select("year").union(stored["dim_year"])
@@ -110,5 +107,8 @@ def _additions(lines: DataFrame, members: Mapping[str, DataFrame], stored: Star)
             "fact_forecast": stored["fact_forecast"].limit(0),
         }
 
-    sales, others = run_concurrently(lines.sparkSession, [sales_side, other_tables])
-    return sales | others
+    (geography, located), keys, others = run_concurrently(
+        lines.sparkSession,
+        [locate, lambda: facts.sales_keys(members["blocks"], stored["fact_sales"].count()), other_tables],
+    )
+    return others | {"dim_geography": geography, "fact_sales": facts.sales_fact(located, keys)}

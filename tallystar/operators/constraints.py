@@ -6,7 +6,9 @@ nothing is broadcast, and any number of keys share one job.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,18 +16,27 @@ from pyspark.sql import functions as F
 from tallystar.errors import DataQualityError
 from tallystar.functions.numbers import total
 from tallystar.functions.rows import as_rows
-from tallystar.functions.text import literal, quoted
+from tallystar.functions.text import literal, quoted, text_at
 from tallystar.operators.frames import labels, union_all
 from tallystar.operators.profiling import null_profile
 
 
+class Link(NamedTuple):
+    """A foreign key: every value of a child table's column must occur in its parent's column."""
+
+    child: str
+    column: str
+    parent: str
+    parent_column: str
+
+
 def check_not_null(df: DataFrame) -> DataFrame:
     """Per column, the rows, the nulls and whether there are none."""
     return null_profile(df).selectExpr("* EXCEPT (null_pct)", "null_count = 0 AS passed")
 
 
 def check_predicates(df: DataFrame, rules: Mapping[str, str], order: str | None = None) -> DataFrame:
-    """Per named SQL condition, the rows that it could judge and those on which it is false.
+    """Per named SQL condition, the rows on which it is not null and those on which it is false.
 
     With ``order``, ``first_violation`` is that column's lowest value among the violations.
     """
@@ -46,14 +57,13 @@ def check_unique(keys: Mapping[str, DataFrame]) -> DataFrame:
 
     Rows with a null in the key are skipped, as in SQL.
     """
-    spark = next(iter(keys.values())).sparkSession
     values = union_all(
-        df.dropna().selectExpr(f"{literal(name)} AS key_name", *_comparable(df))
+        df.dropna().select(as_rows([{"key_name": literal(name), **_comparable(df, df.columns)}]))
         for name, df in keys.items()
     )
     per_value = values.groupBy(*values.columns).count()
     return (
-        union_all([per_value, labels(spark, "key_name", keys)])
+        union_all([per_value, labels(values.sparkSession, "key_name", keys)])
         .groupBy("key_name")
         .agg(
             total("count").alias("row_count"),
@@ -77,34 +87,46 @@ def check_dense_key(df: DataFrame, key: str) -> DataFrame:
     return words.agg(total("count").alias("row_count"), total("bit_count(seen)").alias("distinct_keys"))
 
 
-def check_foreign_keys(links: Mapping[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
-    """Per named link, given as the child's and the parent's key column: what the parent lacks.
+def check_foreign_keys(
+    links: Sequence[Link], children: Mapping[str, DataFrame], parents: Mapping[str, DataFrame]
+) -> DataFrame:
+    """Per link, the child rows whose value the parent lacks, and the distinct ``missing_keys``.
 
-    ``violations`` counts child rows and ``missing_keys`` their distinct values. A null needs no
-    parent.
+    A null needs no parent. A child table is scanned once, however many links it has.
     """
-    sides = [
-        df.selectExpr(f"{literal(name)} AS link", *_comparable(df), f"{is_parent} AS is_parent")
-        for name, (child, parent) in links.items()
-        for df, is_parent in ((child, False), (parent, True))
-    ]
-    per_value = (
-        union_all(sides)
-        .groupBy("link", "number", "text")
-        .agg(
-            F.expr("count_if(NOT is_parent) AS children"),
-            F.expr("NOT max(is_parent) AND (number IS NOT NULL OR text IS NOT NULL) AS missing"),
+
+    def ends(df: DataFrame, columns: Mapping[int, str], is_parent: bool) -> DataFrame:
+        return df.select(
+            as_rows(
+                {"link": str(index), **_comparable(df, [column]), "is_parent": str(is_parent)}
+                for index, column in columns.items()
+            )
         )
+
+    child_ends, parent_ends = defaultdict(dict), defaultdict(dict)
+    for index, link in enumerate(links):
+        child_ends[link.child][index] = link.column
+        parent_ends[link.parent][index] = link.parent_column
+    values = union_all(
+        [ends(children[name], columns, False) for name, columns in child_ends.items()]
+        + [ends(parents[name], columns, True) for name, columns in parent_ends.items()]
+    )
+    per_value = values.groupBy("link", "number", "text").agg(
+        F.expr("count_if(NOT is_parent) AS children"),
+        F.expr("NOT max(is_parent) AND (number IS NOT NULL OR text IS NOT NULL) AS missing"),
     )
+    every_link = values.sparkSession.range(len(links), numPartitions=1).selectExpr("int(id) AS link")
     return (
-        union_all([per_value, labels(per_value.sparkSession, "link", links)])
+        union_all([per_value, every_link])
         .groupBy("link")
         .agg(
+            text_at((link.child for link in links), "link").alias("child_table"),
+            text_at((link.parent for link in links), "link").alias("parent_table"),
             total("children").alias("child_rows"),
             total("IF(missing, children, 0)").alias("violations"),
             F.count_if("missing").alias("missing_keys"),
         )
-        .selectExpr("*", "violations = 0 AS passed")
+        .selectExpr("* EXCEPT (link)", "violations = 0 AS passed")
     )
 
 
@@ -115,16 +137,16 @@ def require_passed(report: DataFrame, subject: str) -> None:
         raise DataQualityError(f"{subject} failed: {failures}")
 
 
-def _comparable(key: DataFrame) -> list[str]:
-    """A key of any type as ``number`` or ``text``, so that different keys can be stacked."""
+def _comparable(df: DataFrame, key: Sequence[str]) -> dict[str, str]:
+    """A key of any type as a ``number`` or a ``text``, so that different keys can be stacked."""
     number, text = "NULL", "NULL"
-    column, data_type = key.dtypes[0]
-    if len(key.columns) > 1:
-        text = f"to_json(struct({', '.join(map(quoted, key.columns))}))"
+    columns, data_type = ", ".join(map(quoted, key)), dict(df.dtypes)[key[0]]
+    if len(key) > 1:
+        text = f"to_json(struct({columns}))"
     elif data_type in ("int", "bigint"):
-        number = quoted(column)
+        number = columns
     elif data_type == "date":
-        number = f"unix_date({quoted(column)})"
+        number = f"unix_date({columns})"
     else:
-        text = quoted(column)
-    return [f"bigint({number}) AS number", f"string({text}) AS text"]
+        text = columns
+    return {"number": f"bigint({number})", "text": f"string({text})"}

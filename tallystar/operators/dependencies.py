@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tallystar.functions.numbers import total
 from tallystar.functions.rows import as_rows
-from tallystar.functions.text import literal
-from tallystar.operators.frames import union_all
+from tallystar.functions.text import literal, text_at
+from tallystar.operators.frames import stack, union_all
+from tallystar.workspace import stage
 
 
 def dependency_violations(
@@ -45,36 +46,33 @@ def dependency_violations(
 def dependency_strength(df: DataFrame, determinants: Sequence[str]) -> DataFrame:
     """For each determinant and each other column, the fewest rows to remove for it to hold.
 
-    Copies are merged first, so that only distinct rows are multiplied by the column pairs.
+    Copies are merged first, so that only distinct rows are multiplied by the column pairs. Each
+    determinant is then counted in tasks of its own, which keeps their hash tables small.
     """
-    pairs = [(left, right) for left in determinants for right in df.columns if left != right]
-    distinct = (
-        df.groupBy(*df.columns)
-        .agg(F.count("*").alias("_rows"))
-        .selectExpr("_rows", *(f"string({column}) AS {column}" for column in df.columns))
-    )
-    value_pairs = as_rows(
-        {"pair": str(index), "key": left, "value": right} for index, (left, right) in enumerate(pairs)
-    )
+    distinct = stage(df.groupBy(*df.columns).agg(F.count("*").alias("_rows")), "distinct-rows")
+    return stack({column: _strength_of(distinct, column) for column in determinants}, "determinant")
+
+
+def _strength_of(distinct: DataFrame, determinant: str) -> DataFrame:
+    dependents = [column for column in distinct.columns if column not in (determinant, "_rows")]
+    values = as_rows({"place": str(place), "value": f"string({column})"} for place, column in enumerate(dependents))
     per_key = (
-        distinct.select(value_pairs, "_rows")
-        .where("key IS NOT NULL AND value IS NOT NULL")
-        .groupBy("pair", "key", "value")
+        distinct.select(determinant, values, "_rows")
+        .dropna()
+        .groupBy(determinant, "place", "value")
         .agg(F.sum("_rows").alias("_rows"))
-        .groupBy("pair", "key")
+        .groupBy(determinant, "place")
         .agg(F.sum("_rows").alias("compared"), F.max("_rows").alias("commonest"))
     )
-    every_pair = df.sparkSession.range(len(pairs), numPartitions=1).selectExpr("int(id) AS pair")
-    lefts, rights = (", ".join(map(literal, side)) for side in zip(*pairs))
+    every_dependent = distinct.sparkSession.range(len(dependents), numPartitions=1).selectExpr("int(id) AS place")
     return (
-        union_all([per_key, every_pair])
-        .groupBy("pair")
+        union_all([per_key, every_dependent])
+        .groupBy("place")
         .agg(
-            F.expr(f"array({lefts})[pair] AS determinant"),
-            F.expr(f"array({rights})[pair] AS dependent"),
+            text_at(dependents, "place").alias("dependent"),
             total("compared").alias("compared_rows"),
             total("compared - commonest").alias("violating_rows"),
             F.expr("count_if(compared > commonest) AS violating_keys"),
         )
-        .selectExpr("* EXCEPT (pair)", "violating_rows = 0 AS holds")
+        .selectExpr("* EXCEPT (place)", "violating_rows = 0 AS holds")
     )

@@ -14,7 +14,7 @@ from tallystar.workspace import checkpoint
 
 # Bounds on the rows that one task numbers.
 _FEWEST_ROWS_PER_TASK = 10_000
-_MOST_ROWS_PER_TASK = 8_000_000
+_MOST_ROWS_PER_TASK = 4_000_000
 
 
 def running_totals(
@@ -64,23 +64,27 @@ def with_blocks(df: DataFrame, position: str) -> DataFrame:
     return df.withColumn("block", F.shiftright(position, bits))
 
 
-def number_by_position(
-    df: DataFrame, block_counts: DataFrame, position: str, name: str, after: int = 0
-) -> DataFrame:
-    """Number a fact-sized table without gaps, from ``after + 1``, by a unique integer ``position``.
+class PositionNumbers:
+    """Gap-free numbers, from ``after + 1``, for a fact-sized table with a unique integer position.
 
-    ``df`` comes from :func:`with_blocks`, and ``block_counts`` holds the ``count`` of its rows per
-    ``block``. That gives every block's first number beforehand, so ``df`` is neither sampled nor
-    stored. It is shuffled once, into even partitions that follow one another in ``position``.
+    ``block_counts`` holds the ``count`` of the table's rows per ``block``. That gives every block's
+    first number beforehand, so the table itself is neither sampled nor stored.
     """
-    rows = block_counts.agg(F.sum("count")).first()[0] or 1
-    busy_tasks = min(df.sparkSession.sparkContext.defaultParallelism, rows // _FEWEST_ROWS_PER_TASK)
-    tasks = max(busy_tasks, math.ceil(rows / _MOST_ROWS_PER_TASK))
-    starts = running_totals(block_counts, ["block"], {"_end": "count"}).selectExpr(
-        "block",
-        f"_end - count + {after} AS _start",
-        f"int((_end - count) DIV {math.ceil(rows / tasks)}) AS _task",
-    )
-    placed = lookup(df, starts, ["block"], key_counts=block_counts).repartitionById(tasks, "_task")
-    within_block = F.row_number().over(Window.partitionBy("_task", "block").orderBy(position))
-    return placed.withColumn(name, F.col("_start") + within_block).drop("_start", "_task", "block")
+
+    def __init__(self, block_counts: DataFrame, after: int = 0) -> None:
+        rows = block_counts.agg(F.sum("count")).first()[0] or 1
+        cores = block_counts.sparkSession.sparkContext.defaultParallelism
+        self._tasks = max(min(cores, rows // _FEWEST_ROWS_PER_TASK), math.ceil(rows / _MOST_ROWS_PER_TASK))
+        self._block_counts = block_counts
+        self._starts = running_totals(block_counts, ["block"], {"_end": "count"}).selectExpr(
+            "block",
+            f"_end - count + {after} AS _start",
+            f"int((_end - count) DIV {math.ceil(rows / self._tasks)}) AS _task",
+        )
+
+    def assign(self, df: DataFrame, position: str, name: str) -> DataFrame:
+        """Number the rows of :func:`with_blocks`, in one shuffle into even, consecutive partitions."""
+        placed = lookup(df, self._starts, ["block"], key_counts=self._block_counts)
+        within_block = F.row_number().over(Window.partitionBy("block", "_task").orderBy(position))
+        numbered = placed.repartitionById(self._tasks, "_task").withColumn(name, F.col("_start") + within_block)
+        return numbered.drop("_start", "_task", "block")

@@ -26,20 +26,20 @@ def approx_cardinality(df: DataFrame) -> DataFrame:
     """Per column, the exact non-null rows and an estimate of the distinct values.
 
     A theta sketch keeps the smallest hashes that it has seen, so its estimate depends on the set of
-    values alone. Values are hashed first because the sketch would skip empty text.
+    values alone. It is fed hashes, since it would skip empty text; a one-row generator keeps that
+    hashing in compiled code, outside the interpreted aggregate.
     """
+    names = [quoted(column) for column in df.columns]
+    hashes = df.select(as_rows([{name: f"IF({name} IS NULL, NULL, xxhash64({name}))" for name in names}]))
     estimates = as_rows(
         {
             "column_name": literal(column),
-            "non_null_rows": f"count({value})",
-            "approx_distinct": (
-                "theta_sketch_estimate(theta_sketch_agg("
-                f"IF({value} IS NULL, NULL, xxhash64({value})), {SKETCH_BITS}))"
-            ),
+            "non_null_rows": f"count({name})",
+            "approx_distinct": f"theta_sketch_estimate(theta_sketch_agg({name}, {SKETCH_BITS}))",
         }
-        for column, value in zip(df.columns, map(quoted, df.columns))
+        for column, name in zip(df.columns, names)
     )
-    return df.select(estimates)
+    return hashes.select(estimates)
 
 
 def approx_percentiles(

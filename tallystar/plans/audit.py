@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tallystar.functions.customers import BUSINESS, INDIVIDUAL
+from tallystar.concurrency import run_concurrently
 from tallystar.functions.numbers import TOTAL_MONEY
 from tallystar.functions.rows import as_rows
 from tallystar.operators import constraints
 from tallystar.operators.frames import stack, union_all
 from tallystar.operators.joins import align
 from tallystar.plans.model import PLACE, TABLES, Star
+from tallystar.workspace import checkpoint
 
 # The one constraint that the source is known to break. Only a strict load enforces it.
-IS_CUSTOMER_CODE_RULE = "table_name = 'dim_customer' AND rule_name = 'unique (customer_code)'"
+IS_CUSTOMER_CODE_RULE = "table_name = 'dim_customer' AND rule_name = 'unique_key'"
 
-_DISTINCT_PLACES = f"count(DISTINCT {', '.join(PLACE)})"
+_LINKS = [constraints.Link(table.name, *key) for table in TABLES.values() for key in table.foreign_keys]
 
 
 def foreign_key_report(star: Star, parents: Star | None = None) -> DataFrame:
@@ -25,62 +27,63 @@ def foreign_key_report(star: Star, parents: Star | None = None) -> DataFrame:
 
     To check only the rows of a merge, pass them as ``star`` and the whole tables as ``parents``.
     """
-    parents = parents or star
-    links = {
-        f"{table.name}:{key.parent}": (
-            star[table.name].select(key.column),
-            parents[key.parent].select(key.parent_column),
-        )
-        for table in TABLES.values()
-        for key in table.foreign_keys
-    }
-    return constraints.check_foreign_keys(links).selectExpr(
-        "split_part(link, ':', 1) AS child_table",
-        "split_part(link, ':', 2) AS parent_table",
-        "* EXCEPT (link)",
-    )
+    return constraints.check_foreign_keys(_LINKS, star, parents or star)
 
 
 def constraint_report(star: Star) -> DataFrame:
-    """The ``violations`` of every required value, positive measure, key and foreign key."""
-    foreign_keys = foreign_key_report(star).selectExpr(
-        "child_table AS table_name", "concat('foreign key to ', parent_table) AS rule_name", "violations"
-    )
-    report = union_all([_value_violations(star), _key_violations(star), foreign_keys])
-    return report.selectExpr("table_name", "rule_name", "violations", "violations = 0 AS passed")
+    """The rows ``checked`` and the ``violations`` of every required value, rule, key and foreign key."""
+
+    def run(check: Callable[[Star], DataFrame]) -> DataFrame:
+        return checkpoint(check(star).select("table_name", "rule_name", "checked", "violations"))
+
+    checks = (_value_violations, _key_violations, _sales_key_violations, _foreign_key_violations)
+    parts = run_concurrently(star["fact_sales"].sparkSession, [partial(run, check) for check in checks])
+    return union_all(parts).coalesce(1).selectExpr("*", "violations = 0 AS passed")
 
 
 def _value_violations(star: Star) -> DataFrame:
     reports = {
-        table.name: constraints.check_predicates(
-            star[table.name],
-            {f"required {column}": f"{column} IS NOT NULL" for column in table.required}
-            | {f"positive {column}": f"{column} > 0" for column in table.positive},
+        name: constraints.check_predicates(
+            star[name], {f"{column}_required": f"{column} IS NOT NULL" for column in table.required} | table.rules
         )
-        for table in TABLES.values()
+        for name, table in TABLES.items()
     }
     return stack(reports, "table_name")
 
 
 def _key_violations(star: Star) -> DataFrame:
     keys = {}
-    for table in TABLES.values():
-        if table.name != "fact_sales":
-            keys[f"{table.name}:primary key"] = star[table.name].select(table.primary_key)
+    for name, table in TABLES.items():
+        if name != "fact_sales":
+            keys[f"{name}:primary_key"] = star[name].select(table.primary_key)
         if table.unique:
-            name = f"{table.name}:unique ({', '.join(table.unique)})"
-            keys[name] = star[table.name].select(*table.unique)
-    sales_key = constraints.check_dense_key(star["fact_sales"], "sales_key")
-    counts = union_all(
-        [constraints.check_unique(keys), stack({"fact_sales:primary key": sales_key}, "key_name")]
-    )
+            keys[f"{name}:unique_key"] = star[name].select(*table.unique)
+    return _surplus_rows(constraints.check_unique(keys))
+
+
+def _sales_key_violations(star: Star) -> DataFrame:
+    counts = constraints.check_dense_key(star["fact_sales"], "sales_key")
+    return _surplus_rows(counts.selectExpr("'fact_sales:primary_key' AS key_name", "*"))
+
+
+def _surplus_rows(counts: DataFrame) -> DataFrame:
     return counts.selectExpr(
         "split_part(key_name, ':', 1) AS table_name",
         "split_part(key_name, ':', 2) AS rule_name",
+        "row_count AS checked",
         "row_count - distinct_keys AS violations",
     )
 
 
+def _foreign_key_violations(star: Star) -> DataFrame:
+    return foreign_key_report(star).selectExpr(
+        "child_table AS table_name",
+        "concat('foreign_key_to_', parent_table) AS rule_name",
+        "child_rows AS checked",
+        "violations",
+    )
+
+
 def figures(df: DataFrame, side: str, **aggregates: str) -> DataFrame:
     """One row per ``check_name``, with the value of its SQL aggregate over ``df`` in column ``side``."""
     return df.select(
@@ -118,7 +121,7 @@ def control_totals(members: Mapping[str, DataFrame]) -> DataFrame:
                 customer_keys="count(DISTINCT customer_key)",
                 classified_customers="count(DISTINCT customer_key)",
             ),
-            figures(members["places"], "expected", geography_keys=_DISTINCT_PLACES),
+            figures(members["places"], "expected", geography_keys=f"count(DISTINCT {', '.join(PLACE)})"),
         ]
     )
 
@@ -127,9 +130,12 @@ def closing_checks(stored: Star, expected: DataFrame, audit: DataFrame) -> DataF
     """The nine closing checks of the ``stored`` tables against their :func:`control_totals`.
 
     ``audit`` is the :func:`constraint_report` of the same stored tables, which has already counted
-    the broken foreign keys.
+    their distinct keys and broken foreign keys.
     """
-    broken = audit.where("startswith(rule_name, 'foreign key')")
+
+    def meeting(table: str, rule: str) -> str:
+        return f"sum(IF(table_name = '{table}' AND rule_name = '{rule}', checked - violations, 0))"
+
     return compare_figures(
         expected,
         figures(
@@ -140,17 +146,13 @@ def closing_checks(stored: Star, expected: DataFrame, audit: DataFrame) -> DataF
             quantity="sum(quantity)",
         ),
         figures(
-            broken,
-            "actual",
-            foreign_keys="sum(violations)",
-            calendar="sum(IF(rule_name = 'foreign key to dim_date', violations, 0))",
-        ),
-        figures(stored["dim_product"], "actual", product_keys="count(DISTINCT product_key)"),
-        figures(
-            stored["dim_customer"],
+            audit,
             "actual",
-            customer_keys="count(DISTINCT customer_key)",
-            classified_customers=f"count_if(customer_type IN ('{INDIVIDUAL}', '{BUSINESS}'))",
+            foreign_keys="sum(IF(startswith(rule_name, 'foreign_key'), violations, 0))",
+            calendar="sum(IF(rule_name = 'foreign_key_to_dim_date', violations, 0))",
+            product_keys=meeting("dim_product", "primary_key"),
+            customer_keys=meeting("dim_customer", "primary_key"),
+            geography_keys=meeting("dim_geography", "unique_key"),
+            classified_customers=meeting("dim_customer", "customer_type_accepted"),
         ),
-        figures(stored["dim_geography"], "actual", geography_keys=_DISTINCT_PLACES),
     )

@@ -2,48 +2,46 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 
 from tallystar.operators.constraints import require_passed
 from tallystar.operators.joins import flag_missing, lookup, lookup_effect
-from tallystar.operators.numbering import number_by_position, surrogate_key
+from tallystar.operators.numbering import PositionNumbers, surrogate_key
 from tallystar.plans.model import FORECAST_GRAIN, PLACE, TABLES, Star
 
 IS_ORPHAN = "unknown_year OR unknown_country OR unknown_brand"
 
+# The stored fact also keeps each row's source position, by which later merges know it.
+_STORED_COLUMNS = (*TABLES["fact_sales"].columns, "record_no")
 
-def sales_fact(
-    lines: DataFrame, members: Mapping[str, DataFrame], geography: DataFrame, after: int = 0
-) -> DataFrame:
-    """One row of keys and measures per line, keyed from ``after + 1`` in source order.
 
-    ``lines`` carry their blocks, and ``members`` holds their places and blocks. The fact's columns
-    are followed by ``record_no``, which ties each row to its source.
+def locate_lines(lines: DataFrame, places: DataFrame, geography: DataFrame) -> DataFrame:
+    """The keys and measures of ``lines``, with the ``geography_key`` in place of their place.
 
-    A lookup against repeated or missing places would silently invent or lose revenue, so that
-    raises :class:`~tallystar.errors.DataQualityError` before any line is read.
+    A lookup against repeated or missing places would silently invent or lose revenue. ``places``,
+    the lines' totals per place, reveal that before any line is read, and it raises
+    :class:`~tallystar.errors.DataQualityError`.
     """
-    places = members["places"]
     require_passed(lookup_effect(places, geography, PLACE, "order_lines"), "the geography lookup")
+    kept = [column for column in (*_STORED_COLUMNS, "block") if column in lines.columns]
+    counts = places.selectExpr(*PLACE, "order_lines AS count")
+    keys = geography.select(*PLACE, "geography_key")
+    return lookup(lines.select(*kept, *PLACE), keys, PLACE, key_counts=counts).drop(*PLACE)
+
+
+def sales_keys(blocks: DataFrame, after: int = 0) -> PositionNumbers:
+    """The keys for lines with these totals per block: from ``after + 1``, in source order."""
+    return PositionNumbers(blocks.selectExpr("block", "order_lines AS count"), after)
+
+
+def sales_fact(located: DataFrame, keys: PositionNumbers) -> DataFrame:
+    """One keyed row per located line, with ``record_no`` after the fact's own columns."""
+    return keys.assign(located, "record_no", "sales_key").select(*_STORED_COLUMNS)
+
 
-    columns = [*TABLES["fact_sales"].columns, "record_no"]
-    located = lookup(
-        lines.select(*(column for column in columns if column in lines.columns), *PLACE, "block"),
-        geography.select(*PLACE, "geography_key"),
-        PLACE,
-        key_counts=places.selectExpr(*PLACE, "order_lines AS count"),
-    )
-    blocks = members["blocks"].selectExpr("block", "order_lines AS count")
-    numbered = number_by_position(located.drop(*PLACE), blocks, "record_no", "sales_key", after)
-    return numbered.select(*columns)
-
-
-def forecast_fact(cells: DataFrame, after: int = 0) -> DataFrame:
-    """The forecast cells, keyed from ``after + 1`` in order of year, country and brand."""
-    measured = cells.select(*FORECAST_GRAIN, "forecast_amount")
-    return surrogate_key(measured, "forecast_key", FORECAST_GRAIN, after)
+def forecast_fact(cells: DataFrame) -> DataFrame:
+    """The forecast cells, keyed in order of year, country and brand."""
+    return surrogate_key(cells.select(*FORECAST_GRAIN, "forecast_amount"), "forecast_key", FORECAST_GRAIN)
 
 
 def flag_forecast_orphans(cells: DataFrame, star: Star) -> DataFrame:

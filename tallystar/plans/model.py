@@ -10,11 +10,13 @@ Filters travel along the arrows only, so year, brand and country reach both fact
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from tallystar.functions.customers import BUSINESS, INDIVIDUAL
+
 Star = dict[str, DataFrame]
 
 # A city's name is not unique, so a place is all three.
@@ -43,12 +45,16 @@ class Table:
     schema: str
     unique: tuple[str, ...] = ()
     optional: tuple[str, ...] = ()
-    positive: tuple[str, ...] = ()
+    rules: dict[str, str] = field(default_factory=dict)
     foreign_keys: tuple[ForeignKey, ...] = ()
 
+    @property
+    def types(self) -> dict[str, str]:
+        return dict(definition.split() for definition in self.schema.split(", "))
+
     @property
     def columns(self) -> list[str]:
-        return [definition.split()[0] for definition in self.schema.split(", ")]
+        return list(self.types)
 
     @property
     def primary_key(self) -> str:
@@ -61,13 +67,13 @@ class Table:
     def definition(self) -> str:
         """The table in standard SQL, with the constraints that a load checks."""
         parts = [
-            definition if column in self.optional else f"{definition} NOT NULL"
-            for column, definition in zip(self.columns, self.schema.split(", "))
+            f"{column} {data_type}" + ("" if column in self.optional else " NOT NULL")
+            for column, data_type in self.types.items()
         ]
         parts.append(f"PRIMARY KEY ({self.primary_key})")
         if self.unique:
             parts.append(f"UNIQUE ({', '.join(self.unique)})")
-        parts += [f"CHECK ({column} > 0)" for column in self.positive]
+        parts += [f"CONSTRAINT {name} CHECK ({rule})" for name, rule in self.rules.items()]
         parts += [
             f"FOREIGN KEY ({key.column}) REFERENCES {key.parent} ({key.parent_column})"
             for key in self.foreign_keys
@@ -112,6 +118,7 @@ _PARENTS_FIRST = (
         "customer_type string, education string, occupation string",
         unique=("customer_code",),
         optional=("customer_name",),
+        rules={"customer_type_accepted": f"customer_type IN ('{INDIVIDUAL}', '{BUSINESS}')"},
     ),
     Table(
         "fact_forecast",
@@ -124,7 +131,7 @@ _PARENTS_FIRST = (
         "fact_sales",
         "sales_key bigint, order_date date, product_key bigint, customer_key bigint, "
         "geography_key bigint, quantity int, net_price decimal(18,4), sales_amount decimal(28,4)",
-        positive=("quantity", "net_price", "sales_amount"),
+        rules={f"{column}_positive": f"{column} > 0" for column in ("quantity", "net_price", "sales_amount")},
         foreign_keys=(
             ForeignKey("order_date", "dim_date", "calendar_date"),
             ForeignKey("product_key", "dim_product", "product_key"),

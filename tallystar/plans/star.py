@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -31,40 +32,49 @@ def shared_dimensions(members: Mapping[str, DataFrame]) -> Star:
     }
 
 
-def build_star(lines: DataFrame, cells: DataFrame, keep_orphans: bool = False) -> StarBuild:
+def source_keyed_dimensions(members: Mapping[str, DataFrame]) -> Star:
+    """The six dimensions that keep their source's keys: all but geography."""
+    shared = shared_dimensions(members)
+    return shared | {
+        "dim_date": dimensions.date_dimension(shared["dim_year"]),
+        "dim_product": dimensions.product_dimension(members["products"]),
+        "dim_customer": dimensions.customer_dimension(members["customers"]),
+    }
+
+
+def build_star(lines: DataFrame, cells: DataFrame) -> StarBuild:
     """Build the star from valid order lines and forecast cells.
 
-    Dimensions come from sales alone. Forecast cells with a year, country or brand that they lack
-    are left out of the fact unless ``keep_orphans`` is set.
+    Dimensions come from sales alone, so forecast cells with a year, country or brand that sales
+    lack are left out of the fact.
     """
     lines = with_blocks(lines, "record_no")
     members = dimensions.collect_members(lines, dimensions.MEMBER_COLUMNS)
-    shared = shared_dimensions(members)
-
-    def sales_side() -> Star:
-        geography = stage(dimensions.geography_dimension(members["places"]), "geography")
-        return {"dim_geography": geography, "fact_sales": facts.sales_fact(lines, members, geography)}
-
-    def forecast_side() -> Star:
-        flagged = checkpoint(facts.flag_forecast_orphans(cells, shared))
-        loaded = flagged if keep_orphans else flagged.where(f"NOT ({facts.IS_ORPHAN})")
-        return {"fact_forecast": facts.forecast_fact(loaded), "orphans": flagged.where(facts.IS_ORPHAN)}
 
-    def other_dimensions() -> Star:
-        return {
-            "dim_date": dimensions.date_dimension(shared["dim_year"]),
-            "dim_product": dimensions.product_dimension(members["products"]),
-            "dim_customer": dimensions.customer_dimension(members["customers"]),
-        }
+    def forecast_side() -> tuple[DataFrame, DataFrame]:
+        flagged = checkpoint(facts.flag_forecast_orphans(cells, shared_dimensions(members)))
+        return facts.forecast_fact(flagged.where(f"NOT ({facts.IS_ORPHAN})")), flagged.where(facts.IS_ORPHAN)
 
-    built = dict(shared)
-    for part in run_concurrently(lines.sparkSession, [sales_side, forecast_side, other_dimensions]):
-        built.update(part)
-    return StarBuild({name: built[name] for name in TABLES}, members, built["orphans"])
+    sales, others, (forecast, orphans) = run_concurrently(
+        lines.sparkSession,
+        [partial(_sales_side, lines, members), partial(source_keyed_dimensions, members), forecast_side],
+    )
+    built = sales | others | {"fact_forecast": forecast}
+    return StarBuild({name: built[name] for name in TABLES}, members, orphans)
 
 
 def build_sales_fact(lines: DataFrame) -> DataFrame:
     """The sales fact alone, with ``record_no`` as its last column."""
     lines = with_blocks(lines, "record_no")
-    members = dimensions.collect_members(lines, ["places", "blocks"])
-    return facts.sales_fact(lines, members, dimensions.geography_dimension(members["places"]))
+    return _sales_side(lines, dimensions.collect_members(lines, ["places", "blocks"]))["fact_sales"]
+
+
+def _sales_side(lines: DataFrame, members: Mapping[str, DataFrame]) -> Star:
+    def locate() -> tuple[DataFrame, DataFrame]:
+        geography = stage(dimensions.geography_dimension(members["places"]), "geography")
+        return geography, facts.locate_lines(lines, members["places"], geography)
+
+    (geography, located), keys = run_concurrently(
+        lines.sparkSession, [locate, partial(facts.sales_keys, members["blocks"])]
+    )
+    return {"dim_geography": geography, "fact_sales": facts.sales_fact(located, keys)}

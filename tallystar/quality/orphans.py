@@ -8,22 +8,29 @@ from pyspark.sql import functions as F
 from tallystar.operators.grouping import summarise_sets
 from tallystar.operators.joins import flag_missing
 from tallystar.plans.audit import foreign_key_report
-from tallystar.plans.dimensions import collect_members, year_dimension
-from tallystar.plans.facts import IS_ORPHAN, flag_forecast_orphans
+from tallystar.plans.dimensions import collect_members, geography_dimension, year_dimension
+from tallystar.plans.facts import IS_ORPHAN, flag_forecast_orphans, locate_lines
 from tallystar.plans.lines import forecast_cells, valid_lines
-from tallystar.plans.model import PLACE, REPORT_YEAR, TABLES
-from tallystar.plans.star import build_star, shared_dimensions
+from tallystar.plans.model import PLACE, REPORT_YEAR
+from tallystar.plans.star import shared_dimensions, source_keyed_dimensions
 from tallystar.sources.extracts import forecast_extract, sales_extract
 from tallystar.workspace import stage
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All ten foreign keys, tested on the built star before any forecast cell is set aside."""
+    """All ten foreign keys, tested on the built star before any forecast cell is set aside.
+
+    The facts' own keys take no part in this, so they are not worked out.
+    """
     lines = valid_lines(sales_extract(spark, data_dir))
-    cells = forecast_cells(forecast_extract(spark, data_dir))
-    star = build_star(lines, cells, keep_orphans=True).tables
-    links = star["fact_sales"].select(*(key.column for key in TABLES["fact_sales"].foreign_keys))
-    return foreign_key_report(star | {"fact_sales": stage(links, "sales-links")})
+    members = collect_members(lines, ["years", "products", "customers", "places"])
+    geography = stage(geography_dimension(members["places"]), "geography")
+    star = source_keyed_dimensions(members) | {
+        "dim_geography": geography,
+        "fact_sales": locate_lines(lines, members["places"], geography),
+        "fact_forecast": forecast_cells(forecast_extract(spark, data_dir)),
+    }
+    return foreign_key_report(star)
 
 
 def forecast_orphans(spark: SparkSession, data_dir: str) -> DataFrame:

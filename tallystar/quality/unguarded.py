@@ -64,11 +64,10 @@ def check_value_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines whose measures are not positive, and the customers that would get no type."""
     lines = _all_lines(spark, data_dir)
     customers = _first_lines(lines.dropna(subset=["customer_key"]), "customer_key", "customer_code")
-    positive = {f"{column}_positive": f"{column} > 0" for column in TABLES["fact_sales"].positive}
     typed = {"customer_type_accepted": "customer_code IS NOT NULL"}
     report = union_all(
         [
-            constraints.check_predicates(lines, positive, "record_no"),
+            constraints.check_predicates(lines, TABLES["fact_sales"].rules, "record_no"),
             constraints.check_predicates(customers, typed, "record_no"),
         ]
     )

@@ -6,7 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallystar.plans.mart import ExtractMart, Mart
+from tallystar.loading.full_load import load_extracts
+from tallystar.plans.mart import ExtractMart, Mart, StarMart
 from tallystar.plans.measures import MEASURES, evaluate
 from tallystar.plans.model import FORECAST_GRAIN, REPORT_YEAR
 from tallystar.plans.slicers import Filters, SavedViews, Selection
@@ -26,6 +27,14 @@ def measure_query(
     return evaluate(_mart(spark, data_dir), measures, by, Selection(filters))
 
 
+def published_measures(
+    spark: SparkSession, data_dir: str, location: str | None = None, year: int = REPORT_YEAR
+) -> DataFrame:
+    """Publish the star, and read a year's eleven measures per continent and brand from its tables."""
+    star = load_extracts(spark, data_dir, location)
+    return evaluate(StarMart(star.tables), MEASURES, ["continent", "brand"], Selection({"year": [year]}))
+
+
 def base_measures_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, units, lines and distinct customers by year, country and brand, with all subtotals."""
     return trends.measures_cube(_sales(spark, data_dir), FORECAST_GRAIN)
@@ -41,6 +50,11 @@ def customer_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.year_on_year(_sales(spark, data_dir), ["customer_key", "year"])
 
 
+def brand_sales_bridge(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
+    """Each brand's change on the year before, split into new and lost products, volume and price."""
+    return trends.change_bridge(_sales(spark, data_dir), ["brand"], year)
+
+
 def daily_prior_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's sales on every calendar day, beside the same date a year earlier."""
     return trends.daily_against_prior_year(_sales(spark, data_dir), "country_region")

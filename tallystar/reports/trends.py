@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.functions.dates import calendar_attributes
-from tallystar.functions.numbers import sums
+from tallystar.functions.numbers import TOTAL_MONEY, sums, total
 from tallystar.operators.joins import align
 from tallystar.plans.mart import ADDITIVE_MEASURES, Mart
 from tallystar.plans.measures import PRIOR_YEAR_MEASURES, evaluate
@@ -28,6 +28,34 @@ def year_on_year(mart: Mart, by: Sequence[str]) -> DataFrame:
     return evaluate(mart, ["sales", *PRIOR_YEAR_MEASURES], by)
 
 
+def change_bridge(mart: Mart, by: Sequence[str], year: int) -> DataFrame:
+    """Why sales moved from the year before: new and lost products, and volume and price of the rest.
+
+    The volume effect is a product's change in units at its earlier mean price, cut to four decimals.
+    The price effect is what remains, so the four always add up to ``yoy`` exactly.
+    """
+    both_years = mart.sales_by([*by, "product_key", "year"], {"year": [year - 1, year]})
+    products = both_years.groupBy(*by, "product_key").agg(
+        *(
+            F.expr(f"sum(IF(year = {of:d}, {measure}, NULL)) AS {measure}{suffix}")
+            for measure in ("sales", "units")
+            for of, suffix in ((year, ""), (year - 1, "_py"))
+        )
+    )
+    extra = "sales_py * (units - units_py)"
+    volume = f"CAST(({extra} - {extra} % (units_py * 0.0001)) / units_py AS {TOTAL_MONEY})"
+    figures = {
+        "sales_py": "sales_py",
+        "new_products": "IF(sales_py IS NULL, sales, NULL)",
+        "lost_products": "IF(sales IS NULL, -sales_py, NULL)",
+        "volume_effect": volume,
+        "price_effect": f"sales - sales_py - {volume}",
+        "sales": "sales",
+    }
+    bridge = products.groupBy(*by).agg(*(total(value).alias(name) for name, value in figures.items()))
+    return bridge.selectExpr("*", "sales - sales_py AS yoy")
+
+
 def daily_against_prior_year(mart: Mart, by: str) -> DataFrame:
     """Sales on every calendar day for each value of ``by``, beside the same date a year earlier."""
     keys = [by, "calendar_date"]

@@ -8,6 +8,7 @@ _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "dateFormat": "yyyy-MM-dd",
     # Naming the line end stops the parser from rewriting line breaks inside values.
     "lineSep": "\n",

@@ -71,9 +71,14 @@ SCHEMAS = {
 }
 
 
+def input_path(data_dir: str, name: str) -> str:
+    """Where an input table lies; it may be one Parquet file or a folder of them."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The Parquet file or folder ``<data_dir>/<name>.parquet``."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """An input table under its declared schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(input_path(data_dir, name))
 
 
 def sales_extract(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import Literal
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,21 +63,29 @@ def write_json_lines(df: DataFrame, fields: Sequence[Field], path: str) -> None:
 def _read_records(
     spark: SparkSession, path: str, fields: Sequence[Field], layout: Layout | None
 ) -> DataFrame:
-    if (layout or _detect_layout(spark, path)) == "array":
-        return _read_arrays(spark, path, fields)
-    schema = ", ".join(f"{quoted(field.json_name)} {field.data_type}" for field in fields)
-    lines = spark.read.options(**json_arrays.STANDARD_JSON).json(path, schema, mode="FAILFAST")
-    columns = (f"{quoted(field.json_name)} AS {field.column}" for field in fields)
-    return stage(lines.selectExpr(*_PLACE, *columns), "records")
+    read = _read_arrays if (layout or _detect_layout(spark, path)) == "array" else _read_lines
+    return read(spark, path, fields)
 
 
 def _detect_layout(spark: SparkSession, path: str) -> Layout:
-    """Judge by how a file starts. Either reader refuses what it cannot read in full."""
+    """Go by how one file starts; a file of the other layout is then refused as malformed."""
     starts = spark.read.text(path, lineSep="}").where("_metadata.file_block_start = 0")
     first = starts.selectExpr(r"value RLIKE r'\A\s*\{'").first()
     return "lines" if first and first[0] else "array"
 
 
+def _read_lines(spark: SparkSession, path: str, fields: Sequence[Field]) -> DataFrame:
+    schema = ", ".join(f"{quoted(field.json_name)} {field.data_type}" for field in fields)
+    lines = spark.read.options(**json_arrays.STANDARD_JSON).json(path, schema, mode="FAILFAST")
+    columns = (f"{quoted(field.json_name)} AS {field.column}" for field in fields)
+    try:
+        return stage(lines.selectExpr(*_PLACE, *columns), "records")
+    except Py4JJavaError as error:
+        if "MALFORMED_RECORD_IN_PARSING" in str(error):
+            raise DataQualityError(f"{path} holds a line that is not a well-typed JSON record") from error
+        raise
+
+
 def _read_arrays(spark: SparkSession, path: str, fields: Sequence[Field]) -> DataFrame:
     """Cut the arrays at every closing brace, which parts flat records exactly.
 
@@ -85,7 +94,7 @@ def _read_arrays(spark: SparkSession, path: str, fields: Sequence[Field]) -> Dat
     """
     text = spark.read.text(path, lineSep="}")
     pieces = stage(_parse_pieces(text, fields), "pieces")
-    verdicts = _judge_files(pieces)
+    verdicts = _check_pieces(pieces)
     files_read, uncut = verdicts.selectExpr(
         "count(*)", "collect_list(_path) FILTER (WHERE cut_cleanly IS NOT TRUE)"
     ).first()
@@ -125,7 +134,7 @@ def _parse_pieces(text: DataFrame, fields: Sequence[Field]) -> DataFrame:
     )
 
 
-def _judge_files(pieces: DataFrame) -> DataFrame:
+def _check_pieces(pieces: DataFrame) -> DataFrame:
     """Per file, whether its pieces are all sound, open once, close once and account for every byte."""
     opens, closes = "_lead IN ('[', '[]')", "_lead IN (']', '[]')"
     per_split = pieces.groupBy("_path", "_file_bytes", "_split").agg(

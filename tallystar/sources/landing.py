@@ -14,6 +14,8 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tallystar.sources import filesystem
 
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def land_files(deliveries: DataFrame, folder: str) -> int:
     """Write each delivery's ``json_text`` to its own file from the executors; return how many.
@@ -42,7 +44,7 @@ def land_files(deliveries: DataFrame, folder: str) -> int:
 
 def landed_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """The ``file_id`` and ``json_text`` of each file in the folder, as a table or as a stream."""
-    return reader.text(folder, wholetext=True).selectExpr(
-        r"bigint(regexp_extract(_metadata.file_name, r'(-?[0-9]+)\.json\z')) AS file_id",
-        "value AS json_text",
+    files = reader.format("binaryFile").schema(_FILE_SCHEMA).load(folder)
+    return files.selectExpr(
+        r"bigint(regexp_extract(path, r'(-?[0-9]+)\.json\z')) AS file_id", "string(content) AS json_text"
     )

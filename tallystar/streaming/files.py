@@ -40,10 +40,17 @@ def start_file_ingest(
     """
     files = landed_files(spark.readStream.option("maxFilesPerTrigger", files_per_batch), folder)
     writer = read_entries(files, SALES_FIELDS).writeStream.format("parquet").partitionBy("readable")
-    # By default Spark would start a task for every single file of a batch, just to look it up.
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
-    with session_settings(spark, listing):
-        return [start(writer.option("path", f"{location}/files"), f"{location}/checkpoints/files", interval)]
+    return [start(writer.option("path", f"{location}/files"), f"{location}/checkpoints/files", interval)]
+
+
+def ingest_files(
+    spark: SparkSession, folder: str, location: str, interval: str | None = None, files_per_batch: int = 100_000
+) -> None:
+    """Run :func:`start_file_ingest` until it ends."""
+    # By default Spark starts a task for every single file of a batch, just to look it up.
+    listing_tasks = str(spark.sparkContext.defaultParallelism)
+    with session_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
+        finish(*start_file_ingest(spark, folder, location, interval, files_per_batch))
 
 
 def stream_file_ingest(
@@ -53,7 +60,7 @@ def stream_file_ingest(
     location = location or new_folder(spark, "stream")
     folder = f"{location}/landing"
     landed = land_files(deliveries_of(spark, data_dir, "sales"), folder)
-    finish(*start_file_ingest(spark, folder, location, files_per_batch=math.ceil(landed / batches) or 1))
+    ingest_files(spark, folder, location, files_per_batch=math.ceil(landed / batches) or 1)
 
     records = trim_text(ingested_records(spark, location), ["order_date"])
     month = F.expr("coalesce(left(string(order_date), 7), 'unknown') AS order_month")

@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallystar.sources.extracts import SCHEMAS, sales_extract
+from tallystar.sources.extracts import SCHEMAS, input_path, sales_extract
 from tallystar.sources.releases import Releases
 
 # For state that grows with the data: kept on disk, with only its changes uploaded per batch.
@@ -32,15 +32,18 @@ def sales_stream(spark: SparkSession, inbox: str, files_per_batch: int | None =
 def replay_extract(spark: SparkSession, data_dir: str, location: str, batches: int = 3) -> DataFrame:
     """The whole sales extract as a stream of several batches, for filling a table from history.
 
-    The extract is cut into files under ``location`` once; a resumed replay reads the same files.
+    An extract of enough files is streamed where it lies. Any other is first cut into files under
+    ``location``, only once, so that a resumed replay reads the same ones.
     """
-    inbox = Releases(spark, f"{location}/replay")
-    if not inbox.current():
-        sales = sales_extract(spark, data_dir)
-        with inbox.publish() as folder:
-            sales.write.option("maxRecordsPerFile", math.ceil(sales.count() / batches)).parquet(folder)
-    files = spark.read.schema(SCHEMAS["sales_extract"]).parquet(inbox.latest()).inputFiles()
-    return sales_stream(spark, inbox.latest(), math.ceil(len(files) / batches))
+    sales = sales_extract(spark, data_dir)
+    folder, files = input_path(data_dir, "sales_extract"), sales.inputFiles()
+    if len(files) < batches:
+        copy = Releases(spark, f"{location}/replay")
+        if not copy.current():
+            with copy.publish() as draft:
+                sales.write.option("maxRecordsPerFile", math.ceil(sales.count() / batches)).parquet(draft)
+        folder, files = copy.latest(), copy.read(SCHEMAS["sales_extract"]).inputFiles()
+    return sales_stream(spark, folder, math.ceil(len(files) / batches))
 
 
 @contextmanager
