@@ -22,7 +22,7 @@ from tallystar.loading.strict_load import load_strictly
 from tallystar.plans.audit import constraint_report
 from tallystar.plans.lines import invalid_lines, valid_lines
 from tallystar.plans.mart import ATTRIBUTES, StarMart
-from tallystar.plans.measures import MEASURES, evaluate
+from tallystar.plans.measures import FORECAST_MEASURES, MEASURES, evaluate
 from tallystar.plans.model import REPORT_YEAR, TABLES
 from tallystar.plans.slicers import Filters, Selection, slice_tables
 from tallystar.profiling.report import profile_extracts
@@ -48,14 +48,16 @@ _PARSERS = {
 
 
 def load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Rebuild the star from the two JSON exports, and show the closing checks."""
+    """Rebuild the star from the two JSON exports, and show each year's totals and the closing checks."""
     options = {"deduplicate": args.deduplicate, "csv": not args.no_csv, "database": args.database}
     if args.strict:
         with scratch_scope(spark):
             load_strictly(read_sales(spark, args.sales), read_forecast(spark, args.forecast), args.star, **options)
     else:
         load_json(spark, args.sales, args.forecast, args.star, **options)
-    return PublishedStar.open(spark, args.star).report("closing_checks")
+    star = PublishedStar.open(spark, args.star)
+    evaluate(StarMart(star.tables), ["sales", *FORECAST_MEASURES], ["year"]).orderBy("year").show(args.show)
+    return star.report("closing_checks").orderBy("check_name")
 
 
 def merge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -73,6 +75,11 @@ def audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return constraint_report(PublishedStar.open(spark, args.star).tables).orderBy("passed", "table_name")
 
 
+def manifest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Show the rows, columns and stored bytes of each published table."""
+    return PublishedStar.open(spark, args.star).manifest()
+
+
 def export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export the published star as CSV, and print the folder."""
     print(export_csv(PublishedStar.open(spark, args.star).tables, args.to))
@@ -180,6 +187,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--no-csv", action="store_true", help="skip the CSV copy of the tables")
     command(merge, "sales", "star")
     command(audit, "star")
+    command(manifest, "star")
     command(export, "star", "to")
     command(sql, "star").add_argument("text")
     options = command(measure, "star")

@@ -19,6 +19,7 @@ from tallystar.loading.csv_export import write_star_csv
 from tallystar.loading.publication import PublishedStar, write_draft
 from tallystar.operators.constraints import require_passed
 from tallystar.operators.duplicates import group_copies
+from tallystar.operators.figures import compare_figures, figures
 from tallystar.operators.frames import union_all
 from tallystar.plans import audit
 from tallystar.plans.lines import forecast_cells, incomplete_forecast, invalid_lines, valid_lines
@@ -196,10 +197,10 @@ def _build_draft(lines: DataFrame, forecast: DataFrame, folder: str, deduplicate
 def _repeat_reconciliation(lines: DataFrame, draft: PublishedStar) -> DataFrame:
     """Whether the stored and the removed lines together are the valid ``lines``."""
     measured = {"row_count": "count(*)", "quantity": "sum(quantity)", "revenue": "sum(sales_amount)"}
-    return audit.compare_figures(
-        audit.figures(lines, "expected", **measured),
-        audit.figures(draft.tables["fact_sales"], "actual", **measured),
-        audit.figures(
+    return compare_figures(
+        figures(lines, "expected", **measured),
+        figures(draft.tables["fact_sales"], "actual", **measured),
+        figures(
             draft.report("removed_repeats"),
             "actual",
             row_count="sum(removed_lines)",

@@ -1,7 +1,4 @@
-SELECT year || '-Q' || quarter AS year_quarter, k.continent, category, customer_type,
-       count(*) AS order_lines, sum(amount) AS sales
-FROM sold
-JOIN customers USING (customer_key)
-JOIN (SELECT country_region, arg_min(continent, record_no) AS continent FROM valid_lines GROUP BY ALL) k
-  USING (country_region)
-GROUP BY ALL
+SELECT year, brand, coalesce(product_count, 0) AS products, sales, forecast
+FROM (SELECT year, brand, count(DISTINCT product_key) AS product_count, sum(amount) AS sales FROM sold GROUP BY ALL)
+FULL JOIN (SELECT year, brand, sum(forecast) AS forecast FROM judged_cells
+           WHERE NOT (unknown_year OR unknown_country OR unknown_brand) GROUP BY ALL) USING (year, brand)

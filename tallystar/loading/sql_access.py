@@ -23,16 +23,17 @@ WITH years AS (
 SELECT period, order_lines, sales, CAST(sales AS decimal(38,2)) AS sales_rounded FROM periods
 """
 
-QUARTERLY_SALES_MIX = """
-SELECT d.year_quarter, k.continent, p.category, c.customer_type,
-       count(*) AS order_lines, sum(f.sales_amount) AS sales
-FROM fact_sales f
-JOIN dim_date d ON d.calendar_date = f.order_date
-JOIN dim_product p ON p.product_key = f.product_key
-JOIN dim_customer c ON c.customer_key = f.customer_key
-JOIN dim_geography g ON g.geography_key = f.geography_key
-JOIN dim_country k ON k.country_region = g.country_region
-GROUP BY d.year_quarter, k.continent, p.category, c.customer_type
+BRAND_SCORECARD = """
+WITH sold AS (
+    SELECT f.year, p.brand, count(*) AS products, sum(f.sales) AS sales
+    FROM (SELECT year(order_date) AS year, product_key, sum(sales_amount) AS sales FROM fact_sales GROUP BY ALL) f
+    JOIN dim_product p USING (product_key)
+    GROUP BY ALL
+), planned AS (
+    SELECT year, brand, sum(forecast_amount) AS forecast FROM fact_forecast GROUP BY ALL
+)
+SELECT year, brand, coalesce(products, 0) AS products, sales, forecast
+FROM sold FULL JOIN planned USING (year, brand)
 """
 
 
@@ -59,8 +60,8 @@ def star_adhoc_sql(
     spark: SparkSession,
     data_dir: str,
     location: str | None = None,
-    text: str = QUARTERLY_SALES_MIX,
+    text: str = BRAND_SCORECARD,
     output: str | None = None,
 ) -> DataFrame:
-    """Publish the star and run SQL over it; by default, quarterly sales by continent, category and type."""
+    """Publish the star and run SQL over it; by default, each brand's products sold, sales and forecast per year."""
     return run_sql(load_extracts(spark, data_dir, location).tables, text, output)

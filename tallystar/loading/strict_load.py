@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tallystar.errors import DataQualityError
 from tallystar.functions.dates import month_first_date
-from tallystar.functions.rows import as_rows
 from tallystar.loading.full_load import load_star
 from tallystar.operators.cleaning import trim_text
+from tallystar.operators.figures import figures
 from tallystar.operators.frames import union_all
 from tallystar.operators.grouping import first_rows, summarise_sets
 from tallystar.plans.facts import IS_ORPHAN, flag_forecast_orphans
@@ -47,16 +47,16 @@ def guard_violations(sales: DataFrame, forecast: DataFrame) -> DataFrame:
     first_codes = first_rows(keyed, ["customer_key"], ["customer_code"], "record_no")
     planned = trim_text(forecast.dropna()).withColumnRenamed("forecast_year", "year")
     cells = flag_forecast_orphans(planned.groupBy(*FORECAST_GRAIN).count(), shared_dimensions(members))
-    several = "count_if(count > 1)"
-    return union_all(
-        [
-            _guards(members["years"], **{fault: f"sum(IF({fault}, count, 0))" for fault in faults}),
-            _guards(members["places"].dropna().groupBy("country_region").count(), two_continents=several),
-            _guards(first_codes.dropna().groupBy("customer_code").count(), shared_code=several),
-            _guards(incomplete_forecast(forecast), forecast_missing="count(*)"),
-            _guards(cells.where(IS_ORPHAN), forecast_orphan="sum(count)"),
-        ]
-    )
+    continents = members["places"].dropna().groupBy("country_region").count()
+    holders = first_codes.dropna().groupBy("customer_code").count()
+    guards = [
+        figures(members["years"], "violations", **{fault: f"sum(IF({fault}, count, 0))" for fault in faults}),
+        figures(continents, "violations", two_continents="count_if(count > 1)"),
+        figures(holders, "violations", shared_code="count_if(count > 1)"),
+        figures(incomplete_forecast(forecast), "violations", forecast_missing="count(*)"),
+        figures(cells.where(IS_ORPHAN), "violations", forecast_orphan="sum(count)"),
+    ]
+    return union_all(guards).selectExpr("name AS guard", "bigint(violations) AS violations")
 
 
 def load_strictly(
@@ -73,7 +73,7 @@ def load_strictly(
     violations = dict(guards.where("violations > 0").collect())
     if not violations:
         load_star(sales, forecast, location, unique_codes=True, **options)
-    outcome = guards.coalesce(1).withColumn("published", F.lit(not violations))
+    outcome = guards.withColumn("published", F.lit(not violations))
     report = publish_tables(spark, {"guard_report": outcome}, f"{location}/guards")["guard_report"]
     if violations:
         raise LoadRefused(violations, report)
@@ -87,9 +87,3 @@ def star_strict_load(spark: SparkSession, data_dir: str, location: str | None =
         return load_strictly(sales, forecast, location or new_folder(spark, "star"))
     except LoadRefused as refusal:
         return refusal.report
-
-
-def _guards(df: DataFrame, **counts: str) -> DataFrame:
-    return df.select(
-        as_rows({"guard": f"'{name}'", "violations": f"coalesce({sql}, 0)"} for name, sql in counts.items())
-    )

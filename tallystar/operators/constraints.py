@@ -17,7 +17,7 @@ from tallystar.errors import DataQualityError
 from tallystar.functions.numbers import total
 from tallystar.functions.rows import as_rows
 from tallystar.functions.text import literal, quoted, text_at
-from tallystar.operators.frames import labels, union_all
+from tallystar.operators.frames import fan_out, labels, union_all
 from tallystar.operators.profiling import null_profile
 
 
@@ -58,7 +58,7 @@ def check_unique(keys: Mapping[str, DataFrame]) -> DataFrame:
     Rows with a null in the key are skipped, as in SQL.
     """
     values = union_all(
-        df.dropna().select(as_rows([{"key_name": literal(name), **_comparable(df, df.columns)}]))
+        df.dropna().selectExpr(f"{literal(name)} AS key_name", " AS ".join(_comparable(df, df.columns)))
         for name, df in keys.items()
     )
     per_value = values.groupBy(*values.columns).count()
@@ -92,28 +92,21 @@ def check_foreign_keys(
 ) -> DataFrame:
     """Per link, the child rows whose value the parent lacks, and the distinct ``missing_keys``.
 
-    A null needs no parent. A child table is scanned once, however many links it has.
+    A null needs no parent. All of a table's integer and date keys come from one scan.
     """
-
-    def ends(df: DataFrame, columns: Mapping[int, str], is_parent: bool) -> DataFrame:
-        return df.select(
-            as_rows(
-                {"link": str(index), **_comparable(df, [column]), "is_parent": str(is_parent)}
-                for index, column in columns.items()
-            )
-        )
-
-    child_ends, parent_ends = defaultdict(dict), defaultdict(dict)
+    ends = defaultdict(dict)
     for index, link in enumerate(links):
-        child_ends[link.child][index] = link.column
-        parent_ends[link.parent][index] = link.parent_column
+        for is_parent, table, column in ((False, link.child, link.column), (True, link.parent, link.parent_column)):
+            value, kind = _comparable((parents if is_parent else children)[table], [column])
+            ends[is_parent, table, kind][index] = value
     values = union_all(
-        [ends(children[name], columns, False) for name, columns in child_ends.items()]
-        + [ends(parents[name], columns, True) for name, columns in parent_ends.items()]
+        fan_out((parents if is_parent else children)[table], [], columns, "link", kind).selectExpr(
+            "*", f"{is_parent} AS is_parent", f"{is_parent} OR {kind} IS NULL AS is_met"
+        )
+        for (is_parent, table, kind), columns in ends.items()
     )
-    per_value = values.groupBy("link", "number", "text").agg(
-        F.expr("count_if(NOT is_parent) AS children"),
-        F.expr("NOT max(is_parent) AND (number IS NOT NULL OR text IS NOT NULL) AS missing"),
+    per_value = values.groupBy("link", *sorted({kind for _, _, kind in ends})).agg(
+        F.expr("count_if(NOT is_parent) AS children"), F.expr("NOT max(is_met) AS missing")
     )
     every_link = values.sparkSession.range(len(links), numPartitions=1).selectExpr("int(id) AS link")
     return (
@@ -137,16 +130,13 @@ def require_passed(report: DataFrame, subject: str) -> None:
         raise DataQualityError(f"{subject} failed: {failures}")
 
 
-def _comparable(df: DataFrame, key: Sequence[str]) -> dict[str, str]:
-    """A key of any type as a ``number`` or a ``text``, so that different keys can be stacked."""
-    number, text = "NULL", "NULL"
+def _comparable(df: DataFrame, key: Sequence[str]) -> tuple[str, str]:
+    """SQL for a key as either a ``number`` or a ``text``, and which, so that unlike keys can be stacked."""
     columns, data_type = ", ".join(map(quoted, key)), dict(df.dtypes)[key[0]]
     if len(key) > 1:
-        text = f"to_json(struct({columns}))"
-    elif data_type in ("int", "bigint"):
-        number = columns
-    elif data_type == "date":
-        number = f"unix_date({columns})"
-    else:
-        text = columns
-    return {"number": f"bigint({number})", "text": f"string({text})"}
+        return f"to_json(struct({columns}))", "text"
+    if data_type in ("int", "bigint"):
+        return f"bigint({columns})", "number"
+    if data_type == "date":
+        return f"bigint(unix_date({columns}))", "number"
+    return f"string({columns})", "text"

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tallystar.functions.numbers import total
 from tallystar.functions.rows import as_rows
 from tallystar.functions.text import literal, text_at
-from tallystar.operators.frames import stack, union_all
+from tallystar.operators.frames import fan_out, stack, union_all
+from tallystar.operators.grouping import group_by_sets
 from tallystar.workspace import stage
 
 
@@ -22,21 +23,15 @@ def dependency_violations(
     ``rules`` maps a name to a key and its dependent columns, in which null is a value. All rules
     share one scan.
     """
-    width = max(len(dependents) for _, dependents in rules.values())
-    slots = [f"value_{index}" for index in range(width)]
+    sets = {name: (key, *dependents) for name, (key, dependents) in rules.items()}
+    grouped, set_ids = group_by_sets(df, sets, [F.count("*").alias("count")])
     claims = as_rows(
-        {
-            "rule_name": literal(name),
-            "key_value": f"string({key})",
-            **dict.fromkeys(slots, "string(NULL)"),
-            **{slot: f"string({column})" for slot, column in zip(slots, dependents)},
-        }
-        for name, (key, dependents) in rules.items()
+        {"rule_name": literal(name), "key_value": f"IF(_set = {set_ids[name]}, string({key}), NULL)"}
+        for name, (key, _) in rules.items()
     )
-    keyed = df.select(claims).where("key_value IS NOT NULL")
     return (
-        keyed.groupBy(*keyed.columns)
-        .count()
+        grouped.select(claims, "count")
+        .where("key_value IS NOT NULL")
         .groupBy("rule_name", "key_value")
         .agg(F.count("*").alias("variants"), F.sum("count").alias("order_lines"))
         .where("variants > 1")
@@ -55,9 +50,9 @@ def dependency_strength(df: DataFrame, determinants: Sequence[str]) -> DataFrame
 
 def _strength_of(distinct: DataFrame, determinant: str) -> DataFrame:
     dependents = [column for column in distinct.columns if column not in (determinant, "_rows")]
-    values = as_rows({"place": str(place), "value": f"string({column})"} for place, column in enumerate(dependents))
+    values = {place: f"string({column})" for place, column in enumerate(dependents)}
     per_key = (
-        distinct.select(determinant, values, "_rows")
+        fan_out(distinct, [determinant, "_rows"], values, "place", "value")
         .dropna()
         .groupBy(determinant, "place", "value")
         .agg(F.sum("_rows").alias("_rows"))

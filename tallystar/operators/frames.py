@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallystar.functions.text import literal
 
@@ -22,6 +23,15 @@ def stack(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     )
 
 
+def fan_out(df: DataFrame, keep: Sequence[str], values: Mapping[int, str], tag: str, value: str) -> DataFrame:
+    """Each row once per SQL expression in ``values``, with its number in ``tag`` and its result in ``value``.
+
+    Unpivoting builds no array per row, so on large tables it is much cheaper than a generator.
+    """
+    wide = df.selectExpr(*keep, *(f"{expression} AS `{number}`" for number, expression in values.items()))
+    return wide.unpivot(list(keep), None, tag, value).withColumn(tag, F.expr(f"int({tag})"))
+
+
 def labels(spark: SparkSession, column: str, values: Iterable[str]) -> DataFrame:
     """A one-column table of the given texts, for reports that list a row even without data."""
     array = ", ".join(map(literal, values))

@@ -38,20 +38,24 @@ def first_values(df: DataFrame, key: str, columns: Sequence[str], order: str) ->
     return distinct.groupBy(key).agg(*firsts, F.sum("copies").alias("row_count"))
 
 
-def summarise_sets(
+def group_by_sets(
     df: DataFrame, sets: Mapping[str, Sequence[str]], aggregates: Sequence[Column]
-) -> dict[str, DataFrame]:
-    """Aggregate ``df`` by several named column sets in a single pass, and stage the results."""
+) -> tuple[DataFrame, dict[str, int]]:
+    """Aggregate by several named column sets in one pass; also returns each set's value of ``_set``."""
     columns = list(dict.fromkeys(column for group in sets.values() for column in group))
-    identifiers = {
-        name: int("".join("0" if column in group else "1" for column in columns), 2)
-        for name, group in sets.items()
+    set_ids = {
+        name: int("".join("0" if column in group else "1" for column in columns), 2) for name, group in sets.items()
     }
-    distinct_sets = {identifiers[name]: list(group) for name, group in sets.items()}
+    distinct_sets = {set_ids[name]: list(group) for name, group in sets.items()}
     grouped = df.groupingSets(list(distinct_sets.values()), *columns)
-    summary = stage(grouped.agg(*aggregates, F.expr("grouping_id() AS _set")), "summary")
-    measures = summary.columns[len(columns) : -1]
-    return {
-        name: summary.where(f"_set = {identifiers[name]}").select(*group, *measures)
-        for name, group in sets.items()
-    }
+    return grouped.agg(*aggregates, F.expr("grouping_id() AS _set")), set_ids
+
+
+def summarise_sets(
+    df: DataFrame, sets: Mapping[str, Sequence[str]], aggregates: Sequence[Column]
+) -> dict[str, DataFrame]:
+    """Stage :func:`group_by_sets`, and return one table per set."""
+    grouped, set_ids = group_by_sets(df, sets, aggregates)
+    summary = stage(grouped, "summary")
+    measures = summary.columns[-len(aggregates) - 1 : -1]
+    return {name: summary.where(f"_set = {set_ids[name]}").select(*group, *measures) for name, group in sets.items()}

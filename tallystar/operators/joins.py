@@ -36,7 +36,8 @@ def lookup(
     """Join many ``rows`` to a ``table`` that has few rows per key.
 
     A table that is small enough is broadcast. If it only looks too large, storing it reveals its
-    real size. Otherwise both sides are shuffled, with heavy keys spread over several tasks.
+    real size. Otherwise both sides are shuffled, with heavy keys spread over several tasks unless
+    the rows are so few that no key can be heavy.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. ``key_counts`` has the ``on``
     columns and a ``count`` of rows; pass it when counting ``rows`` again would be costly. It only
@@ -44,6 +45,8 @@ def lookup(
     """
     on = list(on)
     if not fits_broadcast(table):
+        if fits_broadcast(rows):
+            return rows.join(table, on, how)
         table = stage(table, "lookup")
         if not fits_broadcast(table):
             counts = rows.selectExpr(*on, "1 AS count") if key_counts is None else key_counts

@@ -43,7 +43,7 @@ def running_totals(
         starts = ",".join(map(str, accumulate(earlier, initial=0)))
         start = F.expr(f"CAST(split('{starts}', ',') AS array<{data_type}>)[_range]")
         columns[name] = start + F.expr(f"sum(coalesce({totals[name]}, 0))").over(so_far)
-    return ranged.withColumns(columns).drop("_range")
+    return ranged.repartitionById(last_range + 1, "_range").withColumns(columns).drop("_range")
 
 
 def surrogate_key(

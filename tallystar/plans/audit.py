@@ -8,11 +8,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tallystar.concurrency import run_concurrently
-from tallystar.functions.numbers import TOTAL_MONEY
-from tallystar.functions.rows import as_rows
 from tallystar.operators import constraints
+from tallystar.operators.figures import compare_figures, figures
 from tallystar.operators.frames import stack, union_all
-from tallystar.operators.joins import align
 from tallystar.plans.model import PLACE, TABLES, Star
 from tallystar.workspace import checkpoint
 
@@ -84,23 +82,6 @@ def _foreign_key_violations(star: Star) -> DataFrame:
     )
 
 
-def figures(df: DataFrame, side: str, **aggregates: str) -> DataFrame:
-    """One row per ``check_name``, with the value of its SQL aggregate over ``df`` in column ``side``."""
-    return df.select(
-        as_rows(
-            {"check_name": f"'{name}'", side: f"CAST(coalesce({value}, 0) AS {TOTAL_MONEY})"}
-            for name, value in aggregates.items()
-        )
-    )
-
-
-def compare_figures(*sides: DataFrame) -> DataFrame:
-    """Line up ``expected`` and ``actual`` :func:`figures`; a check has ``passed`` if they are equal."""
-    return align(sides, ["check_name"]).selectExpr(
-        "check_name", "expected", "actual", "expected <=> actual AS passed"
-    )
-
-
 def control_totals(members: Mapping[str, DataFrame]) -> DataFrame:
     """What the nine closing checks expect, from the totals taken while reading the order lines."""
     return union_all(

@@ -21,7 +21,7 @@ from tallystar.operators.joins import fits_broadcast, lookup
 from tallystar.plans import dimensions
 from tallystar.plans.lines import forecast_cells, valid_lines
 from tallystar.plans.model import FORECAST_GRAIN, PLACE, PRODUCT_DETAILS, TABLES, Star
-from tallystar.plans.slicers import Filters, apply_filters, slice_tables
+from tallystar.plans.slicers import Filters, apply_filters
 from tallystar.workspace import stage
 
 ADDITIVE_MEASURES = ("sales", "units", "order_lines")
@@ -145,7 +145,7 @@ class ExtractMart(Mart):
         lines = self._lines.withColumns(calendar_attributes("order_date", [period, "year", *filters]))
 
         # Dimensions and calendar need every line, so lines outside the filters are not dropped.
-        # They lose their keys instead, and fold into a single cell.
+        # They lose their keys instead, and fold into one cell per year.
         tests = [
             F.col(name).isin(list(values))
             for name, values in filters.items()
@@ -160,12 +160,12 @@ class ExtractMart(Mart):
             members["customer_key"] = dimensions.MEMBER_COLUMNS["customers"]
         parts = summarise_sets(
             lines.withColumns(cell),
-            {"cells": list(cell), "calendar": ["year"], **members},
+            {"cells": ["year", *cell], **members},
             dimensions.line_totals(),
         )
         cells = parts["cells"].withColumnsRenamed(dict(zip(cell, sources)))
         tables = {key: _dimension(key, parts[key], supplied) for key, supplied in route.items()}
-        return Summary(cells.where("order_date IS NOT NULL"), tables, parts["calendar"], self._forecast)
+        return Summary(cells.where("order_date IS NOT NULL"), tables, cells.select("year"), self._forecast)
 
 
 class StarMart(Mart):
@@ -186,9 +186,8 @@ class StarMart(Mart):
         filters = filters or {}
         wanted = _known([*attributes, *filters])
         keys = _own_columns(wanted, self._FACT_KEYS)
-        stored = {column for table in TABLES.values() for column in table.columns}
-        narrowing = {name: values for name, values in filters.items() if name in stored}
-        fact = slice_tables(self._star, narrowing)["fact_sales"]
+        dated = self._star["fact_sales"].withColumns(calendar_attributes("order_date", filters))
+        fact = apply_filters(dated, filters)
         if years := [year for year in filters.get("year", ()) if year is not None]:
             # The fact is stored roughly by date, so a date range lets the scan skip most files.
             span = f"make_date({min(years):d}, 1, 1) AND make_date({max(years):d}, 12, 31)"
@@ -196,7 +195,8 @@ class StarMart(Mart):
         sales = fact.selectExpr(
             "order_date", *keys, "sales_amount AS sales", "quantity AS units", "1L AS order_lines"
         )
-        if not all(fits_broadcast(self._tables[key]) for key in _route(wanted, self._FACT_KEYS)):
+        route = _route(wanted, self._FACT_KEYS)
+        if not all(fits_broadcast(self._tables[key].select(key, *supplied)) for key, supplied in route.items()):
             (start,) = calendar_attributes("order_date", [period_start(wanted)]).values()
             grouped = sales.groupBy(start.alias("order_date"), *keys)
             sales = stage(grouped.agg(*sums(*ADDITIVE_MEASURES)), "summary")

@@ -9,9 +9,9 @@ from tallystar.concurrency import run_concurrently
 from tallystar.functions.dates import ends_in_year
 from tallystar.operators import duplicates, profiling
 from tallystar.operators.cleaning import derive_amount
+from tallystar.operators.figures import figures
 from tallystar.operators.frames import stack, union_all
 from tallystar.operators.joins import align
-from tallystar.plans.audit import figures
 from tallystar.plans.model import REPORT_YEAR
 from tallystar.profiling.customers import named_segments
 from tallystar.profiling.repeats import repeated_most, yearly_forecast, yearly_impact
@@ -76,22 +76,20 @@ def _group_evidence(sales: DataFrame, forecast: DataFrame, year: int) -> dict[st
 
 def _headlines(evidence: dict[str, DataFrame], year: int) -> DataFrame:
     yearly = evidence["yearly_revenue"]
-    sources = [
-        (yearly, {"rows": "sum(lines_kept)", "distinct_rows": "sum(lines_deduplicated)"}),
-        (evidence["colour_check"], {"color_is_subcategory": "sum(equal_rows)"}),
-        (
-            evidence["named_segments"].where("NOT has_name"),
-            {"nameless_rows": "sum(records)", "nameless_sales": "sum(revenue)"},
-        ),
-        (
+    nameless = evidence["named_segments"].where("NOT has_name")
+    of_year = {f"sales_{year}": "sum(sales_kept)", f"sales_{year}_distinct": "sum(sales_deduplicated)"}
+    parts = [
+        figures(yearly, "figure", rows="sum(lines_kept)", distinct_rows="sum(lines_deduplicated)"),
+        figures(evidence["colour_check"], "figure", color_is_subcategory="sum(equal_rows)"),
+        figures(nameless, "figure", nameless_rows="sum(records)", nameless_sales="sum(revenue)"),
+        figures(
             evidence["name_pattern"],
-            {"customers": "sum(entities)", "never_named": "sum(never_filled)", "sometimes_named": "sum(mixed)"},
-        ),
-        (
-            evidence["report_year"],
-            {f"sales_{year}": "sum(sales_kept)", f"sales_{year}_distinct": "sum(sales_deduplicated)"},
+            "figure",
+            customers="sum(entities)",
+            never_named="sum(never_filled)",
+            sometimes_named="sum(mixed)",
         ),
-        (yearly.where(F.col("year") == year), {f"forecast_{year}": "sum(forecast)"}),
+        figures(evidence["report_year"], "figure", **of_year),
+        figures(yearly.where(F.col("year") == year), "figure", **{f"forecast_{year}": "sum(forecast)"}),
     ]
-    listed = union_all(figures(table, "figure", **metrics) for table, metrics in sources)
-    return listed.withColumnRenamed("check_name", "metric").coalesce(1)
+    return union_all(parts).withColumnRenamed("name", "metric")

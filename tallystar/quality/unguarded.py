@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.functions.dates import month_first_date
+from tallystar.functions.numbers import sums
 from tallystar.operators import constraints
 from tallystar.operators.cleaning import derive_amount, parse_dates, trim_text
+from tallystar.operators.figures import compare_figures, figures
 from tallystar.operators.frames import stack, union_all
 from tallystar.operators.grouping import first_rows, variants
 from tallystar.operators.joins import lookup_effect
-from tallystar.plans.audit import compare_figures, figures
 from tallystar.plans.dimensions import MEMBER_COLUMNS
 from tallystar.plans.model import PLACE, PRODUCT_DETAILS, TABLES
 from tallystar.sources.extracts import forecast_extract, sales_extract
@@ -109,11 +110,11 @@ def validation_report(spark: SparkSession, data_dir: str, location: str | None =
             calendar="sum(undated * copies)",
             geography_keys=f"count({', '.join(PLACE)})",
         ),
-        products.selectExpr("'product_keys' AS check_name", "count(*) AS expected", "count(product_key) AS actual"),
+        products.selectExpr("'product_keys' AS name", "count(*) AS expected", "count(product_key) AS actual"),
         customers.selectExpr(
             """stack(2, 'customer_keys', count(*), count(customer_key),
                         'classified_customers', count(*), count(customer_code))
-               AS (check_name, expected, actual)"""
+               AS (name, expected, actual)"""
         ),
     )
     report = checks.selectExpr("*", "bool_and(passed) OVER () AS all_passed")
@@ -129,7 +130,7 @@ def _totals_per_place(lines: DataFrame) -> DataFrame:
         (F.count("*") - F.count(month_first_date("order_date"))).alias("undated"),
     )
     return per_variant.groupBy(*PLACE).agg(
-        *(F.sum(column).alias(column) for column in ("order_lines", "units", "sales", "undated")),
+        *sums("order_lines", "units", "sales", "undated"),
         F.count("*").alias("geography_rows"),
         F.expr(f"greatest(count({', '.join(PLACE)}), 1) AS copies"),
     )

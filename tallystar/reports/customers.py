@@ -57,11 +57,9 @@ def concentration(mart: Mart, year: int, size: int = 10) -> DataFrame:
 
 def pareto_curve(mart: Mart, year: int) -> DataFrame:
     """Every customer's rank by a year's sales, with the running total and its share of the year."""
-    customers = checkpoint(mart.sales_by(["customer_key"], {"year": [year]}).select("customer_key", "sales"))
-    curve = running_totals(
-        customers, [F.desc("sales"), "customer_key"], {"sales_rank": "1", "running_sales": "sales"}
-    )
-    return curve.withColumn("all_sales", customers.agg(F.sum("sales")).scalar()).select(
+    customers = mart.sales_by(["customer_key"], {"year": [year]}).select("customer_key", "sales")
+    curve = running_totals(customers, [F.desc("sales"), "customer_key"], {"sales_rank": "1", "running_sales": "sales"})
+    return with_total(curve, "sales", "all_sales").select(
         "customer_key",
         "sales_rank",
         "sales",

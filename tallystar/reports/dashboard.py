@@ -17,6 +17,7 @@ from tallystar.plans.model import FORECAST_GRAIN, PLACE
 from tallystar.plans.slicers import SavedViews, Selection
 from tallystar.reports.customers import quarter_matrix
 from tallystar.reports.products import best_products
+from tallystar.reports.trends import monthly_series
 from tallystar.sources.releases import Releases, write_table
 from tallystar.workspace import scratch_scope
 
@@ -55,14 +56,13 @@ def refresh_dashboard(spark: SparkSession, mart: Mart, year: int, location: str)
     """Publish one table per visual in place of the earlier ones, all from one reading of the sales."""
     chosen = Selection({"year": [year]})
     calendar = range(year - 1, year + 1)
-    month = ["year", "month_number", "month_name"]
     with scratch_scope(spark), Releases(spark, location).publish() as folder:
-        summary = mart.summarise([*month, "brand", "category", "product_name", "customer_label"])
+        summary = mart.summarise(["month_number", "brand", "category", "product_name", "customer_label"])
         visuals = {
             "customer": partial(quarter_matrix, summary, year),
             "product": partial(best_products, summary, chosen),
             "kpi": partial(evaluate, summary, MEASURES, [], chosen, calendar),
-            "trend": partial(evaluate, summary, ["sales"], month),
+            "trend": partial(monthly_series, summary),
             "brand": partial(evaluate, summary, ["sales", *FORECAST_MEASURES], ["brand"], chosen, calendar),
         }
 

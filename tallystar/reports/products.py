@@ -14,7 +14,7 @@ from tallystar.operators.ranking import top_k, with_total
 from tallystar.plans.mart import ADDITIVE_MEASURES, Mart
 from tallystar.plans.measures import evaluate, with_sales_share
 from tallystar.plans.slicers import Slicer
-from tallystar.workspace import checkpoint
+from tallystar.workspace import checkpoint, stage
 
 
 def product_shares(mart: Mart, within: Sequence[str]) -> DataFrame:
@@ -28,7 +28,7 @@ def best_products(mart: Mart, slicer: Slicer, size: int = 10) -> DataFrame:
     summary = mart.summarise(["product_key", "product_name", *slicer.attributes], slicer.common_filters)
     shares = evaluate(summary, ["sales", "sales_share"], ["product_key"], slicer)
     best = top_k(shares, [F.desc("sales"), "product_key"], size, "sales_rank", per=slicer.keys)
-    return summary.describe(best, ["product_name"]).select(
+    return summary.describe(stage(best, "best"), ["product_name"]).select(
         *slicer.keys, "sales_rank", "product_key", "product_name", "sales", "sales_share"
     )
 

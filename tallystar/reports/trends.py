@@ -12,7 +12,7 @@ from tallystar.functions.numbers import TOTAL_MONEY, sums, total
 from tallystar.operators.joins import align
 from tallystar.plans.mart import ADDITIVE_MEASURES, Mart
 from tallystar.plans.measures import PRIOR_YEAR_MEASURES, evaluate
-from tallystar.plans.slicers import SavedViews
+from tallystar.plans.slicers import SavedViews, Selection
 
 
 def measures_cube(mart: Mart, by: Sequence[str]) -> DataFrame:
@@ -66,22 +66,24 @@ def daily_against_prior_year(mart: Mart, by: str) -> DataFrame:
     return align([evaluate(summary, ["sales", "sales_py", "yoy"], keys), every_day], keys)
 
 
-def monthly_series(mart: Mart, views: DataFrame) -> DataFrame:
-    """Per saved view, the sales of every calendar month, empty months included.
+def monthly_series(mart: Mart, views: DataFrame | None = None) -> DataFrame:
+    """The sales of every calendar month, empty months included; overall, or per saved view.
 
-    The year slicer is ignored, since the chart is there to compare years.
+    A view's year slicer is ignored, since the chart is there to compare years.
     """
-    slicer = SavedViews(views, ignoring=["year"])
+    slicer = Selection() if views is None else SavedViews(views, ignoring=["year"])
     month = ["year", "month_number"]
     summary = mart.summarise([*month, *slicer.attributes])
-    every_month = _each_year(views.select("view_id"), summary.years).selectExpr(
+    sold = evaluate(summary, ["sales"], month, slicer)
+    settings = sold.sparkSession.range(1) if views is None else views
+    every_month = _each_year(settings.select(*slicer.keys), summary.years).selectExpr(
         "*", "explode(sequence(1, 12)) AS month_number"
     )
-    series = align([evaluate(summary, ["sales"], month, slicer), every_month], ["view_id", *month])
+    series = align([sold, every_month], [*slicer.keys, *month])
     return (
         series.withColumn("first_day", F.expr("make_date(year, month_number, 1)"))
         .withColumns(calendar_attributes("first_day", ["month_name"]))
-        .select("view_id", *month, "month_name", "sales")
+        .select(*slicer.keys, *month, "month_name", "sales")
     )
 
 

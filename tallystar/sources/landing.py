@@ -1,50 +1,65 @@
-"""A landing folder: one UTF-8 file per delivery, named ``<file_id>.json``."""
+"""A landing folder: one UTF-8 file per delivery, as ``<file_id>.json`` or inside ``file_id=<file_id>/``."""
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections.abc import Iterator
-from urllib.parse import quote
+from pathlib import Path
 
 import pyarrow
-import pyarrow.fs
 from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
 from tallystar.sources import filesystem
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_FILE_ID = r"[/=](-?[0-9]+)(\.json|/part-[^/]*)\z"
 
 
-def land_files(deliveries: DataFrame, folder: str) -> int:
-    """Write each delivery's ``json_text`` to its own file from the executors; return how many.
+def land_files(deliveries: DataFrame, folder: str) -> None:
+    """Write the ``json_text`` of each delivery that has not landed yet to a file of its own.
 
-    Spark's writers cannot name their files, so the tasks use Arrow's file systems. A file appears
-    under its name only when it is complete, and a retried task writes the same content again.
+    Every file ends in a line break, which keeps an empty delivery visible: Spark skips empty files.
     """
-    storage, path = filesystem.resolve(deliveries.sparkSession, folder)
+    spark = deliveries.sparkSession
+    storage, path = filesystem.resolve(spark, folder)
     storage.mkdirs(path)
-    # Arrow knows Hadoop's s3a and s3n schemes as s3.
-    uri = re.sub(r"^s3[an]:", "s3:", quote(storage.makeQualified(path).toString(), safe=":/@"))
+    texts = deliveries.select("file_id", "json_text")
+    uri = storage.makeQualified(path).toUri()
+    if uri.getScheme() == "file":
+        _land_on_mount(texts, uri.getPath())
+    else:
+        pending = texts.join(landed_files(spark.read, folder), "file_id", "left_anti")
+        pending.write.mode("append").partitionBy("file_id").text(folder)
+
+
+def landed_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """The ``file_id`` and ``json_text`` of each file in the folder, as a table or as a stream.
+
+    A file that is named in any other way gets a hash of its path as its id.
+    """
+    files = reader.format("binaryFile").schema(_FILE_SCHEMA).option("recursiveFileLookup", True).load(folder)
+    return files.selectExpr(
+        f"coalesce(try_cast(regexp_extract(path, r'{_FILE_ID}') AS bigint), xxhash64(path)) AS file_id",
+        "string(content) AS json_text",
+    )
+
+
+def _land_on_mount(texts: DataFrame, folder: str) -> None:
+    """Have the tasks write to a mounted folder directly.
+
+    Without its native library Hadoop starts several processes for every file that it creates there,
+    which makes Spark's own writer some fifty times slower.
+    """
 
     def write_files(batches: Iterator[pyarrow.RecordBatch]) -> Iterator[pyarrow.RecordBatch]:
-        target, root = pyarrow.fs.FileSystem.from_uri(uri)
         for batch in batches:
             for file_id, text in zip(batch["file_id"], batch["json_text"]):
-                unfinished = f"{root}/.{uuid.uuid4().hex}"
-                with target.open_output_stream(unfinished) as stream:
-                    # The line end keeps an empty delivery visible, as Spark skips files of no bytes.
-                    stream.write(f"{text.as_py() or ''}\n".encode())
-                target.move(unfinished, f"{root}/{file_id.as_py()}.json")
+                finished = Path(folder, f"{file_id.as_py()}.json")
+                if not finished.exists():
+                    hidden = Path(folder, f".{uuid.uuid4().hex}")
+                    hidden.write_bytes(f"{text.as_py() or ''}\n".encode())
+                    hidden.rename(finished)
             yield batch.select(["file_id"])
 
-    return deliveries.select("file_id", "json_text").mapInArrow(write_files, "file_id bigint").count()
-
-
-def landed_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """The ``file_id`` and ``json_text`` of each file in the folder, as a table or as a stream."""
-    files = reader.format("binaryFile").schema(_FILE_SCHEMA).load(folder)
-    return files.selectExpr(
-        r"bigint(regexp_extract(path, r'(-?[0-9]+)\.json\z')) AS file_id", "string(content) AS json_text"
-    )
+    texts.mapInArrow(write_files, "file_id bigint").write.format("noop").mode("append").save()

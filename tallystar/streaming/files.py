@@ -14,7 +14,7 @@ from tallystar.operators.cleaning import derive_amount, parse_dates, trim_text
 from tallystar.sources.extracts import SALES_FIELDS, schema_of
 from tallystar.sources.json_arrays import read_entries, records_of, unreadable_of
 from tallystar.sources.landing import land_files, landed_files
-from tallystar.streaming.runtime import finish, session_settings, start
+from tallystar.streaming.runtime import finish, inbox_reader, session_settings, start
 from tallystar.workspace import new_folder
 
 _SCHEMA = f"file_id bigint, readable boolean, json_text string, record_pos int, {schema_of(SALES_FIELDS)}"
@@ -38,7 +38,7 @@ def start_file_ingest(
     Both go to one file sink, in partitions of their own, so each file is parsed once and its outcome
     is committed exactly once.
     """
-    files = landed_files(spark.readStream.option("maxFilesPerTrigger", files_per_batch), folder)
+    files = landed_files(inbox_reader(spark, files_per_batch), folder)
     writer = read_entries(files, SALES_FIELDS).writeStream.format("parquet").partitionBy("readable")
     return [start(writer.option("path", f"{location}/files"), f"{location}/checkpoints/files", interval)]
 
@@ -59,8 +59,9 @@ def stream_file_ingest(
     """Land the sales deliveries, ingest them as a stream, and sum up what was stored per order month."""
     location = location or new_folder(spark, "stream")
     folder = f"{location}/landing"
-    landed = land_files(deliveries_of(spark, data_dir, "sales"), folder)
-    ingest_files(spark, folder, location, files_per_batch=math.ceil(landed / batches) or 1)
+    deliveries = deliveries_of(spark, data_dir, "sales")
+    land_files(deliveries, folder)
+    ingest_files(spark, folder, location, files_per_batch=math.ceil(deliveries.count() / batches))
 
     records = trim_text(ingested_records(spark, location), ["order_date"])
     month = F.expr("coalesce(left(string(order_date), 7), 'unknown') AS order_month")

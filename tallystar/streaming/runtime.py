@@ -7,7 +7,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from tallystar.sources.extracts import SCHEMAS, input_path, sales_extract
 from tallystar.sources.releases import Releases
@@ -21,12 +21,15 @@ LARGE_STATE = {
 }
 
 
+def inbox_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """A reader of arriving files. By default Spark would skip one dated a week before the newest."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def sales_stream(spark: SparkSession, inbox: str, files_per_batch: int | None = None) -> DataFrame:
     """The raw order lines of the Parquet files that arrive in ``inbox``."""
-    reader = spark.readStream.schema(SCHEMAS["sales_extract"])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(inbox)
+    return inbox_reader(spark, files_per_batch).schema(SCHEMAS["sales_extract"]).parquet(inbox)
 
 
 def replay_extract(spark: SparkSession, data_dir: str, location: str, batches: int = 3) -> DataFrame:

@@ -65,6 +65,11 @@ def test_codes_of_held_out_customers_do_not_move_any_score(spark, generated_dir)
     assert original == changed
 
 
+def test_scores_stay_in_range_on_awkward_rows(spark, awkward_dir):
+    scores = customer_types.business_account_classifier(spark, awkward_dir).toArrow()["score"].to_pylist()
+    assert scores and all(0 <= score <= 1 for score in scores)
+
+
 def test_the_classifier_copes_with_a_single_type(spark):
     result = customer_types.classify_customers(ExtractMart(frame(spark, numbered([line(customer=11), line()]))))
     assert rows(result) == [(10, False, True, 0, False), (11, False, False, 0, False)]

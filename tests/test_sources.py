@@ -104,12 +104,13 @@ def test_csv_has_a_header_iso_dates_and_doubled_quotes(spark, tmp_path):
     assert file.read_text() == 'day,text\n2008-02-29,"a ""b"", c"\n'
 
 
-def test_landing_twice_leaves_each_file_once(spark, tmp_path):
-    folder = tmp_path / "landing zone"
-    deliveries = frame(spark, [(-1, '["é"]'), (2, None)], "file_id bigint, json_text string")
-    assert land_files(deliveries, str(folder)) == land_files(deliveries, str(folder)) == 2
-    assert sorted(file.name for file in folder.iterdir()) == ["-1.json", "2.json"]
-    assert rows(landed_files(spark.read, str(folder))) == [(-1, '["é"]\n'), (2, "\n")]
+@pytest.mark.parametrize("scheme", ["file", "viewfs"])
+def test_landing_again_leaves_each_file_once(spark, tmp_path, scheme):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.remote.link./data", tmp_path.as_uri())
+    folder = {"file": f"{tmp_path}/landing zone", "viewfs": "viewfs://remote/data/landing"}[scheme]
+    for deliveries in ([(-1, '["é"]')], [(-1, '["é"]'), (2, None)]):
+        land_files(frame(spark, deliveries, "file_id bigint, json_text string"), folder)
+    assert rows(landed_files(spark.read, folder)) == [(-1, '["é"]\n'), (2, "\n")]
 
 
 def test_a_failed_release_stays_invisible(spark, tmp_path):

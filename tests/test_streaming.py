@@ -1,5 +1,6 @@
 """Streams under late lines, restarts, and a stop between storing a batch and recording it."""
 
+import os
 from datetime import date
 
 import pyarrow.parquet as pq
@@ -91,11 +92,12 @@ def test_twins_are_recognised_across_restarts(spark, feed):
     assert rows(repeats.read_repeats(spark, feed.location)) == [("2008-01", 1, 1, 0, 0), ("2009-06", 6, 3, 3, 30)]
 
 
-def test_each_file_is_ingested_once(spark, feed):
+def test_each_file_is_ingested_once_however_old(spark, feed):
     (feed.inbox / "1.json").write_text(as_json([line(), line()]))
     (feed.inbox / "2.json").write_text("[{")
     files.ingest_files(spark, str(feed.inbox), feed.location)
     (feed.inbox / "3.json").write_text(as_json([line()]))
+    os.utime(feed.inbox / "3.json", (10**9, 10**9))
     files.ingest_files(spark, str(feed.inbox), feed.location)
     records = files.ingested_records(spark, feed.location)
     assert rows(records.select("file_id", "record_pos")) == [(1, 1), (1, 2), (3, 1)]
