@@ -9,6 +9,7 @@ from collections import defaultdict
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallystar.errors import DataQualityError
@@ -19,7 +20,7 @@ from tallystar.loading.incremental import merge_lines
 from tallystar.loading.publication import PublishedStar
 from tallystar.loading.sql_access import run_sql
 from tallystar.loading.strict_load import load_strictly
-from tallystar.plans.audit import constraint_report
+from tallystar.plans.audit import constraint_report, require_constraints
 from tallystar.plans.lines import invalid_lines, valid_lines
 from tallystar.plans.mart import ATTRIBUTES, StarMart
 from tallystar.plans.measures import FORECAST_MEASURES, MEASURES, evaluate
@@ -71,8 +72,10 @@ def merge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Test every constraint on the published star; failures come first."""
-    return constraint_report(PublishedStar.open(spark, args.star).tables).orderBy("passed", "table_name")
+    """Test every constraint on the published star; only shared customer codes are tolerated."""
+    report = constraint_report(PublishedStar.open(spark, args.star).tables)
+    require_constraints(report, args.star)
+    return report.orderBy("passed", "table_name")
 
 
 def manifest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -125,7 +128,7 @@ def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if the data was refused."""
+    """Run one command. The exit status is 1 if its input was refused or could not be found."""
     parser = _parser()
     args = parser.parse_args(argv)
     if args.command == "jobs":
@@ -142,7 +145,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = get_session(args.master)
     try:
         result = args.action(spark, args)
-    except (DataQualityError, FileNotFoundError) as error:
+    except (DataQualityError, FileNotFoundError, AnalysisException) as error:
         print(f"tallystar: {error}", file=sys.stderr)
         return 1
     if result is not None:

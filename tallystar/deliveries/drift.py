@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallystar.operators.sizing import spread
 from tallystar.sources.extracts import read_input
 from tallystar.sources.json_arrays import parse_arrays
 
@@ -18,21 +19,25 @@ def field_profile(deliveries: DataFrame) -> DataFrame:
     """Per kind, top-level field and JSON type: the records and files with it, and when it was seen.
 
     A file that is not one array of objects is skipped whole. Where an object repeats a field, the
-    last value counts, as it does when the record is read.
+    last value counts, as it does when the record is read. A file's records have few shapes, so they
+    are counted per shape before being taken apart into fields.
     """
     file = ("kind", "file_id", "delivered_at")
-    fields = (
+    shapes = (
         parse_arrays(deliveries, "map<string, variant>")
         .selectExpr(*file, "explode(records) AS record")
-        .selectExpr(*file, "reverse(map_keys(record)) AS names", "reverse(map_values(record)) AS contents")
-        .selectExpr(*file, "names", "posexplode_outer(contents) AS (place, content)")
-        .where("array_position(names, names[place]) = place + 1")
-        .selectExpr(*file, "names[place] AS field_name", "schema_of_variant(content) AS variant_type")
+        .selectExpr(
+            *file,
+            "reverse(map_keys(record)) AS names",
+            "reverse(transform(map_values(record), content -> schema_of_variant(content))) AS types",
+        )
+        .groupBy(*file, "names", "types")
+        .count()
     )
     return (
-        fields.groupBy(*file, "field_name", "variant_type")
-        .count()
-        .groupBy("kind", "field_name", F.expr(_JSON_TYPE).alias("json_type"))
+        shapes.selectExpr(*file, "count", "names", "posexplode(types) AS (place, variant_type)")
+        .where("array_position(names, names[place]) = place + 1")
+        .groupBy("kind", F.expr("names[place] AS field_name"), F.expr(_JSON_TYPE).alias("json_type"))
         .agg(
             F.sum("count").alias("records"),
             F.count_distinct("file_id").alias("files"),
@@ -44,4 +49,4 @@ def field_profile(deliveries: DataFrame) -> DataFrame:
 
 def file_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types of all deliveries, to spot new, missing or retyped fields."""
-    return field_profile(read_input(spark, data_dir, "extract_files"))
+    return field_profile(spread(read_input(spark, data_dir, "extract_files"), "file_id"))

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallystar.operators.sizing import spread
 from tallystar.sources.extracts import FORECAST_FIELDS, SALES_FIELDS, Field, read_input
 from tallystar.sources.json_arrays import read_entries, records_of, unreadable_of
 from tallystar.sources.landing import land_files, landed_files
@@ -16,7 +17,8 @@ from tallystar.workspace import new_folder, stage
 
 def deliveries_of(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     """The delivered files of one ``kind``, ``sales`` or ``forecast``, with their text."""
-    return read_input(spark, data_dir, "extract_files").where(F.col("kind") == kind).drop("kind")
+    files = read_input(spark, data_dir, "extract_files").where(F.col("kind") == kind)
+    return spread(files, "file_id").drop("kind")
 
 
 def read_folder(

@@ -17,6 +17,7 @@ from tallystar.functions.numbers import total
 from tallystar.loading.cleaning import colour_check
 from tallystar.loading.csv_export import write_star_csv
 from tallystar.loading.publication import PublishedStar, write_draft
+from tallystar.operators.cleaning import derive_amount
 from tallystar.operators.constraints import require_passed
 from tallystar.operators.duplicates import group_copies
 from tallystar.operators.figures import compare_figures, figures
@@ -67,8 +68,7 @@ def load_star(
         draft = PublishedStar(spark, [folder])
 
         constraints = write_table(audit.constraint_report(draft.tables), f"{folder}/reports/constraints")
-        tolerated = "false" if unique_codes else audit.IS_CUSTOMER_CODE_RULE
-        require_passed(constraints.where(f"NOT ({tolerated})"), f"the constraints of {folder}")
+        audit.require_constraints(constraints, folder, unique_codes)
 
         checks = audit.closing_checks(draft.tables, expected, constraints)
         steps = [partial(_record_and_require, checks, folder, "closing_checks")]
@@ -167,7 +167,8 @@ def _build_draft(lines: DataFrame, forecast: DataFrame, folder: str, deduplicate
     """Build the tables into ``folder``, and return the control totals of the lines loaded."""
     reports = {}
     if deduplicate:
-        lines = stage(group_copies(lines, "record_no"), "distinct-lines")
+        distinct = group_copies(lines.drop("sales_amount", "customer_type"), "record_no")
+        lines = derive_amount(stage(distinct, "distinct-lines"))
         reports["removed_repeats"] = lines.where("copies > 1").selectExpr(
             "record_no AS kept_record_no",
             "order_date",

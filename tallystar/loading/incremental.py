@@ -30,6 +30,8 @@ def merge_lines(
     A line is known by its ``record_no``, so repeating or resuming a merge adds nothing twice. Known
     members keep their keys and details. The new rows of all tables, and any ``reports``, appear
     together once the foreign keys have been checked.
+
+    Repeated lines are all added, and the forecast stays as the last full load left it.
     """
     spark = lines.sparkSession
     releases = Releases(spark, location)

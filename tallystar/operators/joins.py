@@ -9,23 +9,13 @@ from pyspark.sql import functions as F
 
 from tallystar.functions.numbers import sums, total
 from tallystar.operators.frames import union_all
+from tallystar.operators.sizing import fits_broadcast
 from tallystar.workspace import stage
 
 # A slice of a heavy key is at most a quarter of an even shuffle partition.
 _SLICES_PER_PARTITION = 4
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size for ``df``; for a stored table it follows from the files."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether ``df`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    settings = df.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(df) <= settings.autoBroadcastJoinThreshold()
-
-
 def lookup(
     rows: DataFrame,
     table: DataFrame,

@@ -9,7 +9,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallystar.operators.joins import estimated_bytes, lookup
+from tallystar.operators.joins import lookup
+from tallystar.operators.sizing import estimated_bytes
 from tallystar.workspace import checkpoint
 
 # Bounds on the rows that one task numbers.

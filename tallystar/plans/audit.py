@@ -14,9 +14,6 @@ from tallystar.operators.frames import stack, union_all
 from tallystar.plans.model import PLACE, TABLES, Star
 from tallystar.workspace import checkpoint
 
-# The one constraint that the source is known to break. Only a strict load enforces it.
-IS_CUSTOMER_CODE_RULE = "table_name = 'dim_customer' AND rule_name = 'unique_key'"
-
 _LINKS = [constraints.Link(table.name, *key) for table in TABLES.values() for key in table.foreign_keys]
 
 
@@ -39,6 +36,16 @@ def constraint_report(star: Star) -> DataFrame:
     return union_all(parts).coalesce(1).selectExpr("*", "violations = 0 AS passed")
 
 
+def require_constraints(report: DataFrame, location: str, unique_codes: bool = False) -> None:
+    """Raise if a :func:`constraint_report` shows a violation.
+
+    The source is known to give some customer codes to several keys, so that counts only with
+    ``unique_codes``.
+    """
+    enforced = report if unique_codes else report.where("table_name != 'dim_customer' OR rule_name != 'unique_key'")
+    constraints.require_passed(enforced, f"the constraints of {location}")
+
+
 def _value_violations(star: Star) -> DataFrame:
     reports = {
         name: constraints.check_predicates(

@@ -30,14 +30,10 @@ MEMBER_COLUMNS = {
 }
 
 
-def line_totals() -> list[Column]:
-    """What is kept of a group of order lines: the first position and the additive measures."""
-    return [
-        F.expr("min(record_no) AS record_no"),
-        F.expr("sum(sales_amount) AS sales"),
-        F.expr("sum(quantity) AS units"),
-        F.expr("count(*) AS order_lines"),
-    ]
+def line_totals(with_amounts: bool = True) -> list[Column]:
+    """What is kept of a group of order lines: the first position, sales and units, and their number."""
+    amounts = ["sum(sales_amount) AS sales", "sum(quantity) AS units"] if with_amounts else []
+    return [F.expr(total) for total in ("min(record_no) AS record_no", *amounts, "count(*) AS order_lines")]
 
 
 def members_of(lines: DataFrame, kind: str) -> DataFrame:
@@ -46,10 +42,10 @@ def members_of(lines: DataFrame, kind: str) -> DataFrame:
     return variants(source, MEMBER_COLUMNS[kind], "record_no")
 
 
-def collect_members(lines: DataFrame, kinds: Iterable[str]) -> dict[str, DataFrame]:
+def collect_members(lines: DataFrame, kinds: Iterable[str], with_amounts: bool = False) -> dict[str, DataFrame]:
     """The variants of several kinds of member with their :func:`line_totals`, from one scan."""
     sets = {kind: MEMBER_COLUMNS[kind] for kind in kinds}
-    return summarise_sets(_with_year(lines), sets, line_totals())
+    return summarise_sets(_with_year(lines), sets, line_totals(with_amounts))
 
 
 def product_dimension(products: DataFrame) -> DataFrame:

@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping, Sequence
-from functools import cached_property, reduce
-from operator import and_
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 from tallystar.functions.dates import CALENDAR_ATTRIBUTES, calendar_attributes, period_start
 from tallystar.functions.numbers import sums
 from tallystar.operators.grouping import first_rows, summarise_sets
-from tallystar.operators.joins import fits_broadcast, lookup
+from tallystar.operators.joins import lookup
+from tallystar.operators.sizing import fits_broadcast
 from tallystar.plans import dimensions
 from tallystar.plans.lines import forecast_cells, valid_lines
 from tallystar.plans.model import FORECAST_GRAIN, PLACE, PRODUCT_DETAILS, TABLES, Star
-from tallystar.plans.slicers import Filters, apply_filters
+from tallystar.plans.slicers import Filters, apply_filters, filter_condition
 from tallystar.workspace import stage
 
 ADDITIVE_MEASURES = ("sales", "units", "order_lines")
@@ -70,20 +71,19 @@ class Mart(ABC):
         return grouped.agg(F.sum("forecast_amount").alias("forecast"))
 
 
+@dataclass(eq=False)
 class Summary(Mart):
-    """Additive sales by date and keys, with the dimension behind each key and the forecast cells."""
-
-    def __init__(
-        self,
-        sales: DataFrame,
-        tables: Mapping[str, DataFrame],
-        calendar: DataFrame,
-        forecast: DataFrame | None,
-    ) -> None:
-        self._sales = sales
-        self._tables = tables
-        self._calendar = calendar
-        self._forecast = forecast
+    """Additive sales by date and keys, with the dimension behind each key and the forecast cells.
+
+    Its dates are the starts of ``_period``, and it holds only the lines within ``_filters``.
+    """
+
+    _sales: DataFrame
+    _period: str
+    _filters: Filters
+    _tables: Mapping[str, DataFrame]
+    _calendar: DataFrame
+    _forecast: DataFrame | None
 
     @cached_property
     def years(self) -> range:
@@ -97,6 +97,10 @@ class Summary(Mart):
     def sales_by(self, attributes: Sequence[str], filters: Filters | None = None) -> DataFrame:
         filters = filters or {}
         wanted = _known([*attributes, *filters])
+        if period_start([*wanted, self._period]) != self._period:
+            raise ValueError(f"a summary by {self._period} is too coarse for {wanted}")
+        if any(name not in filters or not set(filters[name]) <= set(kept) for name, kept in self._filters.items()):
+            raise ValueError(f"this summary holds only the lines within {self._filters}")
         dated = self._sales.withColumns(calendar_attributes("order_date", wanted))
         rows = dated.select(*_own_columns(wanted, dated.columns), *ADDITIVE_MEASURES)
         described = self.describe(rows, attributes, filters)
@@ -146,12 +150,7 @@ class ExtractMart(Mart):
 
         # Dimensions and calendar need every line, so lines outside the filters are not dropped.
         # They lose their keys instead, and fold into one cell per year.
-        tests = [
-            F.col(name).isin(list(values))
-            for name, values in filters.items()
-            if name in CALENDAR_ATTRIBUTES or name in self._LINE_KEYS
-        ]
-        passes = reduce(and_, tests, F.lit(True))
+        passes = filter_condition(filters, [*CALENDAR_ATTRIBUTES, *self._LINE_KEYS])
         sources = {"order_date": period} | {key: key for key in _own_columns(wanted, self._LINE_KEYS)}
         cell = {f"_{name}": F.when(passes, F.col(source)) for name, source in sources.items()}
 
@@ -165,7 +164,8 @@ class ExtractMart(Mart):
         )
         cells = parts["cells"].withColumnsRenamed(dict(zip(cell, sources)))
         tables = {key: _dimension(key, parts[key], supplied) for key, supplied in route.items()}
-        return Summary(cells.where("order_date IS NOT NULL"), tables, cells.select("year"), self._forecast)
+        sales = cells.where("order_date IS NOT NULL")
+        return Summary(sales, period, filters, tables, cells.select("year"), self._forecast)
 
 
 class StarMart(Mart):
@@ -186,6 +186,7 @@ class StarMart(Mart):
         filters = filters or {}
         wanted = _known([*attributes, *filters])
         keys = _own_columns(wanted, self._FACT_KEYS)
+        period = period_start(wanted)
         dated = self._star["fact_sales"].withColumns(calendar_attributes("order_date", filters))
         fact = apply_filters(dated, filters)
         if years := [year for year in filters.get("year", ()) if year is not None]:
@@ -197,10 +198,10 @@ class StarMart(Mart):
         )
         route = _route(wanted, self._FACT_KEYS)
         if not all(fits_broadcast(self._tables[key].select(key, *supplied)) for key, supplied in route.items()):
-            (start,) = calendar_attributes("order_date", [period_start(wanted)]).values()
+            start = calendar_attributes("order_date", [period])[period]
             grouped = sales.groupBy(start.alias("order_date"), *keys)
             sales = stage(grouped.agg(*sums(*ADDITIVE_MEASURES)), "summary")
-        return Summary(sales, self._tables, self._star["dim_year"], self._forecast)
+        return Summary(sales, period, filters, self._tables, self._star["dim_year"], self._forecast)
 
 
 def _known(attributes: Iterable[str]) -> list[str]:

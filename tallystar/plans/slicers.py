@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping
+from functools import reduce
+from operator import and_
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.operators.joins import lookup
@@ -15,12 +17,15 @@ from tallystar.plans.model import TABLES, Star
 Filters = Mapping[str, Collection[Any]]
 
 
+def filter_condition(filters: Filters, columns: Collection[str]) -> Column:
+    """Whether a row passes those filters that name one of ``columns``."""
+    tests = (F.col(name).isin(list(values)) for name, values in filters.items() if name in columns)
+    return reduce(and_, tests, F.lit(True))
+
+
 def apply_filters(df: DataFrame, filters: Filters) -> DataFrame:
-    """Apply those filters that name a column of ``df``."""
-    for attribute, values in filters.items():
-        if attribute in df.columns:
-            df = df.where(F.col(attribute).isin(list(values)))
-    return df
+    """Apply those filters that name a column of ``df``; if none does, return ``df`` itself."""
+    return df if filters.keys().isdisjoint(df.columns) else df.where(filter_condition(filters, df.columns))
 
 
 def slice_tables(star: Star, filters: Filters) -> Star:

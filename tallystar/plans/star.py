@@ -49,7 +49,7 @@ def build_star(lines: DataFrame, cells: DataFrame) -> StarBuild:
     lack are left out of the fact.
     """
     lines = with_blocks(lines, "record_no")
-    members = dimensions.collect_members(lines, dimensions.MEMBER_COLUMNS)
+    members = dimensions.collect_members(lines, dimensions.MEMBER_COLUMNS, with_amounts=True)
 
     def forecast_side() -> tuple[DataFrame, DataFrame]:
         flagged = checkpoint(facts.flag_forecast_orphans(cells, shared_dimensions(members)))

@@ -11,7 +11,7 @@ from tallystar.operators.frames import empty, union_all
 from tallystar.plans.lines import forecast_cells, valid_lines
 from tallystar.sources.extracts import forecast_extract
 from tallystar.sources.releases import Releases, publish_tables, read_published
-from tallystar.streaming.runtime import finish, replay_extract, start
+from tallystar.streaming.runtime import SMALL_STATE, finish, replay_extract, start
 from tallystar.workspace import new_folder, stage
 
 _KEY = ("year", "country_region")
@@ -61,7 +61,7 @@ def start_attainment(
     if not Releases(spark, table).current():
         publish(empty(spark, running.schema.toDDL()))
     writer = running.writeStream.outputMode("complete").foreachBatch(lambda totals, _: publish(totals))
-    return [start(writer, f"{location}/checkpoints/attainment", interval)]
+    return [start(spark, writer, f"{location}/checkpoints/attainment", interval, SMALL_STATE)]
 
 
 def stream_forecast_attainment(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:

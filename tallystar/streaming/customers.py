@@ -10,7 +10,7 @@ from tallystar.functions.customers import customer_type
 from tallystar.operators.frames import union_all
 from tallystar.plans.dimensions import label_customers
 from tallystar.plans.lines import valid_lines
-from tallystar.streaming.runtime import LARGE_STATE, finish, replay_extract, session_settings, start
+from tallystar.streaming.runtime import LARGE_STATE, finish, replay_extract, start
 from tallystar.streaming.upserts import UpsertTable
 from tallystar.workspace import new_folder, scratch_scope, stage
 
@@ -49,9 +49,8 @@ def start_customer_upsert(sales: DataFrame, location: str, interval: str | None
             batch.write.parquet(f"{folder}/changed")
             table.upsert(_relabelled(spark.read.schema(batch.schema).parquet(f"{folder}/changed"), table))
 
-    with session_settings(spark, LARGE_STATE):
-        writer = customers.writeStream.outputMode("update").foreachBatch(upsert)
-        return [start(writer, f"{location}/checkpoints/customers", interval)]
+    writer = customers.writeStream.outputMode("update").foreachBatch(upsert)
+    return [start(spark, writer, f"{location}/checkpoints/customers", interval, LARGE_STATE)]
 
 
 def stream_customer_upsert(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:

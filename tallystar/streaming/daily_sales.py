@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallystar.plans.lines import invalid_lines, valid_lines
-from tallystar.streaming.runtime import finish, replay_extract, start
+from tallystar.streaming.runtime import SMALL_STATE, finish, replay_extract, start
 from tallystar.streaming.upserts import UpsertTable
 from tallystar.workspace import new_folder
 
@@ -25,7 +25,8 @@ def start_daily_sales(sales: DataFrame, location: str, interval: str | None = No
 
     The state is one row per day and country, so it needs no watermark to stay small.
     """
-    table = daily_sales_table(sales.sparkSession, location)
+    spark = sales.sparkSession
+    table = daily_sales_table(spark, location)
     days = (
         valid_lines(sales)
         .groupBy(*_KEY)
@@ -34,8 +35,8 @@ def start_daily_sales(sales: DataFrame, location: str, interval: str | None = No
     upserts = days.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed))
     quarantine = invalid_lines(sales).writeStream.format("parquet").option("path", f"{location}/quarantine")
     return [
-        start(upserts, f"{location}/checkpoints/daily_sales", interval),
-        start(quarantine, f"{location}/checkpoints/quarantine", interval),
+        start(spark, upserts, f"{location}/checkpoints/daily_sales", interval, SMALL_STATE),
+        start(spark, quarantine, f"{location}/checkpoints/quarantine", interval),
     ]
 
 

@@ -40,7 +40,7 @@ def start_file_ingest(
     """
     files = landed_files(inbox_reader(spark, files_per_batch), folder)
     writer = read_entries(files, SALES_FIELDS).writeStream.format("parquet").partitionBy("readable")
-    return [start(writer.option("path", f"{location}/files"), f"{location}/checkpoints/files", interval)]
+    return [start(spark, writer.option("path", f"{location}/files"), f"{location}/checkpoints/files", interval)]
 
 
 def ingest_files(

@@ -10,7 +10,7 @@ from tallystar.functions.numbers import sums
 from tallystar.operators.frames import union_all
 from tallystar.plans.lines import valid_lines
 from tallystar.sources.releases import Releases
-from tallystar.streaming.runtime import LARGE_STATE, finish, replay_extract, session_settings, start
+from tallystar.streaming.runtime import LARGE_STATE, finish, replay_extract, start
 from tallystar.workspace import new_folder
 
 _SCHEMA = (
@@ -65,9 +65,8 @@ def start_repeat_monitor(sales: DataFrame, location: str, interval: str | None =
         with table.publish(number=batch_id + 1) as folder:
             months.coalesce(1).write.parquet(folder)
 
-    with session_settings(spark, LARGE_STATE):
-        writer = seen.writeStream.outputMode("update").foreachBatch(add_batch)
-        return [start(writer, f"{location}/checkpoints/repeats", interval)]
+    writer = seen.writeStream.outputMode("update").foreachBatch(add_batch)
+    return [start(spark, writer, f"{location}/checkpoints/repeats", interval, LARGE_STATE)]
 
 
 def stream_repeat_monitor(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -12,6 +13,9 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 from tallystar.sources.extracts import SCHEMAS, input_path, sales_extract
 from tallystar.sources.releases import Releases
 
+# For state of a few thousand rows, as every partition costs a state file per batch.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "8"}
+
 # For state that grows with the data: kept on disk, with only its changes uploaded per batch.
 LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -20,6 +24,11 @@ LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A replayed batch gets a file for each core, as long as they hold this many rows.
+_FEWEST_ROWS_PER_FILE = 25_000
+
+_starting = threading.Lock()
+
 
 def inbox_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     """A reader of arriving files. By default Spark would skip one dated a week before the newest."""
@@ -43,15 +52,17 @@ def replay_extract(spark: SparkSession, data_dir: str, location: str, batches: i
     if len(files) < batches:
         copy = Releases(spark, f"{location}/replay")
         if not copy.current():
+            per_batch = math.ceil(sales.count() / batches)
+            files_per_batch = min(spark.sparkContext.defaultParallelism, per_batch // _FEWEST_ROWS_PER_FILE) or 1
             with copy.publish() as draft:
-                sales.write.option("maxRecordsPerFile", math.ceil(sales.count() / batches)).parquet(draft)
+                sales.write.option("maxRecordsPerFile", math.ceil(per_batch / files_per_batch)).parquet(draft)
         folder, files = copy.latest(), copy.read(SCHEMAS["sales_extract"]).inputFiles()
     return sales_stream(spark, folder, math.ceil(len(files) / batches))
 
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change settings for the length of a block. A stream started in it keeps them for good."""
+    """Change settings for the length of a block."""
     before = {key: spark.conf.get(key, None) for key in settings}
     try:
         for key, value in settings.items():
@@ -65,10 +76,20 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
-def start(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
-    """Start a stream that looks for input every ``interval``, or without one, stops once caught up."""
+def start(
+    spark: SparkSession,
+    writer: DataStreamWriter,
+    checkpoint: str,
+    interval: str | None = None,
+    state: Mapping[str, str] | None = None,
+) -> StreamingQuery:
+    """Start a stream that looks for input every ``interval``, or without one, stops once caught up.
+
+    A stream copies the session's settings as it starts, so those in ``state`` apply to it alone.
+    """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    with _starting, session_settings(spark, state or {}):
+        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
 def finish(*queries: StreamingQuery) -> None:

@@ -34,7 +34,8 @@ def location(shop_star, shop_location, tmp_path):
 
 @pytest.fixture(scope="module")
 def members(spark):
-    return collect_members(valid_lines(frame(spark, SHOP_SALES)), ["years", "products", "customers", "places"])
+    kinds = ["years", "products", "customers", "places"]
+    return collect_members(valid_lines(frame(spark, SHOP_SALES)), kinds, with_amounts=True)
 
 
 def local(folder):

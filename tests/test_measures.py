@@ -112,3 +112,12 @@ def test_unknown_names_are_refused(mart):
         evaluate(mart, ["sales"], ["color"])
     with pytest.raises(ValueError, match="city"):
         mart.forecast_by(["city"])
+
+
+def test_a_summary_refuses_questions_that_it_has_no_data_for(mart):
+    summary = mart.summarise(["quarter"], {"year": [2009]})
+    assert rows(summary.sales_by(["year"], {"year": [2009]})) == [(2009, 360, 8, 6)]
+    with pytest.raises(ValueError, match="too coarse"):
+        summary.sales_by(["month_number"], {"year": [2009]})
+    with pytest.raises(ValueError, match="only the lines within"):
+        summary.sales_by(["year"])

@@ -1,11 +1,14 @@
 """Reading JSON and CSV, landing files, publishing releases, and the workspace."""
 
+import json
+import random
 from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallystar.errors import DataQualityError
 from tallystar.sources.csv_files import read_csv, write_csv
@@ -48,6 +51,37 @@ def test_anything_but_one_well_typed_array_is_unreadable(spark):
     assert rows(unreadable_of(read_entries(files, SALES_FIELDS))) == list(enumerate([*MALFORMED, None]))
 
 
+def damaged_at_random(count):
+    """Made-up files: a sound array with a few characters dropped, replaced or added."""
+    chance = random.Random(3)
+    for _ in range(count):
+        text = '[{"Quantity": 1, "Net Price": 2.5}, {"City": "a"} , {}]'
+        for _ in range(chance.randint(1, 3)):
+            at = chance.randint(0, len(text))
+            text = text[:at] + chance.choice(["", *'[]{},:" \n1\\-']) + text[at + chance.randint(0, 1) :]
+        yield text
+
+
+def records_by_python(text):
+    """The number of records in a readable file, and None for any other."""
+    try:
+        records = json.loads(text)
+    except ValueError:
+        return None
+    sound = type(records) is list and all(
+        type(each) is dict and type(each.get("Quantity", 0)) is int and type(each.get("Net Price", 0)) in (int, float)
+        for each in records
+    )
+    return len(records) if sound else None
+
+
+def test_randomly_damaged_files_are_read_as_python_reads_them(spark):
+    texts = list(enumerate(damaged_at_random(5000)))
+    entries = read_entries(frame(spark, texts, "file_id bigint, json_text string"), SALES_FIELDS)
+    found = entries.groupBy("file_id").agg(F.expr("IF(min(readable), count(record_pos), NULL)"))
+    assert rows(found) == [(file_id, records_by_python(text)) for file_id, text in texts]
+
+
 @pytest.mark.parametrize("text", MALFORMED)
 def test_one_malformed_array_stops_the_export(spark, tmp_path, text):
     (tmp_path / "a.json").write_text(as_json([line()]))

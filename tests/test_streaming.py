@@ -109,7 +109,7 @@ def test_a_replay_comes_in_batches_and_only_once(spark, shop_dir, tmp_path):
     for _ in range(2):
         replay = replay_extract(spark, shop_dir, str(tmp_path))
         writer = replay.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
-        finish(start(writer, str(tmp_path / "checkpoint"), None))
+        finish(start(spark, writer, str(tmp_path / "checkpoint")))
     assert sizes == [3, 3, 3]
 
 
