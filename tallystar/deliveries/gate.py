@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.deliveries.reading import deliveries_of
-from tallystar.functions.text import text_at
 from tallystar.operators.cleaning import trim_text
 from tallystar.operators.joins import lookup
 from tallystar.plans.lines import line_faults, valid_lines
@@ -15,51 +14,27 @@ from tallystar.sources.json_arrays import read_entries, records_of
 from tallystar.sources.releases import Releases, write_table, write_tables
 from tallystar.workspace import new_folder, scratch_scope, stage
 
-# A file gets the first verdict that applies to any of its records.
-VERDICTS = (
-    "unreadable",
-    "day_first",
-    "bad_date",
-    "missing_value",
-    "not_positive",
-    "two_continents",
-    "shared_code",
-    "accepted",
-)
+# A file is refused for the first of these that applies to any of its records, and otherwise accepted.
+REFUSALS = ("unreadable", "day_first", "bad_date", "missing_value", "not_positive", "two_continents", "shared_code")
+
+# The refusals that take two records: one value of a key with several values of another column.
+_CONFLICTS = {"two_continents": ("country_region", "continent"), "shared_code": ("customer_code", "customer_key")}
 
 
 def file_verdicts(entries: DataFrame) -> DataFrame:
     """Per file, its ``records`` and its ``verdict``."""
-    rank = {verdict: place for place, verdict in enumerate(VERDICTS)}
-    own_fault = F.when(~F.col("readable"), rank["unreadable"]).when(
-        F.col("record_pos").isNull(), rank["accepted"]
-    )
-    for name, fault in sorted(line_faults().items(), key=lambda item: rank[item[0]]):
-        own_fault = own_fault.when(fault, rank[name])
-
-    # Each record is looked at twice: with the others of its country, and with those of its code.
-    file = ["file_id", "file_name", "readable"]
-    by_country = "grouping(country_region) = 0"
-    groups = (
-        trim_text(entries, [field.column for field in SALES_FIELDS if field.data_type == "string"])
-        .withColumn("fault", own_fault.otherwise(rank["accepted"]))
-        .groupingSets([[*file, "country_region"], [*file, "customer_code"]], *file, "country_region", "customer_code")
-        .agg(
-            F.expr(f"IF({by_country}, count(record_pos), 0) AS records"),
-            F.expr(
-                f"""least(min(fault), IF({by_country},
-                       IF(min(continent) != max(continent), {rank["two_continents"]}, NULL),
-                       IF(min(customer_key) != max(customer_key), {rank["shared_code"]}, NULL))) AS fault"""
-            ),
-        )
+    trimmed = trim_text(entries, [field.column for field in SALES_FIELDS if field.data_type == "string"])
+    is_record = F.col("record_pos").isNotNull()
+    files = trimmed.groupBy("file_id", "file_name", F.expr("NOT readable AS unreadable")).agg(
+        F.count("record_pos").alias("records"),
+        *(F.bool_or(is_record & fault).alias(name) for name, fault in line_faults().items()),
     )
-    return (
-        groups.groupBy(*file)
-        .agg(
-            F.expr("IF(readable, sum(records), NULL) AS records"),
-            text_at(VERDICTS, "min(fault)").alias("verdict"),
-        )
-        .drop("readable")
+    for name, (key, dependent) in _CONFLICTS.items():
+        conflicts = trimmed.groupBy("file_id", key).agg((F.min(dependent) != F.max(dependent)).alias(name))
+        files = files.join(conflicts.where(name).drop(key).distinct(), "file_id", "left")
+    verdict = F.coalesce(*(F.when(F.col(name), name) for name in REFUSALS), F.lit("accepted"))
+    return files.select(
+        "file_id", "file_name", F.expr("IF(unreadable, NULL, records) AS records"), verdict.alias("verdict")
     )
 
 

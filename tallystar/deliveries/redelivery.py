@@ -35,13 +35,14 @@ class DeliveredSales:
 
     def apply(self, deliveries: DataFrame) -> None:
         """Take in the deliveries not seen before. An unreadable one replaces nothing."""
+        number = self._releases.last_number() + 1
         ledger = self._read("ledger")
         with scratch_scope(self._spark):
             unseen = deliveries.join(ledger, "file_id", "left_anti")
             entries = stage(read_entries(unseen, SALES_FIELDS).where("readable"), "entries")
             if entries.isEmpty():
                 return
-            with self._releases.publish(increment=True) as folder:
+            with self._releases.publish(increment=True, number=number) as folder:
                 arrivals = entries.where("record_pos IS NULL OR record_pos = 1").select(*ledger.columns)
                 arrivals = write_table(arrivals, f"{folder}/ledger")
                 winners = _newest(ledger.union(arrivals)).join(arrivals, "file_id", "left_semi")

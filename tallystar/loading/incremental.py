@@ -35,13 +35,14 @@ def merge_lines(
     """
     spark = lines.sparkSession
     releases = Releases(spark, location)
+    number = releases.last_number() + 1
     stored = PublishedStar(spark, releases.current())
     with scratch_scope(spark):
         lines = _not_yet_stored(with_blocks(lines, "record_no"), stored)
         members = dimensions.collect_members(lines, dimensions.MEMBER_COLUMNS)
         if stored.folders and members["blocks"].isEmpty():
             return stored
-        with releases.publish(increment=True) as folder:
+        with releases.publish(increment=True, number=number) as folder:
             write_draft(spark, folder, _additions(lines, members, stored.tables), reports or {})
             merged = PublishedStar(spark, [*stored.folders, folder])
             added = PublishedStar(spark, [folder])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.functions.numbers import sums, total
@@ -51,10 +51,12 @@ def _salted_join(
 
     A row's slice is a hash of all its columns, so a retried task sends it the same way again.
     """
-    heavy = F.broadcast(_heavy_keys(key_counts, on))
+    types = dict(rows.dtypes)
+    key_hash = F.xxhash64(*(F.col(column).try_cast(types[column]) for column in on))
+    heavy = F.broadcast(_heavy_keys(key_counts, key_hash))
 
     def with_slices(df: DataFrame) -> DataFrame:
-        return df.join(heavy, F.xxhash64(*on) == F.col("_key"), "left").fillna({"_slices": 1})
+        return df.join(heavy, key_hash == F.col("_key"), "left").fillna({"_slices": 1})
 
     left = with_slices(rows).select(
         *rows.columns, F.pmod(F.xxhash64(*rows.columns), "_slices").alias("_slice")
@@ -65,14 +67,14 @@ def _salted_join(
     return left.join(right, [*on, "_slice"], how).drop("_slice")
 
 
-def _heavy_keys(key_counts: DataFrame, on: list[str]) -> DataFrame:
+def _heavy_keys(key_counts: DataFrame, key_hash: Column) -> DataFrame:
     """Hashes of the keys that fill more than one slice, with the number of slices that each needs.
 
     All rows together fill ``capacity`` slices, so there are fewer such keys than that.
     """
     partitions = int(key_counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     capacity = partitions * _SLICES_PER_PARTITION
-    per_key = key_counts.groupBy(F.xxhash64(*on).alias("_key")).agg(F.sum("count").alias("count"))
+    per_key = key_counts.groupBy(key_hash.alias("_key")).agg(F.sum("count").alias("count"))
     all_rows = key_counts.agg(F.sum("count")).scalar()
     slices = F.ceil(F.try_divide("count", all_rows) * capacity)
     return stage(per_key.select("_key", slices.alias("_slices")).where("_slices > 1"), "heavy-keys")

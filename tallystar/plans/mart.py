@@ -102,8 +102,7 @@ class Summary(Mart):
         if any(name not in filters or not set(filters[name]) <= set(kept) for name, kept in self._filters.items()):
             raise ValueError(f"this summary holds only the lines within {self._filters}")
         dated = self._sales.withColumns(calendar_attributes("order_date", wanted))
-        rows = dated.select(*_own_columns(wanted, dated.columns), *ADDITIVE_MEASURES)
-        described = self.describe(rows, attributes, filters)
+        described = self.describe(dated, attributes, filters)
         return described.groupBy(*attributes).agg(*sums(*ADDITIVE_MEASURES))
 
     def describe(

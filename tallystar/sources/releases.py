@@ -58,12 +58,15 @@ class Releases:
 
     @contextmanager
     def publish(self, increment: bool = False, number: int | None = None) -> Iterator[str]:
-        """Yield a new folder, and make it the next release if the block ends without an error."""
-        previous = self.last_number()
+        """Yield a new folder, and make it the next release if the block ends without an error.
+
+        An increment builds on what was there, so it fails if its ``number`` has been taken meanwhile.
+        """
+        number = number or self.last_number() + 1
         kind = "increment" if increment else "full"
-        name = f"{number or previous + 1:010d}-{kind}-{uuid.uuid4().hex[:12]}"
+        name = f"{number:010d}-{kind}-{uuid.uuid4().hex[:12]}"
         yield f"{self.location}/{name}"
-        if increment and self.last_number() != previous:
+        if increment and self.last_number() >= number:
             raise RuntimeError(f"another run published at {self.location} meanwhile; run again")
         filesystem.write_text(self.spark, f"{self.location}/_committed/{name}", "")
         log.info("published %s/%s", self.location, name)

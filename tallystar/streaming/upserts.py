@@ -39,11 +39,12 @@ class UpsertTable:
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert the rows, one per key, or put them in place of the stored ones."""
-        rows = rows.withColumn("_version", F.lit(self._releases.last_number() + 1).cast("bigint"))
+        number = self._releases.last_number() + 1
+        rows = rows.withColumn("_version", F.lit(number).cast("bigint"))
         snapshot = len(self._releases.current()) >= _BATCHES_PER_SNAPSHOT
         if snapshot:
             rows = self._latest(rows.unionByName(self._releases.read(self._schema)))
-        with self._releases.publish(increment=not snapshot) as folder:
+        with self._releases.publish(increment=not snapshot, number=number) as folder:
             rows.write.parquet(folder)
 
     def _latest(self, versions: DataFrame) -> DataFrame:

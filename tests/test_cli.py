@@ -1,8 +1,11 @@
 """The command line, from two JSON arrays to answers."""
 
+from pathlib import Path
+
 import pytest
 
 from tallystar.cli import main
+from tallystar.jobs import all_jobs
 from tallystar.sources.extracts import FORECAST_FIELDS
 from tallystar.sources.releases import read_published
 from tests.helpers import rows
@@ -61,6 +64,11 @@ def test_jobs_are_listed_and_run_by_name(shop_dir, answer, capsys):
     assert answer("run", "duplicate_summary", "--data", shop_dir) == [(9, 6, 3, 33.3)]
 
 
+def test_the_guide_lists_every_job():
+    guide = (Path(__file__).parents[1] / "JOBS.md").read_text("utf-8")
+    assert [name for name in all_jobs() if f"| `{name}` |" not in guide] == []
+
+
 @pytest.mark.parametrize("choice", ["year=last", "is_weekend=maybe", "colour=Red", "brand"])
 def test_a_bad_filter_is_a_usage_error(choice):
     with pytest.raises(SystemExit, match="2"):

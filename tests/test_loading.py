@@ -21,7 +21,7 @@ from tallystar.plans.facts import locate_lines
 from tallystar.plans.lines import valid_lines
 from tallystar.plans.model import TABLES
 from tallystar.sources.extracts import sales_extract
-from tallystar.sources.releases import read_published
+from tallystar.sources.releases import Releases, read_published
 from tests.helpers import rows
 from tests.samples import SHOP_FORECAST, SHOP_SALES, frame, line, numbered, plan, write_inputs
 
@@ -216,3 +216,15 @@ def test_a_merge_extends_a_full_load_once_and_rewrites_nothing(spark, location):
     before.register("merged")
     merged.register("merged")
     assert spark.table("merged.fact_sales").agg(F.count("*"), F.sum("sales_amount")).first() == (11, 680)
+
+
+def test_a_merge_that_was_overtaken_publishes_nothing(spark, location, monkeypatch):
+    def overtaken(*arguments):
+        with Releases(spark, location).publish(increment=True):
+            pass
+        return collect_members(*arguments)
+
+    monkeypatch.setattr("tallystar.plans.dimensions.collect_members", overtaken)
+    with pytest.raises(RuntimeError, match="meanwhile"):
+        merge_lines(valid_lines(frame(spark, numbered([line()], start=20))), location)
+    assert Releases(spark, location).last_number() == 2

@@ -29,6 +29,11 @@ def test_a_salted_lookup_equals_a_plain_join(shuffling_spark, how):
     assert rows(lookup(facts, table, ["key"], how)) == rows(facts.join(table, "key", how))
 
 
+def test_a_salted_lookup_matches_keys_of_different_widths(shuffling_spark):
+    table = frame(shuffling_spark, [(7,)], "key int")
+    assert lookup(skewed(shuffling_spark), table, ["key"], "inner").count() == 3001
+
+
 def test_a_lookup_spreads_heavy_keys_over_the_partitions(shuffling_spark):
     table = shuffling_spark.range(9000).selectExpr("id AS key", "id AS value")
     joined = lookup(skewed(shuffling_spark), table, ["key"])
