@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystar.operators.sizing import spread
+from tallystar.operators.sizing import file_count, spread
 from tallystar.sources.extracts import FORECAST_FIELDS, SALES_FIELDS, Field, read_input
 from tallystar.sources.json_arrays import read_entries, records_of, unreadable_of
-from tallystar.sources.landing import land_files, landed_files
+from tallystar.sources.landing import land_files, landed_files, packed
 from tallystar.sources.releases import publish_tables
 from tallystar.workspace import new_folder, stage
 
@@ -28,7 +28,8 @@ def read_folder(
 
     The other files are published at ``location`` as ``unreadable_files``.
     """
-    entries = stage(read_entries(landed_files(spark.read, folder), fields), "entries")
+    files = landed_files(spark.read, folder)
+    entries = stage(read_entries(packed(files, file_count(files)), fields), "entries")
     publish_tables(spark, {"unreadable_files": unreadable_of(entries)}, location)
     return records_of(entries)
 

@@ -11,6 +11,11 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def file_count(df: DataFrame) -> int:
+    """The number of files behind ``df``, empty ones included, without fetching their names."""
+    return len(df._jdf.inputFiles())
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether ``df`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
     return estimated_bytes(df) <= _settings(df).autoBroadcastJoinThreshold()

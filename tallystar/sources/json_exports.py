@@ -17,6 +17,7 @@ from tallystar.errors import DataQualityError
 from tallystar.functions.text import quoted
 from tallystar.operators.joins import lookup
 from tallystar.operators.numbering import running_totals
+from tallystar.operators.sizing import file_count
 from tallystar.sources import json_arrays
 from tallystar.sources.extracts import FORECAST_FIELDS, RECORD_NO, SALES_FIELDS, Field
 from tallystar.workspace import stage
@@ -98,7 +99,7 @@ def _read_arrays(spark: SparkSession, path: str, fields: Sequence[Field]) -> Dat
     files_read, uncut = verdicts.selectExpr(
         "count(*)", "collect_list(_path) FILTER (WHERE cut_cleanly IS NOT TRUE)"
     ).first()
-    if files_read < len(text.inputFiles()) or not files_read:
+    if files_read < file_count(text) or not files_read:
         raise DataQualityError(f"{path} holds an empty file, or none")
 
     columns = [*_PLACE_COLUMNS, *(field.column for field in fields)]

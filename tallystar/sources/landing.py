@@ -14,6 +14,7 @@ from tallystar.sources import filesystem
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _FILE_ID = r"[/=](-?[0-9]+)(\.json|/part-[^/]*)\z"
+_FILES_PER_TASK = 1000
 
 
 def land_files(deliveries: DataFrame, folder: str) -> None:
@@ -45,6 +46,15 @@ def landed_files(reader: DataFrameReader | DataStreamReader, folder: str) -> Dat
     )
 
 
+def packed(files: DataFrame, count: int) -> DataFrame:
+    """Read about ``count`` landed files in fewer, fuller tasks.
+
+    Spark gives a task only 32 files however small they are, and each task writes its own output file.
+    """
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return files.coalesce(max(cores, count // _FILES_PER_TASK))
+
+
 def _land_on_mount(texts: DataFrame, folder: str) -> None:
     """Have the tasks write to a mounted folder directly.
 

@@ -13,7 +13,7 @@ from tallystar.functions.numbers import total
 from tallystar.operators.cleaning import derive_amount, parse_dates, trim_text
 from tallystar.sources.extracts import SALES_FIELDS, schema_of
 from tallystar.sources.json_arrays import read_entries, records_of, unreadable_of
-from tallystar.sources.landing import land_files, landed_files
+from tallystar.sources.landing import land_files, landed_files, packed
 from tallystar.streaming.runtime import finish, inbox_reader, session_settings, start
 from tallystar.workspace import new_folder
 
@@ -38,7 +38,7 @@ def start_file_ingest(
     Both go to one file sink, in partitions of their own, so each file is parsed once and its outcome
     is committed exactly once.
     """
-    files = landed_files(inbox_reader(spark, files_per_batch), folder)
+    files = packed(landed_files(inbox_reader(spark, files_per_batch), folder), files_per_batch)
     writer = read_entries(files, SALES_FIELDS).writeStream.format("parquet").partitionBy("readable")
     return [start(spark, writer.option("path", f"{location}/files"), f"{location}/checkpoints/files", interval)]
 

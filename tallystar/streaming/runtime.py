@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
+from tallystar.operators.sizing import file_count
 from tallystar.sources.extracts import SCHEMAS, input_path, sales_extract
 from tallystar.sources.releases import Releases
 
@@ -48,16 +49,16 @@ def replay_extract(spark: SparkSession, data_dir: str, location: str, batches: i
     ``location``, only once, so that a resumed replay reads the same ones.
     """
     sales = sales_extract(spark, data_dir)
-    folder, files = input_path(data_dir, "sales_extract"), sales.inputFiles()
-    if len(files) < batches:
+    folder, files = input_path(data_dir, "sales_extract"), file_count(sales)
+    if files < batches:
         copy = Releases(spark, f"{location}/replay")
         if not copy.current():
             per_batch = math.ceil(sales.count() / batches)
             files_per_batch = min(spark.sparkContext.defaultParallelism, per_batch // _FEWEST_ROWS_PER_FILE) or 1
             with copy.publish() as draft:
                 sales.write.option("maxRecordsPerFile", math.ceil(per_batch / files_per_batch)).parquet(draft)
-        folder, files = copy.latest(), copy.read(SCHEMAS["sales_extract"]).inputFiles()
-    return sales_stream(spark, folder, math.ceil(len(files) / batches))
+        folder, files = copy.latest(), file_count(copy.read(SCHEMAS["sales_extract"]))
+    return sales_stream(spark, folder, math.ceil(files / batches))
 
 
 @contextmanager
