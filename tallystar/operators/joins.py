@@ -40,11 +40,11 @@ def lookup(
         table = stage(table, "lookup")
         if not fits_broadcast(table):
             counts = rows.selectExpr(*on, "1 AS count") if key_counts is None else key_counts
-            return _salted_join(rows, table, on, how, counts)
+            return salted_join(rows, table, on, how, counts)
     return rows.join(F.broadcast(table), on, how)
 
 
-def _salted_join(
+def salted_join(
     rows: DataFrame, table: DataFrame, on: list[str], how: str, key_counts: DataFrame
 ) -> DataFrame:
     """Cut each heavy key's rows into slices, and give every slice its own copy of the table's row.

@@ -2,58 +2,62 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 from tallystar.sources.filesystem import resolve
 
-_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+# The folder of the enclosing scratch scope, followed by the checkpoints made in it.
+_scope: ContextVar[list[str] | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names.
 
-    Only a single-machine session may leave the setting out; it then gets a temporary folder.
+    Only a single-machine session may leave the setting out. It then works in Spark's own folder for the
+    application, which Spark removes when the session stops.
     """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        if not configured and not context.master.startswith("local"):
+        if not configured and context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tallystar-"))
+        context.setCheckpointDir(configured or f"{SparkFiles.getRootDirectory()}/shared")
     return (configured or context.getCheckpointDir()).rstrip("/")
 
 
 def standing_folder(spark: SparkSession, name: str) -> str:
-    """A path in the shared folder that is the same for every session."""
+    """A path that is the same for every session with the same ``spark.checkpoint.dir``."""
     return f"{shared_folder(spark)}/tallystar/{name}"
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the enclosing scratch scope, or else in this application's own folder."""
-    parent = _scope.get() or standing_folder(spark, spark.sparkContext.applicationId)
+    made = _scope.get()
+    parent = made[0] if made else standing_folder(spark, spark.sparkContext.applicationId)
     return f"{parent}/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[str]:
-    """Put everything staged inside the block in one new folder, and remove that folder afterwards.
+    """Remove everything that is staged or checkpointed inside the block when it ends.
 
     It suits jobs that write their results out. A DataFrame staged inside cannot be used outside.
     """
-    folder = new_folder(spark, "scratch")
-    token = _scope.set(folder)
+    made = [new_folder(spark, "scratch")]
+    token = _scope.set(made)
     try:
-        yield folder
+        yield made[0]
     finally:
         _scope.reset(token)
-        filesystem, path = resolve(spark, folder)
-        filesystem.delete(path, True)
+        for folder in made:
+            filesystem, path = resolve(spark, folder)
+            filesystem.delete(path, True)
 
 
 def stage(df: DataFrame, label: str) -> DataFrame:
@@ -66,4 +70,7 @@ def stage(df: DataFrame, label: str) -> DataFrame:
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a reliable checkpoint, which starts up faster than :func:`stage`."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    stored = df.checkpoint()
+    if made := _scope.get():
+        made.append(stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+    return stored

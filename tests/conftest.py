@@ -16,6 +16,7 @@ def spark(tmp_path_factory):
         {
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },
     )
@@ -33,13 +34,20 @@ def shuffling_spark(spark):
 
 
 @pytest.fixture(scope="session")
-def generated_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def tables_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def large_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+def generated_dir(tables_root):
+    return f"{tables_root}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def large_dir(tables_root):
+    return f"{tables_root}/sf0.1"
 
 
 @pytest.fixture(scope="session")
