@@ -22,6 +22,7 @@ def lookup(
     on: Sequence[str],
     how: str = "left",
     key_counts: DataFrame | None = None,
+    stored: bool = False,
 ) -> DataFrame:
     """Join many ``rows`` to a ``table`` that has few rows per key.
 
@@ -31,20 +32,21 @@ def lookup(
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. ``key_counts`` has the ``on``
     columns and a ``count`` of rows; pass it when counting ``rows`` again would be costly. It only
-    steers the spreading and never changes the result.
+    steers the spreading and never changes the result. ``stored`` says that the table is read
+    straight from files, so that its size is known already.
     """
     on = list(on)
     if not fits_broadcast(table):
         if fits_broadcast(rows):
             return rows.join(table, on, how)
-        table = stage(table, "lookup")
+        table = table if stored else stage(table, "lookup")
         if not fits_broadcast(table):
             counts = rows.selectExpr(*on, "1 AS count") if key_counts is None else key_counts
-            return salted_join(rows, table, on, how, counts)
+            return _salted_join(rows, table, on, how, counts)
     return rows.join(F.broadcast(table), on, how)
 
 
-def salted_join(
+def _salted_join(
     rows: DataFrame, table: DataFrame, on: list[str], how: str, key_counts: DataFrame
 ) -> DataFrame:
     """Cut each heavy key's rows into slices, and give every slice its own copy of the table's row.
