@@ -6,18 +6,33 @@ such as token ids and rewritten texts, are reported by digest, so that two runs
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallystar.llm.decontamination import Contamination
+from tallystar.llm.embedding_dedup import near_duplicate_vectors
+from tallystar.llm.jaccard import similar_groups
 from tallystar.llm.language import identify_languages, train_language_model
+from tallystar.llm.license_templates import CATEGORIES
+from tallystar.llm.licenses import scan_licenses
 from tallystar.llm.pieces import encode_pieces
-from tallystar.llm.runtime import tokenizer_file
+from tallystar.llm.runtime import id_and_text, tokenizer_file
+from tallystar.llm.secret_scan import SecretScan
+from tallystar.llm.substrings import remove_repeated_passages
 from tallystar.llm.token_files import read_token_files, write_token_files
+from tallystar.llm.urls import Rule, apply_rules, judge_urls, train_url_model
 from tallystar.workspace import new_folder
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 END_ID = 2
+URL_RULES = (
+    Rule("allow", "org", "/"),
+    Rule("block", "example.org", "/es/"),
+    Rule("block", "example.org", "/en/1"),
+    Rule("allow", "com", "/fr/"),
+    Rule("block", "com", "/de/"),
+)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -53,3 +68,78 @@ def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
         "sha2(concat_ws(',', CAST(ids AS array<string>)), 256) AS ids_sha256",
         "sha2(decoded, 256) AS decoded_sha256",
     )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page. The pages that a rule covers are the labels from which the rest is learned."""
+    pages = read_table(spark, data_dir, "pages")
+    model = train_url_model(apply_rules(pages, URL_RULES).selectExpr("url", "verdict = 'block' AS blocked"))
+    return judge_urls(pages, URL_RULES, model).drop("url")
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's secrets as ``kind:start:end``, with counts by kind and status.
+
+    A source is an owner and a document a repository. The digest covers the kinds that are always reported.
+    """
+
+    def count(field: str, value: str) -> Column:
+        return F.size(F.filter("findings", lambda each: each[field] == value)).cast("long").alias(f"n_{value}")
+
+    certain = F.filter("findings", lambda each: each["certain"])
+    report = SecretScan(read_table(spark, data_dir, "documents")).report()
+    return report.select(
+        "doc_id",
+        *(count("kind", kind) for kind in ("assign", "access", "hex")),
+        F.sha2(_listed(certain, "kind"), 256).alias("base_sha256"),
+        _listed(F.col("findings"), "kind").alias("spans"),
+        *(count("status", status) for status in ("live", "example")),
+    )
+
+
+def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group, where documents link if 90% of their three-word shingles agree."""
+    return similar_groups(read_table(spark, data_dir, "documents"), shingle_words=3, threshold=0.9)
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of every document's words lie in ten-word passages of the benchmark, and of which items."""
+    contamination = Contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return contamination.report().selectExpr(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        "bigint(size(item_ids)) AS n_items",
+        "sha2(array_join(item_ids, ','), 256) AS items_sha256",
+        "n_hit > 0 AS contaminated",
+    )
+
+
+def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's licenses, their most restrictive category, best coverage and ``license:start:end`` spans."""
+    matches, categories = F.col("licenses"), F.lit(list(CATEGORIES))
+    return scan_licenses(id_and_text(read_table(spark, data_dir, "documents"))).select(
+        "doc_id",
+        F.size(matches).cast("long").alias("n_matches"),
+        F.array_join(F.sort_array(F.array_distinct(matches["license"])), ",").alias("license_ids"),
+        F.try_element_at(F.array_intersect(categories, matches["category"]), F.lit(-1)).alias("category"),
+        F.array_max(matches["coverage"]).alias("coverage"),
+        _listed(matches, "license").alias("spans"),
+    )
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's links at a cosine of 0.9 or more, its group, and whether it is the one to keep."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), threshold=0.9)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words every document loses to earlier 20-word passages, and a digest of the words that stay."""
+    single_spaced = F.trim(F.regexp_replace("text", r"\s{2,}|[\x09-\x0D]", " "))
+    return remove_repeated_passages(read_table(spark, data_dir, "documents"), window=20).select(
+        "doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256")
+    )
+
+
+def _listed(spans: Column, label: str) -> Column:
+    return F.array_join(F.transform(spans, lambda each: F.concat_ws(":", each[label], each["start"], each["end"])), ",")

@@ -67,7 +67,7 @@ def id_and_text(docs: DataFrame) -> DataFrame:
 
 def row_key() -> Column:
     """Tells rows apart even if their ``doc_id`` is null or repeated. Rows equal in id and text share it."""
-    return F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("content"))
+    return F.struct(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("content"))
 
 
 def temporary_name() -> str:
@@ -80,3 +80,11 @@ def with_fields(df: DataFrame, struct: Column) -> DataFrame:
     name = temporary_name()
     packed = df.withColumn(name, struct)
     return packed.withColumns({field: F.col(name)[field] for field in packed.schema[name].dataType.names}).drop(name)
+
+
+def rewrite_texts(docs: DataFrame, findings: DataFrame, column: str, rewrite: Callable[[Column], Column]) -> DataFrame:
+    """Set ``text`` to ``rewrite`` of that ``column`` of ``findings``, in the rows whose :func:`row_key` is there."""
+    key, found = temporary_name(), temporary_name()
+    joined = docs.join(findings.select("key", column).toDF(key, found), row_key() == F.col(key), "left")
+    text = F.when(F.col(found).isNull(), F.col("text")).otherwise(rewrite(F.col(found)))
+    return joined.withColumn("text", text).drop(key, found)

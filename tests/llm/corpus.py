@@ -23,7 +23,7 @@ ODD_ROWS = [
     (903, "x"),
     (904, "Ünïcödé 日本語 text   with 🙂 and \x00 and ▁ marks <|endoftext|> <s>  \n\n end "),
     (905, " ".join(prose("long", 60_000))),
-    (906, "a" * 30_000),
+    (906, "z" * 30_000),
     (907, " ".join(prose("twice", 30))),
     (907, " ".join(prose("twice", 30))),
     (908, " ".join(prose("one id", 30))),
@@ -50,3 +50,13 @@ def bag(rows):
     """Rows or a DataFrame as tuples, in an order that depends on the values only."""
     rows = rows.collect() if hasattr(rows, "collect") else rows
     return sorted(map(tuple, rows), key=repr)
+
+
+def lowest_reachable(nodes, links):
+    """Each node's component, named by its lowest node."""
+    groups = {node: {node} for node in nodes}
+    for a, b in links:
+        if groups[a] is not groups[b]:
+            groups[a].update(groups[b])
+            groups.update(dict.fromkeys(groups[b], groups[a]))
+    return {node: min(group) for node, group in groups.items()}
