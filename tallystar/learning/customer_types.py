@@ -30,6 +30,8 @@ EVIDENCE = {
 # One customer in this many is kept out of training, to measure the classifier on.
 HOLD_OUT_EVERY = 5
 
+_GIVE_UP_AFTER = 1000
+
 
 def purchase_features(mart: Mart, *keys: str) -> DataFrame:
     """Per customer, how much and how seasonally it bought over all years."""
@@ -82,7 +84,9 @@ def _fit_score(training: DataFrame) -> Column:
     weighted = examples.selectExpr(
         "features", "double(is_business) AS label", f"IF(is_business, {individuals / businesses}D, 1D) AS weight"
     )
-    model = LogisticRegression(weightCol="weight", regParam=0.005, tol=1e-4, maxIter=30).fit(weighted)
+    model = LogisticRegression(weightCol="weight", regParam=0.005, tol=1e-4, maxIter=_GIVE_UP_AFTER).fit(weighted)
+    if model.summary.totalIterations >= _GIVE_UP_AFTER:
+        raise RuntimeError(f"the classifier did not converge in {_GIVE_UP_AFTER} iterations")
     # Sums of doubles vary in their last digits with the order of tasks; scores should not.
     terms = [f"{weight:.6f}D * {name}" for name, weight in zip(EVIDENCE, model.coefficients)]
     return F.expr(f"1 / (1 + exp(-({model.intercept:.6f}D + {' + '.join(terms)})))")

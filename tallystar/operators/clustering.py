@@ -12,21 +12,20 @@ from tallystar.functions.numbers import sums
 
 _BINS = 2048
 _SETTLED_SHARE = 0.001
-_MOST_STEPS = 200
 
 
 def two_means(df: DataFrame, features: Sequence[str], ordered_by: str, name: str) -> DataFrame:
     """Add a k-means cluster number, 0 or 1; cluster 1 has the higher mean of feature ``ordered_by``.
 
     MLlib's random start can settle on a poor split of lopsided populations. This starts from the
-    best cut along any one feature, which each step can only improve. It scans ``df`` once per step,
-    and collects nothing but a histogram and two centres.
+    best cut along any one feature, which each step can only improve, so it always settles. It scans
+    ``df`` once per step, and collects nothing but a histogram and two centres.
     """
     assignment = _best_cut(df, features)
     if assignment is None:
         return df.withColumn(name, F.lit(0))
     centres, _ = _centres(df, features, assignment, assignment)
-    for _ in range(_MOST_STEPS):
+    while True:
         nearest = _nearer_to_second(features, centres)
         next_centres, moved = _centres(df, features, nearest, assignment)
         if moved <= _SETTLED_SHARE or len(next_centres) < 2:

@@ -33,12 +33,12 @@ def most_repeated(groups: DataFrame, order: str, k: int) -> DataFrame:
     return top_k(groups, [F.desc("copies"), order], k, "repeat_rank")
 
 
-def repeat_histogram(groups: DataFrame, k: int) -> DataFrame:
-    """How many groups there are of each of the ``k`` smallest sizes, and the rows in them."""
+def repeat_histogram(groups: DataFrame) -> DataFrame:
+    """How many groups there are of each size, smallest first, and the rows in them."""
     sizes = groups.groupBy("copies").agg(
         F.count("*").alias("distinct_rows"), F.sum("copies").alias("order_lines")
     )
-    return sizes.orderBy("copies").limit(k)
+    return sizes.orderBy("copies")
 
 
 def dedup_impact(groups: DataFrame, by: Sequence[str], amount: str) -> DataFrame:

@@ -71,7 +71,7 @@ def most_repeated_rows(spark: SparkSession, data_dir: str, size: int = 5) -> Dat
 
 def repeat_histogram(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
     """How many distinct rows come once, twice and so on, for the smallest numbers of copies."""
-    return duplicates.repeat_histogram(dedup_rows(spark, data_dir), size)
+    return duplicates.repeat_histogram(dedup_rows(spark, data_dir)).limit(size)
 
 
 def dedup_revenue_impact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,7 +68,7 @@ def _group_evidence(sales: DataFrame, forecast: DataFrame, year: int) -> dict[st
     return {
         "distinct_counts": stack(distinct, "table_name"),
         "most_repeated": repeated_most(groups),
-        "repeat_histogram": duplicates.repeat_histogram(groups, 10),
+        "repeat_histogram": duplicates.repeat_histogram(groups),
         "yearly_revenue": align([yearly_impact(groups), yearly_forecast(forecast)], ["year"]),
         "report_year": duplicates.dedup_impact(of_year, [], "sales_amount"),
     }
