@@ -7,12 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystar.operators.sizing import file_count, spread
+from tallystar.operators.sizing import spread
 from tallystar.sources.extracts import FORECAST_FIELDS, SALES_FIELDS, Field, read_input
 from tallystar.sources.json_arrays import read_entries, records_of, unreadable_of
-from tallystar.sources.landing import land_files, landed_files, packed
+from tallystar.sources.landing import land_files, process_landed
 from tallystar.sources.releases import publish_tables
-from tallystar.workspace import new_folder, stage
+from tallystar.workspace import new_folder
 
 
 def deliveries_of(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
@@ -28,8 +28,7 @@ def read_folder(
 
     The other files are published at ``location`` as ``unreadable_files``.
     """
-    files = landed_files(spark.read, folder)
-    entries = stage(read_entries(packed(files, file_count(files)), fields), "entries")
+    entries = process_landed(spark, folder, lambda files: read_entries(files, fields))
     publish_tables(spark, {"unreadable_files": unreadable_of(entries)}, location)
     return records_of(entries)
 

@@ -39,7 +39,33 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    filesystem, hadoop_path = resolve(spark, path)
+    stream = filesystem.open(hadoop_path)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    filesystem, hadoop_path = resolve(spark, path)
+    return filesystem.exists(hadoop_path)
+
+
 def stored_bytes(spark: SparkSession, folder: str) -> int:
     """The size of all files under ``folder``."""
     filesystem, path = resolve(spark, folder)
     return filesystem.getContentSummary(path).getLength()
+
+
+def file_total(spark: SparkSession, folder: str) -> int:
+    """The number of files under ``folder``, without those of a write in progress; 0 if it does not exist."""
+
+    def count(path: str) -> int:
+        filesystem, hadoop_path = resolve(spark, path)
+        return filesystem.getContentSummary(hadoop_path).getFileCount() if filesystem.exists(hadoop_path) else 0
+
+    return count(folder) - count(f"{folder}/_temporary")

@@ -1,40 +1,69 @@
-"""A landing folder: one UTF-8 file per delivery, as ``<file_id>.json`` or inside ``file_id=<file_id>/``."""
+"""A landing folder: one UTF-8 file per delivery, as ``<file_id>.json`` or inside ``lot=<lot>/file_id=<file_id>/``.
+
+Deliveries are landed in lots of about a thousand. One task writes a lot, which is committed by moving one folder,
+and only a few dozen lots are listed at a time.
+"""
 
 from __future__ import annotations
 
+import math
 import uuid
-from collections.abc import Iterator
-from pathlib import Path
+from collections.abc import Callable
 
-import pyarrow
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from tallystar.operators.sizing import file_count
+from tallystar.session import session_settings
 from tallystar.sources import filesystem
+from tallystar.workspace import new_folder, scratch_scope
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _FILE_ID = r"[/=](-?[0-9]+)(\.json|/part-[^/]*)\z"
 _FILES_PER_TASK = 1000
+_LOTS_AT_ONCE = 64
 
 
 def land_files(deliveries: DataFrame, folder: str) -> None:
     """Write the ``json_text`` of each delivery that has not landed yet to a file of its own.
 
     Every file ends in a line break, which keeps an empty delivery visible: Spark skips empty files.
+    The files are counted afterwards, since on a folder that is not shared they would stay with the executors.
     """
     spark = deliveries.sparkSession
-    storage, path = filesystem.resolve(spark, folder)
-    storage.mkdirs(path)
-    texts = deliveries.select("file_id", "json_text")
-    uri = storage.makeQualified(path).toUri()
-    if uri.getScheme() == "file":
-        _land_on_mount(texts, uri.getPath())
-    else:
-        pending = texts.join(landed_files(spark.read, folder), "file_id", "left_anti")
-        pending.write.mode("append").partitionBy("file_id").text(folder)
-
-
-def landed_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    before = filesystem.file_total(spark, folder)
+    with scratch_scope(spark):
+        pending = deliveries.select("file_id", "json_text")
+        if before:
+            known = process_landed(spark, folder, lambda files: files.select("file_id"))
+            pending = pending.join(known, "file_id", "left_anti")
+        count = pending.count()
+        lots = max(math.ceil(count / _FILES_PER_TASK), spark.sparkContext.defaultParallelism)
+        number = F.pmod(F.hash("file_id"), F.lit(lots))
+        dealt = pending.repartitionById(lots, number).withColumn("lot", F.concat(F.lit(f"{uuid.uuid4().hex}-"), number))
+        writer = dealt.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        writer.partitionBy("lot", "file_id").text(folder)
+    if (landed := filesystem.file_total(spark, folder) - before) < count:
+        raise OSError(f"only {landed} of {count} deliveries arrived in {folder}; can all executors reach it?")
+
+
+def process_landed(spark: SparkSession, folder: str, process: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Stage what ``process`` makes of all :func:`landed_files`, which it is given some lots at a time."""
+    names = [name for name in filesystem.list_names(spark, folder) if not name.startswith(("_", "."))]
+    lots = [f"{folder}/{name}" for name in names if name.startswith("lot=")]
+    loose = [f"{folder}/{name}" for name in names if not name.startswith("lot=")] if lots else [folder]
+    groups = [lots[first : first + _LOTS_AT_ONCE] for first in range(0, len(lots), _LOTS_AT_ONCE)]
+    staged = new_folder(spark, "landed")
+    for paths in filter(None, [*groups, loose]):
+        with session_settings(spark, listing_settings(spark)):
+            files = landed_files(spark.read, paths)
+        result = process(packed(files, file_count(files)))
+        result.write.parquet(staged, mode="append")
+    return spark.read.schema(result.schema).parquet(staged)
+
+
+def landed_files(reader: DataFrameReader | DataStreamReader, folder: str | list[str]) -> DataFrame:
     """The ``file_id`` and ``json_text`` of each file in the folder, as a table or as a stream.
 
     A file that is named in any other way gets a hash of its path as its id.
@@ -46,6 +75,11 @@ def landed_files(reader: DataFrameReader | DataStreamReader, folder: str) -> Dat
     )
 
 
+def listing_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings for listing many small files. By default Spark starts a task for each, just to look it up."""
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+
+
 def packed(files: DataFrame, count: int) -> DataFrame:
     """Read about ``count`` landed files in fewer, fuller tasks.
 
@@ -53,23 +87,3 @@ def packed(files: DataFrame, count: int) -> DataFrame:
     """
     cores = files.sparkSession.sparkContext.defaultParallelism
     return files.coalesce(max(cores, count // _FILES_PER_TASK))
-
-
-def _land_on_mount(texts: DataFrame, folder: str) -> None:
-    """Have the tasks write to a mounted folder directly.
-
-    Without its native library Hadoop starts several processes for every file that it creates there,
-    which makes Spark's own writer some fifty times slower.
-    """
-
-    def write_files(batches: Iterator[pyarrow.RecordBatch]) -> Iterator[pyarrow.RecordBatch]:
-        for batch in batches:
-            for file_id, text in zip(batch["file_id"], batch["json_text"]):
-                finished = Path(folder, f"{file_id.as_py()}.json")
-                if not finished.exists():
-                    hidden = Path(folder, f".{uuid.uuid4().hex}")
-                    hidden.write_bytes(f"{text.as_py() or ''}\n".encode())
-                    hidden.rename(finished)
-            yield batch.select(["file_id"])
-
-    texts.mapInArrow(write_files, "file_id bigint").write.format("noop").mode("append").save()

@@ -21,6 +21,9 @@ from tallystar.workspace import new_folder
 
 log = logging.getLogger(__name__)
 
+# A stream publishes without end, so later markers go on shelves, of which only the newest needs listing.
+_MARKERS_PER_SHELF = 1000
+
 
 class Releases:
     """The numbered releases at a location.
@@ -35,21 +38,26 @@ class Releases:
 
     def last_number(self) -> int:
         """The number of the latest release; 0 if there is none."""
-        names = self._committed()
-        return int(names[-1].split("-")[0]) if names else 0
+        return number_of(next(self._newest_first(), "0"))
 
     def current(self) -> list[str]:
         """The folders of the latest full release and of the increments since, oldest first."""
-        names = self._committed()
-        start = max((place for place, name in enumerate(names) if "-full-" in name), default=0)
-        return [f"{self.location}/{name}" for name in names[start:]]
+        folders = []
+        for folder in self._newest_first():
+            folders.append(folder)
+            if "-full-" in folder.rpartition("/")[2]:
+                break
+        return folders[::-1]
+
+    def superseded(self) -> list[str]:
+        """The folders that a later full release has replaced. They can go once nobody is still reading them."""
+        return list(self._newest_first())[len(self.current()) :][::-1]
 
     def latest(self) -> str:
         """The folder of the latest release."""
-        folders = self.current()
-        if not folders:
-            raise FileNotFoundError(f"nothing is published at {self.location}")
-        return folders[-1]
+        for folder in self._newest_first():
+            return folder
+        raise FileNotFoundError(f"nothing is published at {self.location}")
 
     def read(self, schema: str, table: str = "") -> DataFrame:
         """The rows of all current releases, or of one ``table`` in them; none if there is no release."""
@@ -68,11 +76,18 @@ class Releases:
         yield f"{self.location}/{name}"
         if increment and self.last_number() >= number:
             raise RuntimeError(f"another run published at {self.location} meanwhile; run again")
-        filesystem.write_text(self.spark, f"{self.location}/_committed/{name}", "")
+        shelf = f"from-{number - number % _MARKERS_PER_SHELF:010d}/" if number >= _MARKERS_PER_SHELF else ""
+        filesystem.write_text(self.spark, f"{self.location}/_committed/{shelf}{name}", "")
         log.info("published %s/%s", self.location, name)
 
-    def _committed(self) -> list[str]:
-        return filesystem.list_names(self.spark, f"{self.location}/_committed")
+    def _newest_first(self, shelf: str = "") -> Iterator[str]:
+        for name in reversed(filesystem.list_names(self.spark, f"{self.location}/_committed/{shelf}")):
+            yield from self._newest_first(name) if name.startswith("from-") else [f"{self.location}/{name}"]
+
+
+def number_of(folder: str) -> int:
+    """The number of the release in ``folder``."""
+    return int(folder.rpartition("/")[2].partition("-")[0])
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:

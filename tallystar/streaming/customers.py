@@ -6,23 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallystar.functions.customers import customer_type
+from tallystar.functions.customers import customer_type, display_label
 from tallystar.operators.frames import union_all
-from tallystar.plans.dimensions import label_customers
+from tallystar.operators.joins import lookup
 from tallystar.plans.lines import valid_lines
 from tallystar.streaming.runtime import LARGE_STATE, finish, replay_extract, start
 from tallystar.streaming.upserts import UpsertTable
-from tallystar.workspace import new_folder, scratch_scope, stage
+from tallystar.workspace import checkpoint, new_folder, scratch_scope, stage
 
+# The table has an entry per customer and one per name, which change together. A name's entry counts its holders
+# and folds their keys by exclusive or, which leaves the key itself when there is only one.
 _SCHEMA = (
-    "customer_key bigint, first_record_no bigint, customer_code string, customer_name string,"
-    " customer_type string, customer_label string, order_lines bigint"
+    "entry string, customer_key bigint, first_record_no bigint, customer_code string, customer_name string,"
+    " customer_type string, customer_label string, order_lines bigint, holders bigint, folded_keys bigint"
 )
+_CUSTOMER_ENTRY = "concat('customer ', customer_key) AS entry"
+_NAME_ENTRY = "concat('name ', customer_name) AS entry"
 
 
-def customer_table(spark: SparkSession, location: str) -> UpsertTable:
+def stored_customers(spark: SparkSession, location: str) -> DataFrame:
     """The stored customers."""
-    return UpsertTable(spark, f"{location}/customers", _SCHEMA, ["customer_key"])
+    return _customers_among(_table(spark, location).read())
 
 
 def start_customer_upsert(sales: DataFrame, location: str, interval: str | None = None) -> list[StreamingQuery]:
@@ -31,7 +35,7 @@ def start_customer_upsert(sales: DataFrame, location: str, interval: str | None
     The state holds each customer's earliest line so far, which a late line can still displace.
     """
     spark = sales.sparkSession
-    table = customer_table(spark, location)
+    table = _table(spark, location)
     customers = (
         valid_lines(sales)
         .groupBy("customer_key")
@@ -47,7 +51,7 @@ def start_customer_upsert(sales: DataFrame, location: str, interval: str | None
         with scratch_scope(spark) as folder:
             # Read back through the caller's session: a stateful stream's own has adaptive execution off.
             batch.write.parquet(f"{folder}/changed")
-            table.upsert(_relabelled(spark.read.schema(batch.schema).parquet(f"{folder}/changed"), table))
+            table.upsert(_new_entries(spark.read.schema(batch.schema).parquet(f"{folder}/changed"), table))
 
     writer = customers.writeStream.outputMode("update").foreachBatch(upsert)
     return [start(spark, writer, f"{location}/checkpoints/customers", interval, LARGE_STATE)]
@@ -57,14 +61,39 @@ def stream_customer_upsert(spark: SparkSession, data_dir: str, location: str | N
     """Stream the extract into a labelled customer table, and return that table."""
     location = location or new_folder(spark, "stream")
     finish(*start_customer_upsert(replay_extract(spark, data_dir, location), location))
-    return customer_table(spark, location).read().drop("customer_name")
+    return stored_customers(spark, location).drop("customer_name")
 
 
-def _relabelled(changed: DataFrame, table: UpsertTable) -> DataFrame:
-    """The changed customers with labels, and the stored ones whose label changes because of them."""
-    keys = changed.select("customer_key")
-    names = changed.select("customer_name").union(table.read(keys).select("customer_name"))
-    namesakes = table.read(names.dropna().distinct()).join(keys, "customer_key", "left_anti")
-    affected = union_all([changed, namesakes.withColumnRenamed("customer_label", "stored_label")])
-    labelled = label_customers(stage(affected, "affected"))
-    return labelled.where("NOT customer_label <=> stored_label").drop("stored_label")
+def _table(spark: SparkSession, location: str) -> UpsertTable:
+    return UpsertTable(spark, f"{location}/customers", _SCHEMA, ["entry"], spark.sparkContext.defaultParallelism)
+
+
+def _customers_among(entries: DataFrame) -> DataFrame:
+    return entries.where("startswith(entry, 'customer ')").drop("entry", "holders", "folded_keys")
+
+
+def _new_entries(changed: DataFrame, table: UpsertTable) -> DataFrame:
+    """The entries of the changed customers, of their names, and of those who gained or lost their only namesake."""
+    before = table.read(changed.selectExpr(_CUSTOMER_ENTRY))
+    moves = union_all(
+        rows.selectExpr(_NAME_ENTRY, f"{step}L AS holders", "customer_key AS folded_keys")
+        for rows, step in ((changed, 1), (before, -1))
+    ).dropna()
+    known = table.read(moves.select("entry").distinct()).selectExpr(
+        *moves.columns, "holders AS holders_before", "folded_keys AS keys_before"
+    )
+    names = union_all([moves, known]).groupBy("entry").agg(
+        F.sum("holders").alias("holders"),
+        F.bit_xor("folded_keys").alias("folded_keys"),
+        F.expr(
+            """CASE WHEN sum(holders_before) = 1 AND sum(holders) > 1 THEN max(keys_before)
+                    WHEN sum(holders_before) > 1 AND sum(holders) = 1 THEN bit_xor(folded_keys) END AS affected"""
+        ),
+    )
+    names = stage(names, "names")
+    affected = names.selectExpr("affected AS customer_key").dropna().join(changed, "customer_key", "left_anti")
+    customers = union_all([changed, _customers_among(table.read(affected.selectExpr(_CUSTOMER_ENTRY)))])
+    counted = lookup(customers.selectExpr("*", _NAME_ENTRY), names.select("entry", "holders"), ["entry"], stored=True)
+    label = display_label("customer_name", "customer_code", "customer_type", "holders > 1")
+    labelled = counted.withColumn("customer_label", label).selectExpr(_CUSTOMER_ENTRY, *customers.columns)
+    return checkpoint(union_all([labelled, names.drop("affected")]))

@@ -11,10 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tallystar.deliveries.reading import deliveries_of
 from tallystar.functions.numbers import total
 from tallystar.operators.cleaning import derive_amount, parse_dates, trim_text
+from tallystar.session import session_settings
 from tallystar.sources.extracts import SALES_FIELDS, schema_of
 from tallystar.sources.json_arrays import read_entries, records_of, unreadable_of
-from tallystar.sources.landing import land_files, landed_files, packed
-from tallystar.streaming.runtime import finish, inbox_reader, session_settings, start
+from tallystar.sources.landing import land_files, landed_files, listing_settings, packed
+from tallystar.streaming.runtime import finish, inbox_reader, start
 from tallystar.workspace import new_folder
 
 _SCHEMA = f"file_id bigint, readable boolean, json_text string, record_pos int, {schema_of(SALES_FIELDS)}"
@@ -47,9 +48,7 @@ def ingest_files(
     spark: SparkSession, folder: str, location: str, interval: str | None = None, files_per_batch: int = 100_000
 ) -> None:
     """Run :func:`start_file_ingest` until it ends."""
-    # By default Spark starts a task for every single file of a batch, just to look it up.
-    listing_tasks = str(spark.sparkContext.defaultParallelism)
-    with session_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
+    with session_settings(spark, listing_settings(spark)):
         finish(*start_file_ingest(spark, folder, location, interval, files_per_batch))
 
 

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import math
 import threading
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from tallystar.operators.sizing import file_count
+from tallystar.session import session_settings
 from tallystar.sources.extracts import SCHEMAS, input_path, sales_extract
 from tallystar.sources.releases import Releases
 
@@ -61,22 +61,6 @@ def replay_extract(spark: SparkSession, data_dir: str, location: str, batches: i
     return sales_stream(spark, folder, math.ceil(files / batches))
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def start(
     spark: SparkSession,
     writer: DataStreamWriter,

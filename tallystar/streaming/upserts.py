@@ -2,50 +2,83 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallystar.operators.frames import empty
 from tallystar.operators.joins import lookup
+from tallystar.sources import filesystem
 from tallystar.sources.releases import Releases
 
-# After this many batches the table is written out whole, which bounds the work of reading it.
+# After this many batches a bucket is written out whole, which bounds the work of reading it.
 _BATCHES_PER_SNAPSHOT = 16
 
 
 class UpsertTable:
     """A batch writes only its changed rows, and reading takes the latest row of every key.
 
+    Keys are hashed into ``buckets``, whose number is fixed by the first batch. Each release lists the releases that
+    hold rows of each bucket, so a small batch reads and rewrites only the buckets of its own keys.
+
     Rows hold totals rather than increases, so a batch that is replayed after a stop does no harm.
     """
 
-    def __init__(self, spark: SparkSession, location: str, schema: str, key: list[str]) -> None:
+    def __init__(self, spark: SparkSession, location: str, schema: str, key: list[str], buckets: int = 1) -> None:
+        self._spark = spark
         self._releases = Releases(spark, location)
         self._schema = f"{schema}, _version bigint"
         self._key = key
+        self._buckets = buckets
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``matching``, only those equal to one of its rows in its columns.
-
-        Matching is applied before versions are compared, so the rest of the table is only scanned.
-        """
-        versions = self._releases.read(self._schema)
-        if matching is None:
-            return self._latest(versions).drop("_version")
-        candidates = lookup(versions, matching, matching.columns, "left_semi")
-        if matching.columns != self._key:
-            candidates = versions.join(candidates.select(*self._key), self._key, "left_semi")
-        latest = self._latest(candidates).drop("_version")
-        return latest.join(matching, matching.columns, "left_semi")
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows; with ``keys``, which is read twice, only those of its keys."""
+        contents = self._contents()
+        if keys is None:
+            versions = self._versions(contents, range(len(contents)))
+        else:
+            nearby = self._versions(contents, self._buckets_of(keys, len(contents)))
+            versions = lookup(nearby, keys.select(*self._key), self._key, "left_semi")
+        return self._latest(versions).drop("_version")
 
     def upsert(self, rows: DataFrame) -> None:
-        """Insert the rows, one per key, or put them in place of the stored ones."""
-        number = self._releases.last_number() + 1
+        """Insert the rows, one per key, or put them in place of the stored ones.
+
+        With several buckets the rows are read twice.
+        """
+        number, contents = self._releases.last_number() + 1, self._contents()
+        touched = self._buckets_of(rows, len(contents))
         rows = rows.withColumn("_version", F.lit(number).cast("bigint"))
-        snapshot = len(self._releases.current()) >= _BATCHES_PER_SNAPSHOT
-        if snapshot:
-            rows = self._latest(rows.unionByName(self._releases.read(self._schema)))
-        with self._releases.publish(increment=not snapshot, number=number) as folder:
-            rows.write.parquet(folder)
+        if full := [bucket for bucket in touched if len(contents[bucket]) >= _BATCHES_PER_SNAPSHOT]:
+            rows = self._latest(rows.unionByName(self._versions(contents, full)))
+        with self._releases.publish(increment=True, number=number) as folder:
+            if len(contents) == 1:
+                rows.write.parquet(f"{folder}/bucket=0")
+            else:
+                dealt = rows.withColumn("bucket", self._bucket(len(contents))).repartition("bucket")
+                dealt.write.parquet(folder, partitionBy="bucket")
+            for bucket in touched:
+                contents[bucket] = [*([] if bucket in full else contents[bucket]), folder.rpartition("/")[2]]
+            filesystem.write_text(self._spark, f"{folder}/buckets.json", json.dumps(contents))
+
+    def _contents(self) -> list[list[str]]:
+        """Per bucket, the names of the releases that hold its rows."""
+        if not self._releases.last_number():
+            return [[] for _ in range(self._buckets)]
+        return json.loads(filesystem.read_text(self._spark, f"{self._releases.latest()}/buckets.json"))
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self._key), F.lit(buckets))
+
+    def _buckets_of(self, rows: DataFrame, buckets: int) -> list[int]:
+        return [0] if buckets == 1 else [row[0] for row in rows.select(self._bucket(buckets)).distinct().collect()]
+
+    def _versions(self, contents: list[list[str]], buckets: Iterable[int]) -> DataFrame:
+        location = self._releases.location
+        paths = [f"{location}/{release}/bucket={bucket}" for bucket in buckets for release in contents[bucket]]
+        return self._spark.read.schema(self._schema).parquet(*paths) if paths else empty(self._spark, self._schema)
 
     def _latest(self, versions: DataFrame) -> DataFrame:
         values = [column for column in versions.columns if column not in self._key]

@@ -74,7 +74,7 @@ def test_the_forecast_is_there_from_the_start_and_never_grows(spark, feed):
 
 def test_labels_follow_a_name_that_becomes_and_stops_being_shared(spark, feed):
     def labels():
-        return rows(customers.customer_table(spark, feed.location).read().select("customer_label", "order_lines"))
+        return rows(customers.stored_customers(spark, feed.location).select("customer_label", "order_lines"))
 
     feed.run(customers.start_customer_upsert, numbered([line(customer=10)], 5))
     assert labels() == [("Lee, Sam", 1)]
@@ -120,5 +120,27 @@ def test_upserts_survive_being_folded_into_a_snapshot(spark, tmp_path, monkeypat
     for batch in ([(1, "a"), (2, "a")], [(2, "b")], [(3, "a")], [(3, None)]):
         table.upsert(frame(spark, batch, schema))
     assert rows(table.read()) == [(1, "a"), (2, "b"), (3, None)]
-    assert rows(table.read(frame(spark, [("a",)], "value string")).select("key")) == [(1,)]
+    assert rows(table.read(frame(spark, [(2,), (9,)], "key int"))) == [(2, "b")]
     assert not any("0000000001" in file for file in table.read().inputFiles())
+
+
+def test_a_small_batch_reads_and_rewrites_only_its_own_bucket(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upserts, "_BATCHES_PER_SNAPSHOT", 2)
+    schema = "key int, value string"
+    table = upserts.UpsertTable(spark, str(tmp_path), schema, ["key"], buckets=8)
+    for batch in ([(key, "a") for key in range(200)], [(7, "b")], [(7, "c")]):
+        table.upsert(frame(spark, batch, schema))
+    assert rows(table.read()) == [(key, "c" if key == 7 else "a") for key in range(200)]
+    (touched,) = table.read(frame(spark, [(7,)], "key int")).inputFiles()
+    assert "0000000003" in touched and spark.read.parquet(touched).count() < 50
+
+
+def test_a_name_stays_shared_until_one_holder_is_left(spark, feed):
+    def labels_after(start, *lines):
+        feed.run(customers.start_customer_upsert, numbered(lines, start))
+        return [row.customer_label for row in sorted(customers.stored_customers(spark, feed.location).collect())]
+
+    blanks = [line(customer_key=key, customer_code=str(key), customer_name="") for key in (1, 2, 3)]
+    assert labels_after(10, *blanks) == [" (1)", " (2)", " (3)"]
+    assert labels_after(1, blanks[0] | {"customer_name": None}) == ["Unknown 1", " (2)", " (3)"]
+    assert labels_after(2, blanks[2] | {"customer_name": "Ray"}) == ["Unknown 1", "", "Ray"]
