@@ -9,10 +9,12 @@ from tallystar.operators.sizing import spread
 from tallystar.sources.extracts import read_input
 from tallystar.sources.json_arrays import parse_arrays
 
+# Values are read as text, which takes any nested JSON. A mark at the start of every string keeps the types apart.
+_MARKED = r"""regexp_replace(json_text, r'"((?:[^"\\]++|\\.)*+")', '"s$1')"""
 _JSON_TYPE = """
-    CASE substring_index(variant_type, '<', 1)
-         WHEN 'STRING' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'VOID' THEN 'null'
-         WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' ELSE 'number' END"""
+    CASE coalesce(left(content, 1), 'n')
+         WHEN 's' THEN 'string' WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' WHEN 'n' THEN 'null'
+         WHEN '{' THEN 'object' WHEN '[' THEN 'array' ELSE 'number' END"""
 
 
 def field_profile(deliveries: DataFrame) -> DataFrame:
@@ -24,20 +26,20 @@ def field_profile(deliveries: DataFrame) -> DataFrame:
     """
     file = ("kind", "file_id", "delivered_at")
     shapes = (
-        parse_arrays(deliveries, "map<string, variant>")
+        parse_arrays(deliveries.withColumn("json_text", F.expr(_MARKED)), "map<string, string>")
         .selectExpr(*file, "explode(records) AS record")
         .selectExpr(
             *file,
             "reverse(map_keys(record)) AS names",
-            "reverse(transform(map_values(record), content -> schema_of_variant(content))) AS types",
+            f"reverse(transform(map_values(record), content -> {_JSON_TYPE})) AS types",
         )
         .groupBy(*file, "names", "types")
         .count()
     )
     return (
-        shapes.selectExpr(*file, "count", "names", "posexplode(types) AS (place, variant_type)")
+        shapes.selectExpr(*file, "count", "names", "posexplode(types) AS (place, json_type)")
         .where("array_position(names, names[place]) = place + 1")
-        .groupBy("kind", F.expr("names[place] AS field_name"), F.expr(_JSON_TYPE).alias("json_type"))
+        .groupBy("kind", F.expr("substring(names[place], 2) AS field_name"), "json_type")
         .agg(
             F.sum("count").alias("records"),
             F.count_distinct("file_id").alias("files"),

@@ -6,6 +6,7 @@ value and reads quoted text as a number. Here any of that makes the whole file u
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,7 @@ from tallystar.functions.text import quoted
 from tallystar.sources.extracts import Field
 
 STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_SEAL = f"seal{uuid.uuid4().hex}"
 
 
 def parse_object(text: Column, schema: str) -> Column:
@@ -24,20 +26,27 @@ def parse_object(text: Column, schema: str) -> Column:
     return evaluated_once(F.from_json(text, f"{schema}, _malformed string", options))
 
 
+def with_value(rows: DataFrame, name: str, text: str, data_type: str) -> DataFrame:
+    """Add the one JSON value of ``data_type`` that the column ``text`` consists of; null if it is anything else.
+
+    The text is parsed inside a wrapper, whose end is reached only if nothing follows the value. A text cannot end
+    the wrapper early or stand in for it without knowing its key, and any key that it adds shows in the map.
+    """
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":{{"content":['), text, F.lit(f'],"{_SEAL}":[]}}}}'))
+    parsed = parse_object(wrapped, f"{_SEAL} map<string, array<{data_type}>>")
+    content = f"_wrapper.{_SEAL}['content']"
+    intact = f"_wrapper._malformed IS NULL AND map_keys(_wrapper.{_SEAL}) = array('content', '{_SEAL}')"
+    value = F.expr(f"CASE WHEN {intact} AND size({content}) = 1 THEN {content}[0] END")
+    return rows.withColumn("_wrapper", parsed).withColumn(name, value).drop("_wrapper")
+
+
 def parse_arrays(files: DataFrame, element: str, accepted: str = "true") -> DataFrame:
     """Add ``records``, the array in each file's ``json_text``; null if the file is unreadable.
 
     ``element`` is the type of one ``record`` and ``accepted`` a SQL condition that each must meet.
-    The text is parsed inside a wrapper, whose end is reached only if nothing else follows the array.
     """
-    wrapped = F.concat(F.lit('{"content":['), "json_text", F.lit('],"complete":true}'))
-    parsed = parse_object(wrapped, f"content array<array<{element}>>, complete boolean")
-    records = f"""
-        CASE WHEN _file._malformed IS NULL AND _file.complete AND size(_file.content) = 1 THEN
-          CASE WHEN forall(_file.content[0], record -> record IS NOT NULL AND {accepted})
-          THEN _file.content[0] END
-        END"""
-    return files.withColumn("_file", parsed).withColumn("records", F.expr(records)).drop("_file")
+    records = F.expr(f"CASE WHEN forall(records, record -> record IS NOT NULL AND {accepted}) THEN records END")
+    return with_value(files, "records", "json_text", f"array<{element}>").withColumn("records", records)
 
 
 def read_entries(files: DataFrame, fields: Sequence[Field]) -> DataFrame:

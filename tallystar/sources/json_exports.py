@@ -1,7 +1,7 @@
-"""The sales and forecast exports as JSON: a file or folder of JSON arrays, or of JSON Lines.
+"""The sales and forecast exports as JSON: a file or folder of JSON arrays or, if asked for, of JSON Lines.
 
 Reading stops at anything malformed, and stages the records so that the text is parsed only once.
-Both layouts are split among tasks, however large a single file is.
+Both layouts are equally strict, and both are split among tasks, however large a single file is.
 """
 
 from __future__ import annotations
@@ -9,134 +9,150 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import Literal
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.errors import DataQualityError
-from tallystar.functions.text import quoted
+from tallystar.functions.rows import evaluated_once
+from tallystar.functions.text import literal, quoted
+from tallystar.operators.frames import labels
 from tallystar.operators.joins import lookup
 from tallystar.operators.numbering import running_totals
 from tallystar.operators.sizing import file_count
 from tallystar.sources import json_arrays
 from tallystar.sources.extracts import FORECAST_FIELDS, RECORD_NO, SALES_FIELDS, Field
+from tallystar.sources.json_pieces import PLACE, join_into_records, read_texts
 from tallystar.workspace import stage
 
 Layout = Literal["array", "lines"]
 
-# Where a row was read: its file, the start of its split, and a counter that rises within a task.
-_PLACE = (
-    "_metadata.file_path AS _path",
-    "_metadata.file_block_start AS _split",
-    "monotonically_increasing_id() AS _row",
-)
-_PLACE_COLUMNS = ("_path", "_split", "_row")
 
-
-def read_sales(
-    spark: SparkSession, path: str, layout: Layout | None = None, require_record_no: bool = False
-) -> DataFrame:
-    """The sales export in the shape of the sales extract; the layout is detected unless given.
+def read_sales(spark: SparkSession, path: str, layout: Layout = "array", require_record_no: bool = False) -> DataFrame:
+    """The sales export in the shape of the sales extract.
 
     Records keep their ``record_no``. If none has one and it is not required, they are numbered in
-    the order of the files and of the records within them.
+    the order of the files and of the records within them. A file that has records, but none with
+    a known field, is some other kind of file and is refused.
     """
-    records = _read_records(spark, path, (RECORD_NO, *SALES_FIELDS), layout)
+    records = _READERS[layout](spark, path, (RECORD_NO, *SALES_FIELDS))
     rows, numbered = records.selectExpr("count(*)", "count(record_no)").first()
     if numbered < rows:
         if numbered or require_record_no:
             raise DataQualityError(f"{rows - numbered} records in {path} have no record_no")
         records = _number_in_file_order(records)
-    return records.drop(*_PLACE_COLUMNS)
+    return records.drop(*PLACE)
 
 
-def read_forecast(spark: SparkSession, path: str, layout: Layout | None = None) -> DataFrame:
+def read_forecast(spark: SparkSession, path: str, layout: Layout = "array") -> DataFrame:
     """The forecast export in the shape of the forecast extract."""
-    return _read_records(spark, path, FORECAST_FIELDS, layout).drop(*_PLACE_COLUMNS)
+    return _READERS[layout](spark, path, FORECAST_FIELDS).drop(*PLACE)
 
 
 def write_json_lines(df: DataFrame, fields: Sequence[Field], path: str) -> None:
     """Write an extract to a new folder as JSON Lines, under the export's field names."""
-    named = df.selectExpr(*(f"{field.column} AS {quoted(field.json_name)}" for field in fields))
-    named.write.json(path)
+    _as_objects(df, fields).write.text(path)
 
 
-def _read_records(
-    spark: SparkSession, path: str, fields: Sequence[Field], layout: Layout | None
-) -> DataFrame:
-    read = _read_arrays if (layout or _detect_layout(spark, path)) == "array" else _read_lines
-    return read(spark, path, fields)
+def write_json_arrays(df: DataFrame, fields: Sequence[Field], path: str) -> None:
+    """Write an extract to a new folder as one JSON array per task, under the export's field names."""
+    # The lowest 33 bits of this id count the rows of a task. Its first row brings both brackets.
+    objects = _as_objects(df, fields).select(evaluated_once(F.col("value")).alias("value"))
+    texts = objects.withColumn("place", F.monotonically_increasing_id() % 2**33).selectExpr(
+        "place", "explode(IF(place = 0, array('[' || value, ']'), array(',' || value))) AS text"
+    )
+    arrays = texts.sortWithinPartitions(F.col("text") == "]", "place").select("text")
+    # The first task writes a file even without rows, and an empty file is not an array.
+    labels(df.sparkSession, "text", ["[]"]).union(arrays).write.text(path)
 
 
-def _detect_layout(spark: SparkSession, path: str) -> Layout:
-    """Go by how one file starts; a file of the other layout is then refused as malformed."""
-    starts = spark.read.text(path, lineSep="}").where("_metadata.file_block_start = 0")
-    first = starts.selectExpr(r"value RLIKE r'\A\s*\{'").first()
-    return "lines" if first and first[0] else "array"
+def _as_objects(df: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    record = F.struct(*(F.col(field.column).alias(field.json_name) for field in fields))
+    return df.select(F.to_json(record, {"ignoreNullFields": "false"}).alias("value"))
 
 
 def _read_lines(spark: SparkSession, path: str, fields: Sequence[Field]) -> DataFrame:
-    schema = ", ".join(f"{quoted(field.json_name)} {field.data_type}" for field in fields)
-    lines = spark.read.options(**json_arrays.STANDARD_JSON).json(path, schema, mode="FAILFAST")
-    columns = (f"{quoted(field.json_name)} AS {field.column}" for field in fields)
-    try:
-        return stage(lines.selectExpr(*_PLACE, *columns), "records")
-    except Py4JJavaError as error:
-        if "MALFORMED_RECORD_IN_PARSING" in str(error):
-            raise DataQualityError(f"{path} holds a line that is not a well-typed JSON record") from error
-        raise
+    texts = read_texts(spark, path, "\n").where(r"value RLIKE r'[^ \t\r]'")
+    parsed = json_arrays.with_value(
+        texts.withColumn("_row", F.monotonically_increasing_id()),
+        "record",
+        "value",
+        f"struct<{json_arrays.record_schema(fields)}>",
+    )
+    lines = parsed.selectExpr(
+        *PLACE,
+        f"record IS NOT NULL AND {json_arrays.numbers_are_numbers(fields)} AS _sound",
+        f"{_has_known_field(fields, 'value')} AS _known",
+        *json_arrays.record_columns(fields),
+    )
+    lines = stage(lines, "records")
+    files = lines.groupBy("_path").agg(F.expr("min(_sound) AS sound"), F.expr("NOT max(_known) AS alien"))
+    if malformed := _first_unsound(files, path, 1):
+        raise DataQualityError(f"{malformed} holds a line that is not exactly one well-typed JSON record")
+    return lines.drop("_sound", "_known")
 
 
 def _read_arrays(spark: SparkSession, path: str, fields: Sequence[Field]) -> DataFrame:
-    """Cut the arrays at every closing brace, which parts flat records exactly.
+    """Take every piece for a record, which is right for flat ones and needs no shuffle.
 
     A brace inside a value, a nested object or real damage leaves pieces that do not add up to an
-    array. Only such files are parsed again, whole.
+    array. Only the pieces of such files are put together into records and judged again.
     """
-    text = spark.read.text(path, lineSep="}")
-    pieces = stage(_parse_pieces(text, fields), "pieces")
-    verdicts = _check_pieces(pieces)
-    files_read, uncut = verdicts.selectExpr(
-        "count(*)", "collect_list(_path) FILTER (WHERE cut_cleanly IS NOT TRUE)"
+    texts = read_texts(spark, path, "}")
+    pieces = stage(_parse_pieces(texts, fields), "pieces")
+    files = _check_pieces(pieces)
+    if _first_unsound(files, path, max(file_count(texts), 1)):
+        uncut = stage(files.where("NOT sound").select("_path"), "files")
+        records = join_into_records(lookup(texts, uncut, ["_path"], "left_semi", stored=True))
+        records = stage(_parse_pieces(records, fields), "records")
+        if malformed := _first_unsound(_check_pieces(records), path, 1):
+            raise DataQualityError(f"{malformed} is not one JSON array of well-typed records")
+        pieces = lookup(pieces, uncut, ["_path"], "left_anti", stored=True).unionByName(records)
+    return pieces.where("_lead IN ('[', ',')").select(*PLACE, *(field.column for field in fields))
+
+
+_READERS = {"array": _read_arrays, "lines": _read_lines}
+
+
+def _first_unsound(files: DataFrame, path: str, expected: int) -> str | None:
+    """The path of a file that is not ``sound``. Missing files, and sound but ``alien`` ones, are refused."""
+    found, unsound, alien = files.selectExpr(
+        "count(*)", "min(IF(sound, NULL, _path))", "min(IF(sound AND alien, _path, NULL))"
     ).first()
-    if files_read < file_count(text) or not files_read:
+    if found < expected:
         raise DataQualityError(f"{path} holds an empty file, or none")
+    if alien:
+        raise DataQualityError(f"no record of {alien} has any of the export's fields")
+    return unsound
+
 
-    columns = [*_PLACE_COLUMNS, *(field.column for field in fields)]
-    records = pieces.where("_lead IN ('[', ',')").select(*columns)
-    if not uncut:
-        return records
-    whole = spark.read.text(path, wholetext=True).selectExpr(_PLACE[0], "value AS json_text")
-    entries = stage(json_arrays.read_entries(whole.where(F.col("_path").isin(uncut)), fields), "files")
-    malformed = entries.where("NOT readable").select("_path").first()
-    if malformed:
-        raise DataQualityError(f"{malformed[0]} is not one JSON array of well-typed records")
-    reread = json_arrays.records_of(entries).selectExpr("*", "0 AS _split", "record_pos AS _row")
-    return records.where(~F.col("_path").isin(uncut)).unionByName(reread.select(*columns))
+def _has_known_field(fields: Sequence[Field], text: str) -> str:
+    """SQL: whether the parsed ``record`` has a field. Only if all are null is its ``text`` looked at again."""
+    filled = " OR ".join(f"record.{quoted(field.json_name)} IS NOT NULL" for field in fields)
+    names = ", ".join(literal(field.json_name) for field in fields)
+    return f"IF({filled}, true, arrays_overlap(json_object_keys({text}), array({names})) IS TRUE)"
 
 
-def _parse_pieces(text: DataFrame, fields: Sequence[Field]) -> DataFrame:
+def _parse_pieces(texts: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Parse each piece as a record. ``_lead`` is the punctuation before it, null if it is faulty."""
-    body = F.expr("concat(substring(value, instr(value, '{')), '}')")
-    parsed = text.selectExpr(*_PLACE, "_metadata.file_size AS _file_bytes", "value").withColumn(
-        "record", json_arrays.parse_object(body, json_arrays.record_schema(fields))
-    )
+    body = "concat(substring(value, instr(value, '{')), '}')"
+    parsed = texts.withColumn("record", json_arrays.parse_object(F.expr(body), json_arrays.record_schema(fields)))
     punctuation = r"translate(substring_index(value, '{', 1), ' \t\r\n', '')"
     sound = f"record._malformed IS NULL AND {json_arrays.numbers_are_numbers(fields)}"
     return parsed.selectExpr(
-        *_PLACE_COLUMNS,
+        *PLACE,
         "_file_bytes",
         "octet_length(value) AS _bytes",
         f"""CASE WHEN IF(contains(value, '{{'),
                          {punctuation} IN ('[', ',') AND {sound},
                          {punctuation} IN (']', '[]'))
             THEN {punctuation} END AS _lead""",
+        f"{_has_known_field(fields, body)} AS _known",
         *json_arrays.record_columns(fields),
     )
 
 
 def _check_pieces(pieces: DataFrame) -> DataFrame:
-    """Per file, whether its pieces are all sound, open once, close once and account for every byte."""
+    """Per file, whether its pieces are all ``sound``, open once, close once and account for every byte."""
     opens, closes = "_lead IN ('[', '[]')", "_lead IN (']', '[]')"
     per_split = pieces.groupBy("_path", "_file_bytes", "_split").agg(
         F.expr("sum(_bytes + 1) AS bytes"),
@@ -144,12 +160,14 @@ def _check_pieces(pieces: DataFrame) -> DataFrame:
         F.expr(f"count_if({opens}) + count_if({closes}) AS brackets"),
         F.expr(f"min(_row) <=> min(IF({opens}, _row, NULL)) AS opens_first"),
         F.expr(f"max(_row) <=> max(IF({closes}, _row, NULL)) AS closes_last"),
+        F.expr(f"max(IF({closes}, NULL, _known)) AS known"),
     )
     return per_split.groupBy("_path", "_file_bytes").agg(
         F.expr(
             """sum(faulty) = 0 AND sum(brackets) = 2 AND sum(bytes) = _file_bytes + 1
-               AND min_by(opens_first, _split) AND max_by(closes_last, _split) AS cut_cleanly"""
-        )
+               AND min_by(opens_first, _split) AND max_by(closes_last, _split) AS sound"""
+        ),
+        F.expr("max(known) IS FALSE AS alien"),
     )
 
 

@@ -45,3 +45,34 @@ def test_a_repeated_field_counts_once_with_its_last_type(spark):
     files = frame(spark, [delivery(1, '[{"a": 1, "a": "x", "b": 1e999}, {"a": "y"}]')], "extract_files")
     profile = field_profile(files).select("field_name", "json_type", "records")
     assert rows(profile) == [("a", "string", 2), ("b", "number", 1)]
+
+
+def test_nested_values_are_typed_even_if_they_repeat_a_key(spark):
+    text = r'[{"P": {"x": 1, "x": 2}, "T": [], "a \"b\"": "{", "n": null, "t": "true", "u": false, "v": "\\"}]'
+    profile = field_profile(frame(spark, [delivery(1, text)], "extract_files")).select("field_name", "json_type")
+    types = {"P": "object", "T": "array", 'a "b"': "string", "n": "null", "t": "string", "u": "boolean", "v": "string"}
+    assert dict(rows(profile)) == types
+
+
+def test_each_refusal_outranks_the_later_ones(spark, tmp_path):
+    faults = [
+        line(quantity="many"),
+        line("13/1/2009"),
+        line("2/30/2009"),
+        line(brand=None),
+        line(price="0"),
+        line(continent="Overseas"),
+        line(customer_key=99),
+    ]
+    files = [delivery(first, as_json([line(), *faults[first:]])) for first in range(8)]
+    verdicts = gate_deliveries(frame(spark, files, "extract_files"), str(tmp_path))["verdicts"]
+    assert rows(verdicts.select("file_id", "records", "verdict")) == [
+        (0, None, "unreadable"),
+        (1, 7, "day_first"),
+        (2, 6, "bad_date"),
+        (3, 5, "missing_value"),
+        (4, 4, "not_positive"),
+        (5, 3, "two_continents"),
+        (6, 2, "shared_code"),
+        (7, 1, "accepted"),
+    ]

@@ -8,16 +8,18 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallystar.errors import DataQualityError
+from tallystar.sources import json_pieces, landing, releases
 from tallystar.sources.csv_files import read_csv, write_csv
 from tallystar.sources.extracts import RECORD_NO, SALES_FIELDS
 from tallystar.sources.json_arrays import read_entries, unreadable_of
-from tallystar.sources.json_exports import read_sales, write_json_lines
+from tallystar.sources.json_exports import read_sales, write_json_arrays, write_json_lines
 from tallystar.sources.landing import land_files, landed_files
 from tallystar.sources.releases import Releases, publish_tables, read_published
-from tallystar.workspace import scratch_scope, shared_folder, stage
+from tallystar.workspace import checkpoint, scratch_scope, shared_folder, stage
 from tests.helpers import rows
 from tests.samples import SHOP_SALES, as_json, awkward_inputs, frame, line, numbered
 
@@ -42,6 +44,13 @@ MALFORMED = [
     '[{"Net Price": true}]',
     '[{"Net Price": NaN}]',
     '[{"Net Price": 1e30}]',
+    '{"error": "timed out"}',
+    '[{"Quantity": 1}]],"x":[1',
+    '[{"Quantity": 1}]],"content":[[{"Quantity": 2}]',
+    '[{"Quantity": 1}]]}}',
+    '[{"Quantity": 1, "P": {"x": 1}]',
+    '[{"Quantity": 1, "City": "}]',
+    '[{"Quantity": 1, "City": "\\}"}]',
 ]
 
 
@@ -87,12 +96,47 @@ def test_one_malformed_array_stops_the_export(spark, tmp_path, text):
     (tmp_path / "a.json").write_text(as_json([line()]))
     (tmp_path / "b.json").write_text(text)
     with pytest.raises(DataQualityError):
-        read_sales(spark, str(tmp_path), "array")
+        read_sales(spark, str(tmp_path))
 
 
-def test_one_malformed_line_stops_the_export(spark, tmp_path):
-    (tmp_path / "a.json").write_text('{"Quantity": 1}\n{"Quantity": "n/a"}\n')
+@pytest.mark.parametrize(
+    "text",
+    ['{"Quantity": "n/a"}', '{"Quantity": 1}{"Quantity": 2}', "{},{}", "{} x", '{"Net Price": "1,50"}', "[]"],
+)
+def test_one_malformed_line_stops_the_export(spark, tmp_path, text):
+    (tmp_path / "a.json").write_text(f'{{"Quantity": 1}}\n{text}\n')
     with pytest.raises(DataQualityError):
+        read_sales(spark, str(tmp_path), "lines")
+
+
+@pytest.mark.parametrize("layout, text", [("array", '[{"error": "timed out"}]'), ("lines", '{"error": "timed out"}')])
+def test_a_file_without_any_known_field_is_refused(spark, tmp_path, layout, text):
+    (tmp_path / "a.json").write_text(text.replace('"error": "timed out"', '"Quantity": null'))
+    assert read_sales(spark, str(tmp_path), layout).count() == 1
+    (tmp_path / "b.json").write_text(text)
+    with pytest.raises(DataQualityError, match="b.json"):
+        read_sales(spark, str(tmp_path), layout)
+
+
+def test_records_with_braces_quotes_and_nesting_are_split_among_tasks(shuffling_spark, tmp_path):
+    shuffling_spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    chance = random.Random(5)
+
+    def noise(length):
+        return "".join(chance.choices('{}[]",\\ é', k=length))
+
+    lines = [line(units=n, product_name=noise(9000 if n == 30 else 12), city=noise(3)) for n in range(1, 90)]
+    nested = [row | {"P": [{"Quantity": 7}, {noise(4): {"y": noise(5)}}][: chance.randrange(3)]} for row in lines]
+    (tmp_path / "a.json").write_text(as_json(nested, indent=1, ensure_ascii=False), "utf-8")
+    assert rows(read_sales(shuffling_spark, str(tmp_path))) == rows(frame(shuffling_spark, numbered(lines)))
+    records = json_pieces.join_into_records(json_pieces.read_texts(shuffling_spark, str(tmp_path), "}"))
+    assert records.select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_a_record_that_never_ends_is_refused_before_it_is_gathered(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(json_pieces, "MAX_RECORD_BYTES", 2000)
+    (tmp_path / "a.json").write_text('[{"P": ' + as_json([line()] * 20))
+    with pytest.raises(DataQualityError, match="does not end"):
         read_sales(spark, str(tmp_path))
 
 
@@ -108,10 +152,16 @@ def test_an_array_is_split_among_tasks_and_numbered_in_file_order(spark, tmp_pat
     assert rows(read_sales(session, str(tmp_path))) == rows(frame(spark, numbered(flat + nested + flat[:3])))
 
 
-def test_json_lines_come_back_unchanged(spark, tmp_path):
+@pytest.mark.parametrize("layout, write", [("lines", write_json_lines), ("array", write_json_arrays)])
+def test_an_extract_comes_back_unchanged(spark, tmp_path, layout, write):
     sales = frame(spark, awkward_inputs()["sales_extract"])
-    write_json_lines(sales, (RECORD_NO, *SALES_FIELDS), str(tmp_path / "sales"))
-    assert rows(read_sales(spark, str(tmp_path / "sales"))) == rows(sales)
+    write(sales, (RECORD_NO, *SALES_FIELDS), str(tmp_path / "sales"))
+    assert rows(read_sales(spark, str(tmp_path / "sales"), layout)) == rows(sales)
+
+
+def test_blank_lines_get_no_record_number(spark, tmp_path):
+    (tmp_path / "a.json").write_text('{"Quantity": 5}\r\n\n \n{"Quantity": 6}')
+    assert rows(read_sales(spark, str(tmp_path), "lines").select("record_no", "quantity")) == [(1, 5), (2, 6)]
 
 
 def test_record_numbers_must_be_on_all_records_or_none(spark, tmp_path):
@@ -147,6 +197,33 @@ def test_landing_again_leaves_each_file_once(spark, tmp_path, scheme):
     assert rows(landed_files(spark.read, folder)) == [(-1, '["é"]\n'), (2, "\n")]
 
 
+def test_landed_files_are_read_a_few_lots_at_a_time(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(landing, "_LOTS_AT_ONCE", 3)
+    monkeypatch.setattr(landing, "_FILES_PER_TASK", 4)
+    land_files(frame(spark, [(key, "[]") for key in range(40)], "file_id bigint, json_text string"), str(tmp_path))
+    (tmp_path / "40.json").write_text("[]")
+    listed = []
+    read = landing.process_landed(spark, str(tmp_path), lambda files: listed.append(len(files.inputFiles())) or files)
+    assert rows(read.select("file_id")) == [(key,) for key in range(41)]
+    assert max(listed) < 30
+
+
+def test_files_that_stay_with_the_executors_are_noticed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(DataFrameWriter, "text", lambda writer, folder: None)
+    with pytest.raises(OSError, match="0 of 1"):
+        land_files(frame(spark, [(1, "[]")], "file_id bigint, json_text string"), str(tmp_path))
+
+
+def test_releases_are_found_across_shelves_of_markers(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(releases, "_MARKERS_PER_SHELF", 3)
+    location, folders = Releases(spark, str(tmp_path)), []
+    for number in range(1, 9):
+        with location.publish(increment=number not in (1, 4)) as folder:
+            folders.append(folder)
+    assert (location.superseded(), location.current(), location.last_number()) == (folders[:3], folders[3:], 8)
+    assert len(list((tmp_path / "_committed").glob("[!.]*"))) == 4
+
+
 def test_a_failed_release_stays_invisible(spark, tmp_path):
     location = str(tmp_path)
     publish_tables(spark, {"a": spark.range(1), "b": spark.range(1)}, location)
@@ -158,11 +235,23 @@ def test_a_failed_release_stays_invisible(spark, tmp_path):
 
 
 def test_an_increment_that_was_overtaken_is_refused(spark, tmp_path):
-    releases = Releases(spark, str(tmp_path))
-    with pytest.raises(RuntimeError, match="meanwhile"), releases.publish(increment=True):
-        with releases.publish(increment=True) as winner:
+    location = Releases(spark, str(tmp_path))
+    with pytest.raises(RuntimeError, match="meanwhile"), location.publish(increment=True):
+        with location.publish(increment=True) as winner:
             pass
-    assert releases.current() == [winner]
+    assert location.current() == [winner]
+
+
+def test_a_scratch_scope_removes_only_the_checkpoints_made_in_it(spark):
+    def checkpoints():
+        return set(Path(urlparse(spark.sparkContext.getCheckpointDir()).path).glob("rdd-*"))
+
+    checkpoint(spark.range(1))
+    before = checkpoints()
+    with scratch_scope(spark):
+        checkpoint(spark.range(1))
+        assert checkpoints() > before
+    assert checkpoints() == before
 
 
 def test_a_scratch_scope_removes_only_what_was_staged_in_it(spark):
