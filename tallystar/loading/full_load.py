@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallystar.concurrency import run_concurrently
 from tallystar.functions.numbers import total
-from tallystar.loading.cleaning import colour_check
+from tallystar.loading import evidence
 from tallystar.loading.csv_export import write_star_csv
 from tallystar.loading.publication import PublishedStar, write_draft
 from tallystar.operators.cleaning import derive_amount
@@ -23,8 +23,10 @@ from tallystar.operators.duplicates import group_copies
 from tallystar.operators.figures import compare_figures, figures
 from tallystar.operators.frames import union_all
 from tallystar.plans import audit
-from tallystar.plans.lines import forecast_cells, incomplete_forecast, invalid_lines, valid_lines
+from tallystar.plans.lines import forecast_cells, valid_lines
+from tallystar.plans.model import REPORT_YEAR
 from tallystar.plans.star import build_star
+from tallystar.quality.reconciliation import balance, raw_totals
 from tallystar.sources import extracts, json_exports
 from tallystar.sources.extracts import forecast_extract, sales_extract
 from tallystar.sources.releases import Releases, write_table, write_tables
@@ -38,48 +40,53 @@ def load_star(
     *,
     deduplicate: bool = False,
     unique_codes: bool = False,
+    month_first_only: bool = False,
     csv: bool = False,
     database: str | None = None,
 ) -> PublishedStar:
     """Publish the star of two raw extracts at ``location``, in place of any earlier one.
 
     Invalid lines, forecast rows with a null and forecast cells unknown to sales are set aside in
-    reports. A broken constraint or closing check raises :class:`~tallystar.errors.DataQualityError`.
+    reports. A broken constraint or closing check raises :class:`~tallystar.errors.DataQualityError`, and so
+    does any year in which the raw rows, units or sales differ from those stored, rejected and removed.
 
     ``deduplicate`` loads only the first of identical lines. ``unique_codes`` refuses customer codes
-    held by several keys instead of listing them. ``csv`` adds a CSV copy of the tables, and
-    ``database`` registers them in the catalog.
+    held by several keys instead of listing them, and ``month_first_only`` an export with day-first dates.
+    ``csv`` adds a CSV copy of the tables. ``database`` registers them in the catalog, from now on.
     """
     spark = sales.sparkSession
+    if month_first_only:
+        evidence.require_month_first(sales)
     with scratch_scope(spark), Releases(spark, location).publish() as folder:
         lines = valid_lines(sales)
-        set_aside = {
-            "rejected_lines": invalid_lines(sales),
-            "rejected_forecast": incomplete_forecast(forecast),
-            "colour_check": colour_check(sales),
-        }
-        expected, _ = run_concurrently(
+        expected, written, source = run_concurrently(
             spark,
             [
                 partial(_build_draft, lines, forecast, folder, deduplicate),
-                partial(write_tables, spark, set_aside, f"{folder}/reports"),
+                lambda: write_tables(spark, evidence.source_reports(sales, forecast), f"{folder}/reports"),
+                lambda: checkpoint(raw_totals(sales)),
             ],
         )
         draft = PublishedStar(spark, [folder])
-
-        constraints = write_table(audit.constraint_report(draft.tables), f"{folder}/reports/constraints")
-        audit.require_constraints(constraints, folder, unique_codes)
-
-        checks = audit.closing_checks(draft.tables, expected, constraints)
-        steps = [partial(_record_and_require, checks, folder, "closing_checks")]
+        survey = audit.survey_sales(draft.tables["fact_sales"])
+        business = evidence.business_reconciliation(survey, draft.tables["fact_forecast"])
+        parts = {"stored": survey, "rejected": raw_totals(written["rejected_lines"])}
+        steps = [
+            partial(_audit_draft, draft, expected, survey, unique_codes),
+            partial(write_table, business, f"{folder}/reports/business_reconciliation"),
+        ]
         if deduplicate:
-            balance = _repeat_reconciliation(lines, draft)
-            steps.append(partial(_record_and_require, balance, folder, "repeat_reconciliation"))
+            parts["removed"] = draft.report("removed_repeats").selectExpr(
+                "year(order_date) AS year", "removed_lines AS rows", "removed_units AS units", "removed_sales AS sales"
+            )
+            repeats = _repeat_reconciliation(lines, draft)
+            steps.append(partial(_record_and_require, repeats, folder, "repeat_reconciliation"))
+        balanced = balance(source, **parts).withColumnRenamed("balanced", "passed")
+        steps.append(partial(_record_and_require, balanced, folder, "source_reconciliation"))
         if csv:
             steps.append(partial(write_star_csv, draft.tables, f"{folder}/csv"))
         run_concurrently(spark, steps)
-    if database:
-        draft.register(database)
+    draft.update_catalog(database)
     return draft
 
 
@@ -88,7 +95,7 @@ def load_json(
     sales_path: str,
     forecast_path: str,
     location: str,
-    layout: json_exports.Layout | None = None,
+    layout: json_exports.Layout = "array",
     **options: bool | str | None,
 ) -> PublishedStar:
     """:func:`load_star` from the two JSON exports. A malformed file stops it before any output."""
@@ -111,37 +118,39 @@ def load_extracts(
     return load_star(sales, forecast, location or new_folder(spark, "star"), **options)
 
 
+def open_or_load(spark: SparkSession, data_dir: str, location: str | None) -> PublishedStar:
+    """The star at ``location`` as it is, merges included. Only if there is none are the extracts loaded."""
+    if location and Releases(spark, location).current():
+        return PublishedStar.open(spark, location)
+    return load_extracts(spark, data_dir, location)
+
+
 def star_full_load(
     spark: SparkSession, data_dir: str, location: str | None = None, database: str = "tallystar"
 ) -> DataFrame:
-    """The whole load, from JSON to CSV and catalog tables; returns the nine closing checks.
+    """The whole load, from JSON to CSV and catalog tables; returns the nine closing checks."""
+    return _load_through_json(spark, data_dir, location, csv=True, database=database).report("closing_checks")
 
-    The extracts are handed over as JSON Lines first, the way that the source system sends them.
-    """
-    location = location or new_folder(spark, "star")
-    with scratch_scope(spark) as inbox:
-        sales_path, forecast_path = f"{inbox}/sales", f"{inbox}/forecast"
-        exports = [
-            (sales_extract(spark, data_dir), (extracts.RECORD_NO, *extracts.SALES_FIELDS), sales_path),
-            (forecast_extract(spark, data_dir), extracts.FORECAST_FIELDS, forecast_path),
-        ]
-        run_concurrently(spark, [partial(json_exports.write_json_lines, *each) for each in exports])
-        star = load_json(spark, sales_path, forecast_path, location, "lines", csv=True, database=database)
-    return star.report("closing_checks")
+
+def load_release_reports(
+    spark: SparkSession, data_dir: str, location: str | None = None, year: int = REPORT_YEAR
+) -> DataFrame:
+    """Load the star from JSON, and return the main figures of the evidence that is stored with it."""
+    return evidence.headline_figures(_load_through_json(spark, data_dir, location), year)
 
 
 def star_full_refresh(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Rebuild the star over whatever earlier or half-written one lies there; returns its manifest.
 
-    The default location is the same for every run on ``data_dir``, also from a new session.
+    The default location is the same for every run on ``data_dir`` under one ``spark.checkpoint.dir``.
     """
     name = "star-" + hashlib.sha256(data_dir.encode()).hexdigest()[:16]
     return load_extracts(spark, data_dir, location or standing_folder(spark, name)).manifest()
 
 
 def star_constraint_audit(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Load the star, and return how its stored tables fare under every declared constraint."""
-    return load_extracts(spark, data_dir, location).report("constraints")
+    """Test every declared constraint on the files of the star at ``location``, loading one if there is none."""
+    return audit.constraint_report(open_or_load(spark, data_dir, location).tables)
 
 
 def star_load_deduplicated(
@@ -163,6 +172,28 @@ def star_load_deduplicated(
     )
 
 
+def _load_through_json(
+    spark: SparkSession, data_dir: str, location: str | None, **options: bool | str
+) -> PublishedStar:
+    """Hand the extracts over as JSON arrays, the way that the source system sends them, and load those."""
+    location = location or new_folder(spark, "star")
+    with scratch_scope(spark) as inbox:
+        sales_path, forecast_path = f"{inbox}/sales", f"{inbox}/forecast"
+        exports = [
+            (sales_extract(spark, data_dir), (extracts.RECORD_NO, *extracts.SALES_FIELDS), sales_path),
+            (forecast_extract(spark, data_dir), extracts.FORECAST_FIELDS, forecast_path),
+        ]
+        run_concurrently(spark, [partial(json_exports.write_json_arrays, *each) for each in exports])
+        return load_json(spark, sales_path, forecast_path, location, **options)
+
+
+def _audit_draft(draft: PublishedStar, expected: DataFrame, survey: DataFrame, unique_codes: bool) -> None:
+    (folder,) = draft.folders
+    constraints = write_table(audit.constraint_report(draft.tables, survey), f"{folder}/reports/constraints")
+    audit.require_constraints(constraints, folder, unique_codes)
+    _record_and_require(audit.closing_checks(draft.tables, expected, constraints, survey), folder, "closing_checks")
+
+
 def _build_draft(lines: DataFrame, forecast: DataFrame, folder: str, deduplicate: bool) -> DataFrame:
     """Build the tables into ``folder``, and return the control totals of the lines loaded."""
     reports = {}

@@ -23,7 +23,7 @@ from tallystar.workspace import new_folder, scratch_scope, stage
 
 
 def merge_lines(
-    lines: DataFrame, location: str, reports: Mapping[str, DataFrame] | None = None
+    lines: DataFrame, location: str, reports: Mapping[str, DataFrame] | None = None, database: str | None = None
 ) -> PublishedStar:
     """Add the valid ``lines`` that are not stored yet to the star at ``location``, or start one.
 
@@ -31,7 +31,8 @@ def merge_lines(
     members keep their keys and details. The new rows of all tables, and any ``reports``, appear
     together once the foreign keys have been checked.
 
-    Repeated lines are all added, and the forecast stays as the last full load left it.
+    Repeated lines are all added. Forecast cells that were set aside for want of their year, country or
+    brand join the fact once it is there. The location's catalog databases, and ``database``, are kept current.
     """
     spark = lines.sparkSession
     releases = Releases(spark, location)
@@ -40,13 +41,16 @@ def merge_lines(
     with scratch_scope(spark):
         lines = _not_yet_stored(with_blocks(lines, "record_no"), stored)
         members = dimensions.collect_members(lines, dimensions.MEMBER_COLUMNS)
-        if stored.folders and members["blocks"].isEmpty():
-            return stored
-        with releases.publish(increment=True, number=number) as folder:
-            write_draft(spark, folder, _additions(lines, members, stored.tables), reports or {})
-            merged = PublishedStar(spark, [*stored.folders, folder])
-            added = PublishedStar(spark, [folder])
-            require_passed(foreign_key_report(added.tables, merged.tables), "the merge's foreign keys")
+        merged = stored
+        if not stored.folders or not members["blocks"].isEmpty():
+            with releases.publish(increment=True, number=number) as folder:
+                additions = _additions(lines, members, stored.tables)
+                forecast, orphans = _adopted_forecast(stored, additions)
+                write_draft(spark, folder, additions | {"fact_forecast": forecast}, {**orphans, **(reports or {})})
+                merged = PublishedStar(spark, [*stored.folders, folder])
+                added = PublishedStar(spark, [folder])
+                require_passed(foreign_key_report(added.tables, merged.tables), "the merge's foreign keys")
+    merged.update_catalog(database)
     return merged
 
 
@@ -83,8 +87,21 @@ def _not_yet_stored(lines: DataFrame, stored: PublishedStar) -> DataFrame:
     return lines.join(overlap, "record_no", "left_anti")
 
 
+def _adopted_forecast(stored: PublishedStar, additions: Star) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The set-aside forecast cells whose parents all exist now, with keys, and the report of those still left."""
+    fact = stored.tables["fact_forecast"]
+    try:
+        cells = stored.report("forecast_orphans").select(*fact.columns[1:])
+    except FileNotFoundError:
+        return fact.limit(0), {}
+    parents = {name: stored.tables[name].union(additions[name]) for name in ("dim_year", "dim_country", "dim_brand")}
+    flagged = stage(facts.flag_forecast_orphans(cells, parents), "forecast")
+    adopted = facts.forecast_fact(flagged.where(f"NOT ({facts.IS_ORPHAN})"), fact.count())
+    return adopted, {"forecast_orphans": flagged.where(facts.IS_ORPHAN)}
+
+
 def _additions(lines: DataFrame, members: Mapping[str, DataFrame], stored: Star) -> Star:
-    """The rows that ``lines`` add to each table."""
+    """The rows that ``lines`` add to the dimensions and the sales fact."""
 
     def unknown(rows: DataFrame, table: str, key: Sequence[str]) -> DataFrame:
         return lookup(rows, stored[table].select(*key), key, "left_anti")
@@ -107,7 +124,6 @@ def _additions(lines: DataFrame, members: Mapping[str, DataFrame], stored: Star)
             "dim_date": dimensions.date_dimension(shared["dim_year"]),
             "dim_product": dimensions.product_dimension(products),
             "dim_customer": dimensions.customer_dimension(customers, stored["dim_customer"]),
-            "fact_forecast": stored["fact_forecast"].limit(0),
         }
 
     (geography, located), keys, others = run_concurrently(

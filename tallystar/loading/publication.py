@@ -8,14 +8,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallystar.functions.text import literal, quoted
-from tallystar.operators.frames import empty, stack, union_all
+from tallystar.operators.frames import empty, stack
 from tallystar.plans.model import TABLES, Star, schema_definition
 from tallystar.sources import filesystem
-from tallystar.sources.releases import Releases, write_tables
+from tallystar.sources.releases import Releases, number_of, write_tables
 
 
 class PublishedStar:
@@ -46,14 +47,16 @@ class PublishedStar:
     def sales_lineage(self) -> DataFrame:
         """The sales fact with each row's source ``record_no`` and the ``load_no`` that brought it."""
         reader = self.spark.read.schema(f"{TABLES['fact_sales'].schema}, record_no bigint")
-        return union_all(
-            reader.parquet(path).selectExpr("*", f"{load_no} AS load_no")
-            for load_no, path in enumerate(self._paths("fact_sales"), start=1)
-        )
+        release = "int(substring_index(substring_index(_metadata.file_path, '/', -4), '-', 1))"
+        load_no = f"{release} - {number_of(self.folders[0]) - 1} AS load_no"
+        return reader.parquet(*self._paths("fact_sales")).selectExpr("*", load_no)
 
     def report(self, name: str) -> DataFrame:
-        """A report of the latest load, such as ``rejected_lines`` or ``closing_checks``."""
-        return self.spark.read.parquet(f"{self.folders[-1]}/reports/{name}")
+        """A report, such as ``rejected_lines`` or ``closing_checks``, of the latest load or merge that wrote it."""
+        for path in (f"{folder}/reports/{name}" for folder in reversed(self.folders)):
+            if filesystem.exists(self.spark, path):
+                return self.spark.read.parquet(path)
+        raise FileNotFoundError(f"the star has no report {name!r}")
 
     def manifest(self) -> DataFrame:
         """The rows, columns and stored bytes of each table."""
@@ -66,8 +69,13 @@ class PublishedStar:
         return stack(entries, "table_name")
 
     def register(self, database: str) -> None:
-        """Point the external tables of a catalog ``database`` at this star, parents first."""
-        location = self.folders[0].rpartition("/")[0]
+        """Point the external tables of a catalog ``database`` at this star, parents first.
+
+        The location remembers the database, so that later loads and merges keep it up to date.
+        """
+        location = self._location
+        if not filesystem.exists(self.spark, note := f"{location}/_databases/{database}"):
+            filesystem.write_text(self.spark, note, "")
         releases = ",".join(folder.rpartition("/")[2] for folder in self.folders)
         pattern = f"{location}/{{{releases}}}" if len(self.folders) > 1 else self.folders[0]
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {literal(location)}")
@@ -78,6 +86,23 @@ class PublishedStar:
             else:
                 self.spark.sql(f"CREATE TABLE {name} ({table.schema}) USING parquet LOCATION {path}")
 
+    def update_catalog(self, database: str | None = None) -> None:
+        """Register this star in ``database``, and in all that were given this location and not another one since."""
+        remembered = filesystem.list_names(self.spark, f"{self._location}/_databases")
+        for name in {*filter(self._still_serves, remembered), *filter(None, [database])}:
+            self.register(name)
+
+    def _still_serves(self, database: str) -> bool:
+        name = f"{quoted(database)}.fact_sales"
+        if not self.spark.catalog.tableExists(name):
+            return True
+        details = {row.col_name: row.data_type for row in self.spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
+        return unquote(details["Location"]).rsplit("/", 3)[0].replace(":///", ":/") == self._location
+
+    @property
+    def _location(self) -> str:
+        return self.folders[0].rpartition("/")[0]
+
     def _paths(self, table: str) -> list[str]:
         return [f"{folder}/tables/{table}" for folder in self.folders]
 

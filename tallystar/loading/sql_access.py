@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallystar.loading.full_load import load_extracts
+from tallystar.loading.full_load import load_extracts, open_or_load
 from tallystar.plans.model import Star
 from tallystar.sources.releases import publish_tables
 
@@ -63,5 +63,8 @@ def star_adhoc_sql(
     text: str = BRAND_SCORECARD,
     output: str | None = None,
 ) -> DataFrame:
-    """Publish the star and run SQL over it; by default, each brand's products sold, sales and forecast per year."""
-    return run_sql(load_extracts(spark, data_dir, location).tables, text, output)
+    """Run SQL over the star at ``location``, which is loaded only if there is none.
+
+    The default question is each brand's products sold, sales and forecast per year.
+    """
+    return run_sql(open_or_load(spark, data_dir, location).tables, text, output)

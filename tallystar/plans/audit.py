@@ -6,8 +6,10 @@ from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallystar.concurrency import run_concurrently
+from tallystar.functions.rows import as_rows
 from tallystar.operators import constraints
 from tallystar.operators.figures import compare_figures, figures
 from tallystar.operators.frames import stack, union_all
@@ -16,6 +18,9 @@ from tallystar.workspace import checkpoint
 
 _LINKS = [constraints.Link(table.name, *key) for table in TABLES.values() for key in table.foreign_keys]
 
+# What a load must neither lose nor invent.
+LINE_FIGURES = {"rows": "count(*)", "units": "sum(quantity)", "sales": "sum(sales_amount)"}
+
 
 def foreign_key_report(star: Star, parents: Star | None = None) -> DataFrame:
     """One row for each of the ten foreign keys, with the child rows that have no parent.
@@ -25,13 +30,24 @@ def foreign_key_report(star: Star, parents: Star | None = None) -> DataFrame:
     return constraints.check_foreign_keys(_LINKS, star, parents or star)
 
 
-def constraint_report(star: Star) -> DataFrame:
+def survey_sales(fact: DataFrame) -> DataFrame:
+    """The sales fact's :data:`LINE_FIGURES` by ``year`` and by the outcome of each of its value rules.
+
+    These few rows serve the constraints, the closing checks and the reconciliations, from one scan.
+    """
+    outcomes = (F.expr(rule).alias(name) for name, rule in _value_rules("fact_sales").items())
+    totals = (F.expr(value).alias(name) for name, value in LINE_FIGURES.items())
+    return checkpoint(fact.groupBy(F.year("order_date").alias("year"), *outcomes).agg(*totals))
+
+
+def constraint_report(star: Star, survey: DataFrame | None = None) -> DataFrame:
     """The rows ``checked`` and the ``violations`` of every required value, rule, key and foreign key."""
 
     def run(check: Callable[[Star], DataFrame]) -> DataFrame:
         return checkpoint(check(star).select("table_name", "rule_name", "checked", "violations"))
 
-    checks = (_value_violations, _key_violations, _sales_key_violations, _foreign_key_violations)
+    values = partial(_value_violations, survey=survey or survey_sales(star["fact_sales"]))
+    checks = (values, _key_violations, _sales_key_violations, _foreign_key_violations)
     parts = run_concurrently(star["fact_sales"].sparkSession, [partial(run, check) for check in checks])
     return union_all(parts).coalesce(1).selectExpr("*", "violations = 0 AS passed")
 
@@ -46,14 +62,22 @@ def require_constraints(report: DataFrame, location: str, unique_codes: bool = F
     constraints.require_passed(enforced, f"the constraints of {location}")
 
 
-def _value_violations(star: Star) -> DataFrame:
-    reports = {
-        name: constraints.check_predicates(
-            star[name], {f"{column}_required": f"{column} IS NOT NULL" for column in table.required} | table.rules
-        )
-        for name, table in TABLES.items()
-    }
-    return stack(reports, "table_name")
+def _value_rules(table: str) -> dict[str, str]:
+    return {f"{column}_required": f"{column} IS NOT NULL" for column in TABLES[table].required} | TABLES[table].rules
+
+
+def _value_violations(star: Star, survey: DataFrame) -> DataFrame:
+    others = [name for name in TABLES if name != "fact_sales"]
+    reports = {name: constraints.check_predicates(star[name], _value_rules(name)) for name in others}
+    of_sales = as_rows(
+        {
+            "rule_name": f"'{rule}'",
+            "checked": f"coalesce(sum(IF({rule} IS NULL, 0, rows)), 0)",
+            "violations": f"coalesce(sum(IF(NOT {rule}, rows, 0)), 0)",
+        }
+        for rule in _value_rules("fact_sales")
+    )
+    return stack(reports | {"fact_sales": survey.select(of_sales)}, "table_name")
 
 
 def _key_violations(star: Star) -> DataFrame:
@@ -114,7 +138,7 @@ def control_totals(members: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def closing_checks(stored: Star, expected: DataFrame, audit: DataFrame) -> DataFrame:
+def closing_checks(stored: Star, expected: DataFrame, audit: DataFrame, survey: DataFrame | None = None) -> DataFrame:
     """The nine closing checks of the ``stored`` tables against their :func:`control_totals`.
 
     ``audit`` is the :func:`constraint_report` of the same stored tables, which has already counted
@@ -127,11 +151,11 @@ def closing_checks(stored: Star, expected: DataFrame, audit: DataFrame) -> DataF
     return compare_figures(
         expected,
         figures(
-            stored["fact_sales"],
+            survey or survey_sales(stored["fact_sales"]),
             "actual",
-            row_count="count(*)",
-            revenue="bround(sum(sales_amount), 2)",
-            quantity="sum(quantity)",
+            row_count="sum(rows)",
+            revenue="bround(sum(sales), 2)",
+            quantity="sum(units)",
         ),
         figures(
             audit,

@@ -39,9 +39,9 @@ def sales_fact(located: DataFrame, keys: PositionNumbers) -> DataFrame:
     return keys.assign(located, "record_no", "sales_key").select(*_STORED_COLUMNS)
 
 
-def forecast_fact(cells: DataFrame) -> DataFrame:
-    """The forecast cells, keyed in order of year, country and brand."""
-    return surrogate_key(cells.select(*FORECAST_GRAIN, "forecast_amount"), "forecast_key", FORECAST_GRAIN)
+def forecast_fact(cells: DataFrame, after: int = 0) -> DataFrame:
+    """The forecast cells, keyed from ``after + 1`` in order of year, country and brand."""
+    return surrogate_key(cells.select(*FORECAST_GRAIN, "forecast_amount"), "forecast_key", FORECAST_GRAIN, after)
 
 
 def flag_forecast_orphans(cells: DataFrame, star: Star) -> DataFrame:

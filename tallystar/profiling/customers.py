@@ -83,7 +83,12 @@ def customer_code_samples(spark: SparkSession, data_dir: str, size: int = 8) ->
 
 def classification_crosscheck(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the code's form, a missing name and the key range agree on who is a business."""
-    customers = trim_text(_codes_and_names(sales_extract(spark, data_dir)))
+    return crosscheck_types(sales_extract(spark, data_dir))
+
+
+def crosscheck_types(sales: DataFrame) -> DataFrame:
+    """The customers and key range of each type, with and without a name, over all raw rows."""
+    customers = trim_text(_codes_and_names(sales))
     typed = customers.withColumn("customer_type", customer_type())
     groups = profiling.key_ranges(typed, ["customer_type", "has_name"], "customer_key")
     # Three types with or without a name make six groups at most.

@@ -8,25 +8,33 @@ from pyspark.sql import functions as F
 from tallystar.functions.dates import year_from_text
 from tallystar.operators.cleaning import derive_amount
 from tallystar.operators.joins import align
+from tallystar.plans.audit import LINE_FIGURES
 from tallystar.plans.lines import invalid_lines, valid_lines
 from tallystar.plans.star import build_sales_fact
 from tallystar.sources.extracts import sales_extract
 from tallystar.sources.releases import publish_tables
 
-_FIGURES = {"rows": "count(*)", "units": "sum(quantity)", "sales": "sum(sales_amount)"}
-
 
 def reconcile(sales: DataFrame, fact: DataFrame, rejected: DataFrame) -> DataFrame:
     """Per year, whether the raw ``sales`` equal the stored ``fact`` plus the ``rejected`` rows."""
+    return balance(raw_totals(sales), stored=_yearly(fact, F.year("order_date")), rejected=raw_totals(rejected))
+
+
+def raw_totals(rows: DataFrame) -> DataFrame:
+    """The ``rows``, ``units`` and ``sales`` of uncleaned rows, by the year that their date text ends in."""
+    return _yearly(derive_amount(rows), year_from_text("order_date"))
+
+
+def balance(source: DataFrame, **parts: DataFrame) -> DataFrame:
+    """Yearly totals side by side under their names, and whether the ``parts`` add up to the ``source``."""
     sides = [
-        _yearly(derive_amount(sales), year_from_text("order_date"), "source"),
-        _yearly(fact, F.year("order_date"), "stored"),
-        _yearly(derive_amount(rejected), year_from_text("order_date"), "rejected"),
+        totals.selectExpr("year", *(f"{name} AS {side}_{name}" for name in LINE_FIGURES))
+        for side, totals in {"source": source, **parts}.items()
     ]
     aligned = align(sides, ["year"])
     filled = aligned.selectExpr("year", *(f"coalesce({name}, 0) AS {name}" for name in aligned.columns[1:]))
-    balanced = " AND ".join(f"source_{name} = stored_{name} + rejected_{name}" for name in _FIGURES)
-    return filled.selectExpr("*", f"{balanced} AS balanced")
+    equations = (f"source_{name} = {' + '.join(f'{side}_{name}' for side in parts)}" for name in LINE_FIGURES)
+    return filled.selectExpr("*", f"{' AND '.join(equations)} AS balanced")
 
 
 def source_reconciliation(
@@ -39,7 +47,5 @@ def source_reconciliation(
     return reconcile(sales, written["fact_sales"], written["rejected_lines"])
 
 
-def _yearly(rows: DataFrame, year: Column, side: str) -> DataFrame:
-    return rows.groupBy(year.alias("year")).agg(
-        *(F.expr(f"{value} AS {side}_{name}") for name, value in _FIGURES.items())
-    )
+def _yearly(rows: DataFrame, year: Column) -> DataFrame:
+    return rows.groupBy(year.alias("year")).agg(*(F.expr(f"{value} AS {name}") for name, value in LINE_FIGURES.items()))

@@ -9,17 +9,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallystar.errors import DataQualityError
-from tallystar.loading import full_load
+from tallystar.loading import evidence, full_load
 from tallystar.loading.cleaning import clean_sales, rejected_lines
+from tallystar.loading.comparison import compare_stars
 from tallystar.loading.csv_export import read_star_csv
 from tallystar.loading.incremental import merge_lines
 from tallystar.loading.publication import PublishedStar
+from tallystar.loading.sql_access import star_adhoc_sql
 from tallystar.loading.strict_load import LoadRefused, load_strictly
 from tallystar.plans import audit
 from tallystar.plans.dimensions import collect_members
 from tallystar.plans.facts import locate_lines
-from tallystar.plans.lines import valid_lines
-from tallystar.plans.model import TABLES
+from tallystar.plans.lines import invalid_lines, valid_lines
+from tallystar.plans.model import FORECAST_GRAIN, TABLES
+from tallystar.reports.jobs import published_measures
 from tallystar.sources.extracts import sales_extract
 from tallystar.sources.releases import Releases, read_published
 from tests.helpers import rows
@@ -228,3 +231,77 @@ def test_a_merge_that_was_overtaken_publishes_nothing(spark, location, monkeypat
     with pytest.raises(RuntimeError, match="meanwhile"):
         merge_lines(valid_lines(frame(spark, numbered([line()], start=20))), location)
     assert Releases(spark, location).last_number() == 2
+
+
+def test_a_release_holds_its_evidence(shop_star):
+    assert rows(shop_star.report("source_reconciliation")) == [
+        (2008, 3, 5, 300, 3, 5, 300, 0, 0, 0, True),
+        (2009, 6, 8, 360, 6, 8, 360, 0, 0, 0, True),
+    ]
+    assert rows(shop_star.report("business_reconciliation")) == [
+        (None, 660, 320, 340, None),
+        (2008, 300, None, None, None),
+        (2009, 360, 320, 40, 0.125),
+    ]
+    assert rows(shop_star.report("classification_crosscheck")) == [
+        ("Business Account", False, 2, 900, 901, True, False),
+        ("Individual", False, 1, 12, 12, False, False),
+        ("Individual", True, 3, 10, 13, True, False),
+    ]
+
+
+def test_a_row_that_is_lost_in_cleaning_stops_the_load(spark, location, monkeypatch):
+    monkeypatch.setattr(evidence, "invalid_lines", lambda sales: invalid_lines(sales).limit(0))
+    sales = frame(spark, numbered([line(), line(units=0)]))
+    with pytest.raises(DataQualityError, match="source_reconciliation"):
+        full_load.load_star(sales, frame(spark, [], "forecast_extract"), location)
+    assert Releases(spark, location).last_number() == 1
+
+
+def test_the_catalog_and_the_forecast_follow_a_refresh_and_a_merge(spark, shop_star, shop_location, tmp_path):
+    def assert_catalog_is_current(lines):
+        tables = PublishedStar.open(spark, location).tables
+        assert all(rows(spark.table(f"follower.{name}")) == rows(table) for name, table in tables.items())
+        assert (spark.table("follower.fact_sales").count(), spark.table("shop.fact_sales").count()) == (lines, 9)
+
+    location = str(shutil.copytree(shop_location, tmp_path / "the star"))
+    PublishedStar.open(spark, location).register("follower")
+    assert_catalog_is_current(9)
+    data_dir = write_inputs(tmp_path / "input", sales_extract=SHOP_SALES[:3], forecast_extract=SHOP_FORECAST)
+    full_load.star_full_refresh(spark, data_dir, location)
+    assert_catalog_is_current(3)
+    for known, waiting in ((4, 1), (9, 0)):
+        merged = merge_lines(valid_lines(frame(spark, SHOP_SALES[:known])), location)
+        assert merged.report("forecast_orphans").count() == waiting
+    assert_catalog_is_current(9)
+    assert rows(merged.tables["fact_forecast"].drop(*FORECAST_GRAIN)) == [(1, 100), (2, 50), (3, 170)]
+    assert merged.report("closing_checks").count() == 9
+    measures = published_measures(spark, "no extracts here", location)
+    assert measures.selectExpr("sum(forecast)", "sum(sales) - sum(forecast)").first() == (320, 40)
+
+
+def test_questions_read_the_stored_files_and_publish_nothing(spark, location):
+    (folder,) = PublishedStar.open(spark, location).folders
+    frame(spark, [("Acme",)], "brand string").write.parquet(f"{folder}/tables/dim_brand", mode="append")
+    report = full_load.star_constraint_audit(spark, "no extracts here", location)
+    assert rows(report.where("NOT passed").select("table_name", "rule_name")) == [("dim_brand", "primary_key")]
+    assert rows(star_adhoc_sql(spark, "no extracts here", location, "SELECT count(*) FROM dim_brand")) == [(3,)]
+    assert Releases(spark, location).current() == [folder]
+
+
+def test_a_comparison_sees_through_new_keys_and_counts_copies(shop_star, spark, tmp_path):
+    old = shop_star.tables
+    renumbered = {"geography_key": 5 - F.col("geography_key")}
+    new = old | {
+        "dim_geography": old["dim_geography"].withColumns(renumbered),
+        "dim_product": old["dim_product"].replace("Phones", "Mobiles"),
+        "fact_sales": old["fact_sales"].where("sales_key != 2").union(old["fact_sales"].where("sales_key > 7")),
+    }
+    new["fact_sales"] = new["fact_sales"].withColumns(renumbered)
+    summary = compare_stars(old, new, str(tmp_path))
+    assert rows(summary.where("unchanged < new_rows")) == [
+        ("dim_product", 3, 3, 0, 0, 1, 2),
+        ("fact_sales", 9, 10, 2, 1, 0, 8),
+    ]
+    changes = read_published(spark, str(tmp_path), "dim_product")
+    assert changes.select("product_key", "old_row.category", "new_row.category").collect() == [(3, "Phones", "Mobiles")]

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from tallystar.loading.csv_export import export_csv, read_star_csv
+from tallystar.loading.history import customer_place_history
 from tallystar.loading.sql_access import run_sql
 from tallystar.profiling.estimates import approx_distinct_customers, customers_from_sketches
 from tallystar.profiling.report import extract_profile_report
@@ -11,6 +12,7 @@ from tallystar.quality.unguarded import validation_report
 from tallystar.sources.extracts import sales_extract
 from tallystar.sources.releases import Releases, read_published
 from tests.helpers import rows
+from tests.samples import line, numbered, write_inputs
 
 
 def test_the_profile_writes_its_evidence(spark, shop_dir, tmp_path):
@@ -25,6 +27,25 @@ def test_the_profile_writes_its_evidence(spark, shop_dir, tmp_path):
     assert evidence("yearly_revenue") == [(2008, 3, 300, 2, 200, None), (2009, 6, 360, 4, 280, 320)]
 
 
+def test_the_written_histogram_accounts_for_every_row(spark, tmp_path):
+    sales = numbered([line(units=copies) for copies in range(1, 15) for _ in range(copies)])
+    extract_profile_report(spark, write_inputs(tmp_path / "input", sales_extract=sales), str(tmp_path))
+    assert rows(read_published(spark, str(tmp_path), "repeat_histogram")) == [(n, 1, n) for n in range(1, 15)]
+
+
+def test_every_line_is_tied_to_the_place_in_force_on_its_day(spark, tmp_path):
+    sales = [line("1/1/2009"), line("1/1/2009", city="Akron"), line("3/1/2009"), line("2/1/2009", city="Akron")]
+    data_dir = write_inputs(tmp_path / "input", sales_extract=numbered([*sales, line("4/1/2009")]))
+    history = customer_place_history(spark, data_dir, str(tmp_path))
+    assert rows(history.selectExpr("version_no", "city", "month(valid_from)", "month(valid_to)", "sales")) == [
+        (1, "Columbus", 1, 2, 20),
+        (2, "Akron", 2, 3, 10),
+        (3, "Columbus", 3, None, 20),
+    ]
+    versioned = read_published(spark, str(tmp_path), "versioned_lines")
+    assert rows(versioned.select("record_no", "version_no")) == [(1, 1), (2, 1), (3, 3), (4, 2), (5, 3)]
+
+
 def test_the_validation_report_is_written_whatever_its_verdict(spark, shop_dir, awkward_dir, tmp_path):
     for data_dir, verdict in ((shop_dir, True), (awkward_dir, False)):
         validation_report(spark, data_dir, str(tmp_path))
