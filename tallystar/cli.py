@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallystar.errors import DataQualityError
 from tallystar.jobs import all_jobs
+from tallystar.loading.comparison import compare_stars
 from tallystar.loading.csv_export import export_csv
 from tallystar.loading.full_load import load_json
 from tallystar.loading.incremental import merge_lines
@@ -23,14 +24,14 @@ from tallystar.loading.strict_load import load_strictly
 from tallystar.plans.audit import constraint_report, require_constraints
 from tallystar.plans.lines import invalid_lines, valid_lines
 from tallystar.plans.mart import ATTRIBUTES, StarMart
-from tallystar.plans.measures import FORECAST_MEASURES, MEASURES, evaluate
+from tallystar.plans.measures import MEASURES, evaluate
 from tallystar.plans.model import REPORT_YEAR, TABLES
 from tallystar.plans.slicers import Filters, Selection, slice_tables
 from tallystar.profiling.report import profile_extracts
-from tallystar.reports.dashboard import headline_figures, refresh_dashboard
+from tallystar.reports.dashboard import page_figures, refresh_dashboard
 from tallystar.session import get_session
 from tallystar.sources.json_exports import read_forecast, read_sales
-from tallystar.sources.releases import publish_tables
+from tallystar.sources.releases import Releases, publish_tables
 from tallystar.streaming.attainment import start_attainment
 from tallystar.streaming.customers import start_customer_upsert
 from tallystar.streaming.daily_sales import start_daily_sales
@@ -50,24 +51,27 @@ _PARSERS = {
 
 def load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Rebuild the star from the two JSON exports, and show each year's totals and the closing checks."""
-    options = {"deduplicate": args.deduplicate, "csv": not args.no_csv, "database": args.database}
+    options = {
+        "deduplicate": args.deduplicate,
+        "month_first_only": args.month_first_only,
+        "csv": not args.no_csv,
+        "database": args.database,
+    }
     if args.strict:
         with scratch_scope(spark):
-            load_strictly(read_sales(spark, args.sales), read_forecast(spark, args.forecast), args.star, **options)
+            load_strictly(*_exports(spark, args), args.star, **options)
     else:
-        load_json(spark, args.sales, args.forecast, args.star, **options)
+        load_json(spark, args.sales, args.forecast, args.star, args.layout, **options)
     star = PublishedStar.open(spark, args.star)
-    evaluate(StarMart(star.tables), ["sales", *FORECAST_MEASURES], ["year"]).orderBy("year").show(args.show)
+    star.report("business_reconciliation").orderBy("year").show(args.show)
     return star.report("closing_checks").orderBy("check_name")
 
 
 def merge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Add the new lines of a JSON export, which must carry record_no, to the star."""
     with scratch_scope(spark):
-        sales = read_sales(spark, args.sales, require_record_no=True)
-        star = merge_lines(valid_lines(sales), args.star, {"rejected_lines": invalid_lines(sales)})
-    if args.database:
-        star.register(args.database)
+        sales = read_sales(spark, args.sales, args.layout, require_record_no=True)
+        star = merge_lines(valid_lines(sales), args.star, {"rejected_lines": invalid_lines(sales)}, args.database)
     return star.manifest()
 
 
@@ -83,6 +87,23 @@ def manifest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return PublishedStar.open(spark, args.star).manifest()
 
 
+def report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Show a report that was stored with the star, such as source_reconciliation or rejected_lines."""
+    return PublishedStar.open(spark, args.star).report(args.name)
+
+
+def compare(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Write the rows that differ between two published stars, and count them per table."""
+    old, new = (PublishedStar.open(spark, location).tables for location in (args.old, args.star))
+    return compare_stars(old, new, args.to)
+
+
+def superseded(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the folders of the releases that a later load has replaced, so that they can be retired."""
+    for folder in Releases(spark, args.star).superseded():
+        print(folder)
+
+
 def export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export the published star as CSV, and print the folder."""
     print(export_csv(PublishedStar.open(spark, args.star).tables, args.to))
@@ -100,15 +121,16 @@ def measure(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def dashboard(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Refresh the tables behind the dashboard from the published star."""
+    """Refresh the tables behind the dashboard from the published star, under any setting of the slicers."""
     mart = StarMart(PublishedStar.open(spark, args.star).tables)
-    return headline_figures(refresh_dashboard(spark, mart, args.year, args.to), args.year)
+    chosen = Selection({"year": [] if args.all_years else [args.year], **_filters(args)})
+    return page_figures(refresh_dashboard(spark, mart, chosen, args.to))
 
 
 def profile(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Profile the two JSON exports, and write the evidence for each cleaning decision."""
     with scratch_scope(spark):
-        return profile_extracts(read_sales(spark, args.sales), read_forecast(spark, args.forecast), args.to, args.year)
+        return profile_extracts(*_exports(spark, args), args.to, args.year)
 
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -116,7 +138,7 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.kind == "files":
         ingest_files(spark, args.inbox, args.to, args.every)
     elif args.kind == "attainment":
-        forecast = read_forecast(spark, args.forecast)
+        forecast = read_forecast(spark, args.forecast, args.layout)
         finish(*start_attainment(sales_stream(spark, args.inbox), forecast, args.to, args.every))
     else:
         finish(*_LINE_STREAMS[args.kind](sales_stream(spark, args.inbox), args.to, args.every))
@@ -162,6 +184,7 @@ def _parser() -> argparse.ArgumentParser:
         "sales": "sales export: a JSON file, or a folder of them",
         "forecast": "forecast export: a JSON file, or a folder of them",
         "star": "location of the published star",
+        "old": "location of the star to compare it with",
         "to": "location to publish at",
         "inbox": "folder in which input arrives",
         "data": "folder of Parquet input tables",
@@ -173,30 +196,36 @@ def _parser() -> argparse.ArgumentParser:
         for path in paths:
             options.add_argument(f"--{path}", required=True, help=places[path])
         options.add_argument("--master", help="Spark master, if spark-submit does not set it")
-        if action not in (export, stream):
+        if action not in (export, stream, superseded):
             options.add_argument("--show", type=int, default=100, help="rows of the result to print")
             options.add_argument("--save", metavar="LOCATION", help="also publish the whole result there")
         if action in (load, merge):
             options.add_argument("--database", help="register the tables in this catalog database")
         if action in (dashboard, profile):
             options.add_argument("--year", type=int, default=REPORT_YEAR)
-        if action in (sql, measure):
+        if action in (load, merge, profile, stream):
+            options.add_argument("--layout", choices=["array", "lines"], default="array", help="of the JSON exports")
+        if action in (sql, measure, dashboard):
             options.add_argument("--filter", type=_choice, action="append", default=[], metavar="ATTRIBUTE=VALUE")
         return options
 
     options = command(load, "sales", "forecast", "star")
     options.add_argument("--strict", action="store_true", help="refuse the load instead of setting rows aside")
     options.add_argument("--deduplicate", action="store_true", help="load only the first of identical lines")
+    options.add_argument("--month-first-only", action="store_true", help="refuse the load if any date is day-first")
     options.add_argument("--no-csv", action="store_true", help="skip the CSV copy of the tables")
     command(merge, "sales", "star")
     command(audit, "star")
     command(manifest, "star")
+    command(report, "star").add_argument("name")
+    command(compare, "old", "star", "to")
+    command(superseded, "star")
     command(export, "star", "to")
     command(sql, "star").add_argument("text")
     options = command(measure, "star")
     options.add_argument("--measures", nargs="+", choices=MEASURES, default=MEASURES, metavar="MEASURE")
     options.add_argument("--by", nargs="+", choices=sorted(ATTRIBUTES), default=[], metavar="ATTRIBUTE")
-    command(dashboard, "star", "to")
+    command(dashboard, "star", "to").add_argument("--all-years", action="store_true", help="leave the year open")
     command(profile, "sales", "forecast", "to")
     options = command(stream, "inbox", "to")
     options.add_argument("kind", choices=[*_LINE_STREAMS, "attainment", "files"])
@@ -207,6 +236,10 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _exports(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, DataFrame]:
+    return read_sales(spark, args.sales, args.layout), read_forecast(spark, args.forecast, args.layout)
+
+
 def _choice(text: str) -> tuple[str, object]:
     """Turn ``attribute=value`` into the attribute and a value of its type."""
     attribute, equals, value = text.partition("=")

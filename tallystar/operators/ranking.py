@@ -24,10 +24,13 @@ def top_k(
 
 
 def with_total(df: DataFrame, column: str, name: str, per: Sequence[str] = ()) -> DataFrame:
-    """Add the sum of ``column``, overall or ``per`` group of non-null values, to every row.
+    """Add the sum of ``column``, overall or ``per`` group, to every row. Null is a group too.
 
     A window would pull each group through one task; this aggregates and joins back instead. It
     reads ``df`` twice, so stage one that is costly.
     """
-    totals = df.groupBy(*per).agg(F.sum(column).alias(name))
-    return lookup(df, totals, per) if per else df.withColumn(name, totals.scalar())
+    if not per:
+        return df.withColumn(name, df.agg(F.sum(column)).scalar())
+    grouped = df.withColumn("_group", F.struct(*per))
+    totals = grouped.groupBy("_group").agg(F.sum(column).alias(name))
+    return lookup(grouped, totals, ["_group"]).drop("_group")

@@ -1,7 +1,7 @@
 """Sales and forecast by any attributes of the model, from a published star or from raw extracts.
 
-Reports are written against :class:`Mart`, so each of them runs on either. Order lines are always
-added up before they meet a dimension that is too large to broadcast.
+Reports are written against :class:`Mart`, so each of them runs on either. Order lines are added up
+before they meet a dimension, except where that would keep a row per product and customer or place.
 """
 
 from __future__ import annotations
@@ -10,6 +10,8 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from types import MappingProxyType
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,14 +46,50 @@ ATTRIBUTES = frozenset(
 FORECAST_ATTRIBUTES = frozenset([*FORECAST_GRAIN, "continent"])
 
 
+class Question(NamedTuple):
+    """The attributes that sales will be grouped or filtered by, and the filters that they will stay within."""
+
+    attributes: Sequence[str]
+    filters: Filters = MappingProxyType({})
+
+    @property
+    def wanted(self) -> list[str]:
+        if unknown := sorted({*self.attributes, *self.filters} - ATTRIBUTES):
+            raise ValueError(f"unknown attributes {unknown}; choose from {sorted(ATTRIBUTES)}")
+        return [*self.attributes, *self.filters]
+
+
+class _Cells(NamedTuple):
+    """Additive sales by keys and by the start of a ``period``, of the lines within ``filters``."""
+
+    sales: DataFrame
+    period: str
+    filters: Filters
+
+    def obstacle(self, question: Question) -> str | None:
+        """Why these cells cannot answer the question; None if they can."""
+        wanted, asked = question.wanted, question.filters
+        if period_start([*wanted, self.period]) != self.period:
+            return f"a summary by {self.period} is too coarse for {wanted}"
+        if any(name not in asked or not set(asked[name]) <= set(kept) for name, kept in self.filters.items()):
+            return f"a summary holds only the lines within {self.filters}"
+        route = _route(wanted, self.sales.columns)
+        lacking = {*wanted, *route}.difference(CALENDAR_ATTRIBUTES, self.sales.columns, *route.values())
+        return f"a summary has no {sorted(lacking)}" if lacking else None
+
+
 class Mart(ABC):
     """A source of sales and forecast figures."""
 
     _forecast: DataFrame | None
 
     @abstractmethod
+    def prepare(self, *questions: Question) -> Summary:
+        """Read the sales for several questions together, keeping them at each one's own grain."""
+
     def summarise(self, attributes: Iterable[str], filters: Filters | None = None) -> Summary:
         """Read the sales once, for any questions about ``attributes`` that stay within ``filters``."""
+        return self.prepare(Question(list(attributes), filters or {}))
 
     def sales_by(self, attributes: Sequence[str], filters: Filters | None = None) -> DataFrame:
         """Sales, units and order lines of the lines that pass ``filters``, grouped by ``attributes``."""
@@ -66,21 +104,16 @@ class Mart(ABC):
             raise ValueError(f"there is no forecast by {finer}")
         cells = self._forecast
         if "continent" in [*attributes, *filters]:
-            cells = self.summarise(["continent"]).describe(cells, ["continent"])
+            cells = self.summarise(["continent"]).with_continent(cells)
         grouped = apply_filters(cells, filters).groupBy(*attributes)
         return grouped.agg(F.sum("forecast_amount").alias("forecast"))
 
 
 @dataclass(eq=False)
 class Summary(Mart):
-    """Additive sales by date and keys, with the dimension behind each key and the forecast cells.
+    """Sales at one or more grains, with the dimension behind each key and the forecast cells."""
 
-    Its dates are the starts of ``_period``, and it holds only the lines within ``_filters``.
-    """
-
-    _sales: DataFrame
-    _period: str
-    _filters: Filters
+    _cells: Sequence[_Cells]
     _tables: Mapping[str, DataFrame]
     _calendar: DataFrame
     _forecast: DataFrame | None
@@ -91,17 +124,15 @@ class Summary(Mart):
         first, last = self._calendar.selectExpr("min(year)", "max(year)").first()
         return range(0) if first is None else range(first, last + 1)
 
-    def summarise(self, attributes: Iterable[str], filters: Filters | None = None) -> Summary:
+    def prepare(self, *questions: Question) -> Summary:
         return self
 
     def sales_by(self, attributes: Sequence[str], filters: Filters | None = None) -> DataFrame:
-        filters = filters or {}
-        wanted = _known([*attributes, *filters])
-        if period_start([*wanted, self._period]) != self._period:
-            raise ValueError(f"a summary by {self._period} is too coarse for {wanted}")
-        if any(name not in filters or not set(filters[name]) <= set(kept) for name, kept in self._filters.items()):
-            raise ValueError(f"this summary holds only the lines within {self._filters}")
-        dated = self._sales.withColumns(calendar_attributes("order_date", wanted))
+        question = Question(attributes, filters or {})
+        obstacles = [cells.obstacle(question) for cells in self._cells]
+        if all(obstacles):
+            raise ValueError("; ".join(obstacles))
+        dated = self._cells[obstacles.index(None)].sales.withColumns(calendar_attributes("order_date", question.wanted))
         described = self.describe(dated, attributes, filters)
         return described.groupBy(*attributes).agg(*sums(*ADDITIVE_MEASURES))
 
@@ -117,6 +148,10 @@ class Summary(Mart):
             described = lookup(described, table, [key], "inner", counts)
         return described
 
+    def with_continent(self, rows: DataFrame) -> DataFrame:
+        """Add each country's ``continent``; it is null for a country that never sold."""
+        return lookup(rows, self._tables["country_region"].select("country_region", "continent"), ["country_region"])
+
 
 class ExtractMart(Mart):
     """Answers straight from the raw extracts, as if their valid lines had been loaded.
@@ -133,38 +168,45 @@ class ExtractMart(Mart):
 
     def sales_by(self, attributes: Sequence[str], filters: Filters | None = None) -> DataFrame:
         filters = filters or {}
-        wanted = _known([*attributes, *filters])
+        wanted = Question(attributes, filters).wanted
         if _route(wanted, self._LINE_KEYS):
             return super().sales_by(attributes, filters)
         dated = self._lines.withColumns(calendar_attributes("order_date", wanted))
         totals = apply_filters(dated, filters).groupBy(*attributes).agg(*dimensions.line_totals())
         return totals.drop("record_no")
 
-    def summarise(self, attributes: Iterable[str], filters: Filters | None = None) -> Summary:
-        filters = filters or {}
-        wanted = _known([*attributes, *filters])
-        route = _route(wanted, self._LINE_KEYS)
-        period = period_start(wanted)
-        lines = self._lines.withColumns(calendar_attributes("order_date", [period, "year", *filters]))
+    def prepare(self, *questions: Question) -> Summary:
+        lines, tables = self._lines, {}
+        if early := _needed_on_lines(questions, self._LINE_KEYS):
+            products = dimensions.product_dimension(dimensions.members_of(lines, "products"))
+            tables["product_key"] = products = stage(products, "products")
+            lines = lookup(lines.drop(*early), products.select("product_key", *early), ["product_key"], stored=True)
+        available = [*self._LINE_KEYS, *early]
+        wanted = [attribute for question in questions for attribute in question.wanted]
+        periods = [period_start(question.wanted) for question in questions]
+        lines = lines.withColumns(calendar_attributes("order_date", ["year", *periods, *wanted]))
 
         # Dimensions and calendar need every line, so lines outside the filters are not dropped.
         # They lose their keys instead, and fold into one cell per year.
-        passes = filter_condition(filters, [*CALENDAR_ATTRIBUTES, *self._LINE_KEYS])
-        sources = {"order_date": period} | {key: key for key in _own_columns(wanted, self._LINE_KEYS)}
-        cell = {f"_{name}": F.when(passes, F.col(source)) for name, source in sources.items()}
-
+        sets, names = {}, {}
+        for number, (question, period) in enumerate(zip(questions, periods)):
+            passes = filter_condition(question.filters, [*CALENDAR_ATTRIBUTES, *available])
+            sources = {"order_date": period} | {key: key for key in _own_columns(question.wanted, available)}
+            cell = {f"_{number}_{name}": F.when(passes, F.col(source)) for name, source in sources.items()}
+            lines, sets[str(number)] = lines.withColumns(cell), ["year", *cell]
+            names |= zip(cell, sources)
+
+        route = {key: supplied for key, supplied in _route(wanted, available).items() if key not in tables}
         members = {key: [key, *supplied] for key, supplied in route.items()}
         if "customer_key" in members:
             members["customer_key"] = dimensions.MEMBER_COLUMNS["customers"]
-        parts = summarise_sets(
-            lines.withColumns(cell),
-            {"cells": ["year", *cell], **members},
-            dimensions.line_totals(),
-        )
-        cells = parts["cells"].withColumnsRenamed(dict(zip(cell, sources)))
-        tables = {key: _dimension(key, parts[key], supplied) for key, supplied in route.items()}
-        sales = cells.where("order_date IS NOT NULL")
-        return Summary(sales, period, filters, tables, cells.select("year"), self._forecast)
+        parts = summarise_sets(lines, sets | members, dimensions.line_totals())
+        tables |= {key: _dimension(key, parts[key], supplied) for key, supplied in route.items()}
+        cells = [
+            _Cells(parts[number].withColumnsRenamed(names).where("order_date IS NOT NULL"), period, question.filters)
+            for number, period, question in zip(sets, periods, questions)
+        ]
+        return Summary(cells, tables, parts["0"].select("year"), self._forecast)
 
 
 class StarMart(Mart):
@@ -181,33 +223,43 @@ class StarMart(Mart):
             if table.primary_key in _LEADS_TO
         }
 
-    def summarise(self, attributes: Iterable[str], filters: Filters | None = None) -> Summary:
-        filters = filters or {}
-        wanted = _known([*attributes, *filters])
-        keys = _own_columns(wanted, self._FACT_KEYS)
-        period = period_start(wanted)
+    def prepare(self, *questions: Question) -> Summary:
+        return Summary(list(map(self._cells_for, questions)), self._tables, self._star["dim_year"], self._forecast)
+
+    def _cells_for(self, question: Question) -> _Cells:
+        wanted, filters = question.wanted, question.filters
         dated = self._star["fact_sales"].withColumns(calendar_attributes("order_date", filters))
         fact = apply_filters(dated, filters)
         if years := [year for year in filters.get("year", ()) if year is not None]:
             # The fact is stored roughly by date, so a date range lets the scan skip most files.
             span = f"make_date({min(years):d}, 1, 1) AND make_date({max(years):d}, 12, 31)"
             fact = fact.where(f"order_date BETWEEN {span}")
+        if early := _needed_on_lines([question], self._FACT_KEYS):
+            products = apply_filters(self._tables["product_key"].select("product_key", *early), filters)
+            fact = lookup(fact, products, ["product_key"], "inner")
+        available = [*self._FACT_KEYS, *early]
+        keys, route, period = _own_columns(wanted, available), _route(wanted, available), period_start(wanted)
         sales = fact.selectExpr(
             "order_date", *keys, "sales_amount AS sales", "quantity AS units", "1L AS order_lines"
         )
-        route = _route(wanted, self._FACT_KEYS)
         if not all(fits_broadcast(self._tables[key].select(key, *supplied)) for key, supplied in route.items()):
             start = calendar_attributes("order_date", [period])[period]
             grouped = sales.groupBy(start.alias("order_date"), *keys)
             sales = stage(grouped.agg(*sums(*ADDITIVE_MEASURES)), "summary")
-        return Summary(sales, period, filters, self._tables, self._star["dim_year"], self._forecast)
+        return _Cells(sales, period, filters)
 
 
-def _known(attributes: Iterable[str]) -> list[str]:
-    attributes = list(attributes)
-    if unknown := sorted(set(attributes) - ATTRIBUTES):
-        raise ValueError(f"unknown attributes {unknown}; choose from {sorted(ATTRIBUTES)}")
-    return attributes
+def _needed_on_lines(questions: Iterable[Question], keys: Sequence[str]) -> list[str]:
+    """The product attributes to look up before adding up.
+
+    Few lines share both a product and a customer or place, so cells by both would be nearly as many as the lines.
+    """
+    needed = set()
+    for question in questions:
+        others = set(_own_columns(question.wanted, keys)) - {"product_key", "country_region", *question.filters}
+        if others and "product_key" not in question.wanted:
+            needed.update(question.wanted)
+    return [attribute for attribute in PRODUCT_DETAILS if attribute in needed]
 
 
 def _route(wanted: Iterable[str], available: Sequence[str]) -> dict[str, list[str]]:

@@ -30,7 +30,7 @@ from tallystar.functions.numbers import TOTAL_MONEY, ratio
 from tallystar.operators.frames import union_all
 from tallystar.operators.joins import align
 from tallystar.operators.ranking import with_total
-from tallystar.plans.mart import FORECAST_ATTRIBUTES, Mart
+from tallystar.plans.mart import FORECAST_ATTRIBUTES, Mart, Question
 from tallystar.plans.model import PRODUCT_DETAILS
 from tallystar.plans.slicers import Filters, Selection, Slicer
 from tallystar.workspace import stage
@@ -57,7 +57,7 @@ _BASE_MEASURES = {
     "forecast": "sum(forecast)",
     "one_year": "min(one_year)",
 }
-_CUSTOMERS = {"customers": "count(DISTINCT IF(years_back = 0, customer_key, NULL))"}
+_CUSTOMERS = {"customers": "coalesce(sum(customers), 0)"}
 
 
 def evaluate(
@@ -99,12 +99,15 @@ def _sliced_rows(
     """
     looks_back = not measures.isdisjoint(PRIOR_YEAR_MEASURES)
     has_forecast = not measures.isdisjoint(FORECAST_MEASURES) and FORECAST_ATTRIBUTES.issuperset(by)
-    counted = ["customer_key"] if "customers" in measures else []
-    attributes = list(dict.fromkeys(["year", *by, *slicer.attributes, *counted]))
+    attributes = list(dict.fromkeys(["year", *by, *slicer.attributes]))
 
     period = period_start(attributes)
     grain = [period, *(name for name in attributes if name not in CALENDAR_ATTRIBUTES)]
     reach = _with_year_before(slicer.common_filters) if looks_back else slicer.common_filters
+    # Customers are counted on their own, since no other measure needs rows of that grain.
+    per_customer = Question(list(dict.fromkeys([*by, *slicer.attributes, "customer_key"])), slicer.common_filters)
+    if "customers" in measures:
+        mart = mart.prepare(Question(grain, reach), per_customer)
     years = range(0)
     if looks_back or has_forecast:
         mart = mart.summarise(grain, reach)
@@ -123,7 +126,10 @@ def _sliced_rows(
     if has_forecast:
         planned = mart.forecast_by([name for name in attributes if name in FORECAST_ATTRIBUTES])
         rows = union_all([rows, planned.where(f"year >= {years.start} AND year < {years.stop}")])
-    return slicer.apply(rows, years)
+    parts = [slicer.apply(rows, years)]
+    if "customers" in measures:
+        parts.append(slicer.count_distinct(mart.sales_by(*per_customer), by, "customer_key", "customers"))
+    return union_all(parts)
 
 
 def _with_year_before(filters: Filters) -> Filters:

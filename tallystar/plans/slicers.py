@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
 from operator import and_
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.operators.joins import lookup
 from tallystar.plans.model import TABLES, Star
+from tallystar.workspace import stage
 
 # The chosen values per attribute. A row passes if it has one of them for every attribute.
 Filters = Mapping[str, Collection[Any]]
@@ -59,6 +60,18 @@ class Selection:
         self.common_filters = {name: values for name, values in (filters or {}).items() if values}
         self.attributes = tuple(self.common_filters)
 
+    def without(self, attribute: str) -> Selection:
+        """The same setting with one slicer left open."""
+        return Selection({**self.common_filters, attribute: []})
+
+    def settings(self, spark: SparkSession) -> DataFrame:
+        """One row, without columns."""
+        return spark.range(1, numPartitions=1).select()
+
+    def count_distinct(self, rows: DataFrame, by: Sequence[str], column: str, name: str) -> DataFrame:
+        """The distinct values of ``column`` among the rows that pass, grouped ``by`` others."""
+        return self.apply(rows).groupBy(*by).agg(F.count_distinct(column).alias(name))
+
     def apply(self, rows: DataFrame, years: range = range(0)) -> DataFrame:
         """The rows that pass, with ``one_year`` telling whether exactly one of ``years`` does."""
         in_scope = set(years).intersection(self.common_filters.get("year", years))
@@ -87,11 +100,33 @@ class SavedViews:
         self._lists = {name: column for name, column in self._LISTS.items() if name not in ignoring}
         self.attributes = tuple(self._lists)
 
+    def without(self, attribute: str) -> SavedViews:
+        """The same views with one slicer left open."""
+        return SavedViews(self.views, {attribute, *(self._LISTS.keys() - self._lists)})
+
+    def settings(self, spark: SparkSession) -> DataFrame:
+        """Every ``view_id``."""
+        return self.views.select(*self.keys)
+
+    def count_distinct(self, rows: DataFrame, by: Sequence[str], column: str, name: str) -> DataFrame:
+        """Per view, the distinct values of ``column`` among the rows that pass, grouped ``by`` others.
+
+        Rows are not repeated per view. Each value gathers its views, and values with the same ones count together.
+        """
+        views = F.expr("sort_array(array_distinct(flatten(collect_set(_views.view_id)))) AS _views")
+        per_value = self._with_views(rows, range(0)).groupBy(*dict.fromkeys([*by, column])).agg(views)
+        per_view = per_value.groupBy(*by, "_views").count().selectExpr("*", "explode(_views) AS view_id")
+        return per_view.groupBy("view_id", *by).agg(F.sum("count").alias(name))
+
     def apply(self, rows: DataFrame, years: range = range(0)) -> DataFrame:
-        """Each aggregated row once for every view that it passes, with that view's ``one_year``.
+        """Each aggregated row once for every view that it passes, with that view's ``one_year``."""
+        return self._with_views(rows, years).selectExpr("inline(_views)", *rows.columns)
+
+    def _with_views(self, rows: DataFrame, years: range) -> DataFrame:
+        """The rows that pass any view, with those ``_views``.
 
-        Views are indexed by the values of one slicer, so a row meets only the views that name its
-        value there or leave that slicer open.
+        That is decided on the small grid of the slicers' values. Views are indexed by one slicer, so a cell meets
+        only the views that name its value there or leave that slicer open.
         """
         attribute, chosen = next(iter(self._lists.items()))
         in_calendar = f"year -> year >= {years.start} AND year < {years.stop}"
@@ -104,13 +139,16 @@ class SavedViews:
                            transform(array_distinct({chosen}), value -> concat('=', value)),
                            array('open'))) AS _entry""",
         )
-        probes = rows.selectExpr("*", f"explode(array('open', concat('=', {attribute}))) AS _entry")
+        placed = rows.withColumn("_cell", F.struct(*self.attributes))
+        grid = placed.select("_cell").distinct().select("_cell", "_cell.*")
+        probes = grid.selectExpr("*", f"explode(array('open', concat('=', {attribute}))) AS _entry")
         passes = " AND ".join(
             f"IF(size({column}) > 0, array_contains({column}, {name}), true)"
             for name, column in self._lists.items()
         )
         matched = lookup(probes, index, ["_entry"], "inner").where(passes)
-        return matched.select("view_id", *rows.columns, "one_year")
+        decided = matched.groupBy("_cell").agg(F.expr("collect_list(struct(view_id, one_year)) AS _views"))
+        return lookup(placed, stage(decided, "view-grid"), ["_cell"], "inner", stored=True)
 
 
 Slicer = Selection | SavedViews

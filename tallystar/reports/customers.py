@@ -14,22 +14,30 @@ from tallystar.operators.frames import union_all
 from tallystar.operators.numbering import running_totals
 from tallystar.operators.ranking import top_k, with_total
 from tallystar.plans.mart import ADDITIVE_MEASURES, Mart
+from tallystar.plans.measures import evaluate
+from tallystar.plans.slicers import Slicer
 from tallystar.workspace import checkpoint
 
 
-def quarter_matrix(mart: Mart, year: int, size: int = 10) -> DataFrame:
-    """A year's largest customers by quarter and category; null in either marks a subtotal."""
-    summary = mart.summarise(["customer_key", "customer_label"], {"year": [year]})
-    ranked = _largest(summary.sales_by(["customer_key"], {"year": [year]}), size)
-    customer = ["customer_key", "customer_rank", "customer_label"]
-    largest = checkpoint(summary.describe(ranked, ["customer_label"]).select(*customer))
+def quarter_matrix(mart: Mart, slicer: Slicer, size: int = 10, totals: Mart | None = None) -> DataFrame:
+    """The largest customers of each slicer setting by quarter and category; null in either marks a subtotal.
+
+    ``totals`` is a summary that can rank and label the customers, if there is one already.
+    """
+    within = slicer.common_filters
+    summary = (totals or mart).summarise(["customer_key", "customer_label", *slicer.attributes], within)
+    per_customer = evaluate(summary, ["sales"], ["customer_key"], slicer)
+    ranked = checkpoint(_largest(per_customer, size, slicer.keys))
+    customer = [*slicer.keys, "customer_key", "customer_rank", "customer_label"]
 
     # As a filter, the few keys spare adding up everyone else's purchases product by product.
-    chosen = {"year": [year], "customer_key": [row.customer_key for row in largest.collect()]}
-    purchases = mart.sales_by(["customer_key", "quarter", "category"], chosen)
-    levels = [[*customer, *detail] for detail in ([], ["quarter"], ["category"], ["quarter", "category"])]
+    chosen = {"customer_key": sorted({row.customer_key for row in ranked.collect()})}
+    largest = summary.describe(ranked, ["customer_label"], chosen).select(*customer)
+    detail = list(dict.fromkeys(["customer_key", "quarter", "category", *slicer.attributes]))
+    purchases = slicer.apply(mart.sales_by(detail, {**within, **chosen})).drop("customer_label")
+    levels = [[*customer, *below] for below in ([], ["quarter"], ["category"], ["quarter", "category"])]
     return (
-        purchases.join(F.broadcast(largest), "customer_key")
+        purchases.join(F.broadcast(largest), [*slicer.keys, "customer_key"])
         .groupingSets(levels, *customer, "quarter", "category")
         .agg(*sums("sales"))
     )
@@ -99,5 +107,5 @@ def demographics(mart: Mart) -> DataFrame:
     return shares.drop("all_sales")
 
 
-def _largest(customers: DataFrame, size: int) -> DataFrame:
-    return top_k(customers, [F.desc("sales"), "customer_key"], size, "customer_rank")
+def _largest(customers: DataFrame, size: int, per: Sequence[str] = ()) -> DataFrame:
+    return top_k(customers, [F.desc("sales"), "customer_key"], size, "customer_rank", per)

@@ -1,20 +1,22 @@
-"""The tables behind the one-page sales dashboard, for one year or for every saved slicer setting."""
+"""The tables behind the one-page sales dashboard, for one setting of the slicers or for every saved one."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.concurrency import run_concurrently
+from tallystar.functions.dates import CALENDAR_ATTRIBUTES
 from tallystar.functions.numbers import sums
 from tallystar.operators.frames import labels, stack
 from tallystar.operators.joins import align
-from tallystar.plans.mart import Mart
+from tallystar.plans.mart import Mart, Question
 from tallystar.plans.measures import FORECAST_MEASURES, MEASURES, evaluate
 from tallystar.plans.model import FORECAST_GRAIN, PLACE
-from tallystar.plans.slicers import SavedViews, Selection
+from tallystar.plans.slicers import SavedViews, Slicer
 from tallystar.reports.customers import quarter_matrix
 from tallystar.reports.products import best_products
 from tallystar.reports.trends import monthly_series
@@ -22,48 +24,59 @@ from tallystar.sources.releases import Releases, write_table
 from tallystar.workspace import scratch_scope
 
 
-def kpi_cards(mart: Mart, views: DataFrame) -> DataFrame:
-    """The headline measures of every saved view, also of one that selects nothing."""
-    measures = [name for name in MEASURES if name != "sales_share"]
-    figures = evaluate(mart, measures, slicer=SavedViews(views))
-    return views.select("view_id").join(figures, "view_id", "left").fillna(0, ["order_lines", "customers"])
+def kpi_cards(
+    mart: Mart, slicer: Slicer, measures: Sequence[str] = MEASURES, calendar: range | None = None
+) -> DataFrame:
+    """The headline measures of every setting of the slicers, also of one that selects nothing."""
+    figures = evaluate(mart, measures, [], slicer, calendar)
+    if slicer.keys:
+        figures = slicer.settings(figures.sparkSession).join(figures, list(slicer.keys), "left")
+    return figures.fillna(0, [name for name in ("order_lines", "customers") if name in measures])
 
 
-def brand_chart(mart: Mart, views: DataFrame) -> DataFrame:
-    """Sales against forecast per brand, for every saved view."""
-    return evaluate(mart, ["sales", *FORECAST_MEASURES], ["brand"], SavedViews(views))
+def brand_chart(mart: Mart, slicer: Slicer, calendar: range | None = None) -> DataFrame:
+    """Sales against forecast per brand, for every setting of the slicers."""
+    return evaluate(mart, ["sales", *FORECAST_MEASURES], ["brand"], slicer, calendar)
 
 
-def view_reach(mart: Mart, views: DataFrame) -> DataFrame:
+def view_reach(mart: Mart, slicer: SavedViews) -> DataFrame:
     """How much of each fact every saved view lets through. The state slicer reaches sales only."""
-    slicer = SavedViews(views)
-    summary = mart.summarise([*slicer.attributes, "product_key", "city"])
+    summary = mart.prepare(Question([*slicer.attributes, "product_key"]), Question([*slicer.attributes, "city"]))
     products = slicer.apply(summary.sales_by([*slicer.attributes, "product_key"]))
     places = slicer.apply(summary.sales_by([*slicer.attributes, "city"]))
-    cells = SavedViews(views, ignoring=["state_province"]).apply(summary.forecast_by(FORECAST_GRAIN))
+    cells = slicer.without("state_province").apply(summary.forecast_by(FORECAST_GRAIN))
     parts = [
         products.groupBy("view_id").agg(
             *sums("order_lines", "sales"), F.count_distinct("product_key").alias("products")
         ),
         places.groupBy("view_id").agg(F.count_distinct(*PLACE).alias("places")),
         cells.groupBy("view_id").agg(F.count("*").alias("forecast_cells"), *sums("forecast")),
-        views.select("view_id"),
+        slicer.views.select("view_id"),
     ]
     return align(parts, ["view_id"]).fillna(0, ["order_lines", "products", "places", "forecast_cells"])
 
 
-def refresh_dashboard(spark: SparkSession, mart: Mart, year: int, location: str) -> dict[str, DataFrame]:
-    """Publish one table per visual in place of the earlier ones, all from one reading of the sales."""
-    chosen = Selection({"year": [year]})
-    calendar = range(year - 1, year + 1)
+def refresh_dashboard(
+    spark: SparkSession, mart: Mart, slicer: Slicer, location: str, calendar: range | None = None
+) -> dict[str, DataFrame]:
+    """Publish one table per visual in place of the earlier ones, for a user's own slicers or all saved views.
+
+    The sales are summed three ways in one pass: by month, by product and by customer. Only the few customers
+    of the matrix are then read again, in detail.
+    """
+    sliced, chosen = slicer.attributes, slicer.common_filters
     with scratch_scope(spark), Releases(spark, location).publish() as folder:
-        summary = mart.summarise(["month_number", "brand", "category", "product_name", "customer_label"])
+        summary = mart.prepare(
+            Question(["month_number", *sliced], {name: chosen[name] for name in chosen.keys() - CALENDAR_ATTRIBUTES}),
+            Question(["product_key", "product_name", "brand", *sliced], chosen),
+            Question(["customer_key", "customer_label", *sliced], chosen),
+        )
         visuals = {
-            "customer": partial(quarter_matrix, summary, year),
-            "product": partial(best_products, summary, chosen),
-            "kpi": partial(evaluate, summary, MEASURES, [], chosen, calendar),
-            "trend": partial(monthly_series, summary),
-            "brand": partial(evaluate, summary, ["sales", *FORECAST_MEASURES], ["brand"], chosen, calendar),
+            "customer": partial(quarter_matrix, mart, slicer, totals=summary),
+            "product": partial(best_products, summary, slicer),
+            "kpi": partial(kpi_cards, summary, slicer, MEASURES, calendar),
+            "trend": partial(monthly_series, summary, slicer),
+            "brand": partial(brand_chart, summary, slicer, calendar),
         }
 
         def write(name: str) -> DataFrame:
@@ -72,6 +85,22 @@ def refresh_dashboard(spark: SparkSession, mart: Mart, year: int, location: str)
         return dict(zip(visuals, run_concurrently(spark, [partial(write, name) for name in visuals])))
 
 
+def page_figures(visuals: dict[str, DataFrame], keys: Sequence[str] = ()) -> DataFrame:
+    """The ``sales`` of each item of each written visual, with its ``forecast`` where the visual shows one."""
+    customer = "string(customer_key) AS item"
+    totals = visuals["customer"].where("quarter IS NULL AND category IS NULL")
+    cells = visuals["customer"].dropna(subset=["quarter", "category"])
+    items = {
+        "kpi": visuals["kpi"].selectExpr(*keys, "'all' AS item", "sales", "forecast"),
+        "trend": visuals["trend"].selectExpr(*keys, "printf('%04d-%02d', year, month_number) AS item", "sales"),
+        "brand": visuals["brand"].selectExpr(*keys, "brand AS item", "sales", "forecast"),
+        "product": visuals["product"].selectExpr(*keys, "string(product_key) AS item", "sales"),
+        "customer": totals.selectExpr(*keys, customer, "sales"),
+        "matrix": cells.selectExpr(*keys, customer, "quarter", "category", "sales"),
+    }
+    return stack(items, "visual").select(*keys, "visual", "item", "quarter", "category", "sales", "forecast")
+
+
 def headline_figures(visuals: dict[str, DataFrame], year: int) -> DataFrame:
     """Each item of each written visual, with its sales in ``year`` and what it is compared with."""
     kpi = visuals["kpi"]

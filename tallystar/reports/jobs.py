@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallystar.loading.full_load import load_extracts
+from tallystar.loading.full_load import open_or_load
 from tallystar.plans.mart import ExtractMart, Mart, StarMart
 from tallystar.plans.measures import MEASURES, evaluate
 from tallystar.plans.model import FORECAST_GRAIN, REPORT_YEAR
@@ -30,8 +30,8 @@ def measure_query(
 def published_measures(
     spark: SparkSession, data_dir: str, location: str | None = None, year: int = REPORT_YEAR
 ) -> DataFrame:
-    """Publish the star, and read a year's eleven measures per continent and brand from its tables."""
-    star = load_extracts(spark, data_dir, location)
+    """A year's eleven measures per continent and brand, from the star at ``location``; loaded if there is none."""
+    star = open_or_load(spark, data_dir, location)
     return evaluate(StarMart(star.tables), MEASURES, ["continent", "brand"], Selection({"year": [year]}))
 
 
@@ -97,7 +97,7 @@ def product_sales_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_products(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
     """The best-selling products of each saved view, with their share of all that it selects."""
-    return products.best_products(_sales(spark, data_dir), SavedViews(_views(spark, data_dir)), size)
+    return products.best_products(_sales(spark, data_dir), _views(spark, data_dir), size)
 
 
 def sales_by_colour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +115,7 @@ def customer_quarter_matrix(
     spark: SparkSession, data_dir: str, year: int = REPORT_YEAR, size: int = 10
 ) -> DataFrame:
     """A year's largest customers, by label, across quarters and expandable to category."""
-    return customers.quarter_matrix(_sales(spark, data_dir), year, size)
+    return customers.quarter_matrix(_sales(spark, data_dir), Selection({"year": [year]}), size)
 
 
 def revenue_concentration(
@@ -147,7 +147,8 @@ def slice_star(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The KPI cards of each saved view, with meaningless comparisons left blank."""
-    return dashboard.kpi_cards(_mart(spark, data_dir), _views(spark, data_dir))
+    measures = [name for name in MEASURES if name != "sales_share"]
+    return dashboard.kpi_cards(_mart(spark, data_dir), _views(spark, data_dir), measures)
 
 
 def brand_vs_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,10 +161,21 @@ def dashboard_refresh(
 ) -> DataFrame:
     """Publish the tables behind a year's dashboard, and return their headline figures."""
     location = location or new_folder(spark, "dashboard")
-    visuals = dashboard.refresh_dashboard(spark, _mart(spark, data_dir), year, location)
+    chosen, calendar = Selection({"year": [year]}), range(year - 1, year + 1)
+    visuals = dashboard.refresh_dashboard(spark, _mart(spark, data_dir), chosen, location, calendar)
     return dashboard.headline_figures(visuals, year)
 
 
+def dashboard_under_slicers(
+    spark: SparkSession, data_dir: str, location: str | None = None, filters: Filters | None = None
+) -> DataFrame:
+    """Publish the whole dashboard for every saved view, or for ``filters``, and return all its figures."""
+    slicer = _views(spark, data_dir) if filters is None else Selection(filters)
+    location = location or new_folder(spark, "dashboard")
+    visuals = dashboard.refresh_dashboard(spark, _mart(spark, data_dir), slicer, location)
+    return dashboard.page_figures(visuals, slicer.keys)
+
+
 def _sales(spark: SparkSession, data_dir: str) -> Mart:
     return ExtractMart(sales_extract(spark, data_dir))
 
@@ -172,5 +184,5 @@ def _mart(spark: SparkSession, data_dir: str) -> Mart:
     return ExtractMart(sales_extract(spark, data_dir), forecast_extract(spark, data_dir))
 
 
-def _views(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_input(spark, data_dir, "slicer_choices")
+def _views(spark: SparkSession, data_dir: str) -> SavedViews:
+    return SavedViews(read_input(spark, data_dir, "slicer_choices"))

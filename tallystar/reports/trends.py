@@ -12,7 +12,7 @@ from tallystar.functions.numbers import TOTAL_MONEY, sums, total
 from tallystar.operators.joins import align
 from tallystar.plans.mart import ADDITIVE_MEASURES, Mart
 from tallystar.plans.measures import PRIOR_YEAR_MEASURES, evaluate
-from tallystar.plans.slicers import SavedViews, Selection
+from tallystar.plans.slicers import Slicer
 
 
 def measures_cube(mart: Mart, by: Sequence[str]) -> DataFrame:
@@ -66,17 +66,16 @@ def daily_against_prior_year(mart: Mart, by: str) -> DataFrame:
     return align([evaluate(summary, ["sales", "sales_py", "yoy"], keys), every_day], keys)
 
 
-def monthly_series(mart: Mart, views: DataFrame | None = None) -> DataFrame:
-    """The sales of every calendar month, empty months included; overall, or per saved view.
+def monthly_series(mart: Mart, slicer: Slicer) -> DataFrame:
+    """The sales of every calendar month, empty months included, per setting of the slicers.
 
-    A view's year slicer is ignored, since the chart is there to compare years.
+    The year slicer is ignored, since the chart is there to compare years.
     """
-    slicer = Selection() if views is None else SavedViews(views, ignoring=["year"])
+    slicer = slicer.without("year")
     month = ["year", "month_number"]
     summary = mart.summarise([*month, *slicer.attributes])
     sold = evaluate(summary, ["sales"], month, slicer)
-    settings = sold.sparkSession.range(1) if views is None else views
-    every_month = _each_year(settings.select(*slicer.keys), summary.years).selectExpr(
+    every_month = _each_year(slicer.settings(sold.sparkSession), summary.years).selectExpr(
         "*", "explode(sequence(1, 12)) AS month_number"
     )
     series = align([sold, every_month], [*slicer.keys, *month])

@@ -12,7 +12,10 @@ from importlib.resources import files
 
 def sql_definition(job: Callable) -> str | None:
     """The job's statement over views named after the input tables; None if SQL cannot state it."""
-    statement = files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
+    package = job.__module__.rpartition(".")[0]
+    if not package:
+        return None
+    statement = files(package) / "sql" / f"{job.__name__}.sql"
     return with_shared_relations(statement.read_text("utf-8")) if statement.is_file() else None
 
 

@@ -1,5 +1,6 @@
 """The command line, from two JSON arrays to answers."""
 
+import shutil
 from pathlib import Path
 
 import pytest
@@ -7,7 +8,7 @@ import pytest
 from tallystar.cli import main
 from tallystar.jobs import all_jobs
 from tallystar.sources.extracts import FORECAST_FIELDS
-from tallystar.sources.releases import read_published
+from tallystar.sources.releases import Releases, read_published
 from tests.helpers import rows
 from tests.samples import SHOP_FORECAST, SHOP_SALES, as_json, line, numbered
 
@@ -51,11 +52,37 @@ def test_a_refused_load_ends_with_failure(exports, tmp_path, capsys):
     assert main(["audit", *star]) == 1
 
 
+def test_a_broken_export_leaves_the_earlier_star(spark, exports, shop_star, shop_location, tmp_path):
+    location = str(shutil.copytree(shop_location, tmp_path / "star"))
+    arguments = ["load", *exports([*SHOP_SALES, line("13/1/2009")]), "--star", location]
+    assert main([*arguments, "--month-first-only"]) == 1
+    # A made-up failure of the source system.
+    (tmp_path / "sales.json").write_text('{"error": "timed out"}')
+    assert main(arguments) == 1
+    assert Releases(spark, location).last_number() == 1
+
+
+def test_the_dashboard_takes_all_slicers(shop_star, shop_location, answer, tmp_path):
+    slicers = ["--filter", "state_province=Ohio", "--filter", "state_province=Georgia", "--filter", "brand=Acme"]
+    page = answer("dashboard", "--star", shop_location, "--to", str(tmp_path / "page"), *slicers)
+    assert len([row for row in page if row[0] == "trend"]) == 24
+    assert [row for row in page if row[4]] == [
+        ("brand", "Acme", None, None, 120, None),
+        ("customer", "11", None, None, 120, None),
+        ("kpi", "all", None, None, 120, None),
+        ("matrix", "11", 1, "Appliances", 120, None),
+        ("product", "1", None, None, 120, None),
+        ("trend", "2008-02", None, None, 100, None),
+        ("trend", "2009-02", None, None, 120, None),
+    ]
+
+
 def test_questions_to_a_published_star(shop_star, shop_location, answer):
     star = ["--star", shop_location]
     measures = ["--measures", "sales", "variance", "--by", "brand", "--filter", "year=2009"]
     assert answer("measure", *star, *measures) == [("Acme", 240, -30), ("Bolt", 120, 70)]
     assert answer("sql", *star, "SELECT sum(quantity) FROM fact_sales", "--filter", "is_weekend=true") == [(9,)]
+    assert answer("report", *star, "date_check") == [(9, 0, 0, 0, 0, 9, 12, 31, True)]
 
 
 def test_jobs_are_listed_and_run_by_name(shop_dir, answer, capsys):

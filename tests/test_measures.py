@@ -11,7 +11,7 @@ from tallystar.plans.slicers import Selection, slice_tables
 from tallystar.reports import dashboard, products, trends
 from tallystar.sources.extracts import forecast_extract, sales_extract
 from tests.helpers import assert_same_table, physical_plan, rows
-from tests.samples import frame, line, numbered
+from tests.samples import SHOP_FORECAST, SHOP_SALES, frame, line, numbered, plan
 
 
 @pytest.fixture
@@ -51,6 +51,15 @@ def test_a_cell_with_only_one_fact_is_kept(mart):
     ]
 
 
+def test_a_country_that_never_sold_keeps_its_forecast_under_every_grouping(spark):
+    forecast = frame(spark, [*SHOP_FORECAST, plan(2009, "Peru", "Acme", "5")], "forecast_extract")
+    mart = ExtractMart(frame(spark, SHOP_SALES), forecast).summarise(["continent", "brand"])
+    for by in (["country_region"], ["brand"], ["continent", "year"]):
+        assert sum(row[-1] for row in rows(evaluate(mart, ["forecast"], by).dropna(subset="forecast"))) == 325
+    by_continent = evaluate(mart, ["forecast", "sales_share"], ["continent"])
+    assert rows(by_continent) == [(None, 5, None), ("Europe", 170, 1), ("North America", 150, 1)]
+
+
 def test_the_leap_day_counts_for_february_but_for_no_single_day(mart):
     february = Selection({"year": [2009], "month_name": ["February"]})
     assert rows(evaluate(mart, ["sales", "sales_py"], ["month_year"], february)) == [("Feb 2009", 120, 100)]
@@ -70,8 +79,9 @@ def test_a_star_too_large_to_broadcast_gives_the_same_answers(extracts, shop_sta
 
 
 def test_the_dashboard_is_the_same_from_either_source(spark, extracts, shop_star, tmp_path):
-    first = dashboard.refresh_dashboard(spark, extracts, 2009, str(tmp_path))
-    second = dashboard.refresh_dashboard(spark, StarMart(shop_star.tables), 2009, str(tmp_path))
+    chosen = Selection({"year": [2009]})
+    first = dashboard.refresh_dashboard(spark, extracts, chosen, str(tmp_path))
+    second = dashboard.refresh_dashboard(spark, StarMart(shop_star.tables), chosen, str(tmp_path))
     assert first["kpi"].columns == list(MEASURES)
     assert {name: rows(table) for name, table in first.items()} == {name: rows(table) for name, table in second.items()}
 

@@ -3,12 +3,14 @@
 import pytest
 
 from tallystar.loading.tables import dim_product, fact_sales
+from tallystar.operators.grouping import summarise_sets
 from tallystar.plans.lines import valid_lines
 from tallystar.profiling.columns import date_format_check
-from tallystar.reports.jobs import kpi_summary
+from tallystar.reports import jobs
 from tallystar.sources.extracts import SALES_FIELDS, read_input, sales_extract
 from tallystar.sources.json_arrays import read_entries, records_of
 from tests.helpers import physical_plan
+from tests.samples import line, numbered, write_inputs
 
 
 @pytest.fixture
@@ -47,4 +49,21 @@ def test_the_fact_is_numbered_from_one_scan_without_a_global_sort(verbose_spark,
 
 
 def test_a_report_does_not_go_back_to_the_extract_after_its_summary(verbose_spark, awkward_dir):
-    assert "sales_extract.parquet" not in physical_plan(kpi_summary(verbose_spark, awkward_dir))
+    assert "sales_extract.parquet" not in physical_plan(jobs.kpi_summary(verbose_spark, awkward_dir))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [jobs.kpi_summary, jobs.base_measures_cube, jobs.slice_star, jobs.dashboard_refresh, jobs.dashboard_under_slicers],
+)
+def test_no_report_stages_a_row_per_product_and_customer(spark, tmp_path, monkeypatch, job):
+    def counting(*arguments):
+        parts = summarise_sets(*arguments)
+        sizes.extend(part.count() for part in parts.values())
+        return parts
+
+    sizes, products, customers = [], range(12), range(100)
+    sales = [line(product_key=key, customer_key=other, city=str(other)) for key in products for other in customers]
+    monkeypatch.setattr("tallystar.plans.mart.summarise_sets", counting)
+    job(spark, write_inputs(tmp_path, sales_extract=numbered(sales), slicer_choices=[{"view_id": 1}]))
+    assert max(sizes) <= 10 * len(products)
