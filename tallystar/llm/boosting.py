@@ -47,9 +47,8 @@ def fit_log_odds(
 
 def _best_split(bins: np.ndarray, slope: np.ndarray, curve: np.ndarray) -> tuple[int, int] | None:
     """The feature and the last bin of the lower side that lower the loss most; None if nothing lowers it."""
-    slopes, curves, counts = (
-        np.cumsum([np.bincount(feature, weights, _BINS) for feature in bins], axis=1) for weights in (slope, curve, None)
-    )
+    histograms = [[np.bincount(feature, weights, _BINS) for feature in bins] for weights in (slope, curve, None)]
+    slopes, curves, counts = np.cumsum(histograms, axis=2)
     gains = (
         slopes**2 / (curves + _PENALTY)
         + (slope.sum() - slopes) ** 2 / (curve.sum() - curves + _PENALTY)

@@ -82,7 +82,10 @@ def _search(nodes: DataFrame, hashing: LatticeHash, tables: range, threshold: fl
     hashed = settle(nodes.mapInArrow(partial(_with_cells, hashing=hashing, tables=tables), schema), "cells")
     per_table = hashing.probes + 1
     placed = hashed.selectExpr(*nodes.columns, "posexplode(cells) AS (place, bucket)").selectExpr(
-        *nodes.columns, "bucket", f"{tables.start} + place DIV {per_table} AS table", f"place % {per_table} = 0 AS is_row"
+        *nodes.columns,
+        "bucket",
+        f"{tables.start} + place DIV {per_table} AS table",
+        f"place % {per_table} = 0 AS is_row",
     )
     sizes = placed.groupBy("bucket").agg(F.count_if("is_row").alias("n_rows"), F.count("*").alias("n_members"))
     sizes = settle(sizes.where("n_rows > 0 AND n_members > 1"), "cell-sizes")
@@ -109,7 +112,8 @@ def _with_cells(batches: Iterable[pa.RecordBatch], hashing: LatticeHash, tables:
 
 def _link(hosts: pa.Table, guests: pa.Table, hashing: LatticeHash, threshold: float) -> pa.Table:
     both = pa.concat_tables([hosts, guests])
-    vectors, nodes, ids, copies = _matrix(both["embedding"]), *(both[name].to_numpy() for name in ("node", "a", "copies"))
+    nodes, ids, copies = (both[name].to_numpy() for name in ("node", "a", "copies"))
+    vectors = _matrix(both["embedding"])
     squares, split = (vectors**2).sum(axis=1), len(hosts)
     cosines = vectors[:split] @ vectors[split:].T
     cosines /= np.sqrt(np.outer(squares[:split], squares[split:]))
@@ -126,7 +130,7 @@ def _link(hosts: pa.Table, guests: pa.Table, hashing: LatticeHash, threshold: fl
 
 
 def _first_meetings(
-    vectors: np.ndarray, host: np.ndarray, guest: np.ndarray, host_is_lower: np.ndarray, hashing: LatticeHash, table: int
+    vectors: np.ndarray, host: np.ndarray, guest: np.ndarray, ascending: np.ndarray, hashing: LatticeHash, table: int
 ) -> np.ndarray:
     """Which pairs meet in no earlier table, nor in this one at the home of a lower node."""
     involved = np.bincount(np.append(host, guest), minlength=len(vectors)) > 0
@@ -139,7 +143,7 @@ def _first_meetings(
         if number < table:
             pairs = pairs[~(visits(hosts, guests) | visits(guests, hosts))]
         else:
-            pairs = pairs[host_is_lower[pairs] | ~visits(hosts, guests)]
+            pairs = pairs[ascending[pairs] | ~visits(hosts, guests)]
         if not len(pairs):
             break
     return pairs

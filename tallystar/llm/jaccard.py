@@ -158,7 +158,7 @@ class SetJoin:
         )
 
     def _prefix_postings(self) -> DataFrame:
-        """The members of each bucket. ``rest``, a set's tokens from the bucket's on, bounds an overlap that starts there."""
+        """Each bucket's members. A set's ``rest`` of tokens from there on bounds any overlap that starts there."""
         needed = f"(n_shingles * {self._threshold.numerator} - 1) DIV {self._threshold.denominator} + 1"
         prefix = f"posexplode(slice(shared, 1, int(n_shared - ({needed}) + 1))) AS (place, bucket)"
         postings = self._nodes.selectExpr("node", "doc_id", "n_shingles", "n_shared", prefix).selectExpr(

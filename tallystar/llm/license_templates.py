@@ -52,9 +52,9 @@ BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
 language governing permissions and limitations under the License."""
 _MOZILLA = """This Source Code Form is subject to the terms of the {Mozilla} Public License, v. {2.0}. If a copy of the
 MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""
-_GNU = """This program is free software: you can redistribute it and/or modify it under the terms of the {GNU %s} General
-Public License as published by the Free Software Foundation, either {version %s} of the License, or (at your option)
-any {later} version."""
+_GNU = """This program is free software: you can redistribute it and/or modify it under the terms of the {GNU %s}
+General Public License as published by the Free Software Foundation, either {version %s} of the License, or (at your
+option) any {later} version."""
 
 _GNU_VARIANTS = {
     "GPL-2.0": ("", "2"),

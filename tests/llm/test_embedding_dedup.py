@@ -29,7 +29,7 @@ def brute_force(rows):
     ids, vectors = np.array([row[0] for row in rows]), unit(np.array([row[1] for row in rows]))
     linked = vectors @ vectors.T >= 0.9
     roots = lowest_reachable(ids.tolist(), ids[np.argwhere(linked)].tolist())
-    return bag((key, links - 1, roots[key], roots[key] == key) for key, links in zip(roots, linked.sum(axis=1).tolist()))
+    return bag((key, int(links.sum()) - 1, roots[key], roots[key] == key) for key, links in zip(roots, linked))
 
 
 def test_decoding_finds_the_nearest_lattice_point():

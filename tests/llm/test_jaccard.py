@@ -62,7 +62,7 @@ def test_groups_are_exact(spark, size, threshold):
 def test_pairs_are_exact(shuffling_spark):
     rows = drifting_copies(7)
     firsts = {shingles(text, 3): doc_id for doc_id, text in sorted(rows, reverse=True)}
-    copies = [(firsts[shingles(text, 3)], doc_id, 1.0) for doc_id, text in rows if text and doc_id not in firsts.values()]
+    copies = [(firsts[shingles(text, 3)], key, 1.0) for key, text in rows if text and key not in firsts.values()]
     expected = [*all_links(zip(firsts.values(), firsts), 0.8), *copies]
     assert bag(similar_pairs(documents(shuffling_spark, rows), 3, 0.8, fragments=3, tile_side=8)) == bag(expected)
 
@@ -77,9 +77,9 @@ def test_odd_rows_and_the_edge_of_the_threshold(spark):
 
 
 def test_a_large_group_of_near_copies_takes_about_one_comparison_each(spark, monkeypatch):
-    words, compared, count_overlaps = prose("hot", 200), [], SetJoin._links
+    words, compared, links = prose("hot", 200), [], SetJoin._links
     rows = [(key, " ".join([*words[: key % 200], f"w{key}", *words[key % 200 + 1 :]])) for key in range(1500)]
-    monkeypatch.setattr(SetJoin, "_links", lambda join, pairs: compared.append(pairs.count()) or count_overlaps(join, pairs))
+    monkeypatch.setattr(SetJoin, "_links", lambda join, pairs: compared.append(pairs.count()) or links(join, pairs))
     assert bag(similar_groups(documents(spark, rows)).select("component_id").distinct()) == [(0,)]
     assert sum(compared) < 3 * len(rows)
 

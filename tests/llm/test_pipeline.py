@@ -9,9 +9,8 @@ from tallystar.llm.queries import PIECE_VOCABULARY
 from tallystar.llm.runtime import tokenizer_file
 from tests.llm.corpus import ODD_ROWS, bag, prose
 
-SCHEMA = pa.schema(
-    {"doc_id": pa.int64(), "text": pa.utf8(), "lang": pa.utf8(), "source": pa.utf8(), "n_chars": pa.int64(), "key": pa.utf8()}
-)
+TEXT, NUMBER = pa.utf8(), pa.int64()
+SCHEMA = pa.schema({"doc_id": NUMBER, "text": TEXT, "lang": TEXT, "source": TEXT, "n_chars": NUMBER, "key": TEXT})
 
 
 def write_tables(folder, rows, items):
@@ -24,8 +23,9 @@ def write_tables(folder, rows, items):
 
 def test_each_stage_takes_effect(spark, tmp_path):
     clean, question = " ".join(prose(1, 200)), " ".join(prose(2, 15))
+    rows = [(1, clean), (2, clean), (3, f"{clean} more"), (4, "1 2 3"), (5, f"Q: {question}?")]
     # The password is made up for the test.
-    rows = [(1, clean), (2, clean), (3, f"{clean} more"), (4, "1 2 3"), (5, f"Q: {question}?"), (6, "password=k3Zq9vW2")]
+    rows.append((6, "password=k3Zq9vW2"))
     encoded = corpus_pipeline.run(spark, write_tables(tmp_path, rows + ODD_ROWS, [question, None])).collect()
     lettered = {row for row in ODD_ROWS if row[1] and row[1].strip()}
     library = SentencePieceProcessor(model_file=tokenizer_file(PIECE_VOCABULARY))

@@ -29,7 +29,7 @@ def test_certain_kinds_match_plain_regular_expressions(shuffling_spark):
     rows = [*ODD_ROWS, *((key, "".join(generator.choices(parts, k=80))) for key in range(200))]
     rows += [(None, "token=token = abcdef"), (7, rows[-1][1]), rows[-1], (2000, "0123456789abcdef01234567 " * 5000)]
     report = SecretScan(documents(shuffling_spark, rows)).report().collect()
-    found = [(row.doc_id, [(each.kind, each.start, each.end) for each in row.findings if each.certain]) for row in report]
+    found = [(row.doc_id, [(f.kind, f.start, f.end) for f in row.findings if f.certain]) for row in report]
     assert bag(found) == bag((doc_id, certain_spans(text)) for doc_id, text in rows)
 
 
