@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # Recording a call site for every column operation triples the time spent building plans.
