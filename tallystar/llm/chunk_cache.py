@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from tallystar.llm.buffers import cut, flatten, offsets_of
 
 _CACHE_BYTES = 48 << 20
-_CHUNKS_PER_CALL = 1024
+_CHUNKS_AT_ONCE = 1024
 _NOTHING = pa.array([], pa.large_binary())
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
@@ -44,13 +44,13 @@ def word_ends(data: np.ndarray) -> np.ndarray:
 
 
 class ChunkCache:
-    """Encodes whole texts with ``encode_chunks``, which only sees chunks that are not in the bounded cache.
+    """Encodes whole texts with ``encode_chunk``, which only sees chunks that are not in the bounded cache.
 
     Without ``by_word`` a chunk is a whole text, which is right for any vocabulary.
     """
 
-    def __init__(self, encode_chunks: Callable[[list[str]], list[list[int]]], by_word: bool) -> None:
-        self._encode_chunks = encode_chunks
+    def __init__(self, encode_chunk: Callable[[str], list[int]], by_word: bool) -> None:
+        self._encode_chunk = encode_chunk
         self._by_word = by_word
         self._entries = (_NOTHING, _NOTHING)
 
@@ -76,10 +76,10 @@ class ChunkCache:
         places[wanted.drop_null().to_numpy()] = pc.indices_nonzero(wanted.is_valid()).to_numpy()
         new = chunks.filter(places < 0)
         places[places < 0] = len(known) + np.arange(len(new))
-        added = [self._pack(new[first : first + _CHUNKS_PER_CALL]) for first in range(0, len(new), _CHUNKS_PER_CALL)]
+        added = [self._pack(new[first : first + _CHUNKS_AT_ONCE]) for first in range(0, len(new), _CHUNKS_AT_ONCE)]
         self._entries = known, packed = pa.concat_arrays([known, new]), pa.concat_arrays([packed, *added])
         return packed.take(places)
 
     def _pack(self, chunks: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
-        encoded = self._encode_chunks(list(map(to_text, chunks.to_numpy(zero_copy_only=False))))
+        encoded = [self._encode_chunk(to_text(chunk)) for chunk in chunks.to_numpy(zero_copy_only=False)]
         return cut(np.fromiter(chain.from_iterable(encoded), np.int32), offsets_of(list(map(len, encoded))))

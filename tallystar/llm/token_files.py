@@ -11,8 +11,9 @@ holds three folders, all written through Spark's commit protocol, so a retried t
 
 from __future__ import annotations
 
+import codecs
 import json
-import os
+import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import accumulate
@@ -35,6 +36,10 @@ _FRAMES = "offset long, doc_ids array<long>, lengths array<long>, control binary
 _RANKS = "rank int, token_id int, count long"
 _SHARDS = "shard int, start long"
 _FRAME_TOKENS = 1 << 17
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+# How byte-level vocabularies spell the bytes: visible Latin-1 as itself, and the others from U+0100 on.
+_INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_ALPHABET = "".join(chr(0x100 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256))
 
 
 def write_token_files(
@@ -54,7 +59,7 @@ def write_token_files(
     id_limit = max(end_id, *Tokenizer.from_str(definition.value).get_vocab().values()) + 1
 
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _frames(batches, _encoder(definition.value, specials_as_text), end_id)
+        return _frames(batches, load_encoder(definition.value, specials_as_text), end_id)
 
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
     ordered = id_and_text(docs).repartitionByRange(*order).sortWithinPartitions(*order)
@@ -86,29 +91,33 @@ def read_token_files(spark: SparkSession, location: str, as_bytes: bool = False)
 
 
 @lru_cache(maxsize=1)
-def _encoder(definition: str, specials_as_text: bool) -> ChunkCache:
-    # A task has one core; the library would otherwise start a thread for every core of the machine.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+def load_encoder(definition: str, specials_as_text: bool) -> ChunkCache:
+    """The caching encoder for a tokenizer's JSON definition, built once per process."""
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     tokenizer.encode_special_tokens = specials_as_text
+    by_word = _splits_at_word_ends(json.loads(definition))
+    merge = tokenizer.model.tokenize
 
-    def encode_chunks(chunks: list[str]) -> list[list[int]]:
-        return [each.ids for each in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
+    def encode(chunk: str) -> list[int]:
+        # A plain word is a single piece, and going straight to the model spares two thirds of the time.
+        if by_word and _PLAIN_WORD.fullmatch(chunk):
+            return [token.id for token in merge(codecs.charmap_decode(chunk.encode(), "strict", _BYTE_ALPHABET)[0])]
+        return tokenizer.encode(chunk, add_special_tokens=False).ids
 
-    return ChunkCache(encode_chunks, by_word=_splits_before_spaces(json.loads(definition)))
+    return ChunkCache(encode, by_word)
 
 
-def _splits_before_spaces(settings: dict) -> bool:
-    """Whether the tokenizer itself starts a new piece at every space that follows a word."""
-    splitter = settings["pre_tokenizer"] or {}
+def _splits_at_word_ends(settings: dict) -> bool:
+    """Whether this is a plain byte-level tokenizer, whose special tokens no cut at a word's end can hit."""
+    splitter, specials = settings["pre_tokenizer"] or {}, settings["added_tokens"]
     return (
         settings["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not any(" " in token["content"] or token["rstrip"] for token in settings["added_tokens"])
+        and all(re.fullmatch(r"<[^\s.,]*>", token["content"]) and not token["rstrip"] for token in specials)
     )
 
 

@@ -22,7 +22,7 @@ def encode(values: np.ndarray) -> tuple[bytes, bytes]:
     groups = np.pad(values.astype("<u4", copy=False), (0, -len(values) % 4)).reshape(-1, 4)
     codes = (groups > 0xFF).astype(np.uint8) + (groups > 0xFFFF) + (groups > 0xFFFFFF)
     control = codes[:, 0] | codes[:, 1] << 2 | codes[:, 2] << 4 | codes[:, 3] << 6
-    return control.tobytes(), groups.view(np.uint8)[_BYTE_MASKS.take(control, axis=0)].tobytes()
+    return control.tobytes(), groups.view(np.uint8).compress(_BYTE_MASKS.take(control, axis=0).ravel()).tobytes()
 
 
 def decode(control: bytes, data: bytes, count: int) -> np.ndarray:

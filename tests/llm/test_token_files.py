@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from tallystar.llm import chunk_cache, queries, varbyte
 from tallystar.llm.runtime import tokenizer_file
-from tallystar.llm.token_files import read_token_files, write_token_files
+from tallystar.llm.token_files import load_encoder, read_token_files, write_token_files
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose, stored_rows
 
 
@@ -23,6 +23,11 @@ def tokenizer():
     return Tokenizer.from_file(tokenizer_file(queries.BYTE_VOCABULARY))
 
 
+@pytest.fixture(scope="module")
+def encoder(tokenizer):
+    return load_encoder(tokenizer.to_str(), False)
+
+
 def ids_of(tokenizer, text):
     return tokenizer.encode(text or "", add_special_tokens=False).ids
 
@@ -45,16 +50,15 @@ def test_a_cut_off_stream_is_refused():
 
 
 @settings(max_examples=400, deadline=None)
-@given(st.lists(st.text(" \n\t,.'sat1é日 \u0085 　\x1c", max_size=25), max_size=4))
-def test_cutting_at_word_ends_changes_no_id(tokenizer, texts):
-    cache = chunk_cache.ChunkCache(lambda chunks: [ids_of(tokenizer, chunk) for chunk in chunks], by_word=True)
-    ids, offsets = cache.encode(pa.array(texts, pa.large_binary()))
+@given(st.lists(st.text(" \n\t,.'sat1éßí×日 \u0085 　\x1c", max_size=25), max_size=4))
+def test_cutting_at_word_ends_changes_no_id(tokenizer, encoder, texts):
+    ids, offsets = encoder.encode(pa.array(texts, pa.large_binary()))
     assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == [ids_of(tokenizer, text) for text in texts]
 
 
 def test_a_full_cache_stays_right(tokenizer, monkeypatch):
     monkeypatch.setattr(chunk_cache, "_CACHE_BYTES", 2000)
-    cache = chunk_cache.ChunkCache(lambda chunks: [ids_of(tokenizer, chunk) for chunk in chunks], by_word=True)
+    cache = chunk_cache.ChunkCache(lambda chunk: ids_of(tokenizer, chunk), by_word=True)
     for seed in (1, 2, 1, 3, 2):
         text = " ".join(prose(seed, 200))
         assert cache.encode(pa.array([text], pa.large_binary()))[0].tolist() == ids_of(tokenizer, text)
