@@ -7,18 +7,22 @@ all of them as one. The corpus is scanned against a broadcast hash set of those
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.llm.expressions import ascii_lower, group_spans, replace_spans
+from tallystar.llm.expressions import group_spans, replace_spans
 from tallystar.llm.runtime import id_and_text, keep_only_result, rewrite_texts, row_key, settle
 from tallystar.operators.joins import lookup
 
 BROADCAST_BYTES = 64 << 20
 
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
-_WORD = f"[^{_SEPARATORS}]+"
-_WORD_WITH_SEPARATORS = rf"\G[{_SEPARATORS}]*+{_WORD}[{_SEPARATORS}]*"
+_SEPARATORS = "".join(character for character in map(chr, range(128)) if not character.isalnum())
+# Java tests single characters against a bitmap, but ranges one after the other, which takes several times as long.
+_LISTED = "".join(rf"\x{ord(character):02X}" for character in _SEPARATORS)
+_WORD = f"[^{_LISTED}]+"
+_WORD_WITH_SEPARATORS = rf"\G[{_LISTED}]*+{_WORD}[{_LISTED}]*"
 
 
 class Contamination:
@@ -62,7 +66,8 @@ class Contamination:
 
 
 def _words() -> Column:
-    return F.regexp_extract_all(ascii_lower(F.col("text")), F.lit(_WORD), 0)
+    spaced = F.translate("text", ascii_uppercase + _SEPARATORS, ascii_lowercase + " " * len(_SEPARATORS))
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
@@ -91,4 +96,5 @@ def _find_leaks(docs: DataFrame, benchmark: DataFrame, window: int, broadcast_by
     # A plain equality would become part of the join key, and every probe would have to copy its words.
     hits = probable.where("array_contains(array(sought), found)")
     item_ids = F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids")
-    return group_spans(hits.selectExpr("key", "start", "start + size(sought) AS end", "item_ids"), "key", "spans", item_ids)
+    spans = hits.selectExpr("key", "start", "start + size(sought) AS end", "item_ids")
+    return group_spans(spans, "key", "spans", item_ids)
