@@ -5,8 +5,8 @@ dealt into blocks of bounded size, and the range of hashes is cut into shards; b
 A block asks each shard once about its distinct n-grams there, in packed arrays. The shard answers in the same
 order, so neither questions nor answers need to say where in the block an n-gram stands.
 
-However common an n-gram is, its shard hears of it once per block. Blocks follow from the rows' content alone, so
-a task that is run again asks exactly the same.
+However common an n-gram is, its shard hears of it once per block. A row's block never changes, so a task
+that is run again asks exactly the same.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.llm.buffers import SLICE_BYTES, cut, flatten, utf8
-from tallystar.llm.runtime import id_and_text, ship_package
+from tallystar.llm.runtime import id_and_text, settle, ship_package
 from tallystar.operators.frames import union_all
 
 _BLOCKS_PER_SHARD = 3
@@ -59,12 +59,17 @@ class BlockedCorpus:
 
     def __init__(self, docs: DataFrame, block_bytes: int = SLICE_BYTES) -> None:
         ship_package(docs.sparkSession)
-        docs = id_and_text(docs).fillna({"text": ""})
-        size = docs.agg(F.sum(F.octet_length("text") + _ROW_OVERHEAD_BYTES)).first()[0] or 0
+        docs = id_and_text(docs).fillna({"text": ""}).withColumn("draw", F.xxhash64("doc_id", "text"))
+        row_bytes = F.octet_length("text") + _ROW_OVERHEAD_BYTES
+        alike = docs.groupBy("draw").agg(F.sum(row_bytes).alias("total"), F.max(row_bytes).alias("single"))
+        size, surplus = alike.selectExpr("coalesce(sum(total), 0)", "coalesce(max(total - single), 0)").first()
+        if surplus > block_bytes:
+            # No hash parts rows that are equal in id and text. Numbers do, once they are stored.
+            docs = settle(docs.withColumn("draw", F.xxhash64(F.monotonically_increasing_id())), "documents")
         cores = docs.sparkSession.sparkContext.defaultParallelism
         blocks = max(math.ceil(size / block_bytes), cores)
         self._shards = max(math.ceil(blocks / _BLOCKS_PER_SHARD), cores)
-        self._docs = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int"))
+        self._docs = docs.select("doc_id", "text", F.pmod("draw", F.lit(blocks)).cast("int").alias("block"))
 
     def scan(self, work: Callable[[Block], pa.Table], schema: str, answers: Sequence[DataFrame] = ()) -> DataFrame:
         """Run ``work`` on every block, with that block's part of the ``answers``."""

@@ -96,5 +96,5 @@ def _find_leaks(docs: DataFrame, benchmark: DataFrame, window: int, broadcast_by
     # A plain equality would become part of the join key, and every probe would have to copy its words.
     hits = probable.where("array_contains(array(sought), found)")
     item_ids = F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids")
-    spans = hits.selectExpr("key", "start", "start + size(sought) AS end", "item_ids")
+    spans = hits.selectExpr("key", "start", "start + size(sought) AS end", "item_ids").distinct()
     return group_spans(spans, "key", "spans", item_ids)

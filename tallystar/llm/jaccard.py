@@ -65,11 +65,13 @@ def similar_pairs(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """The unchanged rows with the smallest id of their group; of rows equal in id and text, one."""
     groups = similar_groups(docs, shingle_words, threshold)
-    name = temporary_name()
-    dropped = groups.where("doc_id > component_id").select(F.col("doc_id").alias(name))
-    kept = docs.join(dropped, F.col("doc_id") == F.col(name), "left_anti")
-    twins = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("doc_id")
-    return kept.withColumn(name, F.row_number().over(twins)).where(F.col(name) == 1).drop(name)
+    place, dropped, copy_no = (temporary_name() for _ in range(3))
+    losers = groups.where("doc_id > component_id").select(F.col("doc_id").alias(dropped))
+    # Rows without an id are spread by their text, and the join and the window share one shuffle.
+    placed = docs.withColumn(place, F.coalesce("doc_id", F.xxhash64("text")))
+    kept = placed.join(losers, (F.col(place) == F.col(dropped)) & F.col("doc_id").isNotNull(), "left_anti")
+    twins = Window.partitionBy(place, F.xxhash64("text")).orderBy("doc_id")
+    return kept.withColumn(copy_no, F.row_number().over(twins)).where(F.col(copy_no) == 1).drop(place, copy_no)
 
 
 class SetJoin:

@@ -13,11 +13,12 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallystar.session import session_settings
 from tallystar.sources.releases import write_table
 from tallystar.workspace import new_folder, scratch_scope
 
 _PACKAGE = Path(__file__).resolve().parents[1]
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _shipping = Lock()
 
 
@@ -46,13 +47,8 @@ def keep_only_result(spark: SparkSession, label: str, build: Callable[[], DataFr
 
 
 def _store(df: DataFrame, folder: str) -> DataFrame:
-    settings = df.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with session_settings(df.sparkSession, _FREE_SHUFFLES):
         return write_table(df, folder)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

@@ -48,7 +48,8 @@ def _count_shingles(block: Block, size: int) -> pa.Table:
 def _frequency_classes(addresses: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Class 0 for a shingle of one row only, and two more for each doubling.
 
-    Shingles with one address are counted together. That can only move them back in the order, for all rows alike.
+    Shingles with one address are counted together, and a block's count stops at 255. Both only move a shared
+    shingle within the order, for all rows alike, and the join is exact under any order.
     """
     _, shingles = np.unique(addresses, return_inverse=True)
     return np.minimum(np.ceil(2 * np.log2(np.bincount(shingles, counts))), 63).astype(np.uint8)[shingles]
