@@ -54,8 +54,12 @@ def train_language_model(
     excerpts = labelled.where(F.col("lang").isNotNull() & _has_letter()).select(
         F.col("lang").cast("string"), F.substring("text", first, excerpt_chars).alias("excerpt"), draw.alias("draw")
     )
-    ranked = excerpts.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
-    chosen = ranked.where(F.col("rank") <= max_per_language).orderBy("rank", "lang").limit(max_examples)
+    # Rows compete for a language's seats, which is settled before the shuffle and spreads a common language out.
+    seated = excerpts.groupBy("lang", F.pmod("draw", F.lit(max_per_language)).alias("seat")).agg(
+        F.min_by("excerpt", "draw").alias("excerpt")
+    )
+    ranked = seated.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("seat")))
+    chosen = ranked.orderBy("rank", "lang").limit(max_examples)
     rows = chosen.select("lang", F.col("excerpt").cast("binary")).collect()
     return fit(sorted({(lang, bytes(excerpt)) for lang, excerpt in rows}), units, steps, seed)
 
