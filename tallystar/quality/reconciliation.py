@@ -13,6 +13,7 @@ from tallystar.plans.lines import invalid_lines, valid_lines
 from tallystar.plans.star import build_sales_fact
 from tallystar.sources.extracts import sales_extract
 from tallystar.sources.releases import publish_tables
+from tallystar.workspace import new_folder, scratch_scope
 
 
 def reconcile(sales: DataFrame, fact: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -42,8 +43,10 @@ def source_reconciliation(
 ) -> DataFrame:
     """Write the sales fact and the rejected rows, and reconcile what was written with the extract."""
     sales = sales_extract(spark, data_dir)
-    tables = {"fact_sales": build_sales_fact(valid_lines(sales)), "rejected_lines": invalid_lines(sales)}
-    written = publish_tables(spark, tables, location)
+    location = location or new_folder(spark, "reconciliation")
+    with scratch_scope(spark):
+        tables = {"fact_sales": build_sales_fact(valid_lines(sales)), "rejected_lines": invalid_lines(sales)}
+        written = publish_tables(spark, tables, location)
     return reconcile(sales, written["fact_sales"], written["rejected_lines"])
 
 

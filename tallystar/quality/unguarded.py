@@ -20,7 +20,7 @@ from tallystar.plans.dimensions import MEMBER_COLUMNS
 from tallystar.plans.model import PLACE, PRODUCT_DETAILS, TABLES
 from tallystar.sources.extracts import forecast_extract, sales_extract
 from tallystar.sources.releases import publish_tables
-from tallystar.workspace import checkpoint
+from tallystar.workspace import checkpoint, new_folder, scratch_scope
 
 _FORECAST_CELL = ("forecast_year", "country_region", "brand")
 
@@ -87,11 +87,17 @@ def geography_lookup_guard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validation_report(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Write and return the closing checks of an unguarded star, all of them, with one verdict."""
-    lines = _all_lines(spark, data_dir)
+    location = location or new_folder(spark, "validation")
+    with scratch_scope(spark):
+        report = _closing_checks(_all_lines(spark, data_dir)).selectExpr("*", "bool_and(passed) OVER () AS all_passed")
+        return publish_tables(spark, {"validation_report": report}, location)["validation_report"]
+
+
+def _closing_checks(lines: DataFrame) -> DataFrame:
     places = checkpoint(_totals_per_place(lines))
     products = lines.select("product_key").distinct()
     customers = _first_lines(lines, "customer_key", "customer_code")
-    checks = compare_figures(
+    return compare_figures(
         figures(
             places,
             "expected",
@@ -117,8 +123,6 @@ def validation_report(spark: SparkSession, data_dir: str, location: str | None =
                AS (name, expected, actual)"""
         ),
     )
-    report = checks.selectExpr("*", "bool_and(passed) OVER () AS all_passed")
-    return publish_tables(spark, {"validation_report": report}, location)["validation_report"]
 
 
 def _totals_per_place(lines: DataFrame) -> DataFrame:

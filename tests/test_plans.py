@@ -66,4 +66,5 @@ def test_no_report_stages_a_row_per_product_and_customer(spark, tmp_path, monkey
     sales = [line(product_key=key, customer_key=other, city=str(other)) for key in products for other in customers]
     monkeypatch.setattr("tallystar.plans.mart.summarise_sets", counting)
     job(spark, write_inputs(tmp_path, sales_extract=numbered(sales), slicer_choices=[{"view_id": 1}]))
-    assert max(sizes) <= 10 * len(products)
+    # The largest is that of the matrix: its ten customers by product, and one cell for everyone else.
+    assert max(sizes) <= 10 * len(products) + 1
