@@ -28,7 +28,8 @@ def flatten(values: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
 
 def cut(data: np.ndarray, offsets: np.ndarray) -> pa.LargeBinaryArray:
     """The bytes of ``data`` between neighbouring ``offsets``, which count its elements."""
-    buffers = [None, pa.py_buffer(offsets.astype(np.int64) * data.itemsize), pa.py_buffer(data)]
+    byte_offsets = np.ascontiguousarray(offsets if data.itemsize == 1 else offsets * data.itemsize, np.int64)
+    buffers = [None, pa.py_buffer(byte_offsets), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 

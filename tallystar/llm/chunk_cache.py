@@ -7,18 +7,20 @@ can then be cut there into chunks that encode independently, and a corpus repeat
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Callable
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from xxhash import xxh3_64_intdigest
 
 from tallystar.llm.buffers import cut, flatten, offsets_of
 
-_CACHE_BYTES = 48 << 20
+_CACHE_BYTES = 64 << 20
+_SLOTS = 1 << 23
 _CHUNKS_AT_ONCE = 1024
-_NOTHING = pa.array([], pa.large_binary())
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
 
@@ -43,16 +45,32 @@ def word_ends(data: np.ndarray) -> np.ndarray:
     return ends[letter & ((here == ord(",")) | (here == ord("."))) | visible & ((here == 0x20) | (here == 0x0A))]
 
 
+class _Shelf:
+    """Byte strings that are numbered as they are added, in buffers that grow in place."""
+
+    def __init__(self) -> None:
+        self.data, self.offsets = bytearray(), array("q", [0, 0])
+
+    def add(self, values: pa.LargeBinaryArray) -> None:
+        data, offsets = flatten(values)
+        self.offsets.frombytes((offsets[1:] + len(self.data)).tobytes())
+        self.data += data.data
+
+    def take(self, numbers: np.ndarray) -> pa.LargeBinaryArray:
+        return cut(np.frombuffer(self.data, np.uint8), np.frombuffer(self.offsets, np.int64)).take(numbers)
+
+
 class ChunkCache:
     """Encodes whole texts with ``encode_chunk``, which only sees chunks that are not in the bounded cache.
 
-    Without ``by_word`` a chunk is a whole text, which is right for any vocabulary.
+    A chunk's hash names a slot, which points at the last chunk that was stored for it; that one is then compared
+    in full. Without ``by_word`` a chunk is a whole text, which is right for any vocabulary.
     """
 
     def __init__(self, encode_chunk: Callable[[str], list[int]], by_word: bool) -> None:
         self._encode_chunk = encode_chunk
         self._by_word = by_word
-        self._entries = (_NOTHING, _NOTHING)
+        self._forget()
 
     def encode(self, texts: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets that divide them among the texts."""
@@ -66,19 +84,22 @@ class ChunkCache:
         ids, ends = flatten(self._look_up(chunks.dictionary).take(chunks.indices))
         return ids.view(np.int32), ends[np.searchsorted(cuts, offsets)] // 4
 
+    def _forget(self) -> None:
+        self._slots, self._known, self._packed = np.zeros(_SLOTS, np.int32), _Shelf(), _Shelf()
+
     def _look_up(self, chunks: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
-        """The packed ids of distinct ``chunks``. A full cache forgets its later half, which has the rarer words."""
-        known, packed = self._entries
-        if known.nbytes + packed.nbytes > _CACHE_BYTES:
-            known, packed = known[: len(known) // 2], packed[: len(known) // 2]
-        wanted = pc.index_in(known, value_set=chunks)
-        places = np.full(len(chunks), -1)
-        places[wanted.drop_null().to_numpy()] = pc.indices_nonzero(wanted.is_valid()).to_numpy()
-        new = chunks.filter(places < 0)
-        places[places < 0] = len(known) + np.arange(len(new))
-        added = [self._pack(new[first : first + _CHUNKS_AT_ONCE]) for first in range(0, len(new), _CHUNKS_AT_ONCE)]
-        self._entries = known, packed = pa.concat_arrays([known, new]), pa.concat_arrays([packed, *added])
-        return packed.take(places)
+        """The packed ids of distinct ``chunks``."""
+        if len(self._known.data) + len(self._packed.data) + 16 * len(self._known.offsets) > _CACHE_BYTES:
+            self._forget()
+        slots = np.fromiter(map(xxh3_64_intdigest, chunks.to_numpy(zero_copy_only=False)), np.uint64) % _SLOTS
+        numbers = self._slots[slots]
+        missing = np.flatnonzero(pc.not_equal(self._known.take(numbers), chunks))
+        for some in np.array_split(missing, len(missing) // _CHUNKS_AT_ONCE + 1):
+            new, first = chunks.take(some), len(self._known.offsets) - 1
+            self._packed.add(self._pack(new))
+            self._known.add(new)
+            self._slots[slots[some]] = numbers[some] = first + np.arange(len(some))
+        return self._packed.take(numbers)
 
     def _pack(self, chunks: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
         encoded = [self._encode_chunk(to_text(chunk)) for chunk in chunks.to_numpy(zero_copy_only=False)]

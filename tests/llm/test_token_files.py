@@ -2,6 +2,7 @@
 
 import zlib
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -56,8 +57,16 @@ def test_cutting_at_word_ends_changes_no_id(tokenizer, encoder, texts):
     assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == [ids_of(tokenizer, text) for text in texts]
 
 
+def test_all_short_runs_of_plain_characters_get_the_ids_of_the_library(tokenizer, encoder):
+    texts = ["".join(parts) for parts in product([" ", "\n", "'", "s", "ll", "É", "7", "$", ".", "the"], repeat=4)]
+    texts += [f" a{chr(code)}b {chr(code)}" for code in range(0x180)]
+    ids, offsets = encoder.encode(pa.array(texts, pa.large_binary()))
+    assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == [ids_of(tokenizer, text) for text in texts]
+
+
 def test_a_full_cache_stays_right(tokenizer, monkeypatch):
-    monkeypatch.setattr(chunk_cache, "_CACHE_BYTES", 2000)
+    monkeypatch.setattr(chunk_cache, "_CACHE_BYTES", 20_000)
+    monkeypatch.setattr(chunk_cache, "_SLOTS", 128)
     cache = chunk_cache.ChunkCache(lambda chunk: ids_of(tokenizer, chunk), by_word=True)
     for seed in (1, 2, 1, 3, 2):
         text = " ".join(prose(seed, 200))
