@@ -29,6 +29,7 @@ from tallystar.operators.sizing import estimated_bytes
 _BYTES_PER_PASS = 256 << 20
 _USABLE = """vec_id IS NOT NULL AND exists(embedding, x -> x != 0)
     AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"""
+_NO_LINKS = pa.schema(dict.fromkeys(["node", "links", "a", "b"], pa.int64())).empty_table()
 
 
 def near_duplicate_vectors(
@@ -101,7 +102,7 @@ def _matrix(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def _with_cells(batches: Iterable[pa.RecordBatch], hashing: LatticeHash, tables: range) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in (whole.slice(first, TILE_SIDE) for whole in batches for first in range(0, len(whole), TILE_SIDE)):
         lengths = pc.list_value_length(batch["embedding"])
         for length in lengths.unique():
             alike = batch.filter(pc.equal(lengths, length))
@@ -110,23 +111,30 @@ def _with_cells(batches: Iterable[pa.RecordBatch], hashing: LatticeHash, tables:
             yield alike.append_column("cells", lists(cells.ravel(), np.arange(len(cells) + 1) * cells.shape[1]))
 
 
-def _link(hosts: pa.Table, guests: pa.Table, hashing: LatticeHash, threshold: float) -> pa.Table:
-    both = pa.concat_tables([hosts, guests])
-    nodes, ids, copies = (both[name].to_numpy() for name in ("node", "a", "copies"))
-    vectors = _matrix(both["embedding"])
-    squares, split = (vectors**2).sum(axis=1), len(hosts)
-    cosines = vectors[:split] @ vectors[split:].T
-    cosines /= np.sqrt(np.outer(squares[:split], squares[split:]))
-    host, guest = np.nonzero(cosines >= threshold) + np.array([[0], [split]])
-    host, guest = (side[nodes[host] != nodes[guest]] for side in (host, guest))
-    if len(host):
-        first = _first_meetings(vectors, host, guest, nodes[host] < nodes[guest], hashing, both["table"][0].as_py())
-        host, guest = host[first], guest[first]
-    links = np.bincount(np.append(host, guest), copies[np.append(guest, host)], len(both)).astype(np.int64)
+def _link(tile: pa.Table, hosts: np.ndarray, guests: np.ndarray, hashing: LatticeHash, threshold: float) -> pa.Table:
+    vectors = _matrix(tile["embedding"])
+    host, guest = _close_pairs(vectors, hosts, guests, threshold)
+    if not len(host):
+        return _NO_LINKS
+    nodes, ids, copies = (tile[name].to_numpy() for name in ("node", "a", "copies"))
+    first = _first_meetings(vectors, host, guest, nodes[host] < nodes[guest], hashing, tile["table"][0].as_py())
+    host, guest = host[first], guest[first]
+    links = np.bincount(np.append(host, guest), copies[np.append(guest, host)], len(tile)).astype(np.int64)
     linked = links > 0
     members, roots = spanning_stars(ids[host], ids[guest])
-    columns = nodes[linked], links[linked], ids[linked], roots[members.searchsorted(ids[linked])]
-    return pa.table(list(columns), names=["node", "links", "a", "b"])
+    columns = [nodes[linked], links[linked], ids[linked], roots[members.searchsorted(ids[linked])]]
+    return pa.table(columns, schema=_NO_LINKS.schema)
+
+
+def _close_pairs(
+    vectors: np.ndarray, hosts: np.ndarray, guests: np.ndarray, threshold: float
+) -> tuple[np.ndarray, np.ndarray]:
+    squares = np.einsum("ij,ij->i", vectors, vectors)
+    lengths = np.outer(squares[hosts], squares[guests])
+    cosines = np.divide(vectors[hosts] @ vectors[guests].T, np.sqrt(lengths, out=lengths), out=lengths)
+    row, column = np.divmod(np.flatnonzero(cosines >= threshold), len(guests))
+    different = hosts[row] != guests[column]
+    return hosts[row[different]], guests[column[different]]
 
 
 def _first_meetings(

@@ -198,23 +198,21 @@ class SetJoin:
         return f"({overlap}) * {self._share.denominator}L >= ({sizes}) * {self._share.numerator}L"
 
 
-def _plausible_pairs(rows: pa.Table, columns: pa.Table, share: Fraction, quota: int | None) -> pa.Table:
+def _plausible_pairs(
+    tile: pa.Table, rows: np.ndarray, columns: np.ndarray, share: Fraction, quota: int | None
+) -> pa.Table:
     """Each row's likeliest partners, and whether those are all that it has in this tile."""
 
     def outer(operation: np.ufunc, name: str) -> np.ndarray:
-        return operation.outer(rows[name].to_numpy(), columns[name].to_numpy())
+        values = tile[name].to_numpy()
+        return operation.outer(values[rows], values[columns])
 
-    def signs(side: pa.Table) -> np.ndarray:
-        return 1 - 2 * np.unpackbits(flatten(utf8(side["parity"]))[0]).reshape(len(side), -1).astype(np.float32)
-
-    if not len(rows) or not len(columns):
-        return pa.table({"x": np.empty(0, np.int64), "y": np.empty(0, np.int64), "complete": np.empty(0, bool)})
-    row_signs = signs(rows)
-    differing = (row_signs.shape[1] - row_signs @ signs(columns).T).astype(np.int64) // 2
+    signs = 1 - 2 * np.unpackbits(flatten(utf8(tile["parity"]))[0]).reshape(len(tile), -1).astype(np.float32)
+    differing = (signs.shape[1] - signs[rows] @ signs[columns].T).astype(np.int64) // 2
     most_overlap = np.minimum(outer(np.minimum, "rest"), (outer(np.add, "n_shared") - differing) // 2)
     margin = most_overlap * share.denominator - outer(np.add, "n_shingles") * share.numerator
     row, column = np.nonzero((margin >= 0) & outer(np.not_equal, "component_id"))
     best_first = np.lexsort((-margin[row, column], row))
     chosen = best_first[np.arange(len(row)) - row.searchsorted(row) < (quota or len(columns))]
-    x, y = rows["node"].to_numpy()[row[chosen]], columns["node"].to_numpy()[column[chosen]]
+    x, y = tile["node"].to_numpy()[[rows[row[chosen]], columns[column[chosen]]]]
     return pa.table({"x": np.minimum(x, y), "y": np.maximum(x, y), "complete": np.full(len(x), len(x) == len(row))})

@@ -18,6 +18,7 @@ NEIGHBOURS = np.array(
     [point for point in product((-1, 0, 1), repeat=8) if sum(map(abs, point)) == 2]
     + [point for point in product((-0.5, 0.5), repeat=8) if sum(point) % 2 == 0]
 )
+_DOUBLED_NEIGHBOURS = (2 * NEIGHBOURS).astype(np.int64)
 _VECTORS_PER_CELL = 256
 _CELLS_PER_BLOCK = (64, 1024)
 _TRIAL_PAIRS = 10_000
@@ -71,10 +72,14 @@ class LatticeHash:
         per_block = points.reshape(-1, 8)
         centres = nearest_points(per_block)
         closeness = ((per_block - centres) @ NEIGHBOURS.T).reshape(len(points), -1)
-        closest = np.argpartition(-closeness, self.probes, axis=1)[:, : self.probes]
-        home = (2 * centres).astype(np.int64).reshape(points.shape) @ factors[1:, None] + factors[0]
-        moves = (factors[1:].reshape(-1, 8) @ (2 * NEIGHBOURS).astype(np.int64).T).ravel()
-        return np.hstack([home, home + moves[closest]])
+        home = (2 * centres).astype(np.int64).reshape(points.shape) @ factors[1:] + factors[0]
+        moves = (factors[1:].reshape(-1, 8) @ _DOUBLED_NEIGHBOURS.T).ravel()
+        cells = [home]
+        for _ in range(self.probes):
+            closest = closeness.argmax(axis=1)
+            closeness[np.arange(len(points)), closest] = -np.inf
+            cells.append(home + moves[closest])
+        return np.stack(cells, axis=1)
 
 
 def visits(guests: np.ndarray, hosts: np.ndarray) -> np.ndarray:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -11,9 +12,11 @@ TILE_SIDE = 1024
 
 
 def compare_in_tiles(
-    members: DataFrame, compare: Callable[[pa.Table, pa.Table], pa.Table], schema: str, side: int = TILE_SIDE
+    members: DataFrame, compare: Callable[[pa.Table, np.ndarray, np.ndarray], pa.Table], schema: str, side: int
 ) -> DataFrame:
-    """Run ``compare(rows, columns)`` so that each bucket's ``is_row`` members meet each of its members once.
+    """Let each bucket's ``is_row`` members meet each of its members once, in ``compare(tile, rows, columns)``.
+
+    That gets the members of one tile, and the positions in it of those on either side.
 
     ``members`` also has a ``bucket``, a ``node`` that is unique in it, and the bucket's ``n_rows`` and
     ``n_members``. Both sides are cut by a hash of the node into parts of about ``side`` members.
@@ -38,5 +41,5 @@ def compare_in_tiles(
         "tile % width = own_column AS in_columns",
     )
     return tiled.groupBy("bucket", "tile").applyInArrow(
-        lambda tile: compare(tile.filter(tile["in_rows"]), tile.filter(tile["in_columns"])), schema
+        lambda tile: compare(tile, *(np.flatnonzero(tile[name]) for name in ("in_rows", "in_columns"))), schema
     )
