@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tallystar.functions.dates import CALENDAR_ATTRIBUTES, calendar_attributes, period_start
 from tallystar.functions.numbers import sums
-from tallystar.operators.grouping import first_rows, summarise_sets
+from tallystar.operators.grouping import first_rows, summarise_sets, variants
 from tallystar.operators.joins import lookup
 from tallystar.operators.sizing import fits_broadcast
 from tallystar.plans import dimensions
@@ -37,6 +37,9 @@ _LEADS_TO = {
     "country_region": ("continent",),
 }
 
+# Besides the product, the keys whose number grows with the data.
+_GROWING_KEYS = frozenset(["customer_key", "geography_key", "city"])
+
 ATTRIBUTES = frozenset(
     ["product_key", "customer_key", *CALENDAR_ATTRIBUTES]
     + [attribute for attributes in _LEADS_TO.values() for attribute in attributes]
@@ -177,12 +180,13 @@ class ExtractMart(Mart):
 
     def prepare(self, *questions: Question) -> Summary:
         lines, tables = self._lines, {}
+        wanted = [attribute for question in questions for attribute in question.wanted]
         if early := _needed_on_lines(questions, self._LINE_KEYS):
-            products = dimensions.product_dimension(dimensions.members_of(lines, "products"))
+            details = _route(wanted, self._LINE_KEYS)["product_key"]
+            products = _dimension("product_key", variants(lines, ["product_key", *details], "record_no"), details)
             tables["product_key"] = products = stage(products, "products")
             lines = lookup(lines.drop(*early), products.select("product_key", *early), ["product_key"], stored=True)
         available = [*self._LINE_KEYS, *early]
-        wanted = [attribute for question in questions for attribute in question.wanted]
         periods = [period_start(question.wanted) for question in questions]
         lines = lines.withColumns(calendar_attributes("order_date", ["year", *periods, *wanted]))
 
@@ -256,7 +260,7 @@ def _needed_on_lines(questions: Iterable[Question], keys: Sequence[str]) -> list
     """
     needed = set()
     for question in questions:
-        others = set(_own_columns(question.wanted, keys)) - {"product_key", "country_region", *question.filters}
+        others = _GROWING_KEYS.intersection(_own_columns(question.wanted, keys)).difference(question.filters)
         if others and "product_key" not in question.wanted:
             needed.update(question.wanted)
     return [attribute for attribute in PRODUCT_DETAILS if attribute in needed]

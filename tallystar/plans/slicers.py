@@ -111,22 +111,23 @@ class SavedViews:
     def count_distinct(self, rows: DataFrame, by: Sequence[str], column: str, name: str) -> DataFrame:
         """Per view, the distinct values of ``column`` among the rows that pass, grouped ``by`` others.
 
-        Rows are not repeated per view. Each value gathers its views, and values with the same ones count together.
+        The rows are many, so they never meet the views. Those are decided on the small grid of the slicers' values;
+        each value then gathers its views, and values with the same ones count together.
         """
-        views = F.expr("sort_array(array_distinct(flatten(collect_set(_views.view_id)))) AS _views")
-        per_value = self._with_views(rows, range(0)).groupBy(*dict.fromkeys([*by, column])).agg(views)
+        cell = F.struct(*self.attributes).alias("_cell")
+        grid = self.apply(rows.select(*self.attributes).distinct())
+        decided = grid.groupBy(cell).agg(F.collect_list("view_id").alias("_views"))
+        placed = lookup(rows.select("*", cell), stage(decided, "view-grid"), ["_cell"], "inner", stored=True)
+        views = F.expr("sort_array(array_distinct(flatten(collect_set(_views)))) AS _views")
+        per_value = placed.groupBy(*dict.fromkeys([*by, column])).agg(views)
         per_view = per_value.groupBy(*by, "_views").count().selectExpr("*", "explode(_views) AS view_id")
         return per_view.groupBy("view_id", *by).agg(F.sum("count").alias(name))
 
     def apply(self, rows: DataFrame, years: range = range(0)) -> DataFrame:
-        """Each aggregated row once for every view that it passes, with that view's ``one_year``."""
-        return self._with_views(rows, years).selectExpr("inline(_views)", *rows.columns)
+        """Each aggregated row once for every view that it passes, with that view's ``one_year``.
 
-    def _with_views(self, rows: DataFrame, years: range) -> DataFrame:
-        """The rows that pass any view, with those ``_views``.
-
-        That is decided on the small grid of the slicers' values. Views are indexed by one slicer, so a cell meets
-        only the views that name its value there or leave that slicer open.
+        Views are indexed by the values of one slicer, so a row meets only the views that name its
+        value there or leave that slicer open.
         """
         attribute, chosen = next(iter(self._lists.items()))
         in_calendar = f"year -> year >= {years.start} AND year < {years.stop}"
@@ -139,16 +140,13 @@ class SavedViews:
                            transform(array_distinct({chosen}), value -> concat('=', value)),
                            array('open'))) AS _entry""",
         )
-        placed = rows.withColumn("_cell", F.struct(*self.attributes))
-        grid = placed.select("_cell").distinct().select("_cell", "_cell.*")
-        probes = grid.selectExpr("*", f"explode(array('open', concat('=', {attribute}))) AS _entry")
+        probes = rows.selectExpr("*", f"explode(array('open', concat('=', {attribute}))) AS _entry")
         passes = " AND ".join(
             f"IF(size({column}) > 0, array_contains({column}, {name}), true)"
             for name, column in self._lists.items()
         )
         matched = lookup(probes, index, ["_entry"], "inner").where(passes)
-        decided = matched.groupBy("_cell").agg(F.expr("collect_list(struct(view_id, one_year)) AS _views"))
-        return lookup(placed, stage(decided, "view-grid"), ["_cell"], "inner", stored=True)
+        return matched.select("view_id", *rows.columns, "one_year")
 
 
 Slicer = Selection | SavedViews

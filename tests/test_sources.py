@@ -2,6 +2,7 @@
 
 import json
 import random
+from concurrent.futures import ThreadPoolExecutor
 from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
@@ -91,12 +92,23 @@ def test_randomly_damaged_files_are_read_as_python_reads_them(spark):
     assert rows(found) == [(file_id, records_by_python(text)) for file_id, text in texts]
 
 
+@pytest.fixture(scope="module")
+def malformed_reads(spark, tmp_path_factory):
+    """The outcome of reading each malformed file beside a sound one. They run side by side to save time."""
+
+    def read(text, folder):
+        (folder / "a.json").write_text(as_json([line()]))
+        (folder / "b.json").write_text(text)
+        return read_sales(spark, str(folder))
+
+    with ThreadPoolExecutor(6) as pool:
+        return {text: pool.submit(read, text, tmp_path_factory.mktemp("export")) for text in MALFORMED}
+
+
 @pytest.mark.parametrize("text", MALFORMED)
-def test_one_malformed_array_stops_the_export(spark, tmp_path, text):
-    (tmp_path / "a.json").write_text(as_json([line()]))
-    (tmp_path / "b.json").write_text(text)
+def test_one_malformed_array_stops_the_export(malformed_reads, text):
     with pytest.raises(DataQualityError):
-        read_sales(spark, str(tmp_path))
+        malformed_reads[text].result()
 
 
 @pytest.mark.parametrize(
