@@ -13,7 +13,7 @@ from math import inf
 
 import ahocorasick
 
-_REMEMBERED_PAIRS = 1 << 17
+_REMEMBERED_PAIRS = 1 << 16
 
 
 class Segmenter:

@@ -21,10 +21,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.llm.buffers import SLICE_BYTES, cut, flatten, utf8
+from tallystar.llm.buffers import cut, flatten, utf8
 from tallystar.llm.runtime import id_and_text, settle, ship_package
 from tallystar.operators.frames import union_all
 
+BLOCK_BYTES = 4 << 20
+
 _BLOCKS_PER_SHARD = 3
 _ROW_OVERHEAD_BYTES = 64
 
@@ -57,7 +59,7 @@ class Block:
 class BlockedCorpus:
     """Documents in blocks of about ``block_bytes``; a longer document makes its block that much larger."""
 
-    def __init__(self, docs: DataFrame, block_bytes: int = SLICE_BYTES) -> None:
+    def __init__(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> None:
         ship_package(docs.sparkSession)
         docs = id_and_text(docs).fillna({"text": ""}).withColumn("draw", F.xxhash64("doc_id", "text"))
         row_bytes = F.octet_length("text") + _ROW_OVERHEAD_BYTES

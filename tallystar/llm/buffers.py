@@ -9,14 +9,15 @@ import numpy as np
 import pyarrow as pa
 
 # Working arrays are many times the size of their text, so a task handles this much text at a time.
-SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 1 << 20
 
 
 def utf8(texts: pa.Array | pa.ChunkedArray) -> pa.LargeBinaryArray:
     """The texts as bytes, with null as the empty text."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
-    return texts.cast(pa.large_binary()).fill_null(b"")
+    values = texts.cast(pa.large_binary())
+    return values.fill_null(b"") if values.null_count else values
 
 
 def flatten(values: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
@@ -49,7 +50,7 @@ def enumerate_pieces(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return piece, np.arange(len(piece)) - offsets_of(lengths)[piece]
 
 
-def row_ranges(offsets: np.ndarray, size: int = SLICE_BYTES) -> Iterator[slice]:
+def row_ranges(offsets: np.ndarray, size: int = _SLICE_BYTES) -> Iterator[slice]:
     """Runs of whole rows; a run exceeds ``size`` by less than its last row."""
     firsts = np.flatnonzero(np.diff(offsets[:-1] // size, prepend=-1))
     return (slice(*bounds) for bounds in pairwise([*firsts.tolist(), len(offsets) - 1]))

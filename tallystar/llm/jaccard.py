@@ -19,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallystar.llm.buffers import SLICE_BYTES, flatten, utf8
+from tallystar.llm.blocks import BLOCK_BYTES
+from tallystar.llm.buffers import flatten, utf8
 from tallystar.llm.graphs import component_roots, with_component
 from tallystar.llm.runtime import keep_only_result, settle, temporary_name
 from tallystar.llm.shingle_sets import ordered_sets
@@ -83,7 +84,7 @@ class SetJoin:
         shingle_words: int,
         threshold: float,
         fragments: int = 8,
-        block_bytes: int = SLICE_BYTES,
+        block_bytes: int = BLOCK_BYTES,
         tile_side: int = TILE_SIDE,
     ) -> None:
         if not 0 < threshold <= 1:

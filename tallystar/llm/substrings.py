@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.llm.blocks import Block, BlockedCorpus
-from tallystar.llm.buffers import SLICE_BYTES, enumerate_pieces, offsets_of
+from tallystar.llm.blocks import BLOCK_BYTES, Block, BlockedCorpus
+from tallystar.llm.buffers import enumerate_pieces, offsets_of
 from tallystar.llm.runtime import settle
 from tallystar.llm.words import run_starts, window_hashes, word_bounds, word_hashes
 
@@ -31,7 +31,7 @@ _RESULT = "doc_id long, text binary, n_words long, n_removed long, removed array
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 20, block_bytes: int = SLICE_BYTES) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window: int = 20, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Cut out every word that lies in a ``window`` of words which also starts earlier in the corpus.
 
     Earlier means in a smaller ``doc_id``, or sooner in the same one; windows are judged on the input. Returns each
