@@ -18,8 +18,8 @@ from xxhash import xxh3_64_intdigest
 
 from tallystar.llm.buffers import cut, flatten, offsets_of
 
-_CACHE_BYTES = 64 << 20
-_SLOTS = 1 << 23
+_CACHE_BYTES = 56 << 20
+_SLOTS = 1 << 22
 _CHUNKS_AT_ONCE = 1024
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
@@ -49,15 +49,16 @@ class _Shelf:
     """Byte strings that are numbered as they are added, in buffers that grow in place."""
 
     def __init__(self) -> None:
-        self.data, self.offsets = bytearray(), array("q", [0, 0])
+        self.data, self.offsets = bytearray(), array("i", [0, 0])
 
     def add(self, values: pa.LargeBinaryArray) -> None:
         data, offsets = flatten(values)
-        self.offsets.frombytes((offsets[1:] + len(self.data)).tobytes())
+        self.offsets.frombytes((offsets[1:] + len(self.data)).astype(np.int32).tobytes())
         self.data += data.data
 
     def take(self, numbers: np.ndarray) -> pa.LargeBinaryArray:
-        return cut(np.frombuffer(self.data, np.uint8), np.frombuffer(self.offsets, np.int64)).take(numbers)
+        buffers = [None, pa.py_buffer(self.offsets), pa.py_buffer(self.data)]
+        return pa.Array.from_buffers(pa.binary(), len(self.offsets) - 1, buffers).take(numbers).cast(pa.large_binary())
 
 
 class ChunkCache:
@@ -67,9 +68,10 @@ class ChunkCache:
     in full. Without ``by_word`` a chunk is a whole text, which is right for any vocabulary.
     """
 
-    def __init__(self, encode_chunk: Callable[[str], list[int]], by_word: bool) -> None:
+    def __init__(self, encode_chunk: Callable[[str], list[int]], by_word: bool, largest_id: int) -> None:
         self._encode_chunk = encode_chunk
         self._by_word = by_word
+        self._id_type = np.min_scalar_type(largest_id)
         self._forget()
 
     def encode(self, texts: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
@@ -82,14 +84,14 @@ class ChunkCache:
         cuts = np.flatnonzero(is_cut)
         chunks = cut(data, cuts).dictionary_encode()
         ids, ends = flatten(self._look_up(chunks.dictionary).take(chunks.indices))
-        return ids.view(np.int32), ends[np.searchsorted(cuts, offsets)] // 4
+        return ids.view(self._id_type).astype(np.int32), ends[np.searchsorted(cuts, offsets)] // self._id_type.itemsize
 
     def _forget(self) -> None:
         self._slots, self._known, self._packed = np.zeros(_SLOTS, np.int32), _Shelf(), _Shelf()
 
     def _look_up(self, chunks: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
         """The packed ids of distinct ``chunks``."""
-        if len(self._known.data) + len(self._packed.data) + 16 * len(self._known.offsets) > _CACHE_BYTES:
+        if len(self._known.data) + len(self._packed.data) + 8 * len(self._known.offsets) > _CACHE_BYTES:
             self._forget()
         slots = np.fromiter(map(xxh3_64_intdigest, chunks.to_numpy(zero_copy_only=False)), np.uint64) % _SLOTS
         numbers = self._slots[slots]
@@ -103,4 +105,4 @@ class ChunkCache:
 
     def _pack(self, chunks: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
         encoded = [self._encode_chunk(to_text(chunk)) for chunk in chunks.to_numpy(zero_copy_only=False)]
-        return cut(np.fromiter(chain.from_iterable(encoded), np.int32), offsets_of(list(map(len, encoded))))
+        return cut(np.fromiter(chain.from_iterable(encoded), self._id_type), offsets_of(list(map(len, encoded))))

@@ -89,7 +89,7 @@ class PieceCodec:
         spaced_out = np.frombuffer(b"".join(b"   " + surfaces[number] for number in self._ids.values()), np.uint8)
         piece_ends = np.cumsum([3 + len(surfaces[number]) for number in self._ids.values()])
         within_words = np.isin(word_ends(spaced_out), piece_ends).all()
-        self._cache = ChunkCache(self._encode_chunk, by_word=within_words)
+        self._cache = ChunkCache(self._encode_chunk, within_words, len(surfaces) - 1)
 
     def encode(self, texts: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets that divide them among the texts."""

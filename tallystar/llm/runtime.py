@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.session import session_settings
-from tallystar.sources.releases import write_table
 from tallystar.workspace import new_folder, scratch_scope
 
 _PACKAGE = Path(__file__).resolve().parents[1]
@@ -34,9 +33,9 @@ def ship_package(spark: SparkSession) -> None:
             spark.sparkContext.addPyFile(str(archive))
 
 
-def settle(df: DataFrame, label: str) -> DataFrame:
-    """Store ``df`` in the shared folder, and free the shuffle files behind it at once."""
-    return _store(df, new_folder(df.sparkSession, label))
+def settle(df: DataFrame, label: str, **options: str) -> DataFrame:
+    """Store ``df`` in the shared folder with these Parquet options, and free the shuffle files behind it at once."""
+    return _store(df, new_folder(df.sparkSession, label), **options)
 
 
 def keep_only_result(spark: SparkSession, label: str, build: Callable[[], DataFrame]) -> DataFrame:
@@ -46,9 +45,10 @@ def keep_only_result(spark: SparkSession, label: str, build: Callable[[], DataFr
         return _store(build(), folder)
 
 
-def _store(df: DataFrame, folder: str) -> DataFrame:
+def _store(df: DataFrame, folder: str, **options: str) -> DataFrame:
     with session_settings(df.sparkSession, _FREE_SHUFFLES):
-        return write_table(df, folder)
+        df.write.options(**options).parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

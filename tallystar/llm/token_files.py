@@ -12,7 +12,6 @@ holds three folders, all written through Spark's commit protocol, so a retried t
 from __future__ import annotations
 
 import codecs
-import json
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -24,7 +23,10 @@ import pyarrow as pa
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tallystar.llm import varbyte
 from tallystar.llm.buffers import cut, lists, offsets_of, row_ranges, text_slices
@@ -35,6 +37,7 @@ from tallystar.workspace import scratch_scope
 _FRAMES = "offset long, doc_ids array<long>, lengths array<long>, control binary, data binary, shard int"
 _RANKS = "rank int, token_id int, count long"
 _SHARDS = "shard int, start long"
+_VERBATIM = {"compression": "none", "parquet.enable.dictionary": "false"}
 _FRAME_TOKENS = 1 << 17
 _PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 # How byte-level vocabularies spell the bytes: visible Latin-1 as itself, and the others from U+0100 on.
@@ -51,7 +54,7 @@ def write_token_files(
     that share a ``doc_id`` are ordered by a hash of their text, and null ids come last. An empty table gives a
     valid, empty corpus. With ``specials_as_text`` the strings of special tokens are encoded as ordinary text.
 
-    Texts are sorted and tokenized once, into a draft of unranked frames that is counted, recoded and removed.
+    Texts are sorted, tokenized and counted once, into a draft of unranked frames that is recoded and removed.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -59,19 +62,20 @@ def write_token_files(
     id_limit = max(end_id, *Tokenizer.from_str(definition.value).get_vocab().values()) + 1
 
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _frames(batches, load_encoder(definition.value, specials_as_text), end_id)
+        return _frames(batches, load_encoder(definition.value, specials_as_text), end_id, id_limit)
 
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
     ordered = id_and_text(docs).repartitionByRange(*order).sortWithinPartitions(*order)
     with scratch_scope(spark):
-        draft = settle(ordered.mapInArrow(tokenize, _FRAMES), "token-draft")
-        counts = draft.mapInArrow(lambda batches: _count(batches, id_limit), "token_id long, count long")
+        draft = settle(ordered.mapInArrow(tokenize, f"{_FRAMES}, counts map<long, long>"), "token-draft", **_VERBATIM)
+        counts = draft.selectExpr("explode(counts) AS (token_id, count)")
         by_rank = sorted(counts.groupBy("token_id").sum("count").collect(), key=lambda row: (-row[1], row[0]))
         rank_of = np.zeros(id_limit, np.uint32)
         rank_of[[row[0] for row in by_rank]] = np.arange(len(by_rank))
-        frames = draft.mapInArrow(lambda batches: _recode(batches, rank_of), _FRAMES)
-        writer = frames.sortWithinPartitions("shard", "offset").write.option("parquet.enable.dictionary", "false")
-        writer.parquet(f"{location}/frames", partitionBy="shard", compression="none")
+        unranked = draft.drop("counts").dropna(subset=["shard"])
+        frames = unranked.mapInArrow(lambda batches: _recode(batches, rank_of), _FRAMES)
+        writer = frames.sortWithinPartitions("shard", "offset").write.options(**_VERBATIM)
+        writer.parquet(f"{location}/frames", partitionBy="shard")
     _write_rows(spark, [(rank, *row) for rank, row in enumerate(by_rank)], _RANKS, f"{location}/ranks")
     _write_rows(spark, _shard_starts(spark, location), _SHARDS, f"{location}/shards")
 
@@ -97,7 +101,7 @@ def load_encoder(definition: str, specials_as_text: bool) -> ChunkCache:
     tokenizer.no_truncation()
     tokenizer.no_padding()
     tokenizer.encode_special_tokens = specials_as_text
-    by_word = _splits_at_word_ends(json.loads(definition))
+    by_word = _splits_at_word_ends(tokenizer)
     merge = tokenizer.model.tokenize
 
     def encode(chunk: str) -> list[int]:
@@ -106,30 +110,34 @@ def load_encoder(definition: str, specials_as_text: bool) -> ChunkCache:
             return [token.id for token in merge(codecs.charmap_decode(chunk.encode(), "strict", _BYTE_ALPHABET)[0])]
         return tokenizer.encode(chunk, add_special_tokens=False).ids
 
-    return ChunkCache(encode, by_word)
+    return ChunkCache(encode, by_word, tokenizer.get_vocab_size() - 1)
 
 
-def _splits_at_word_ends(settings: dict) -> bool:
+def _splits_at_word_ends(tokenizer: Tokenizer) -> bool:
     """Whether this is a plain byte-level tokenizer, whose special tokens no cut at a word's end can hit."""
-    splitter, specials = settings["pre_tokenizer"] or {}, settings["added_tokens"]
+    splitter, specials = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
     return (
-        settings["normalizer"] is None
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter["add_prefix_space"]
-        and all(re.fullmatch(r"<[^\s.,]*>", token["content"]) and not token["rstrip"] for token in specials)
+        tokenizer.normalizer is None
+        and isinstance(splitter, ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and all(re.fullmatch(r"<[^\s.,]*>", token.content) and not token.rstrip for token in specials)
     )
 
 
-def _frames(batches: Iterable[pa.RecordBatch], encoder: ChunkCache, end_id: int) -> Iterator[pa.RecordBatch]:
-    shard, written = TaskContext.get().partitionId(), 0
+def _frames(
+    batches: Iterable[pa.RecordBatch], encoder: ChunkCache, end_id: int, id_limit: int
+) -> Iterator[pa.RecordBatch]:
+    """A shard's frames, and after them a row that has only the ``counts`` of its ids."""
+    shard, written, counts = TaskContext.get().partitionId(), 0, np.zeros(id_limit, np.int64)
     for doc_ids, texts in text_slices(batches):
         ids, offsets = encoder.encode(texts)
         ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
+        counts += np.bincount(ids, minlength=id_limit)
         for rows in row_ranges(offsets, _FRAME_TOKENS):
             bounds = offsets[rows.start : rows.stop + 1]
             control, data = varbyte.encode(ids[bounds[0] : bounds[-1]])
-            yield pa.record_batch(
+            frame = pa.record_batch(
                 {
                     "offset": [written + bounds[0]],
                     "doc_ids": lists(doc_ids[rows], np.array([0, len(bounds) - 1])),
@@ -137,9 +145,14 @@ def _frames(batches: Iterable[pa.RecordBatch], encoder: ChunkCache, end_id: int)
                     "control": [control],
                     "data": [data],
                     "shard": pa.array([shard], pa.int32()),
+                    "counts": pa.nulls(1, pa.map_(pa.int64(), pa.int64())),
                 }
             )
+            yield frame
         written += len(ids)
+    if written:
+        seen = list(zip(np.flatnonzero(counts).tolist(), counts[counts > 0].tolist()))
+        yield pa.RecordBatch.from_pylist([{"counts": seen}], frame.schema)
 
 
 def _decoded(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
@@ -151,13 +164,6 @@ def _decoded(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch
             yield batch.slice(row, 1), values, offsets
 
 
-def _count(batches: Iterable[pa.RecordBatch], id_limit: int) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(id_limit, np.int64)
-    for _, ids, _ in _decoded(batches):
-        counts += np.bincount(ids, minlength=id_limit)
-    yield pa.record_batch({"token_id": np.flatnonzero(counts), "count": counts[counts > 0]})
-
-
 def _recode(batches: Iterable[pa.RecordBatch], rank_of: np.ndarray) -> Iterator[pa.RecordBatch]:
     for frame, ids, _ in _decoded(batches):
         control, data = varbyte.encode(rank_of.take(ids))
@@ -186,4 +192,7 @@ def _shard_starts(spark: SparkSession, location: str) -> list[tuple[int, int]]:
 
 
 def _write_rows(spark: SparkSession, rows: list[tuple], schema: str, folder: str) -> None:
-    spark.createDataFrame(rows, schema).repartition(1).write.parquet(folder)
+    """Hand the rows over as Arrow; a list would start a second pool of Python workers on every executor."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    table = pa.Table.from_struct_array(pa.array(rows, pa.struct(fields)))
+    spark.createDataFrame(table).coalesce(1).write.parquet(folder)

@@ -67,7 +67,7 @@ def test_all_short_runs_of_plain_characters_get_the_ids_of_the_library(tokenizer
 def test_a_full_cache_stays_right(tokenizer, monkeypatch):
     monkeypatch.setattr(chunk_cache, "_CACHE_BYTES", 20_000)
     monkeypatch.setattr(chunk_cache, "_SLOTS", 128)
-    cache = chunk_cache.ChunkCache(lambda chunk: ids_of(tokenizer, chunk), by_word=True)
+    cache = chunk_cache.ChunkCache(lambda chunk: ids_of(tokenizer, chunk), by_word=True, largest_id=50_256)
     for seed in (1, 2, 1, 3, 2):
         text = " ".join(prose(seed, 200))
         assert cache.encode(pa.array([text], pa.large_binary()))[0].tolist() == ids_of(tokenizer, text)
