@@ -6,7 +6,7 @@ The library only reads the model file. Texts are segmented by :mod:`tallystar.ll
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
 
@@ -39,7 +39,7 @@ def encode_pieces(docs: DataFrame, model_path: str, round_trip: bool = False) ->
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_ids, texts in text_slices(batches):
-            codec = load_codec(model.value)
+            codec = model.value.codec
             ids, offsets = codec.encode(texts)
             decoded = {"decoded": codec.decode(ids, offsets)} if round_trip else {}
             yield pa.record_batch({"doc_id": doc_ids, "ids": lists(ids, offsets), **decoded})
@@ -60,7 +60,7 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
             for rows in row_ranges(batch["ids"].offsets.to_numpy(), _IDS_PER_SLICE):
                 ids = batch["ids"][rows]
                 offsets = offsets_of(pc.list_value_length(ids).to_numpy())
-                texts = load_codec(model.value).decode(ids.flatten().to_numpy(), offsets)
+                texts = model.value.codec.decode(ids.flatten().to_numpy(), offsets)
                 yield pa.record_batch({"doc_id": batch["doc_id"][rows], "text": texts})
 
     ids = "coalesce(array_compact(CAST(ids AS array<int>)), array()) AS ids"
@@ -122,9 +122,8 @@ class PieceCodec:
         return ids
 
 
-@lru_cache(maxsize=1)
 def load_codec(model_bytes: bytes) -> PieceCodec:
-    """The codec of a model file, built once per process; models of another kind are refused."""
+    """The codec of a model file; models of another kind are refused."""
     model = SentencePieceProcessor(model_proto=model_bytes)
     codec = PieceCodec(model)
     if codec.encode(pa.array([_PROBE], pa.large_binary()))[0].tolist() != model.encode(_PROBE):
@@ -132,8 +131,19 @@ def load_codec(model_bytes: bytes) -> PieceCodec:
     return codec
 
 
+class _SharedModel:
+    """A broadcast model. A worker keeps its codec and word cache from task to task, and frees both with it."""
+
+    def __init__(self, model_bytes: bytes) -> None:
+        self._model_bytes = model_bytes
+
+    @cached_property
+    def codec(self) -> PieceCodec:
+        return load_codec(self._model_bytes)
+
+
 def _broadcast_model(spark: SparkSession, path: str) -> Broadcast:
     ship_package(spark)
     model_bytes = Path(path).read_bytes()
     load_codec(model_bytes)
-    return spark.sparkContext.broadcast(model_bytes)
+    return spark.sparkContext.broadcast(_SharedModel(model_bytes))
