@@ -51,6 +51,11 @@ def first_null(columns: tuple[str, ...]) -> Column:
 
 def invalid_lines(sales: DataFrame) -> DataFrame:
     """All rows that :func:`valid_lines` leaves out, unchanged, with a ``reason`` and ``column_name``."""
+    return judged_lines(sales).where("reason IS NOT NULL")
+
+
+def judged_lines(sales: DataFrame) -> DataFrame:
+    """All rows, unchanged, with a ``reason`` and ``column_name`` that are null for the valid ones."""
     faults = line_faults("_date")
     reason = F.coalesce(
         *(
@@ -61,12 +66,12 @@ def invalid_lines(sales: DataFrame) -> DataFrame:
     culprit = (
         F.when(F.expr("reason = 'missing_value'"), first_null(REQUIRED))
         .when(F.expr("reason = 'not_positive'"), F.expr("IF(quantity <= 0, 'quantity', 'net_price')"))
-        .otherwise("order_date")
+        .when(F.expr("reason IS NOT NULL"), "order_date")
     )
     judged = sales.withColumn("_date", trimmed("order_date")).withColumn(
         "reason", evaluated_once(reason)
     )
-    return judged.where("reason IS NOT NULL").withColumn("column_name", culprit).drop("_date")
+    return judged.withColumn("column_name", culprit).drop("_date")
 
 
 def forecast_cells(forecast: DataFrame) -> DataFrame:

@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallystar.plans.lines import invalid_lines, valid_lines
-from tallystar.streaming.runtime import SMALL_STATE, finish, replay_extract, start
+from tallystar.concurrency import run_concurrently
+from tallystar.operators.cleaning import derive_amount, parse_dates, trim_text
+from tallystar.operators.joins import align
+from tallystar.plans.lines import judged_lines
+from tallystar.sources.extracts import SCHEMAS
+from tallystar.sources.releases import Releases
+from tallystar.streaming.runtime import finish, replay_extract, start
 from tallystar.streaming.upserts import UpsertTable
-from tallystar.workspace import new_folder
+from tallystar.workspace import new_folder, scratch_scope, stage
 
 _KEY = ["order_date", "country_region"]
 _SCHEMA = "order_date date, country_region string, order_lines bigint, units bigint, sales decimal(38,4)"
+_QUARANTINE = f"{SCHEMAS['sales_extract']}, reason string, column_name string, copies bigint"
 
 
 def daily_sales_table(spark: SparkSession, location: str) -> UpsertTable:
@@ -20,24 +28,26 @@ def daily_sales_table(spark: SparkSession, location: str) -> UpsertTable:
     return UpsertTable(spark, f"{location}/daily_sales", _SCHEMA, _KEY)
 
 
+def quarantined_lines(spark: SparkSession, location: str) -> DataFrame:
+    """The invalid lines, unchanged, with their ``reason``, ``column_name`` and number of ``copies`` in their batch."""
+    return Releases(spark, f"{location}/quarantine").read(_QUARANTINE)
+
+
 def start_daily_sales(sales: DataFrame, location: str, interval: str | None = None) -> list[StreamingQuery]:
-    """Upsert the days that each batch changes, and append invalid lines to ``<location>/quarantine``.
+    """Upsert the days that each batch changes and quarantine its invalid lines, reading the batch once.
 
-    The state is one row per day and country, so it needs no watermark to stay small.
+    The stored table is the only state, so no line is ever too late. Both outputs number their releases by batch,
+    and each skips a batch that it has already, so one that is replayed after a stop counts once.
     """
-    spark = sales.sparkSession
-    table = daily_sales_table(spark, location)
-    days = (
-        valid_lines(sales)
-        .groupBy(*_KEY)
-        .agg(F.count("*").alias("order_lines"), F.sum("quantity").alias("units"), F.sum("sales_amount").alias("sales"))
-    )
-    upserts = days.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed))
-    quarantine = invalid_lines(sales).writeStream.format("parquet").option("path", f"{location}/quarantine")
-    return [
-        start(spark, upserts, f"{location}/checkpoints/daily_sales", interval, SMALL_STATE),
-        start(spark, quarantine, f"{location}/checkpoints/quarantine", interval),
-    ]
+
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        with scratch_scope(spark):
+            outcome = stage(_days_and_rejects(batch), "batch")
+            run_concurrently(spark, [partial(store, outcome, location, batch_id) for store in (_restate, _quarantine)])
+
+    writer = sales.writeStream.foreachBatch(add_batch)
+    return [start(sales.sparkSession, writer, f"{location}/checkpoints/daily_sales", interval)]
 
 
 def stream_daily_sales(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -45,3 +55,29 @@ def stream_daily_sales(spark: SparkSession, data_dir: str, location: str | None
     location = location or new_folder(spark, "stream")
     finish(*start_daily_sales(replay_extract(spark, data_dir, location), location))
     return daily_sales_table(spark, location).read()
+
+
+def _days_and_rejects(batch: DataFrame) -> DataFrame:
+    """Valid lines add up to their days, while each invalid one is kept apart by its ``rejected`` row."""
+    judged = judged_lines(batch)
+    rejected = F.when(F.col("reason").isNotNull(), F.struct(*judged.columns)).alias("rejected")
+    lines = trim_text(judged.select(*_KEY, "quantity", "net_price", rejected))
+    return (
+        derive_amount(parse_dates(lines, "order_date"))
+        .groupBy(*_KEY, "rejected")
+        .agg(F.count("*").alias("order_lines"), F.sum("quantity").alias("units"), F.sum("sales_amount").alias("sales"))
+    )
+
+
+def _restate(outcome: DataFrame, location: str, batch_id: int) -> None:
+    table = daily_sales_table(outcome.sparkSession, location)
+    if table.batch_count() <= batch_id:
+        increases = outcome.where("rejected IS NULL").drop("rejected").withColumn("changed", F.lit(1))
+        table.upsert(align([increases, table.read()], _KEY).where("changed > 0").drop("changed"))
+
+
+def _quarantine(outcome: DataFrame, location: str, batch_id: int) -> None:
+    releases = Releases(outcome.sparkSession, f"{location}/quarantine")
+    if releases.last_number() <= batch_id:
+        with releases.publish(increment=True, number=batch_id + 1) as folder:
+            outcome.dropna(subset=["rejected"]).selectExpr("rejected.*", "order_lines AS copies").write.parquet(folder)

@@ -33,6 +33,10 @@ class UpsertTable:
         self._key = key
         self._buckets = buckets
 
+    def batch_count(self) -> int:
+        """The number of upserts that have been stored."""
+        return self._releases.last_number()
+
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``keys``, which is read twice, only those of its keys."""
         contents = self._contents()

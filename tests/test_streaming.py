@@ -26,7 +26,9 @@ class Feed:
         if lines:
             name = f"{len(list(self.inbox.iterdir()))}.parquet"
             pq.write_table(arrow_table(lines, "sales_extract"), self.inbox / name)
-        finish(*starter(sales_stream(self.spark, str(self.inbox)), self.location))
+        queries = starter(sales_stream(self.spark, str(self.inbox)), self.location)
+        finish(*queries)
+        return queries
 
     def crash_and_resume(self, starter, lines):
         """Fail right after the batch's table is published, so that the restart replays the batch."""
@@ -55,7 +57,28 @@ def test_a_late_line_restates_its_day_once(spark, feed):
         (date(2008, 1, 1), "United States", 2, 3, 30),
         (date(2009, 6, 1), "United States", 1, 1, 10),
     ]
-    assert rows(spark.read.parquet(f"{feed.location}/quarantine").select("record_no", "reason")) == [(4, "bad_date")]
+    assert rows(daily_sales.quarantined_lines(spark, feed.location).select("record_no", "reason")) == [(4, "bad_date")]
+
+
+def test_daily_sales_read_a_batch_once(feed):
+    queries = feed.run(daily_sales.start_daily_sales, numbered([line(), line(), line("n/a")]))
+    assert sum(progress.numInputRows for query in queries for progress in query.recentProgress) == 3
+
+
+def test_a_batch_that_is_stored_in_full_is_not_added_again(spark, feed):
+    def store_then_fail(*arguments, store=daily_sales.run_concurrently):
+        store(*arguments)
+        raise OSError("stopped")
+
+    valid, invalid = numbered([line("1/1/2008"), line("1/1/2008", units=0)])
+    with feed.monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(daily_sales, "run_concurrently", store_then_fail)
+        feed.run(daily_sales.start_daily_sales, [valid, invalid, invalid])
+    feed.run(daily_sales.start_daily_sales)
+    days = daily_sales.daily_sales_table(spark, feed.location).read()
+    assert rows(days) == [(date(2008, 1, 1), "United States", 1, 1, 10)]
+    quarantined = daily_sales.quarantined_lines(spark, feed.location)
+    assert rows(quarantined.select("order_date", "column_name", "copies")) == [("1/1/2008", "quantity", 2)]
 
 
 def test_the_forecast_is_there_from_the_start_and_never_grows(spark, feed):
