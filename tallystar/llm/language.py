@@ -6,16 +6,19 @@ from the context on both sides, and the mean over all bytes gives the document's
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallystar.llm import gru
 from tallystar.llm.buffers import enumerate_pieces, flatten, lists, row_ranges, utf8
 from tallystar.llm.runtime import ship_package, with_fields
+from tallystar.sources import filesystem
+from tallystar.sources.releases import Releases
 
 UNDETERMINED = "und"
 
@@ -32,6 +35,19 @@ class LanguageModel:
     languages: tuple[str, ...]
     weights: gru.Weights
 
+    def save(self, spark: SparkSession, location: str) -> None:
+        """Publish the model at ``location``, in place of any earlier one."""
+        content = {"languages": self.languages, "weights": [each.tolist() for each in self.weights]}
+        with Releases(spark, location).publish() as folder:
+            filesystem.write_text(spark, f"{folder}/network.json", json.dumps(content))
+
+    @classmethod
+    def load(cls, spark: SparkSession, location: str) -> LanguageModel:
+        """The model that was last saved at ``location``."""
+        content = json.loads(filesystem.read_text(spark, f"{Releases(spark, location).latest()}/network.json"))
+        weights = gru.Weights(*(np.array(each, np.float32) for each in content["weights"]))
+        return cls(tuple(content["languages"]), weights)
+
 
 def train_language_model(
     labelled: DataFrame,

@@ -5,18 +5,21 @@ Parsing, features, suffix statistics and scoring are all SQL. Only the bounded t
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.llm.boosting import fit_log_odds
 from tallystar.llm.expressions import ascii_lower, entropy
 from tallystar.llm.runtime import settle
 from tallystar.operators.joins import lookup
+from tallystar.sources import filesystem
+from tallystar.sources.releases import Releases, write_tables
 
 _PARTS = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
 _SUFFIXES = {
@@ -45,6 +48,20 @@ class UrlModel:
     suffix_counts: Mapping[str, DataFrame]
     blocked_share: float
 
+    def save(self, spark: SparkSession, location: str) -> None:
+        """Publish the trees and the suffix counts together at ``location``, in place of any earlier model."""
+        content = {"log_odds": self.log_odds, "blocked_share": self.blocked_share}
+        with Releases(spark, location).publish() as folder:
+            write_tables(spark, self.suffix_counts, folder)
+            filesystem.write_text(spark, f"{folder}/trees.json", json.dumps(content))
+
+    @classmethod
+    def load(cls, spark: SparkSession, location: str) -> UrlModel:
+        """The model that was last saved at ``location``. Its trees run as SQL, so load only what you trust."""
+        folder = Releases(spark, location).latest()
+        counts = {name: spark.read.parquet(f"{folder}/{name}") for name in _SUFFIXES}
+        return cls(suffix_counts=counts, **json.loads(filesystem.read_text(spark, f"{folder}/trees.json")))
+
 
 def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Each row's ``page_id``, ``url``, ``host`` and ``path``, and the longest fitting ``rule`` with its ``verdict``.

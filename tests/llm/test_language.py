@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tallystar.llm import gru, queries
-from tallystar.llm.language import identify_languages, keep_identified, train_language_model
+from tallystar.llm.language import LanguageModel, identify_languages, keep_identified, train_language_model
 from tests.llm.corpus import ODD_ROWS, bag, documents, stored_rows
 
 # Made-up languages. The first two have the same letters, so only their order tells them apart.
@@ -46,6 +46,12 @@ def test_backpropagation_matches_finite_differences():
         weight -= nudge
 
 
+def test_a_saved_model_comes_back_exactly(spark, model, tmp_path):
+    model.save(spark, str(tmp_path))
+    loaded = LanguageModel.load(spark, str(tmp_path))
+    assert loaded.languages == model.languages and all(map(np.array_equal, loaded.weights, model.weights))
+
+
 def test_padding_changes_no_label(model):
     window = np.frombuffer(b"kalo mika", np.uint8).astype(np.intp)[:, None]
     padded = np.vstack([window, np.full((20, 1), gru.PADDING)])
