@@ -13,9 +13,9 @@ CERTAIN = [("assign", ASSIGNMENT, 6), ("access", "(AKIA[A-Z0-9]+)", 20), ("hex",
 OWN_KEY, MANUAL_KEY = "Zq8Lw3Rt7Yp2Kx9Vm4Hn6Js1Gu5", "Wn5Tg2Hs8Kq4Zr7Lp3Xv9Jm6Yu1"
 
 
-def certain_spans(text):
+def certain_spans(text, group=1):
     found = [
-        (match.start(1), rank, match.end(1), kind)
+        (match.start(group), rank, match.end(group), kind)
         for rank, (kind, pattern, length) in enumerate(CERTAIN)
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= length
@@ -64,7 +64,17 @@ def test_an_empty_table(spark):
 
 def test_the_job_matches_plain_regular_expressions(spark, generated_dir):
     expected = []
-    for doc_id, spans in ((doc_id, certain_spans(text)) for doc_id, text in stored_rows(generated_dir)):
+    for doc_id, spans in ((doc_id, certain_spans(text, group=0)) for doc_id, text in stored_rows(generated_dir)):
         counts = [sum(span[0] == kind for span in spans) for kind, _, _ in CERTAIN]
         expected.append((doc_id, *counts, sha256(",".join("%s:%d:%d" % span for span in spans).encode()).hexdigest()))
     assert bag(row[:5] for row in queries.secret_spans(spark, generated_dir).collect()) == bag(expected)
+
+
+def test_the_job_reports_an_assignment_from_its_keyword(spark, tmp_path):
+    rows = [(1, f'🙂 token = "{"3f9a" * 6}" {OWN_KEY}'), (2, f"{'0' * 23}api_key:AKIA{'Z9' * 8} token=short")]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    base = ["assign:2:35,hex:11:35", "hex:0:24,assign:23:51,access:31:51"]
+    digests = [sha256(spans.encode()).hexdigest() for spans in base]
+    assert bag(row[:6] for row in queries.secret_spans(spark, str(tmp_path)).collect()) == bag(
+        [(1, 1, 0, 1, digests[0], f"{base[0]},random:37:64"), (2, 1, 1, 1, digests[1], base[1])]
+    )
