@@ -176,7 +176,10 @@ def star_load_deduplicated(
 def _load_through_json(
     spark: SparkSession, data_dir: str, location: str | None, **options: bool | str
 ) -> PublishedStar:
-    """Hand the extracts over as JSON arrays, the way that the source system sends them, and load those."""
+    """Hand the extracts over as JSON arrays, the way that the source system sends them, and load those.
+
+    The files are compressed, since plain JSON is over twenty times the size of the extracts.
+    """
     location = location or new_folder(spark, "star")
     with scratch_scope(spark) as inbox:
         sales_path, forecast_path = f"{inbox}/sales", f"{inbox}/forecast"
@@ -185,7 +188,7 @@ def _load_through_json(
             (sales, (extracts.RECORD_NO, *extracts.SALES_FIELDS), sales_path),
             (forecast_extract(spark, data_dir), extracts.FORECAST_FIELDS, forecast_path),
         ]
-        run_concurrently(spark, [partial(json_exports.write_json_arrays, *each) for each in exports])
+        run_concurrently(spark, [partial(json_exports.write_json_arrays, *each, compressed=True) for each in exports])
         return load_json(spark, sales_path, forecast_path, location, **options)
 
 

@@ -2,18 +2,19 @@
 
 Reading stops at anything malformed, and stages the records so that the text is parsed only once.
 Both layouts are equally strict, and both are split among tasks, however large a single file is.
+Files may be compressed; a gzip file is read by one task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import Literal
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.errors import DataQualityError
-from tallystar.functions.rows import evaluated_once
 from tallystar.functions.text import literal, quoted
 from tallystar.operators.frames import labels
 from tallystar.operators.joins import lookup
@@ -21,11 +22,14 @@ from tallystar.operators.numbering import running_totals
 from tallystar.operators.sizing import file_count
 from tallystar.sources import json_arrays
 from tallystar.sources.extracts import FORECAST_FIELDS, RECORD_NO, SALES_FIELDS, Field
-from tallystar.sources.json_pieces import PLACE, join_into_records, read_texts
+from tallystar.sources.json_pieces import PLACE, join_into_records, read_texts, unpacked_sizes
 from tallystar.workspace import stage
 
 Layout = Literal["array", "lines"]
 
+# Higher levels take much longer and save little on records that all repeat the same field names.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "THREE"}
+
 
 def read_sales(spark: SparkSession, path: str, layout: Layout = "array", require_record_no: bool = False) -> DataFrame:
     """The sales export in the shape of the sales extract.
@@ -53,16 +57,26 @@ def write_json_lines(df: DataFrame, fields: Sequence[Field], path: str) -> None:
     _as_objects(df, fields).write.text(path)
 
 
-def write_json_arrays(df: DataFrame, fields: Sequence[Field], path: str) -> None:
-    """Write an extract to a new folder as one JSON array per task, under the export's field names."""
-    # The lowest 33 bits of this id count the rows of a task. Its first row brings both brackets.
-    objects = _as_objects(df, fields).select(evaluated_once(F.col("value")).alias("value"))
-    texts = objects.withColumn("place", F.monotonically_increasing_id() % 2**33).selectExpr(
-        "place", "explode(IF(place = 0, array('[' || value, ']'), array(',' || value))) AS text"
-    )
-    arrays = texts.sortWithinPartitions(F.col("text") == "]", "place").select("text")
+def write_json_arrays(df: DataFrame, fields: Sequence[Field], path: str, compressed: bool = False) -> None:
+    """Write an extract to a new folder as one JSON array per task, under the export's field names.
+
+    The text streams through each task without being held or sorted. ``compressed`` writes gzip files.
+    """
+
+    def bracketed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        opened = False
+        for batch in filter(len, batches):
+            if not opened:
+                yield pa.record_batch([["[" + batch[0][0].as_py()[1:]]], ["text"])
+            yield batch if opened else batch.slice(1)
+            opened = True
+        if opened:
+            yield pa.record_batch([["]"]], ["text"])
+
+    arrays = _as_objects(df, fields).selectExpr("',' || value AS text").mapInArrow(bracketed, "text string")
     # The first task writes a file even without rows, and an empty file is not an array.
-    labels(df.sparkSession, "text", ["[]"]).union(arrays).write.text(path)
+    writer = labels(df.sparkSession, "text", ["[]"]).union(arrays).write
+    writer.options(**(_GZIP if compressed else {})).text(path)
 
 
 def _as_objects(df: DataFrame, fields: Sequence[Field]) -> DataFrame:
@@ -99,12 +113,13 @@ def _read_arrays(spark: SparkSession, path: str, fields: Sequence[Field]) -> Dat
     """
     texts = read_texts(spark, path, "}")
     pieces = stage(_parse_pieces(texts, fields), "pieces")
-    files = _check_pieces(pieces)
+    sizes = unpacked_sizes(spark, path)
+    files = _check_pieces(pieces, sizes)
     if _first_unsound(files, path, max(file_count(texts), 1)):
         uncut = stage(files.where("NOT sound").select("_path"), "files")
         records = join_into_records(lookup(texts, uncut, ["_path"], "left_semi", stored=True))
         records = stage(_parse_pieces(records, fields), "records")
-        if malformed := _first_unsound(_check_pieces(records), path, 1):
+        if malformed := _first_unsound(_check_pieces(records, sizes), path, 1):
             raise DataQualityError(f"{malformed} is not one JSON array of well-typed records")
         pieces = lookup(pieces, uncut, ["_path"], "left_anti", stored=True).unionByName(records)
     return pieces.where("_lead IN ('[', ',')").select(*PLACE, *(field.column for field in fields))
@@ -151,8 +166,11 @@ def _parse_pieces(texts: DataFrame, fields: Sequence[Field]) -> DataFrame:
     )
 
 
-def _check_pieces(pieces: DataFrame) -> DataFrame:
-    """Per file, whether its pieces are all ``sound``, open once, close once and account for every byte."""
+def _check_pieces(pieces: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Per file, whether its pieces are all ``sound``, open once, close once and account for every byte.
+
+    ``sizes`` holds the :func:`unpacked_sizes` of the files that are compressed.
+    """
     opens, closes = "_lead IN ('[', '[]')", "_lead IN (']', '[]')"
     per_split = pieces.groupBy("_path", "_file_bytes", "_split").agg(
         F.expr("sum(_bytes + 1) AS bytes"),
@@ -162,7 +180,8 @@ def _check_pieces(pieces: DataFrame) -> DataFrame:
         F.expr(f"max(_row) <=> max(IF({closes}, _row, NULL)) AS closes_last"),
         F.expr(f"max(IF({closes}, NULL, _known)) AS known"),
     )
-    return per_split.groupBy("_path", "_file_bytes").agg(
+    sized = per_split.join(sizes, "_path", "left").withColumn("_file_bytes", F.coalesce("_text_bytes", "_file_bytes"))
+    return sized.groupBy("_path", "_file_bytes").agg(
         F.expr(
             """sum(faulty) = 0 AND sum(brackets) = 2 AND sum(bytes) = _file_bytes + 1
                AND min_by(opens_first, _split) AND max_by(closes_last, _split) AS sound"""

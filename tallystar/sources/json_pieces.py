@@ -19,6 +19,8 @@ PLACE = ("_path", "_split", "_row")
 # A lost quote or brace makes the rest of a file look like one record, which no task should try to hold.
 MAX_RECORD_BYTES = 32 << 20
 
+_COMPRESSED = r"(?i)\.(gz|gzip|deflate|bz2|lz4|snappy|zst|zstd)\z"
+
 
 def read_texts(spark: SparkSession, path: str, separator: str) -> DataFrame:
     """The ``value`` between each two separators in the files at ``path``, with its place and its file's size."""
@@ -31,6 +33,16 @@ def read_texts(spark: SparkSession, path: str, separator: str) -> DataFrame:
     )
 
 
+def unpacked_sizes(spark: SparkSession, path: str) -> DataFrame:
+    """The ``_text_bytes`` of each compressed file at ``path``, less an opening brace at its very end.
+
+    Spark drops a separator that ends a file, so the pieces themselves would hide a stray closing brace.
+    """
+    texts = spark.read.text(path, lineSep="{").where(F.col("_metadata.file_name").rlike(_COMPRESSED))
+    sizes = texts.selectExpr("_metadata.file_path AS _path", "octet_length(value) + 1 AS bytes")
+    return sizes.groupBy("_path").agg(F.expr("sum(bytes) - 1 AS _text_bytes"))
+
+
 def join_into_records(pieces: DataFrame) -> DataFrame:
     """``pieces`` put together, so that each ends where a record does, or else where its file does."""
     # With escapes gone, the stretches between quotes lie alternately outside and inside strings.
