@@ -22,7 +22,7 @@ from tallystar.operators.constraints import require_passed
 from tallystar.operators.duplicates import group_copies
 from tallystar.operators.figures import compare_figures, figures
 from tallystar.operators.frames import union_all
-from tallystar.operators.sizing import spread
+from tallystar.operators.sizing import spread_if_small
 from tallystar.plans import audit
 from tallystar.plans.lines import forecast_cells, valid_lines
 from tallystar.plans.model import REPORT_YEAR
@@ -183,7 +183,7 @@ def _load_through_json(
     location = location or new_folder(spark, "star")
     with scratch_scope(spark) as inbox:
         sales_path, forecast_path = f"{inbox}/sales", f"{inbox}/forecast"
-        sales = spread(sales_extract(spark, data_dir), "record_no")
+        sales = spread_if_small(sales_extract(spark, data_dir), "record_no")
         exports = [
             (sales, (extracts.RECORD_NO, *extracts.SALES_FIELDS), sales_path),
             (forecast_extract(spark, data_dir), extracts.FORECAST_FIELDS, forecast_path),

@@ -28,5 +28,11 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     return df if fills_cores else df.repartition(cores, key)
 
 
+def spread_if_small(df: DataFrame, key: str) -> DataFrame:
+    """Like :func:`spread`, for rows that are costly to shuffle too: only if Spark cuts fewer splits than cores."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return spread(df, key) if estimated_bytes(df) < cores * _settings(df).filesOpenCostInBytes() else df
+
+
 def _settings(df: DataFrame) -> JavaObject:
     return df.sparkSession._jsparkSession.sessionState().conf()

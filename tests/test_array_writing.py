@@ -4,7 +4,8 @@ import json
 
 from pyspark.sql import DataFrameWriter
 
-from tallystar.sources.extracts import RECORD_NO
+from tallystar.operators.sizing import spread_if_small
+from tallystar.sources.extracts import RECORD_NO, sales_extract
 from tallystar.sources.json_exports import write_json_arrays
 
 
@@ -18,3 +19,11 @@ def test_arrays_are_closed_without_sorting_their_text(spark, tmp_path, monkeypat
     arrays = [json.loads(file.read_text()) for file in sorted((tmp_path / "export").glob("part-*"))]
     assert [[record["record_no"] for record in array] for array in arrays] == [[], [0, 1, 2, 3, 4], [5]]
     assert "Sort" not in capsys.readouterr().out
+
+
+def test_an_extract_with_a_split_for_every_core_is_not_shuffled(spark, generated_dir):
+    session = spark.newSession()
+    sales = sales_extract(session, generated_dir)
+    assert spread_if_small(sales, "record_no").rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    session.conf.set("spark.sql.files.openCostInBytes", "100")
+    assert spread_if_small(sales, "record_no") is sales
