@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from tallystar.functions.numbers import total
 from tallystar.functions.rows import as_rows
 from tallystar.functions.text import literal, text_at
-from tallystar.operators.frames import fan_out, stack, union_all
+from tallystar.operators.frames import union_all
 from tallystar.operators.grouping import group_by_sets
-from tallystar.workspace import stage
+from tallystar.operators.pair_counts import commonest_values
 
 
 def dependency_violations(
@@ -39,35 +39,21 @@ def dependency_violations(
 
 
 def dependency_strength(df: DataFrame, determinants: Sequence[str]) -> DataFrame:
-    """For each determinant and each other column, the fewest rows to remove for it to hold.
-
-    Copies are merged first, so that only distinct rows are multiplied by the column pairs. Each
-    determinant is then counted in tasks of its own, which keeps their hash tables small.
-    """
-    distinct = stage(df.groupBy(*df.columns).agg(F.count("*").alias("_rows")), "distinct-rows")
-    return stack({column: _strength_of(distinct, column) for column in determinants}, "determinant")
-
-
-def _strength_of(distinct: DataFrame, determinant: str) -> DataFrame:
-    dependents = [column for column in distinct.columns if column not in (determinant, "_rows")]
-    values = {place: f"string({column})" for place, column in enumerate(dependents)}
-    per_key = (
-        fan_out(distinct, [determinant, "_rows"], values, "place", "value")
-        .dropna()
-        .groupBy(determinant, "place", "value")
-        .agg(F.sum("_rows").alias("_rows"))
-        .groupBy(determinant, "place")
-        .agg(F.sum("_rows").alias("compared"), F.max("_rows").alias("commonest"))
+    """For each determinant and each other column, the fewest rows to remove for it to hold."""
+    places = F.lit([df.columns.index(column) for column in determinants])
+    every_pair = (
+        df.sparkSession.range(len(df.columns), numPartitions=1)
+        .select(F.explode(places).alias("determinant"), F.expr("int(id) AS dependent"))
+        .where("determinant != dependent")
     )
-    every_dependent = distinct.sparkSession.range(len(dependents), numPartitions=1).selectExpr("int(id) AS place")
     return (
-        union_all([per_key, every_dependent])
-        .groupBy("place")
+        union_all([commonest_values(df, determinants), every_pair])
+        .groupBy("determinant", "dependent")
         .agg(
-            text_at(dependents, "place").alias("dependent"),
             total("compared").alias("compared_rows"),
             total("compared - commonest").alias("violating_rows"),
             F.expr("count_if(compared > commonest) AS violating_keys"),
         )
-        .selectExpr("* EXCEPT (place)", "violating_rows = 0 AS holds")
+        .withColumns({place: text_at(df.columns, place) for place in ("determinant", "dependent")})
+        .selectExpr("*", "violating_rows = 0 AS holds")
     )
