@@ -18,6 +18,13 @@ def qualified(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(hadoop_path).toString()
 
 
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """``path`` as the operating system knows it; None if it lies on storage that only Hadoop reaches."""
+    filesystem, hadoop_path = resolve(spark, path)
+    uri = filesystem.makeQualified(hadoop_path).toUri()
+    return uri.getPath() if uri.getScheme() == "file" else None
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in ``folder``; none if it does not exist."""
     filesystem, path = resolve(spark, folder)

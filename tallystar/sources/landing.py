@@ -1,15 +1,18 @@
-"""A landing folder: one UTF-8 file per delivery, as ``<file_id>.json`` or inside ``lot=<lot>/file_id=<file_id>/``.
+"""A landing folder: one UTF-8 file per delivery, as ``<file_id>.json`` or inside ``file_id=<file_id>/``.
 
-Deliveries are landed in lots of about a thousand. One task writes a lot, which is committed by moving one folder,
-and only a few dozen lots are listed at a time.
+Deliveries are landed in lots of about a thousand. One task writes a lot, which is committed by moving its folder
+``lot=<lot>``, and only a few dozen lots are listed at a time.
 """
 
 from __future__ import annotations
 
 import math
+import os
+import shutil
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -41,9 +44,13 @@ def land_files(deliveries: DataFrame, folder: str) -> None:
         count = pending.count()
         lots = max(math.ceil(count / _FILES_PER_TASK), spark.sparkContext.defaultParallelism)
         number = F.pmod(F.hash("file_id"), F.lit(lots))
-        dealt = pending.repartitionById(lots, number).withColumn("lot", F.concat(F.lit(f"{uuid.uuid4().hex}-"), number))
-        writer = dealt.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-        writer.partitionBy("lot", "file_id").text(folder)
+        dealt = pending.repartitionById(lots, number)
+        if mounted := filesystem.mounted_path(spark, folder):
+            _write_mounted(dealt, mounted)
+        else:
+            named = dealt.withColumn("lot", F.concat(F.lit(f"{uuid.uuid4().hex}-"), number))
+            writer = named.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+            writer.partitionBy("lot", "file_id").text(folder)
     if (landed := filesystem.file_total(spark, folder) - before) < count:
         raise OSError(f"only {landed} of {count} deliveries arrived in {folder}; can all executors reach it?")
 
@@ -87,3 +94,34 @@ def packed(files: DataFrame, count: int) -> DataFrame:
     """
     cores = files.sparkSession.sparkContext.defaultParallelism
     return files.coalesce(max(cores, count // _FILES_PER_TASK))
+
+
+def _write_mounted(deliveries: DataFrame, folder: str) -> None:
+    """Write each partition as a lot, straight to a ``folder`` that every machine has mounted.
+
+    There Hadoop starts a process for each file, checksum and folder, just to set its permissions. Here every task
+    attempt fills a hidden draft and hands in a receipt. Spark commits one receipt per task, and only the drafts
+    with a receipt are moved into view, so a task that is retried lands nothing twice.
+    """
+    spark = deliveries.sparkSession
+    drafts, receipts = f"{folder}/_temporary/{uuid.uuid4().hex}", new_folder(spark, "receipts")
+
+    def write_lot(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lot, written = uuid.uuid4().hex, 0
+        for batch in batches:
+            os.makedirs(f"{drafts}/lot={lot}", exist_ok=True)
+            for file_id, content in zip(batch["file_id"].to_pylist(), batch["content"]):
+                with open(f"{drafts}/lot={lot}/{file_id}.json", "ab") as file:
+                    file.write(content.as_buffer())
+            written += len(batch)
+        if written:
+            yield pa.record_batch([[lot], [str(written)]], ["lot", "files"])
+
+    contents = deliveries.selectExpr("file_id", r"binary(coalesce(json_text, '') || '\n') AS content")
+    try:
+        contents.mapInArrow(write_lot, "lot string, files string").write.partitionBy("lot").text(receipts)
+        for name in filesystem.list_names(spark, receipts):
+            if os.path.isdir(f"{drafts}/{name}"):
+                os.rename(f"{drafts}/{name}", f"{folder}/{name}")
+    finally:
+        shutil.rmtree(drafts, ignore_errors=True)
