@@ -3,6 +3,8 @@
 import pytest
 
 from tallystar.sources.landing import land_files
+from tallystar.streaming.files import ingest_files, ingested_records
+from tests.helpers import rows
 from tests.samples import frame
 
 
@@ -16,3 +18,16 @@ def test_a_delivery_costs_one_file_and_no_folder(spark, tmp_path):
 def test_deliveries_that_share_an_id_are_refused(spark, tmp_path):
     with pytest.raises(OSError, match="1 of 2"):
         land_files(frame(spark, [(1, "[]"), (1, "[{}]")], "file_id bigint, json_text string"), str(tmp_path))
+
+
+def test_a_stream_finds_one_entry_per_delivery_and_skips_abandoned_drafts(spark, tmp_path):
+    folder, location = tmp_path / "landing", str(tmp_path / "stream")
+    draft = folder / "_temporary" / "stopped" / "lot=0"
+    draft.mkdir(parents=True)
+    (draft / "1.json").write_text("[{}]")
+    for count in (20, 40):
+        deliveries = [(key, "[{}]") for key in range(count)]
+        land_files(frame(spark, deliveries, "file_id bigint, json_text string"), str(folder))
+        ingest_files(spark, str(folder), location)
+    assert rows(ingested_records(spark, location).select("file_id")) == [(key,) for key in range(40)]
+    assert len(list(folder.glob("lot=*/**/*"))) == 40
