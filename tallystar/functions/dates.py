@@ -60,9 +60,15 @@ def month_first_date(column: str) -> Column:
 
 
 def year_from_text(column: str) -> Column:
-    """The four digits after the last slash, padding aside, whether or not the date is real."""
+    """The four digits after the last slash, padding aside, whether or not the date is real.
+
+    Nearly all values end in a slash and a year from 1000 on. They skip the regular expression, which costs
+    several times as much as reading them.
+    """
+    text = quoted(column)
+    plain = f"IF(startswith(right({text}, 5), '/'), try_cast(right({text}, 4) AS int), NULL)"
     digits = F.regexp_extract(column, rf"/{_PADDING}([0-9]{{4}}){_PADDING}\z", 1)
-    return F.nullif(digits, F.lit("")).cast("int")
+    return F.coalesce(F.expr(f"IF({plain} >= 1000, {plain}, NULL)"), F.nullif(digits, F.lit("")).cast("int"))
 
 
 def ends_in_year(column: str, year: int) -> Column:

@@ -5,9 +5,10 @@ Every load numbers its places, forecast cells and order lines afresh, so rows ar
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.concurrency import run_concurrently
@@ -72,8 +73,8 @@ def _differences(old: Star, new: Star, name: str) -> DataFrame:
     surplus = unpaired.agg(
         F.expr("sum(greatest(olds - news, 0)) AS olds"),
         F.expr("sum(greatest(news - olds, 0)) AS news"),
-        F.min(F.when(F.expr("olds > news"), F.struct(*columns))).alias("old_row"),
-        F.min(F.when(F.expr("news > olds"), F.struct(*columns))).alias("new_row"),
+        _lowest_row(F.expr("olds > news"), columns, key).alias("old_row"),
+        _lowest_row(F.expr("news > olds"), columns, key).alias("new_row"),
     )
     return surplus.selectExpr(
         *key,
@@ -85,6 +86,20 @@ def _differences(old: Star, new: Star, name: str) -> DataFrame:
     )
 
 
+def _lowest_row(chosen: Column, columns: Sequence[str], key: Sequence[str]) -> Column:
+    """The lowest of a key's ``chosen`` rows, nulls first.
+
+    A struct in an aggregation buffer makes Spark sort all rows twice. Where only one column is not in the key, as
+    in both facts, that column is aggregated alone and the row is put together afterwards.
+    """
+    details = [column for column in columns if column not in key]
+    if len(details) != 1:
+        return F.min(F.when(chosen, F.struct(*columns)))
+    detail = F.col(details[0])
+    lowest = F.when(~F.bool_or(chosen & detail.isNull()), F.min(F.when(chosen, detail)))
+    return F.when(F.bool_or(chosen), F.struct(*(name if name in key else lowest.alias(name) for name in columns)))
+
+
 def _meaning(star: Star, name: str) -> DataFrame:
     """A table without generated keys, and the sales fact with its places spelled out."""
     table = star[name]

@@ -20,6 +20,7 @@ from tallystar.sources.extracts import FORECAST_COLUMNS, SALES_COLUMNS
 
 OPTIONAL = ("color", "customer_name", "education", "occupation")
 REQUIRED = tuple(column for column in SALES_COLUMNS if column not in OPTIONAL)
+_COMPLETE_AND_POSITIVE = " AND ".join([*(f"{name} IS NOT NULL" for name in REQUIRED), "quantity > 0", "net_price > 0"])
 
 
 def valid_lines(sales: DataFrame) -> DataFrame:
@@ -27,8 +28,7 @@ def valid_lines(sales: DataFrame) -> DataFrame:
 
     ``color`` is dropped: the source fills it with the subcategory. This works on streams too.
     """
-    complete = " AND ".join(f"{column} IS NOT NULL" for column in REQUIRED)
-    candidates = sales.where(f"{complete} AND quantity > 0 AND net_price > 0").drop("color")
+    candidates = sales.where(_COMPLETE_AND_POSITIVE).drop("color")
     dated = parse_dates(trim_text(candidates), "order_date").where("order_date IS NOT NULL")
     return derive_amount(dated).withColumn("customer_type", customer_type())
 
@@ -51,7 +51,8 @@ def first_null(columns: tuple[str, ...]) -> Column:
 
 def invalid_lines(sales: DataFrame) -> DataFrame:
     """All rows that :func:`valid_lines` leaves out, unchanged, with a ``reason`` and ``column_name``."""
-    return judged_lines(sales).where("reason IS NOT NULL")
+    valid = F.expr(_COMPLETE_AND_POSITIVE) & month_first_date("_date").isNotNull()
+    return judged_lines(sales.withColumn("_date", trimmed("order_date")).where(~valid).drop("_date"))
 
 
 def judged_lines(sales: DataFrame) -> DataFrame:
