@@ -2,15 +2,21 @@
 
 Deliveries are landed in lots of about a thousand. One task writes a lot, which is committed by moving its folder
 ``lot=<lot>``, and only a few dozen lots are listed at a time.
+
+On a mounted folder a lot is sealed: its files lie in ``lot=sealed-<lot>/`` and count as landed once their names are in
+``lot=<lot>.manifest``. Spark then lists and remembers only the manifest, and tasks open the files that it names.
 """
 
 from __future__ import annotations
 
+import glob
 import math
 import os
+import re
 import shutil
 import uuid
 from collections.abc import Callable, Iterator
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -26,6 +32,11 @@ _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content
 _FILE_ID = r"[/=](-?[0-9]+)(\.json|/part-[^/]*)\z"
 _FILES_PER_TASK = 1000
 _LOTS_AT_ONCE = 64
+_LOTS_PER_TASK = 8
+_BYTES_AT_ONCE = 4 << 20
+_SEALED = "lot=sealed-"
+_IN_SEALED_LOT = rf"/{_SEALED}[0-9a-f]{{32}}/"
+_MANIFEST = r"/lot=([0-9a-f]{32})\.manifest\z"
 
 
 def land_files(deliveries: DataFrame, folder: str) -> None:
@@ -35,29 +46,33 @@ def land_files(deliveries: DataFrame, folder: str) -> None:
     The files are counted afterwards, since on a folder that is not shared they would stay with the executors.
     """
     spark = deliveries.sparkSession
-    before = filesystem.file_total(spark, folder)
     with scratch_scope(spark):
         pending = deliveries.select("file_id", "json_text")
-        if before:
+        if _entries(spark, folder):
             known = process_landed(spark, folder, lambda files: files.select("file_id"))
             pending = pending.join(known, "file_id", "left_anti")
         count = pending.count()
-        lots = max(math.ceil(count / _FILES_PER_TASK), spark.sparkContext.defaultParallelism)
+        cores = spark.sparkContext.defaultParallelism
+        lots = max(math.ceil(count / _FILES_PER_TASK), cores)
         number = F.pmod(F.hash("file_id"), F.lit(lots))
-        dealt = pending.repartitionById(lots, number)
         if mounted := filesystem.mounted_path(spark, folder):
-            _write_mounted(dealt, mounted)
+            # A lot is little work beside starting and committing a task, so each takes several, in full waves.
+            tasks = cores * math.ceil(lots / (cores * _LOTS_PER_TASK))
+            landed = _write_mounted(pending.repartitionById(tasks, number % tasks).withColumn("lot", number), mounted)
         else:
+            before = filesystem.file_total(spark, folder)
+            dealt = pending.repartitionById(lots, number)
             named = dealt.withColumn("lot", F.concat(F.lit(f"{uuid.uuid4().hex}-"), number))
             writer = named.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
             writer.partitionBy("lot", "file_id").text(folder)
-    if (landed := filesystem.file_total(spark, folder) - before) < count:
+            landed = filesystem.file_total(spark, folder) - before
+    if landed < count:
         raise OSError(f"only {landed} of {count} deliveries arrived in {folder}; can all executors reach it?")
 
 
 def process_landed(spark: SparkSession, folder: str, process: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Stage what ``process`` makes of all :func:`landed_files`, which it is given some lots at a time."""
-    names = [name for name in filesystem.list_names(spark, folder) if not name.startswith(("_", "."))]
+    names = _entries(spark, folder)
     lots = [f"{folder}/{name}" for name in names if name.startswith("lot=")]
     loose = [f"{folder}/{name}" for name in names if not name.startswith("lot=")] if lots else [folder]
     groups = [lots[first : first + _LOTS_AT_ONCE] for first in range(0, len(lots), _LOTS_AT_ONCE)]
@@ -75,13 +90,39 @@ def landed_files(reader: DataFrameReader | DataStreamReader, folder: str | list[
 
     A file that is named in any other way gets a hash of its path as its id.
     """
-    files = reader.format("binaryFile").schema(_FILE_SCHEMA).option("recursiveFileLookup", True).load(folder)
+    found = reader.format("binaryFile").schema(_FILE_SCHEMA).option("recursiveFileLookup", True).load(folder)
+    # Unlike a condition on ``path``, one on the metadata is applied before the file is opened.
+    location = F.col("_metadata.file_path")
+    paths = [folder] if isinstance(folder, str) else folder
+    picks_files = re.search(rf"[*?\[{{]|{_SEALED}", "".join(paths).removesuffix(_all_but(_SEALED)))
+    # Manifests stand for their lots only where tasks can open the files, and ``folder`` does not pick among them.
+    if filesystem.mounted_path(found.sparkSession, paths[0]) and not picks_files:
+        files = _open_lots(found.where(~location.rlike(_IN_SEALED_LOT)))
+    else:
+        files = found.where(~location.rlike(_MANIFEST))
     return files.selectExpr(
         f"coalesce(try_cast(regexp_extract(path, r'{_FILE_ID}') AS bigint), xxhash64(path)) AS file_id",
         "string(content) AS json_text",
     )
 
 
+def sealed_lots(spark: SparkSession, folder: str) -> int:
+    """The number of sealed lots in ``folder``."""
+    mounted = filesystem.mounted_path(spark, folder)
+    return len(glob.glob("lot=*.manifest", root_dir=mounted)) if mounted else 0
+
+
+def watched_paths(spark: SparkSession, folder: str) -> str:
+    """What a stream has to list to find all :func:`landed_files`: ``folder``, less the inside of sealed lots.
+
+    Hadoop cannot glob where a name holds a colon, so such a folder is listed whole.
+    """
+    mounted = filesystem.mounted_path(spark, folder)
+    if not sealed_lots(spark, folder) or any(":" in name for name in (mounted, *os.listdir(mounted))):
+        return folder
+    return f"{folder}/{_all_but(_SEALED)}"
+
+
 def listing_settings(spark: SparkSession) -> dict[str, str]:
     """Settings for listing many small files. By default Spark starts a task for each, just to look it up."""
     return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
@@ -96,32 +137,83 @@ def packed(files: DataFrame, count: int) -> DataFrame:
     return files.coalesce(max(cores, count // _FILES_PER_TASK))
 
 
-def _write_mounted(deliveries: DataFrame, folder: str) -> None:
-    """Write each partition as a lot, straight to a ``folder`` that every machine has mounted.
+def _all_but(prefix: str) -> str:
+    """A glob for the visible names without ``prefix``, which spells out each way of departing from it."""
+    others = [f"{prefix[:size]},{prefix[:size]}[!{prefix[size]}]*" for size in range(1, len(prefix))]
+    return f"{{[!{prefix[0]}_.]*,_*=*,{','.join(others)}}}"
+
+
+def _entries(spark: SparkSession, folder: str) -> list[str]:
+    """The visible names in ``folder``, where a sealed lot goes by its manifest."""
+    return [name for name in filesystem.list_names(spark, folder) if not name.startswith(("_", ".", _SEALED))]
+
+
+def _open_lots(found: DataFrame) -> DataFrame:
+    """The ``path`` and ``content`` of the files found, with each manifest replaced by the files that it names.
+
+    Both kinds share one scan: a union would give a stream two sources, which an existing checkpoint refuses.
+    """
+
+    @F.arrow_udf("binary")
+    def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for paths in batches:
+            contents, size = [], 0
+            for done, path in enumerate(paths.to_pylist(), 1):
+                contents.append(Path(path).read_bytes() if path else None)
+                size += len(contents[-1] or b"")
+                if size >= _BYTES_AT_ONCE or done == len(paths):
+                    yield pa.array(contents, pa.binary())
+                    contents, size = [], 0
+
+    is_manifest, content = F.col("path").rlike(_MANIFEST), F.col("content")
+    files = found.select(
+        "path",
+        F.regexp_replace("path", _MANIFEST, f"/{_SEALED}$1/").alias("lot"),
+        F.when(~is_manifest, content).alias("content"),
+        F.when(is_manifest, F.split(content.cast("string"), "\n")).alias("names"),
+    ).withColumn("name", F.explode_outer("names"))
+    named = F.concat("lot", "name")
+    return files.select(
+        F.coalesce(named, "path").alias("path"),
+        F.coalesce(content, read(F.regexp_replace(named, r"\Afile:(//[^/]*)?", ""))).alias("content"),
+    )
+
+
+def _write_mounted(deliveries: DataFrame, folder: str) -> int:
+    """Write each ``lot`` straight to a ``folder`` that every machine has mounted, and count the files that arrived.
 
     There Hadoop starts a process for each file, checksum and folder, just to set its permissions. Here every task
-    attempt fills a hidden draft and hands in a receipt. Spark commits one receipt per task, and only the drafts
-    with a receipt are moved into view, so a task that is retried lands nothing twice.
+    attempt fills hidden drafts and hands in their receipts. Spark commits those of one attempt per task, and only the
+    drafts with a receipt are moved into view and sealed, so a task that is retried lands nothing twice.
     """
     spark = deliveries.sparkSession
     drafts, receipts = f"{folder}/_temporary/{uuid.uuid4().hex}", new_folder(spark, "receipts")
 
-    def write_lot(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lot, written = uuid.uuid4().hex, 0
+    def write_lots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        begun: dict[int, str] = {}
         for batch in batches:
-            os.makedirs(f"{drafts}/lot={lot}", exist_ok=True)
-            for file_id, content in zip(batch["file_id"].to_pylist(), batch["content"]):
-                with open(f"{drafts}/lot={lot}/{file_id}.json", "ab") as file:
+            for number, file_id, content in zip(batch["lot"].to_pylist(), batch["file_id"].to_pylist(), batch["text"]):
+                if number not in begun:
+                    begun[number] = uuid.uuid4().hex
+                    os.makedirs(f"{drafts}/lot={begun[number]}")
+                with open(f"{drafts}/lot={begun[number]}/{file_id}.json", "ab") as file:
                     file.write(content.as_buffer())
-            written += len(batch)
-        if written:
-            yield pa.record_batch([[lot], [str(written)]], ["lot", "files"])
-
-    contents = deliveries.selectExpr("file_id", r"binary(coalesce(json_text, '') || '\n') AS content")
+        for lot in begun.values():
+            names = sorted(os.listdir(f"{drafts}/lot={lot}"))
+            with open(f"{drafts}/lot={lot}.manifest", "wb") as manifest:
+                manifest.write("\n".join(names).encode())
+            yield pa.record_batch([[lot], [str(len(names))]], ["lot", "files"])
+
+    contents = deliveries.selectExpr("lot", "file_id", r"binary(coalesce(json_text, '') || '\n') AS text")
+    os.makedirs(folder, exist_ok=True)
+    landed = 0
     try:
-        contents.mapInArrow(write_lot, "lot string, files string").write.partitionBy("lot").text(receipts)
+        contents.mapInArrow(write_lots, "lot string, files string").write.partitionBy("lot").text(receipts)
         for name in filesystem.list_names(spark, receipts):
             if os.path.isdir(f"{drafts}/{name}"):
-                os.rename(f"{drafts}/{name}", f"{folder}/{name}")
+                landed += len(os.listdir(f"{drafts}/{name}"))
+                os.rename(f"{drafts}/{name}", f"{folder}/{_SEALED}{name.removeprefix('lot=')}")
+                os.rename(f"{drafts}/{name}.manifest", f"{folder}/{name}.manifest")
     finally:
         shutil.rmtree(drafts, ignore_errors=True)
+    return landed

@@ -14,12 +14,15 @@ from tallystar.operators.cleaning import derive_amount, parse_dates, trim_text
 from tallystar.session import session_settings
 from tallystar.sources.extracts import SALES_FIELDS, schema_of
 from tallystar.sources.json_arrays import read_entries, records_of, unreadable_of
-from tallystar.sources.landing import land_files, landed_files, listing_settings, packed
+from tallystar.sources.landing import land_files, landed_files, listing_settings, packed, sealed_lots, watched_paths
 from tallystar.streaming.runtime import finish, inbox_reader, start
 from tallystar.workspace import new_folder
 
 _SCHEMA = f"file_id bigint, readable boolean, json_text string, record_pos int, {schema_of(SALES_FIELDS)}"
 
+# With more writers than the sink has partitions, a task need not sort its records to part them.
+_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
+
 
 def ingested_records(spark: SparkSession, location: str) -> DataFrame:
     """The stored records, unchanged, with their file and position."""
@@ -37,9 +40,9 @@ def start_file_ingest(
     """Append the records of every file that lands in ``folder``, and quarantine unreadable files.
 
     Both go to one file sink, in partitions of their own, so each file is parsed once and its outcome
-    is committed exactly once.
+    is committed exactly once. A sealed lot arrives whole, and counts as one of the ``files_per_batch``.
     """
-    files = packed(landed_files(inbox_reader(spark, files_per_batch), folder), files_per_batch)
+    files = packed(landed_files(inbox_reader(spark, files_per_batch), watched_paths(spark, folder)), files_per_batch)
     writer = read_entries(files, SALES_FIELDS).writeStream.format("parquet").partitionBy("readable")
     return [start(spark, writer.option("path", f"{location}/files"), f"{location}/checkpoints/files", interval)]
 
@@ -48,7 +51,7 @@ def ingest_files(
     spark: SparkSession, folder: str, location: str, interval: str | None = None, files_per_batch: int = 100_000
 ) -> None:
     """Run :func:`start_file_ingest` until it ends."""
-    with session_settings(spark, listing_settings(spark)):
+    with session_settings(spark, listing_settings(spark) | _UNSORTED):
         finish(*start_file_ingest(spark, folder, location, interval, files_per_batch))
 
 
@@ -60,7 +63,8 @@ def stream_file_ingest(
     folder = f"{location}/landing"
     deliveries = deliveries_of(spark, data_dir, "sales")
     land_files(deliveries, folder)
-    ingest_files(spark, folder, location, files_per_batch=math.ceil(deliveries.count() / batches))
+    arrivals = sealed_lots(spark, folder) or deliveries.count()
+    ingest_files(spark, folder, location, files_per_batch=math.ceil(arrivals / batches))
 
     records = trim_text(ingested_records(spark, location), ["order_date"])
     month = F.expr("coalesce(left(string(order_date), 7), 'unknown') AS order_month")

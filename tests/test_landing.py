@@ -1,13 +1,25 @@
 """Landing deliveries in a mounted folder."""
 
+import os
+
 import pytest
+from pyspark.errors import StreamingQueryException
 
-from tallystar.sources.landing import land_files
-from tallystar.streaming.files import ingest_files, ingested_records
+from tallystar.sources import landing
+from tallystar.sources.landing import land_files, landed_files
+from tallystar.streaming.files import ingest_files, ingested_records, quarantined_files, start_file_ingest
 from tests.helpers import rows
 from tests.samples import frame
 
 
+def land(spark, folder, keys):
+    land_files(frame(spark, [(key, "[{}]") for key in keys], "file_id bigint, json_text string"), str(folder))
+
+
+def ingested_ids(spark, location):
+    return [key for (key,) in rows(ingested_records(spark, str(location)).select("file_id"))]
+
+
 def test_a_delivery_costs_one_file_and_no_folder(spark, tmp_path):
     deliveries = [(-1, '["é"]\r\n'), (0, None), *((key, f"[{key}]") for key in range(1, 200))]
     land_files(frame(spark, deliveries, "file_id bigint, json_text string"), tmp_path.as_uri())
@@ -31,3 +43,99 @@ def test_a_stream_finds_one_entry_per_delivery_and_skips_abandoned_drafts(spark,
         ingest_files(spark, str(folder), location)
     assert rows(ingested_records(spark, location).select("file_id")) == [(key,) for key in range(40)]
     assert len(list(folder.glob("lot=*/**/*"))) == 40
+
+
+def test_a_stream_remembers_lots_rather_than_each_of_their_files(spark, tmp_path):
+    folder, location = tmp_path / "landing zone é%20", tmp_path / "stream"
+    land(spark, folder, range(500))
+    ingest_files(spark, str(folder), str(location))
+    assert ingested_ids(spark, location) == list(range(500))
+    (source,) = (location / "checkpoints/files/sources").iterdir()
+    assert (source / "0").read_text().count('"path"') == len({path.parent for path in folder.glob("*/*.json")}) < 500
+
+
+@pytest.mark.parametrize("name, child", [("at 10:00", "late"), ("landing", "at 10:00")])
+def test_folders_may_have_a_colon_in_their_names(spark, tmp_path, name, child):
+    folder, location = tmp_path / name, tmp_path / "stream"
+    land(spark, folder, range(5))
+    (folder / child).mkdir()
+    (folder / child / "5.json").write_text("[{}]")
+    ingest_files(spark, str(folder), str(location))
+    assert ingested_ids(spark, location) == list(range(6))
+
+
+def test_loose_files_beside_sealed_lots_are_ingested_once_across_a_replayed_batch(spark, tmp_path):
+    folder, location = tmp_path / "landing", tmp_path / "stream"
+    folder.mkdir()
+    (folder / "0.json").write_text("[{}]")
+    ingest_files(spark, str(folder), str(location))
+    # The cut-off text is made up for the test.
+    land_files(frame(spark, [(1, "[{}]"), (-1, "[{"), (-2, None)], "file_id bigint, json_text string"), str(folder))
+    for key, parent in enumerate(["", "l", "late/deep", "lot=7", "lot=sealed", "_day=1", "_hidden", ".hidden"], 2):
+        (folder / parent).mkdir(parents=True, exist_ok=True)
+        (folder / parent / f"{key}.json").write_text("[{}]")
+    ingest_files(spark, str(folder), str(location))
+    for commit in (location / "checkpoints/files/commits").glob("*1*"):
+        commit.unlink()
+    ingest_files(spark, str(folder), str(location))
+    assert ingested_ids(spark, location) == list(range(8))
+    assert rows(quarantined_files(spark, str(location))) == [(-2, "\n"), (-1, "[{\n")]
+
+
+def test_a_running_stream_takes_each_lot_that_lands_later_once(spark, tmp_path):
+    folder, location = tmp_path / "landing", str(tmp_path / "stream")
+    folder.mkdir()
+    for count in (10, 20):
+        (query,) = start_file_ingest(spark, str(folder), location, "1 second")
+        try:
+            land(spark, folder, range(count))
+            # The first wait may end with a look at the folder that began before the landing.
+            query.processAllAvailable()
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        assert ingested_ids(spark, location) == list(range(count))
+
+
+def test_a_lot_that_was_never_sealed_is_landed_again_and_ingested_once(spark, tmp_path, monkeypatch):
+    def stop_before_sealing(source, target, rename=os.rename):
+        if str(target).endswith(".manifest"):
+            raise OSError("stopped")
+        rename(source, target)
+
+    folder, location = tmp_path / "landing", str(tmp_path / "stream")
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(os, "rename", stop_before_sealing)
+        land(spark, folder, range(20))
+    ingest_files(spark, str(folder), location)
+    land(spark, folder, range(20))
+    ingest_files(spark, str(folder), location)
+    assert ingested_ids(spark, location) == list(range(20))
+
+
+def test_a_file_missing_from_its_lot_stops_the_stream_until_it_is_back(spark, tmp_path):
+    folder, location = tmp_path / "landing", str(tmp_path / "stream")
+    land(spark, folder, range(20))
+    (missing,) = folder.glob("*/7.json")
+    missing.unlink()
+    with pytest.raises(StreamingQueryException, match="7.json"):
+        ingest_files(spark, str(folder), location)
+    missing.write_text("[{}]")
+    ingest_files(spark, str(folder), location)
+    assert ingested_ids(spark, location) == list(range(20))
+
+
+@pytest.mark.parametrize("way", ["folder", "viewfs", "pattern", "lots"])
+def test_sealed_lots_are_read_whole_by_any_path(spark, tmp_path, monkeypatch, way):
+    monkeypatch.setattr(landing, "_BYTES_AT_ONCE", 100)
+    monkeypatch.setattr(landing, "_FILES_PER_TASK", 3)
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{way}.link./data", tmp_path.as_uri())
+    deliveries = [(key, "é" * key) for key in range(100)]
+    land_files(frame(spark, deliveries, "file_id bigint, json_text string"), f"{tmp_path}/landing")
+    folder = {
+        "folder": f"{tmp_path}/landing",
+        "viewfs": f"viewfs://{way}/data/landing",
+        "pattern": f"{tmp_path}/landing/*/*.json",
+        "lots": [str(path) for path in (tmp_path / "landing").glob("lot=*") if path.is_dir()],
+    }[way]
+    assert rows(landed_files(spark.read, folder)) == [(key, f"{text}\n") for key, text in deliveries]
